@@ -1,0 +1,53 @@
+"""Plain Parquet tables, as batches and as streams."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wardflow import filesystem
+from wardflow.operators.align import SchemaMismatch, compare_schemas
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimiser remove any join or union with it."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)
+
+
+def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Read the declared columns, refusing a table that lacks one or stores it as another type.
+
+    Spark alone would read a missing column as all nulls, and every join on it would be empty.
+    """
+    stored = spark.read.parquet(path)
+    difference = compare_schemas(stored.schema, declared)
+    problems = [f"column {name} is missing" for name in difference.missing] + difference.conflicts
+    if problems:
+        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
+    return stored.select(*declared.names)
+
+
+def read_evolved(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that gained columns over time; older rows have nulls in them."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def stream_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream the files of a folder as they appear, oldest first, or stream a single file.
+
+    Without ``schema``, the table must already have a file to take it from.
+    """
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if filesystem.is_file(spark, path):
+        # The file source takes only folders and patterns, so name the file by a pattern.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    return reader.parquet(path)
