@@ -110,6 +110,24 @@ def assert_unique(rows: DataFrame, column: str) -> None:
     assert None not in values and len(set(values)) == len(values), f"{column} is not a key"
 
 
+def label_components(edges: list[tuple[str, str]]) -> list[tuple[str, str, int]]:
+    """Each node with the smallest node and the size of its component, by merging sets."""
+    component = {node: {node} for edge in edges for node in edge}
+    for first, second in edges:
+        smaller, larger = sorted((component[first], component[second]), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            component.update(dict.fromkeys(smaller, larger))
+    return [(node, min(members), len(members)) for node, members in component.items()]
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a stream as if it had failed after writing its last batch but before noting that."""
+    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution settled on."""
     rows.collect()

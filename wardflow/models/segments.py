@@ -26,16 +26,17 @@ def segment_patients(events: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         )
         .where(F.col("mean_age").isNotNull())
     )
-    if patients.isEmpty():
-        return patients.withColumn("segment", F.lit(0))
-
     raw = [F.col("mean_age"), F.log("stay_count"), F.log1p("mean_hours")]
     scales = patients.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in raw]).first()
     # Rounding can leave a constant feature a tiny deviation, which must not be scaled up.
     features = [
-        (value - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
+        (value - mean) / deviation
         for value, (mean, deviation) in zip(raw, scales)
+        if deviation and deviation > 1e-9
     ]
+    if not features:
+        return patients.withColumn("segment", F.lit(0))
+
     cell = F.array(*[F.floor(value * GRID_STEPS) for value in features])
     centre = array_to_vector(F.array(*map(F.avg, features)))
     grid = checkpointed(
