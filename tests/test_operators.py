@@ -60,7 +60,7 @@ def test_scan_is_exact_wherever_the_cuts_fall(spark, slice_rows):
         "highest": max_before(F.col("value")),
         "total": sum_before(F.col("value")),
     }
-    assert (ordering.cut_count > 0) == (slice_rows != "100000")
+    assert bool(ordering.cuts) == (slice_rows != "100000")
     assert_same_rows(ordering.scan(table, **wanted).select("n", *wanted), expected)
 
 

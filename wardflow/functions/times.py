@@ -1,6 +1,6 @@
 """Arithmetic on UTC ``timestamp_ntz`` columns that gives the same result in any session zone.
 
-Spark's ``unix_timestamp`` and ``date_trunc`` go through the session's time zone and so shift
+Spark's ``date_trunc`` and ``timestampdiff`` go through the session's time zone and so shift
 around daylight-saving changes. The functions here use only intervals, which do not.
 """
 

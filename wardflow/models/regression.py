@@ -1,64 +1,68 @@
-"""Ridge and logistic regression, trained on weighted cells instead of rows.
+"""Ridge and logistic regression on categorical features, trained on cells instead of rows.
 
-The features here take few values, so one aggregation reduces any number of examples to a small
-table with the same likelihood. MLlib's many passes then run over that table, not the history.
-Text features are hashed, which needs no vocabulary and tolerates null and unseen values.
+One aggregation reduces any number of examples to their mean and count per combination of
+features, which has the same likelihood. MLlib's passes then run over that small table.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.scratch import checkpointed
 
-HASHED_FEATURES = 2**14
+# The commonest feature values get a coefficient. Rarer, unseen and null ones count as average.
+MAX_COEFFICIENTS = 1_000
 
 # The pull of each coefficient towards zero, in examples: it tames rare values and fades with data.
 SHRINKAGE = 3.0
 
-_SOLVER = {"weightCol": "weight", "standardization": False, "tol": 1e-5}
+_PRIOR_TRAIT = "prior"
 
 
 def fit_mean(examples: DataFrame, features: Sequence[str], prior: float) -> PipelineModel:
-    """Model the mean of ``label`` as ``prediction``. Without examples it predicts ``prior``."""
-    cells = examples.groupBy(*features).agg(
-        F.avg("label").alias("label"), F.count("*").alias("weight")
-    )
-    return _fit(LinearRegression(**_SOLVER), cells, features, [prior])
+    """A model whose ``prediction`` is the mean of ``label``; ``prior`` if there are no examples."""
+    return _fit(examples, features, "gaussian", prior)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Model the chance that the boolean ``label`` is true; read it with ``probability``."""
-    cells = examples.groupBy(*features, F.col("label").cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
-    )
-    return _fit(LogisticRegression(**_SOLVER), cells, features, [0.0, 1.0])
+    """A model whose ``prediction`` is the chance that the boolean ``label`` is true."""
+    return _fit(examples, features, "binomial", prior=0.5)
 
 
-def probability() -> Column:
-    """The predicted chance, on rows transformed by a model from ``fit_probability``."""
-    return vector_to_array(F.col("probability"))[1]
+def _fit(examples: DataFrame, features: Sequence[str], family: str, prior: float) -> PipelineModel:
+    traits = ", ".join(f"concat('{name}=', {name})" for name in features)
+    describe = SQLTransformer(
+        statement=f"SELECT *, array_compact(array({traits})) AS traits FROM __THIS__"
+    )
+    observed = examples.groupBy(*features).agg(
+        F.avg(F.col("label").cast("double")).alias("label"), F.count("*").alias("weight")
+    )
+    # One imagined example keeps the fit defined without data, or when all labels are alike.
+    imagined = examples.sparkSession.range(0, 1, numPartitions=1).select(
+        F.lit([_PRIOR_TRAIT]), F.lit(prior), F.lit(1)
+    )
+    cells = checkpointed(
+        describe.transform(observed).select("traits", "label", "weight").union(imagined)
+    )
+    encode = CountVectorizerModel.from_vocabulary(_commonest_traits(cells), "traits", "features")
+    regression = GeneralizedLinearRegression(
+        family=family,
+        weightCol="weight",
+        regParam=SHRINKAGE / cells.agg(F.sum("weight")).first()[0],
+        tol=1e-3,
+    )
+    return PipelineModel([describe, encode, regression.fit(encode.transform(cells))])
 
 
-def _fit(
-    estimator: LinearRegression | LogisticRegression,
-    cells: DataFrame,
-    features: Sequence[str],
-    prior_labels: list[float],
-) -> PipelineModel:
-    # One featureless example per prior label keeps the fit defined with no data or one class.
-    prior = cells.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("weight")
-    )
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
+def _commonest_traits(cells: DataFrame) -> list[str]:
+    commonest = (
+        cells.select(F.explode("traits").alias("trait"), "weight")
+        .groupBy("trait")
+        .agg(F.sum("weight").alias("weight"))
+        .orderBy(F.desc("weight"), "trait")
     )
-    training = hasher.transform(checkpointed(cells.unionByName(prior, allowMissingColumns=True)))
-    estimator.setRegParam(SHRINKAGE / training.agg(F.sum("weight")).first()[0])
-    return PipelineModel([hasher, estimator.fit(training)])
+    return [row.trait for row in commonest.take(MAX_COEFFICIENTS)]

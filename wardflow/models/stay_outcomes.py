@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.analytics.journeys import READMISSION_WINDOW, is_readmission, is_transfer
-from wardflow.functions.measures import MAX_AGE, OVERSTAY_HOURS, age_band, stay_hours
+from wardflow.functions.measures import OVERSTAY_HOURS, age_band, stay_hours
 from wardflow.functions.times import day_of, moment
-from wardflow.models.regression import fit_mean, fit_probability, probability
+from wardflow.models.regression import fit_mean, fit_probability
 from wardflow.operators.ordering import following, previous, rows_before
 from wardflow.plans.events import has_duration, patient_timelines, stays, timed_stays
 from wardflow.schemas import WARD
@@ -44,7 +44,7 @@ def predict_overstay(events: DataFrame, cutoff: datetime) -> DataFrame:
     is_overstay = F.col("hours") > OVERSTAY_HOURS
     model = fit_probability(past.withColumn("label", is_overstay), features)
     return model.transform(future).select(
-        "event_id", is_overstay.alias("is_overstay"), probability().alias("risk")
+        "event_id", is_overstay.alias("is_overstay"), F.col("prediction").alias("risk")
     )
 
 
@@ -62,7 +62,7 @@ def predict_readmission(events: DataFrame, cutoff: datetime, now: datetime) -> D
     )
     features = {
         "department": F.col("department"),
-        "age_level": _age_level(),
+        "age_band": age_band(),
         "length_class": _doubling_class(F.greatest(stay_hours(), F.lit(0))),
         "history_class": _doubling_class(F.col("earlier_stays")),
         "arrival": arrival,
@@ -81,7 +81,7 @@ def predict_readmission(events: DataFrame, cutoff: datetime, now: datetime) -> D
     )
     model = fit_probability(discharges.where(discharge < moment(cutoff)), list(features))
     return model.transform(discharges.where(discharge >= moment(cutoff))).select(
-        "event_id", F.col("label").alias("is_readmitted"), probability().alias("risk")
+        "event_id", F.col("label").alias("is_readmitted"), F.col("prediction").alias("risk")
     )
 
 
@@ -91,9 +91,9 @@ def _split_at_admission(
     """Stays ended before the cutoff, stays begun from it on, and the names of their features."""
     features = {
         "department": F.col("department"),
-        "hospital": F.col("hospital_id").cast("string"),
-        "weekday": F.dayname(day_of("admission_time")),
-        "age_level": _age_level(),
+        "hospital_id": F.col("hospital_id"),
+        "weekday": F.weekday(day_of("admission_time")),
+        "age_band": age_band(),
     }
     described = timed_stays(events, *WARD, "age").withColumns({**features, "hours": stay_hours()})
     return (
@@ -103,10 +103,5 @@ def _split_at_admission(
     )
 
 
-def _age_level() -> Column:
-    """Age in five-year steps from -1 to 1, so that an unknown age counts as middling."""
-    return age_band(5) / (MAX_AGE / 2) - 1
-
-
 def _doubling_class(amount: Column) -> Column:
-    return F.floor(F.log2(1 + amount)).cast("string")
+    return F.floor(F.log2(1 + amount))

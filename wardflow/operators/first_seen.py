@@ -1,23 +1,25 @@
 """Duplicate removal on a stream, safe against a flood of copies."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-SALTS = 1024
 
+def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key, however far apart its copies arrive. State is one entry per key.
 
-def first_seen(stream: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """Pass on one row per key, however far apart its copies arrive.
-
-    Streaming ``dropDuplicates`` sends all copies of a key to one task. A first stage therefore
-    spreads them by a hash of ``row_id``, and at most ``SALTS`` of them reach the second. The
-    price is that every key is remembered twice.
+    Streaming ``dropDuplicates`` does nothing before its shuffle, so all copies of a key would
+    go to one task. Each task therefore first drops the copies within each of its Arrow batches,
+    which thins a flood some ten-thousandfold without further state or shuffles.
     """
-    return (
-        stream.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
-        .dropDuplicates([*keys, "_salt"])
-        .dropDuplicates(list(keys))
-        .drop("_salt")
-    )
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

@@ -53,19 +53,25 @@ def _match_through_blocks(points: DataFrame, intervals: DataFrame) -> DataFrame:
     """
     slotted = checkpointed(_assign_slots(points, intervals))
     slot = F.col("slot")
+    # Both sides multiply after their next shuffle, so Spark must not merge its small partitions.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = (
         slotted.where(F.col("role") != "point")
+        .repartition(tasks, "id")
         .groupBy("key", "id", "value")
         .agg(
             F.max(F.when(F.col("role") == "begin", slot + 1)).alias("first"),
             F.max(F.when(F.col("role") == "end", slot + 1)).alias("beyond"),
         )
     )
+    # Blocks pair up into the next size. Only one left without its partner is needed at this one.
     lowest, highest = _block(F.col("first") - 1) + 1, _block(F.col("beyond")) - 1
+    unpaired = F.array(F.when(lowest % 2 == 1, lowest), F.when(highest % 2 == 0, highest))
     blocks = (
         ranges.withColumn("level", _levels(F.col("beyond")))
         .where(lowest <= highest)
-        .withColumn("block", F.explode(F.array(lowest, highest)))
+        .withColumn("block", F.explode(unpaired))
+        .where(F.col("block").isNotNull())
         .groupBy("key", "level", "block")
         .agg(F.max("value").alias("value"))
     )
@@ -73,6 +79,7 @@ def _match_through_blocks(points: DataFrame, intervals: DataFrame) -> DataFrame:
     best_of_slot = (
         located.select("key", "slot")
         .distinct()
+        .repartition(tasks, "slot")
         .withColumn("level", _levels(slot))
         .withColumn("block", _block(slot))
         .join(blocks, ["key", "level", "block"])

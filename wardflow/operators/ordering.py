@@ -13,9 +13,9 @@ only where the cuts lie, never the result, and the cuts enter the plan as a lite
 retried task slices its rows exactly as the first attempt did.
 """
 
-import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from wardflow.operators.joins import join_null_safe
 MIN_SLICE_ROWS_SETTING = "spark.wardflow.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 20_000
+MAX_CUTS = 20_000
 SAMPLED_ROWS_PER_SLICE = 50
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -92,25 +92,18 @@ class Ordering:
 
     ``like`` is counted and sampled to place the cuts. It only has to resemble the rows scanned
     later, so pass the cheapest frame that has these columns, such as the unprocessed input.
-    Without keys, all rows form one group.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
+        self.slice_column = f"_slice_{uuid4().hex[:8]}"
         positions = like.select(*keys, *order)
-        group = F.xxhash64(F.lit(0), *keys)
-        cuts = _sample_cuts(positions, group)
-        cuts_json = "[" + ",".join(cut.position for cut in cuts) + "]"
-        cut_array = F.sort_array(
-            F.from_json(F.lit(cuts_json), ArrayType(positions.schema), _EXACT_TIMES)
-        )
-        cuts_passed = _count_at_most(cut_array, len(cuts), F.struct(*positions.columns))
-
-        self.cut_count = len(cuts)
-        self.slice_column = f"_slice_{zlib.crc32(f'{keys}{cuts_json}'.encode()):x}"
-        self._is_sliced = group.isin(sorted({cut.group for cut in cuts})) if keys else F.lit(True)
-        self._slice = F.when(self._is_sliced, cuts_passed).otherwise(0)
+        group = F.xxhash64(*keys)
+        sampled = _sample_cuts(positions, group)
+        self.cuts = [cut.position for cut in sampled]
+        self._cut_type = ArrayType(positions.schema)
+        self._is_sliced = group.isin(sorted({cut.group for cut in sampled}))
 
     def scan(self, rows: DataFrame, **wanted: Running) -> DataFrame:
         """Add one column per calculation. Rows of sliced groups are read twice.
@@ -118,14 +111,14 @@ class Ordering:
         The result also has ``slice_column``, which lets a second scan reuse the shuffle.
         """
         if self.slice_column not in rows.columns:
-            rows = rows.withColumn(self.slice_column, self._slice)
+            rows = self._with_slices(rows)
         slice_keys = [*self.keys, self.slice_column]
         window = Window.partitionBy(*slice_keys).orderBy(*self.order)
         within = rows.withColumns({name: it.over(it.value, window) for name, it in wanted.items()})
-        if not self.cut_count:
+        if not self.cuts:
             return within
 
-        # At most two slices per cut, and the number of cuts does not grow with the data.
+        # One row per slice of a sliced group, so at most two for each of the MAX_CUTS cuts.
         carried = F.broadcast(self._carry_between_slices(rows, wanted))
         combined = {
             name: it.combine(F.col(name), F.col("_carried")[name]) for name, it in wanted.items()
@@ -133,6 +126,21 @@ class Ordering:
         joined = join_null_safe(within, carried, slice_keys, "left")
         return joined.withColumns(combined).drop("_carried")
 
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Number each row of a sliced group by the cuts at or before it.
+
+        This is a binary search with one projection per halving, which Spark compiles into the
+        stage; a lambda over the whole array of cuts would be interpreted row by row.
+        """
+        number, position = F.col(self.slice_column), F.struct(*self.keys, *self.order)
+        rows = rows.withColumn(self.slice_column, F.when(self._is_sliced, 0))
+        for depth in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(self.cuts[2**depth - 1 :: 2 ** (depth + 1)])
+            candidates = F.from_json(F.lit(f"[{midpoints}]"), self._cut_type, _EXACT_TIMES)
+            half = F.when(F.get(candidates, number) <= position, 1).otherwise(0)
+            rows = rows.withColumn(self.slice_column, 2 * number + half)
+        return rows
+
     def _carry_between_slices(self, rows: DataFrame, wanted: dict[str, Running]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = (
@@ -150,31 +158,23 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 
 
 def _sample_cuts(positions: DataFrame, group: Column) -> list[Row]:
-    """Every so-manyth sampled position of each group; a small group has too few to get a cut."""
+    """Evenly spaced positions from a sample, in order. A small group is too rare in it for one."""
     settings = positions.sparkSession.conf
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     total = positions.count()
     if total <= min_rows:
         return []
-    slice_rows = max(min_rows, total // min(slices, MAX_SLICES))
+    slice_rows = max(min_rows, total // min(slices, MAX_CUTS))
     step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*positions.columns))
     position = F.to_json(F.struct(*positions.columns), _EXACT_TIMES)
     return (
         positions.sample(fraction=step / slice_rows, seed=0)
-        .select(group.alias("group"), position.alias("position"), rank.alias("rank"))
-        .where(F.col("rank") % step == 0)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") % step == 0)
+        .orderBy(*positions.columns)
+        .limit(MAX_CUTS)
+        .select(group.alias("group"), position.alias("position"))
         .collect()
     )
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in range(length.bit_length(), -1, -1)])
-
-    def advance(found: Column, stride: Column) -> Column:
-        fits = F.get(ascending, found + stride - 1) <= value
-        return F.when(fits, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -92,9 +92,9 @@ def start_ward_inflow(
 
     There is no watermark, so a report that is weeks late still corrects its windows.
     """
-    reports = events.where(has_patient()).select(*WARD, *STAY_KEY, "event_id")
+    reports = events.where(has_patient()).select(*WARD, *STAY_KEY)
     counts = (
-        first_seen(reports, [*WARD, *STAY_KEY], "event_id")
+        first_seen(reports, reports.columns)
         .groupBy(*WARD, F.window("admission_time", "24 hours", "6 hours"))
         .agg(F.count("*").alias("admissions"))
         .select(
