@@ -105,6 +105,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def assert_fixed_columns(result: DataFrame, data_dir: str, name: str, *open_columns: str) -> None:
+    """Equal to the named definition in all columns but the open ones, which must be present."""
+    assert set(open_columns) <= set(result.columns)
+    assert_matches_sql(result.drop(*open_columns), data_dir, f"${name}")
+
+
 def assert_unique(rows: DataFrame, column: str) -> None:
     values = [value for (value,) in as_tuples(rows.select(column))]
     assert None not in values and len(set(values)) == len(values), f"{column} is not a key"

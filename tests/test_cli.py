@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import assert_same_rows
 from wardflow import cli
+from wardflow.plans import kpis
 from wardflow.plans.silver_table import read_silver
+from wardflow.plans.star import STAR_SCHEMAS, Star
 from wardflow.queries import QUERIES
 
 
@@ -61,6 +63,38 @@ def test_backfill_compaction_and_check(spark, wardflow, root, tmp_path, capsys):
     assert "orphan_patient_sk" in capsys.readouterr().out
 
 
+def test_bronze_and_silver_may_have_another_format(spark, wardflow, root, awkward_dir, tmp_path):
+    archive = f"{awkward_dir}/topic_messages.parquet"
+    wardflow(f"run --archive {archive} --root {tmp_path} --now 2024-01-29 --format orc")
+    assert list((tmp_path / "bronze").glob("*.orc")) and list((tmp_path / "silver").glob("*.orc"))
+    stars = [Star.from_gold(spark, f"{folder}/gold") for folder in (root, tmp_path)]
+    assert_same_rows(*map(kpis.department_figures, stars))
+
+
+def test_standardising_leaves_fewer_patients_and_all_events(spark, wardflow, root, tmp_path):
+    wardflow(f"standardise --silver {root}/silver --target {tmp_path}")
+    before, after = read_silver(spark, f"{root}/silver"), read_silver(spark, str(tmp_path))
+    assert_same_rows(after.select("admission_time"), before.select("admission_time"))
+    patients = [events.select("patient_id").distinct().count() for events in (before, after)]
+    assert patients[1] < patients[0]
+
+
+def test_every_identified_event_finds_its_patient_in_the_star(spark, wardflow, root, tmp_path):
+    folders = f"--source {root}/silver --target {tmp_path}/keys --checkpoint {tmp_path}/state"
+    wardflow(f"lookup --gold {root}/gold {folders} --files-per-batch 1")
+    keyed = spark.read.parquet(f"{tmp_path}/keys")
+    assert keyed.count() == read_silver(spark, f"{root}/silver").count()
+    assert keyed.where("patient_id IS NOT NULL AND patient_sk IS NULL").isEmpty()
+
+
+def test_an_export_can_be_read_as_external_tables(spark, wardflow, root, tmp_path):
+    wardflow(f"export --gold {root}/gold --target {tmp_path}")
+    exported = Star.from_paths(spark, {name: f"{tmp_path}/{name}" for name in STAR_SCHEMAS})
+    assert_same_rows(exported.joined("left"), Star.from_gold(spark, f"{root}/gold").joined("left"))
+    for name, view in kpis.VIEWS.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/vw_healthcare_{name}"), view(exported))
+
+
 def test_named_queries_are_listed_and_take_another_now(
     spark, wardflow, awkward_dir, tmp_path, capsys
 ):

@@ -5,7 +5,11 @@ import pytest
 from tests.awkward import write_awkward_tables
 from wardflow.queries import QUERIES
 
-FIXED_ROW_COUNTS = {"warehouse_external_tables": 20, "gold_integrity_checks": 12}
+FIXED_ROW_COUNTS = {
+    "warehouse_external_tables": 20,
+    "gold_integrity_checks": 12,
+    "validation_counts": 3,
+}
 
 
 @pytest.fixture(scope="module")

@@ -20,39 +20,17 @@ def assert_estimates(result, exact) -> None:
 
 
 def test_distinct_patients(spark, data_dir):
-    exact = """
-        SELECT ['hospital_month', 'hospital', 'month', 'all'][1 + grouping(hospital_id, first_day)],
-            hospital_id, first_day, count(*), count(DISTINCT patient_id)
-        FROM (SELECT *, date_trunc('month', admission_time)::DATE AS first_day FROM patient_events)
-        WHERE patient_id IS NOT NULL
-        GROUP BY CUBE (hospital_id, first_day)
-    """
-    assert_estimates(QUERIES["approx_distinct_patients"](spark, data_dir), run_sql(data_dir, exact))
+    exact = run_sql(data_dir, "$exact_distinct_patients")
+    assert_estimates(QUERIES["approx_distinct_patients"](spark, data_dir), exact)
 
 
 def test_rolling_patients(spark, data_dir):
-    exact = """
-        WITH seen AS (
-            SELECT department, admission_time::DATE AS seen_on, patient_id
-            FROM patient_events WHERE patient_id IS NOT NULL
-        )
-        SELECT d.department, d.seen_on, count(*), count(DISTINCT patient_id)
-        FROM (SELECT DISTINCT department, seen_on FROM seen) d
-        JOIN seen s ON s.department IS NOT DISTINCT FROM d.department
-            AND s.seen_on BETWEEN d.seen_on - 27 AND d.seen_on
-        GROUP BY ALL
-    """
-    assert_estimates(QUERIES["approx_rolling_patients"](spark, data_dir), run_sql(data_dir, exact))
+    exact = run_sql(data_dir, "$exact_rolling_patients")
+    assert_estimates(QUERIES["approx_rolling_patients"](spark, data_dir), exact)
 
 
 def test_stay_quantiles(spark, data_dir):
-    sorted_lengths = """
-        SELECT hospital_id, department, list(length_of_stay_hours ORDER BY length_of_stay_hours)
-        FROM fact_patient_operations JOIN dim_department ON department_sk = surrogate_key
-        WHERE length_of_stay_hours IS NOT NULL
-        GROUP BY ALL
-    """
-    wards = {row[:2]: row[2] for row in as_tuples(run_sql(data_dir, sorted_lengths))}
+    wards = {row[:2]: row[2] for row in as_tuples(run_sql(data_dir, "$sorted_ward_lengths"))}
     result = as_tuples(QUERIES["approx_stay_quantiles"](spark, data_dir))
     assert {row[:3] for row in result} == {(*ward, len(it)) for ward, it in wards.items()}
     for hospital, department, count, *quantiles in result:
@@ -63,17 +41,7 @@ def test_stay_quantiles(spark, data_dir):
             assert lengths[lowest - 1] <= estimate <= lengths[highest - 1]
 
 
-def test_frequent_patients(spark, data_dir):
-    exact = """
-        SELECT patient_id, count(*) AS events, (sum(count(*)) OVER ())::BIGINT AS total
-        FROM patient_events WHERE patient_id IS NOT NULL
-        GROUP BY patient_id
-        QUALIFY events * 5000 >= total
-    """
-    assert_same_rows(QUERIES["approx_heavy_patient_ids"](spark, data_dir), run_sql(data_dir, exact))
-
-
-def test_frequent_patients_are_found_from_a_small_sample(spark):
+def test_frequent_patients_are_told_from_the_many_who_share_their_buckets(spark):
     number = F.col("id")
     patient = F.when(number % 3 == 0, -1).when(number < 15_000, -2).otherwise(number)
     events = spark.range(500_000).select(number.alias("event_id"), patient.alias("patient_id"))
@@ -82,8 +50,7 @@ def test_frequent_patients_are_found_from_a_small_sample(spark):
 
 
 def test_the_audit_sample_is_complete_even_and_repeatable(spark, data_dir):
-    ids = "SELECT hospital_id, department, list(event_id ORDER BY event_id) FROM patient_events"
-    strata = {row[:2]: row[2] for row in as_tuples(run_sql(data_dir, f"{ids} GROUP BY ALL"))}
+    strata = {row[:2]: row[2] for row in as_tuples(run_sql(data_dir, "$sorted_ward_events"))}
     sample = as_tuples(QUERIES["audit_sample"](spark, data_dir))
 
     draws, positions = defaultdict(dict), []

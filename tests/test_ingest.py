@@ -12,6 +12,7 @@ from tests.support import (
     NOW,
     add_file,
     as_tuples,
+    assert_fixed_columns,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -59,7 +60,8 @@ def test_bronze_neither_loses_nor_repeats_across_restarts(spark, tmp_path):
 def test_the_endless_bronze_stream_picks_up_later_messages(spark, tmp_path):
     archive = add_file(tmp_path / "topic", [message(1, b"first")], TOPIC_MESSAGES)
     bronze = f"{tmp_path}/bronze"
-    running = ingest.start_bronze(topic.replay(spark, archive), bronze, f"{tmp_path}/c", "0 seconds")
+    messages = topic.replay(spark, archive)
+    running = ingest.start_bronze(messages, bronze, f"{tmp_path}/state", "0 seconds")
     try:
         running.processAllAvailable()
         add_file(tmp_path / "topic", [message(500, b"after a gap")], TOPIC_MESSAGES)
@@ -99,14 +101,8 @@ def test_silver_is_parsed_and_repaired(spark, data_dir, name):
     is_sound = F.when(F.col("age_repaired"), age.between(1, 90)).otherwise(
         age.eqNullSafe(F.col("kept_age"))
     )
-    expected = """
-        SELECT event_id, patient_id, gender, true AS age, department,
-            least(admission_time, ingested_at) AS admission_time, discharge_time, bed_id,
-            hospital_id, ingested_at, if(p.age <= 100, p.age, NULL) AS kept_age,
-            coalesce(p.age > 100, false) AS age_repaired
-        FROM $payloads p
-    """
-    assert_matches_sql(cleaned.withColumn("age", is_sound), data_dir, expected)
+    assert_fixed_columns(cleaned, data_dir, "silver_clean", "age")
+    assert as_tuples(cleaned.select(is_sound).distinct()) == [(True,)]
 
 
 def test_silver_resumes_and_gains_columns(spark, tmp_path):
@@ -150,7 +146,8 @@ def test_a_repeated_backfill_leaves_the_same_tables(spark, awkward_dir, tmp_path
 
 
 def test_a_feed_is_appended_without_rewriting_and_a_clashing_one_refused(spark, tmp_path):
-    old_files = silver_table.append_feed(frame(spark, [event(1, "a", 0)]), str(tmp_path)).inputFiles()
+    older = frame(spark, [event(1, "a", 0)])
+    old_files = silver_table.append_feed(older, str(tmp_path)).inputFiles()
     newer = spark.sql("SELECT 'b' AS patient_id, '2024-01-02' AS admission_time, 3 AS triage_level")
     assert set(old_files) < set(silver_table.append_feed(newer, str(tmp_path)).inputFiles())
     with pytest.raises(SchemaMismatch, match="age is string, expected int"):
@@ -173,7 +170,8 @@ def test_compaction_keeps_the_rows_in_one_file_per_day(spark, awkward_dir, tmp_p
 
 
 def test_a_compaction_that_loses_rows_is_not_published(spark, tmp_path, monkeypatch):
-    events = silver_table.append_feed(frame(spark, [event(1, "a", 0), event(2, "b", 0)]), str(tmp_path))
+    feed = frame(spark, [event(1, "a", 0), event(2, "b", 0)])
+    events = silver_table.append_feed(feed, str(tmp_path))
     replace = TableFolder.replace
     monkeypatch.setattr(
         TableFolder, "replace", lambda self, name, rows, **_: replace(self, name, rows.limit(1))

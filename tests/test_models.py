@@ -8,59 +8,29 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, assert_matches_sql, assert_same_rows, at, event, frame, run_sql
+from tests.support import NOW, assert_fixed_columns, assert_same_rows, at, event, frame, run_sql
+from wardflow.analytics import arrivals
 from wardflow.functions.times import DAY, moment
-from wardflow.models import ages, anomalies, forecast, segments, stay_outcomes
+from wardflow.models import ages, anomalies, forecast, nowcast, segments, stay_outcomes
 from wardflow.queries import QUERIES, dataset
 from wardflow.schemas import BRONZE_EVENTS, PAYLOAD
-
-DISCHARGES = """
-    SELECT *, coalesce(
-        epoch_us(lead(admission_time) OVER (PARTITION BY patient_id ORDER BY admission_time))
-            - epoch_us(discharge_time) BETWEEN 6 * 3600000000 + 1 AND 720 * 3600000000,
-        false
-    ) AS returned
-    FROM $stays
-    QUALIFY discharge_time > admission_time
-"""
-
-# What each model must report besides its estimate, and the range that the estimate must keep to.
-REPORTED = {
-    "stay_length_model": (
-        "SELECT event_id, stay_hours AS actual_hours FROM $timed_stays"
-        " WHERE admission_time >= '2024-01-01'",
-        "predicted_hours BETWEEN 0 AND 10000",
-    ),
-    "overstay_risk_model": (
-        "SELECT event_id, stay_hours > 50 AS is_overstay FROM $timed_stays"
-        " WHERE admission_time >= '2024-01-01'",
-        "risk BETWEEN 0 AND 1",
-    ),
-    "readmission_risk_model": (
-        f"SELECT event_id, returned AS is_readmitted FROM ({DISCHARGES})"
-        " WHERE discharge_time BETWEEN '2023-12-01' AND '2023-12-30'",
-        "risk BETWEEN 0 AND 1",
-    ),
-    "admission_forecast": (
-        "SELECT department, forecast_date,"
-        " count(*) FILTER (admission_time::DATE = forecast_date) AS actual_admissions"
-        " FROM (SELECT *, DATE '2024-01-15' + unnest(range(14))::INT AS forecast_date FROM $stays)"
-        " GROUP BY ALL HAVING min(admission_time) < '2024-01-15'",
-        "forecast_admissions BETWEEN 0 AND 10000",
-    ),
-    "age_imputation_model": (
-        "SELECT event_id, if(age BETWEEN 1 AND 100, age, NULL) AS valid_age FROM $payloads"
-        " WHERE document IS NOT NULL",
-        "estimated_age BETWEEN 1 AND 100"
-        " AND repaired_age = coalesce(valid_age, floor(estimated_age + 0.5))",
-    ),
-    "patient_segments": (
-        "SELECT patient_id, avg(age) FILTER (age BETWEEN 1 AND 100) AS mean_age,"
-        " count(*) AS stay_count, avg(stay_hours) AS mean_hours"
-        " FROM $timed_stays GROUP BY ALL HAVING mean_age IS NOT NULL",
-        "segment BETWEEN 0 AND 4",
-    ),
-    "stay_anomaly_scores": ("SELECT event_id FROM $stays", "anomaly_score BETWEEN 0 AND 100"),
+from wardflow.scratch import checkpointed
+
+# The columns that each model estimates, and the range that they must keep to.
+ESTIMATES = {
+    "stay_length_model": {"predicted_hours": "BETWEEN 0 AND 10000"},
+    "overstay_risk_model": {"risk": "BETWEEN 0 AND 1"},
+    "readmission_risk_model": {"risk": "BETWEEN 0 AND 1"},
+    "admission_forecast": {"forecast_admissions": "BETWEEN 0 AND 10000"},
+    "age_imputation_model": {
+        "estimated_age": "BETWEEN 1 AND 100",
+        "repaired_age": "= coalesce(valid_age, floor(estimated_age + 0.5))",
+    },
+    "patient_segments": {"segment": "BETWEEN 0 AND 4"},
+    "stay_anomaly_scores": {
+        "anomaly_score": "BETWEEN 0 AND 100",
+        "main_reason": "IN ('age', 'length', 'timing') OR anomaly_score = 0",
+    },
 }
 
 
@@ -85,12 +55,12 @@ def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:
     return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize("name", REPORTED)
+@pytest.mark.parametrize("name", ESTIMATES)
 def test_every_row_gets_an_estimate_in_range(spark, data_dir, name):
-    sql, in_range = REPORTED[name]
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result.select(*run_sql(data_dir, sql).column_names), data_dir, sql)
-    assert result.where(f"({in_range}) IS NOT TRUE").isEmpty()
+    result = checkpointed(QUERIES[name](spark, data_dir))
+    assert_fixed_columns(result, data_dir, name, *ESTIMATES[name])
+    for column, condition in ESTIMATES[name].items():
+        assert result.where(f"({column} {condition}) IS NOT TRUE").isEmpty()
 
 
 def test_predicted_lengths_beat_the_departments_median(spark, sized_dir):
@@ -111,7 +81,7 @@ def test_overstay_risk_beats_the_departments_rate(spark, sized_dir):
 
 
 def test_readmission_risk_beats_the_departments_rate(spark, sized_dir):
-    stays, scored = result_with(spark, "readmission_risk_model", sized_dir, DISCHARGES)
+    stays, scored = result_with(spark, "readmission_risk_model", sized_dir, "$discharges")
     baseline = by_department(stays[stays.discharge_time < "2023-12-01"], scored, "returned", "mean")
     outcome = scored.returned
     assert ((scored.risk - outcome) ** 2).mean() < ((baseline - outcome) ** 2).mean()
@@ -122,7 +92,7 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     recent = """
         SELECT department,
-            count(*) FILTER (admission_time::DATE BETWEEN '2023-12-18' AND '2024-01-14') / 28 AS rate
+            count_if(admission_time::DATE BETWEEN '2023-12-18' AND '2024-01-14')::INT / 28 AS rate
         FROM $stays GROUP BY ALL
     """
     result = QUERIES["admission_forecast"](spark, data_dir).toArrow().to_pandas()
@@ -131,6 +101,16 @@ def test_the_forecast_beats_the_recent_mean(spark, data_root):
     assert error < 0.8 * (result.rate - result.actual_admissions).abs().sum()
 
 
+def test_the_nowcast_is_closer_to_the_final_counts_than_the_first_reports(spark, data_root):
+    events = dataset.events(spark, str(data_root / "sf0.1"))
+    early = nowcast.nowcast_admissions(events, date(2024, 1, 8)).toArrow().to_pandas()
+    final = arrivals.daily_admissions(events, "hospital_id").toArrow().to_pandas()
+    days = early.groupby("admission_date").sum()
+    admissions = final.groupby("admission_date").admissions.sum()[days.index]
+    error = (days.estimated_admissions - admissions).abs().sum()
+    assert error < 0.6 * (days.reported_admissions - admissions).abs().sum()
+
+
 def test_estimated_ages_beat_the_median(spark, sized_dir):
     sql = "SELECT event_id, ingested_at >= '2024-01-22' AS is_held_out FROM bronze_events"
     scored = result_with(spark, "age_imputation_model", sized_dir, sql)[1].dropna()
@@ -153,7 +133,8 @@ def test_predicted_lengths_do_not_depend_on_the_outcomes(spark, standard_dir):
     events, cutoff = dataset.events(spark, standard_dir), datetime(2024, 1, 1)
     admission, discharge = F.col("admission_time"), F.col("discharge_time")
     is_scored = (admission >= moment(cutoff)) & (discharge > admission)
-    longer = events.withColumn("discharge_time", F.when(is_scored, discharge + DAY).otherwise(discharge))
+    delayed = F.when(is_scored, discharge + DAY).otherwise(discharge)
+    longer = events.withColumn("discharge_time", delayed)
     first, second = (
         stay_outcomes.predict_length(rows, cutoff).orderBy("event_id").toArrow()["predicted_hours"]
         for rows in (events, longer)

@@ -6,29 +6,10 @@ from tests.support import as_tuples, assert_same_rows, event, frame, label_compo
 from wardflow.analytics import beds
 from wardflow.queries import QUERIES
 
-ALL_TOUCHING_PAIRS = """
-    WITH stays AS $bed_stays
-    SELECT DISTINCT a.patient_id, b.patient_id AS other
-    FROM stays a JOIN stays b USING (hospital_id, bed_id)
-    WHERE a.admission_time <= b.discharge_time + INTERVAL 2 HOUR
-        AND b.admission_time <= a.discharge_time + INTERVAL 2 HOUR
-"""
-
-WARD_STAYS = """
-    SELECT hospital_id, department, stay_hours,
-        lead(admission_time) OVER history
-            BETWEEN discharge_time AND discharge_time + INTERVAL 6 HOUR AS moves,
-        lead(hospital_id) OVER history AS next_hospital,
-        lead(department) OVER history AS next_department
-    FROM $timed_stays
-    WHERE hospital_id IS NOT NULL AND department IS NOT NULL
-    WINDOW history AS (PARTITION BY patient_id ORDER BY admission_time)
-"""
-
 
 def hours_and_transfers(data_dir: str) -> tuple[dict, Counter]:
     hours, transfers = defaultdict(list), Counter()
-    for hospital, department, length, moves, *target in as_tuples(run_sql(data_dir, WARD_STAYS)):
+    for hospital, department, length, moves, *target in as_tuples(run_sql(data_dir, "$ward_moves")):
         hours[hospital, department].append(length)
         if moves:
             transfers[(hospital, department), tuple(target)] += 1
@@ -36,7 +17,7 @@ def hours_and_transfers(data_dir: str) -> tuple[dict, Counter]:
 
 
 def test_contact_clusters_equal_those_of_all_touching_pairs(spark, data_dir):
-    expected = label_components(as_tuples(run_sql(data_dir, ALL_TOUCHING_PAIRS)))
+    expected = label_components(as_tuples(run_sql(data_dir, "$touching_pairs")))
     assert_same_rows(QUERIES["bed_contact_clusters"](spark, data_dir), expected)
 
 

@@ -1,5 +1,6 @@
 """The generic operators against brute force, on both their ordinary and their skewed paths."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -12,7 +13,7 @@ from wardflow.operators.align import align, compare_schemas
 from wardflow.operators.components import connected_components
 from wardflow.operators.fixed_point import solve_fixed_point
 from wardflow.operators.intervals import best_covering
-from wardflow.operators.keys import assign_keys
+from wardflow.operators.keys import assign_keys, assign_keys_in_order
 from wardflow.operators.latest import earliest_by, latest_by
 from wardflow.operators.ordering import (
     MIN_SLICE_ROWS_SETTING,
@@ -36,10 +37,10 @@ def test_the_chosen_row_is_taken_whole_with_its_nulls(spark):
 def test_scan_is_exact_wherever_the_cuts_fall(spark, slice_rows):
     draw = random.Random(3)
     keys = ["hot"] * 20 + [None] * 10 + list("abcdefghij")
-    rows = [
-        {"key": draw.choice(keys), "n": n, "value": draw.choice([None, draw.randrange(-n - 1, n + 1)])}
-        for n in range(600)
-    ]
+    rows = []
+    for n in range(600):
+        key, value = draw.choice(keys), draw.choice([None, draw.randrange(-n - 1, n + 1)])
+        rows.append({"key": key, "n": n, "value": value})
     groups = defaultdict(list)
     for row in rows:
         groups[row["key"]].append(row)
@@ -75,11 +76,20 @@ def test_a_group_with_a_third_of_the_rows_is_spread_and_small_groups_are_not(spa
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_keys_are_consecutive_in_byte_order(spark, tiny_slices, partitions):
+def test_keys_are_consecutive_in_byte_order(spark, partitions):
     names = ["", "Z", "a", "a ", 'quo"te', "Ａ", "\U0001f600", *map(str, range(300))]
     rows = frame(spark, [{"name": name} for name in names], "name string").repartition(partitions)
     expected = enumerate(sorted(names, key=str.encode), start=2**40 + 1)
-    assert_same_rows(assign_keys(rows, ["name"], after=2**40), expected)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(assign_keys_in_order(rows, ["name"], after=2**40), expected)
+
+
+def test_keys_are_consecutive_over_uneven_partitions_and_stay_with_their_rows(spark):
+    rows = spark.range(1_000, numPartitions=10).where("id < 7 OR id BETWEEN 450 AND 800")
+    keyed = assign_keys(rows.withColumn("luck", F.rand()).sortWithinPartitions("luck"), after=5)
+    assert_same_rows(keyed.select("surrogate_key"), [(key,) for key in range(6, 364)])
+    assert_same_rows(keyed.select("id"), rows)
+    assert_same_rows(keyed.repartition(3), keyed)
 
 
 @pytest.mark.parametrize("max_direct", [0, 20, 10_000])
@@ -98,7 +108,7 @@ def test_the_best_covering_interval_is_found_on_either_path(spark, tiny_slices,
     expected = {}
     for point in points:
         for it in intervals:
-            holds = it["start"] <= point["time"] and (it["end"] is None or point["time"] < it["end"])
+            holds = it["start"] <= point["time"] < (math.inf if it["end"] is None else it["end"])
             if holds and it["key"] is not None and it["key"] == point["key"]:
                 expected[point["id"]] = max(it["value"], expected.get(point["id"], 0))
 
@@ -116,8 +126,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, max_local_edges):
     hub = [("", f"s{n}") for n in range(200)]
     edges = chain + hub + [("x", "y"), ("y", "x"), ("x", "y"), ("alone", "alone")]
     rows = [{"node": node, "neighbour": neighbour} for node, neighbour in edges]
-    found = connected_components(frame(spark, rows, "node string, neighbour string"), max_local_edges)
-    assert_same_rows(found, label_components(edges))
+    graph = frame(spark, rows, "node string, neighbour string")
+    assert_same_rows(connected_components(graph, max_local_edges), label_components(edges))
 
 
 @pytest.mark.parametrize("max_local_nodes", [0, 1_000])

@@ -181,7 +181,8 @@ def test_drift_names_each_json_type_and_counts_a_repeated_name_once(spark):
         "age": ('"last"', "string"),
     }
     members = ", ".join(f'"{name}": {value}' for name, (value, _) in sent.items())
-    drift = feed_quality.find_schema_drift(bronze(spark, [f'{{"age": 1, {members}}}', *NOT_OBJECTS]))
+    payloads = bronze(spark, [f'{{"age": 1, {members}}}', *NOT_OBJECTS])
+    drift = feed_quality.find_schema_drift(payloads)
     assert_same_rows(
         drift.select("field_name", "json_type", "event_count", "is_declared"),
         [(name, kind, 1, name == "age") for name, (_, kind) in sent.items()],

@@ -1,6 +1,7 @@
 """Batch boundaries, restarts and repeated batches do not change what a stream maintains."""
 
 import random
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -22,8 +23,8 @@ from wardflow.plans.star import DEPARTMENTS, FACTS, Star
 from wardflow.queries import QUERIES, dataset
 from wardflow.schemas import BRONZE_EVENTS, PATIENT_EVENTS, PAYLOAD
 from wardflow.sources import table_folder
-from wardflow.sources.parquet import stream_table
 from wardflow.sources.table_folder import TableFolder
+from wardflow.sources.tables import stream_table
 from wardflow.streaming import alerts, dashboard, feed_health, ingest
 
 
@@ -117,6 +118,19 @@ def test_seen_payloads_are_remembered_across_restarts(spark, awkward_dir, tmp_pa
     assert_each_payload_once(spark.read.parquet(feed.output), awkward_dir)
 
 
+@pytest.mark.parametrize("hours, passed_on", [(24, [1]), (1e-6, [1, 3])])
+def test_a_payload_is_remembered_only_as_long_as_asked(spark, tmp_path, hours, passed_on):
+    def payloads(text: str, *event_ids: int) -> list[dict]:
+        return [{"event_id": number, "ingested_at": NOW, PAYLOAD: text} for number in event_ids]
+
+    start = partial(ingest.start_deduplication, remember=timedelta(hours=hours))
+    feed = Feed(spark, tmp_path, start, BRONZE_EVENTS)
+    for rows in (payloads("retried", 1, 1), payloads("other", 2), payloads("retried", 3)):
+        feed.deliver(rows)
+    retried = spark.read.parquet(feed.output).where(f"{PAYLOAD} = 'retried'")
+    assert_same_rows(retried.select("event_id"), zip(passed_on))
+
+
 def test_key_lookup_neither_loses_nor_repeats_events(spark, awkward_dir, tmp_path):
     star = dataset.star(spark, awkward_dir)
     feed = Feed(spark, tmp_path, lambda rows, *to: ingest.start_key_lookup(rows, star, *to))
@@ -127,7 +141,8 @@ def test_key_lookup_neither_loses_nor_repeats_events(spark, awkward_dir, tmp_pat
 def test_every_event_is_either_timely_or_late(spark, awkward_dir, tiny_slices, tmp_path):
     feed = Feed(spark, tmp_path, ingest.start_late_routing)
     tables = feed.deliver_roughly(read_rows(awkward_dir, "patient_events"))
-    late, expected = tables.read(ingest.LATE_EVENTS), run_sql(awkward_dir, "$stream_late_event_routing")
+    late = tables.read(ingest.LATE_EVENTS)
+    expected = run_sql(awkward_dir, "$stream_late_event_routing")
     assert_same_rows(late.select(*expected.column_names), expected)
     routed = tables.read(ingest.TIMELY_EVENTS).unionByName(late.drop("newest_admission"))
     assert_same_rows(routed, dataset.events(spark, awkward_dir))
@@ -153,12 +168,9 @@ def test_the_streamed_star_is_consistent_and_keeps_its_keys_at_every_version(
 
     star = Star(final.read)
     shown = star.with_patient(star.facts).fillna("NA", "gender")
-    expected = """
-        SELECT patient_id, coalesce(gender, 'NA') AS gender, age, admission_time, discharge_time
-        FROM $latest WHERE patient_id IS NOT NULL
-    """
-    columns = ["patient_id", "gender", "age", "admission_time", "discharge_time"]
-    assert_matches_sql(shown.select(*columns), awkward_dir, expected)
+    columns = "patient_id, gender, age, admission_time, discharge_time"
+    expected = f"SELECT {columns} FROM $stream_gold_refresh"
+    assert_matches_sql(shown.select(*columns.split(", ")), awkward_dir, expected)
 
 
 def test_an_overstay_alert_falls_due_in_silence_and_is_withdrawn_by_a_correction(spark, tmp_path):
@@ -175,7 +187,8 @@ def test_an_overstay_alert_falls_due_in_silence_and_is_withdrawn_by_a_correction
 
 def test_a_late_stay_adds_one_readmission_alert_and_withdraws_another(spark, tmp_path):
     def alerted(rows: list[dict]) -> list[tuple]:
-        return as_tuples(feed.deliver(rows).read(alerts.READMISSION_ALERTS).select("admission_time"))
+        standing = feed.deliver(rows).read(alerts.READMISSION_ALERTS)
+        return as_tuples(standing.select("admission_time"))
 
     feed = Feed(spark, tmp_path, alerts.start_readmission_alerts)
     assert alerted([event(1, "a", 60, 70)]) == []

@@ -19,7 +19,8 @@ def folder(tmp_path) -> str:
 
 
 def pairs(spark, *rows):
-    return frame(spark, [{"key": key, "value": value} for key, value in rows], "key string, value int")
+    named = [{"key": key, "value": value} for key, value in rows]
+    return frame(spark, named, "key string, value int")
 
 
 def test_tables_appear_together_and_only_when_published(spark, folder):

@@ -1,4 +1,4 @@
-"""The use of single beds: utilisation, double bookings and chains of contact.
+"""The use of single beds: utilisation, idle time, double bookings and chains of contact.
 
 Each job sweeps along a bed's stays with a running maximum of the discharges so far. None
 compares stays pairwise, so a placeholder bed that holds a large share of them is harmless.
@@ -15,7 +15,7 @@ from wardflow.functions.times import HOUR, MICROSECOND, WEEK, elapsed, in_units,
 from wardflow.operators.components import connected_components
 from wardflow.operators.ordering import Ordering, Running, max_before, sum_before
 from wardflow.plans.events import timed_stays
-from wardflow.schemas import BED
+from wardflow.schemas import BED, WARD
 
 # A bed taken again within this time of a discharge may still pass on an infection.
 CONTACT_GAP = timedelta(hours=2)
@@ -47,6 +47,27 @@ def weekly_utilisation(events: DataFrame) -> DataFrame:
     )
 
 
+def turnover_intervals(events: DataFrame) -> DataFrame:
+    """How long each ward's beds had stood empty when the next patient took them.
+
+    A bed's first stay and double bookings are no turnovers. A quick one is within
+    ``CONTACT_GAP``, which leaves little time for cleaning.
+    """
+    freed, taken = F.col("taken_until"), F.col("admission_time")
+    idle_hours = in_units(elapsed(freed, taken), HOUR)
+    return (
+        _sweep_beds(events, "department", taken_until=max_before(F.col("discharge_time")))
+        .where(taken >= freed)
+        .groupBy(*WARD)
+        .agg(
+            F.count("*").alias("turnovers"),
+            F.count_if(taken <= freed + CONTACT_GAP).alias("quick_turnovers"),
+            F.avg(idle_hours).alias("mean_idle_hours"),
+            F.max(idle_hours).alias("max_idle_hours"),
+        )
+    )
+
+
 def double_bookings(events: DataFrame) -> DataFrame:
     """The stays that began in a bed still occupied, with how many stays held it and until when."""
     # At equal times a departure (-1) sorts before an arrival (1), and so frees the bed first.
@@ -80,6 +101,6 @@ def contact_clusters(events: DataFrame, gap: timedelta = CONTACT_GAP) -> DataFra
     return connected_components(links).toDF("patient_id", "cluster_id", "cluster_size")
 
 
-def _sweep_beds(events: DataFrame, **wanted: Running) -> DataFrame:
-    in_beds = timed_stays(events, *BED).where(has_bed())
+def _sweep_beds(events: DataFrame, *columns: str, **wanted: Running) -> DataFrame:
+    in_beds = timed_stays(events, *BED, *columns).where(has_bed())
     return Ordering(events, BED, ["admission_time", "event_id"]).scan(in_beds, **wanted)

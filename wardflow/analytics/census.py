@@ -4,7 +4,7 @@ Each stay becomes a +1 and a -1, and a running sum gives the number present. The
 grows with the number of stays, not with their length or how many of them overlap.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from wardflow.operators.ordering import Ordering, sum_before
 from wardflow.plans.events import timed_stays
 from wardflow.schemas import WARD
 
+PLANNING_PERIOD = timedelta(weeks=4)
+
 
 def hourly_census(events: DataFrame, now: datetime) -> DataFrame:
     """Patients present, and those overstaying, in each occupied ward at every full hour to now."""
@@ -53,6 +55,31 @@ def hourly_census(events: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def bed_demand(
+    events: DataFrame, now: datetime, period: timedelta = PLANNING_PERIOD, percent: int = 95
+) -> DataFrame:
+    """The fewest beds that would have sufficed each ward in ``percent`` of the recent hours.
+
+    Sizing by the mean leaves a ward short half of the time, and sizing by the peak buys beds
+    for a single night. Both are shown for comparison.
+    """
+    hours = period // HOUR
+    tolerated_hours = hours * (100 - percent) // 100
+    present = F.col("patients_present")
+    rank = F.row_number().over(Window.partitionBy(*WARD).orderBy(present.desc()))
+    return (
+        hourly_census(events, now)
+        .where(F.col("census_time") > moment(now - period))
+        .withColumn("to_cover", F.when(rank > tolerated_hours, present).otherwise(0))
+        .groupBy(*WARD)
+        .agg(
+            (F.sum(present) / hours).alias("mean_patients"),
+            F.max(present).alias("peak_patients"),
+            F.max("to_cover").alias("beds_needed"),
+        )
+    )
+
+
 def daily_balance(events: DataFrame) -> DataFrame:
     """Each hospital's admissions, discharges and closing census for every day, quiet ones too."""
     daily = (

@@ -8,6 +8,7 @@ from wardflow.functions.measures import has_patient
 from wardflow.functions.times import day_of, month_of
 from wardflow.plans.star import Star
 from wardflow.schemas import WARD
+from wardflow.scratch import checkpointed
 
 # HyperLogLog with 2^14 registers: at most 16 KB per sketch, standard error about 0.8%.
 SKETCH_PRECISION = 14
@@ -15,8 +16,8 @@ SKETCH_PRECISION = 14
 # Quantile sketches are off by at most one part in this many ranks.
 QUANTILE_ACCURACY = 2_000
 
-# A frequent id is expected this often in the sample; it is missed with a chance below 1e-10.
-EXPECTED_SAMPLE_HITS = 200
+# With this many hash buckets per frequent id's share, ordinary ids fill a tenth of that share.
+BUCKETS_PER_SHARE = 10
 
 
 def distinct_patients(events: DataFrame) -> DataFrame:
@@ -65,25 +66,22 @@ def stay_quantiles(star: Star) -> DataFrame:
 def frequent_patients(events: DataFrame, one_in: int = 5_000) -> DataFrame:
     """The patient ids that hold at least one in ``one_in`` of the identified events.
 
-    A sample of fixed size nominates candidates, and only they are counted in full, so the
-    shuffle does not grow with the number of patients. The counts returned are exact.
+    Events are first counted in a fixed number of hash buckets. A frequent id makes its bucket
+    frequent, so only the ids in such buckets are counted singly. No id is missed, and the
+    counts are exact (Fang et al., "Computing iceberg queries efficiently", 1998).
     """
-    identified = events.where(has_patient())
-    total = identified.count()
-    rate = min(1.0, EXPECTED_SAMPLE_HITS * one_in / max(total, 1))
-    candidates = (
-        identified.where(F.pmod(F.xxhash64("event_id"), F.lit(2**53)) < rate * 2**53)
-        .groupBy("patient_id")
-        .count()
-        .where(F.col("count") >= rate * total / one_in / 2)
-    )
-    # Each candidate fills half a share of the sample, so there are about 2 * one_in at most.
+    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(BUCKETS_PER_SHARE * one_in))
+    identified = events.where(has_patient()).select("patient_id", bucket.alias("bucket"))
+    buckets = checkpointed(identified.groupBy("bucket").count())
+    total = F.lit(buckets.agg(F.sum("count")).first()[0] or 0).cast("long")
+    is_frequent = F.col("count") * one_in >= total
+    # No more than ``one_in`` buckets can each hold such a share.
     return (
-        identified.join(F.broadcast(candidates), "patient_id", "left_semi")
+        identified.join(F.broadcast(buckets.where(is_frequent)), "bucket", "left_semi")
         .groupBy("patient_id")
-        .agg(F.count("*").alias("event_estimate"))
-        .where(F.col("event_estimate") * one_in >= total)
-        .withColumn("total_events", F.lit(total).cast("long"))
+        .count()
+        .where(is_frequent)
+        .select("patient_id", F.col("count").alias("event_estimate"), total.alias("total_events"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import stay_hours
 from wardflow.functions.times import MINUTE, elapsed, in_units, moment
-from wardflow.operators.ordering import following, max_before, rows_before
+from wardflow.operators.ordering import following, max_before, previous, rows_before
 from wardflow.plans.events import has_duration, patient_timelines, stays, timed_stays
 from wardflow.schemas import WARD
 
@@ -104,3 +104,29 @@ def transfer_matrix(events: DataFrame) -> DataFrame:
             in_units(F.avg(elapsed(discharge, arrival)), MINUTE).alias("mean_wait_minutes"),
         )
     )
+
+
+def transfer_pathways(events: DataFrame) -> DataFrame:
+    """The routes of patients who were transferred into a department and on out of it.
+
+    A route that leads back to where it began is a bounce-back, such as from intensive care to
+    a ward and back, and suggests that the patient was moved too early.
+    """
+    neighbours = patient_timelines(events).scan(
+        timed_stays(events, "department"),
+        before=previous("discharge_time", "department"),
+        after=following("admission_time", "department"),
+    )
+    origin = F.col("from_department")
+    leads_back = (origin == F.col("to_department")) & (origin != F.col("via_department"))
+    return (
+        neighbours.where(is_transfer(F.col("before.discharge_time"), F.col("admission_time")))
+        .where(is_transfer(F.col("discharge_time"), F.col("after.admission_time")))
+        .groupBy(
+            F.col("before.department").alias("from_department"),
+            F.col("department").alias("via_department"),
+            F.col("after.department").alias("to_department"),
+        )
+        .agg(F.count("*").alias("stay_count"), F.avg(stay_hours()).alias("mean_hours"))
+        .withColumn("is_bounce_back", F.coalesce(leads_back, F.lit(False)))
+    )

@@ -5,14 +5,14 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardflow.functions.times import utc_now
-from wardflow.plans import kpis, silver_table
+from wardflow.functions.times import as_utc, utc_now
+from wardflow.plans import kpis, silver_table, spellings
 from wardflow.plans.end_to_end import run_all_layers
 from wardflow.plans.gold import refresh_star
 from wardflow.plans.star import Star
@@ -21,7 +21,8 @@ from wardflow.queries import QUERIES
 from wardflow.schemas import BRONZE_EVENTS, BRONZE_MESSAGES
 from wardflow.session import build_session
 from wardflow.sources import topic
-from wardflow.sources.parquet import stream_table
+from wardflow.sources.table_folder import publish_table
+from wardflow.sources.tables import read_evolved, stream_table
 from wardflow.streaming import alerts, dashboard, feed_health, ingest
 
 STREAMS = {
@@ -49,7 +50,16 @@ _FOLDERS = {
 }
 
 _OPTIONS = {
-    "now": {"type": datetime.fromisoformat, "help": "ISO-8601 time to take as the present"},
+    "now": {
+        "type": lambda text: as_utc(datetime.fromisoformat(text)),
+        "help": "ISO-8601 time to take as the present; UTC unless it has an offset",
+    },
+    "format": {"default": "parquet", "help": "table format of bronze and silver; default: parquet"},
+    "files-per-batch": {"type": int, "help": "work off a backlog in steps of this many files"},
+    "remember": {
+        "type": lambda hours: timedelta(hours=float(hours)),
+        "help": "hours after which unique-payloads forgets a payload; default: never",
+    },
     "every": {"help": "keep running at this interval, such as '1 minute'; default: catch up once"},
     "output": {"help": "new folder to write the result to; default: print its first rows"},
 }
@@ -68,14 +78,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, arguments: Namespace) -> None:
     """Carry new messages through bronze, silver and gold, and show the department figures."""
-    star = run_all_layers(_messages(spark, arguments), arguments.root, arguments.now or utc_now())
+    messages, now = _messages(spark, arguments), arguments.now or utc_now()
+    star = run_all_layers(messages, arguments.root, now, arguments.format)
     _deliver(kpis.department_figures(star), arguments)
 
 
 def _bronze(spark: SparkSession, arguments: Namespace) -> None:
     """Land the topic's messages in the bronze table."""
+    messages = _messages(spark, arguments)
     ingest.start_bronze(
-        _messages(spark, arguments), arguments.bronze, arguments.checkpoint, arguments.every
+        messages, arguments.bronze, arguments.checkpoint, arguments.every, arguments.format
     ).awaitTermination()
 
 
@@ -89,34 +101,54 @@ def _silver(spark: SparkSession, arguments: Namespace) -> None:
         arguments.every,
         BRONZE_EVENTS if arguments.numbered else BRONZE_MESSAGES,
         StructType.fromDDL(arguments.add_fields) if arguments.add_fields else None,
+        arguments.format,
     ).awaitTermination()
 
 
 def _gold(spark: SparkSession, arguments: Namespace) -> None:
     """Build or refresh the star from silver, and print its row counts."""
     now = arguments.now or utc_now()
-    print(json.dumps(refresh_star(spark, arguments.silver, arguments.gold, now)))
+    print(json.dumps(refresh_star(spark, arguments.silver, arguments.gold, now, arguments.format)))
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild a silver table from all of bronze, validated and without duplicates."""
-    silver_table.rebuild_validated(spark.read.parquet(arguments.bronze), arguments.target)
+    bronze = read_evolved(spark, arguments.bronze, arguments.format)
+    silver_table.rebuild_validated(bronze, arguments.target)
+
+
+def _standardise(spark: SparkSession, arguments: Namespace) -> None:
+    """Rewrite a silver table with one spelling for each patient id, gender and department."""
+    events = spellings.standardise(_silver_events(spark, arguments))
+    publish_table(events, arguments.target, silver_table.EVENTS)
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
     """Rewrite a silver table into few files per admission day."""
-    silver_table.compact(silver_table.read_silver(spark, arguments.silver), arguments.target)
+    silver_table.compact(_silver_events(spark, arguments), arguments.target)
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a live table current from silver, or from bronze for the two payload streams."""
-    start = STREAMS[arguments.name]
-    rows = stream_table(spark, arguments.source, files_per_batch=arguments.files_per_batch)
-    start(
-        rows, arguments.target, arguments.checkpoint, arguments.every, **_clock(start, arguments)
+    start, rows = STREAMS[arguments.name], _source_stream(spark, arguments)
+    options = _options_for(start, now=arguments.now, remember=arguments.remember)
+    running = start(rows, arguments.target, arguments.checkpoint, arguments.every, **options)
+    running.awaitTermination()
+
+
+def _lookup(spark: SparkSession, arguments: Namespace) -> None:
+    """Stream silver events into a table of their dimension keys in a published star."""
+    events, star = _source_stream(spark, arguments), Star.from_gold(spark, arguments.gold)
+    ingest.start_key_lookup(
+        events, star, arguments.target, arguments.checkpoint, arguments.every
     ).awaitTermination()
 
 
+def _export(spark: SparkSession, arguments: Namespace) -> None:
+    """Write a published star and its views as plain Parquet, for a warehouse or a BI tool."""
+    kpis.export_views(Star.from_gold(spark, arguments.gold), arguments.target)
+
+
 def _check(spark: SparkSession, arguments: Namespace) -> None:
     """Count the rows of a published star that break each of its rules."""
     _deliver(check_integrity(Star.from_gold(spark, arguments.gold)), arguments)
@@ -131,7 +163,7 @@ def _sql(spark: SparkSession, arguments: Namespace) -> None:
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named query over a folder of standard tables."""
     query = QUERIES[arguments.name]
-    _deliver(query(spark, arguments.data, **_clock(query, arguments)), arguments)
+    _deliver(query(spark, arguments.data, **_options_for(query, now=arguments.now)), arguments)
 
 
 def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -141,10 +173,18 @@ def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return topic.subscribe(spark, arguments.topic, options)
 
 
-def _clock(job: Callable, arguments: Namespace) -> dict[str, datetime]:
-    """The ``now`` argument, if one was given and the job depends on the time."""
-    is_wanted = arguments.now and "now" in inspect.signature(job).parameters
-    return {"now": arguments.now} if is_wanted else {}
+def _silver_events(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    return silver_table.read_silver(spark, arguments.silver, arguments.format)
+
+
+def _source_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    return stream_table(spark, arguments.source, None, arguments.files_per_batch, arguments.format)
+
+
+def _options_for(job: Callable, **options: object) -> dict[str, object]:
+    """Those of the options that were given and that the job has a use for."""
+    accepted = inspect.signature(job).parameters
+    return {name: value for name, value in options.items() if value and name in accepted}
 
 
 def _deliver(result: DataFrame, arguments: Namespace) -> None:
@@ -166,17 +206,19 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{flag}", **details)
         return command
 
-    _add_message_source(add("run", _run, "root", "now", "output"))
-    _add_message_source(add("bronze", _bronze, "bronze", "checkpoint", "every"))
-    silver = add("silver", _silver, "bronze", "silver", "checkpoint", "every")
+    _add_message_source(add("run", _run, "root", "now", "output", "format"))
+    _add_message_source(add("bronze", _bronze, "bronze", "checkpoint", "every", "format"))
+    silver = add("silver", _silver, "bronze", "silver", "checkpoint", "every", "format")
     silver.add_argument("--numbered", action="store_true", help="bronze has event ids, not offsets")
     silver.add_argument("--add-fields", help="further payload fields, such as 'triage_level int'")
-    add("gold", _gold, "silver", "gold", "now")
-    add("backfill", _backfill, "bronze", "target")
-    add("compact", _compact, "silver", "target")
-    stream = add("stream", _stream, "source", "target", "checkpoint", "every", "now")
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
+    add("gold", _gold, "silver", "gold", "now", "format")
+    add("backfill", _backfill, "bronze", "target", "format")
+    add("standardise", _standardise, "silver", "target", "format")
+    add("compact", _compact, "silver", "target", "format")
+    streaming = ["source", "target", "checkpoint", "every", "files-per-batch", "format"]
+    add("stream", _stream, *streaming, "now", "remember").add_argument("name", choices=STREAMS)
+    add("lookup", _lookup, "gold", *streaming)
+    add("export", _export, "gold", "target")
     add("check", _check, "gold", "output")
     add("sql", _sql, "gold", "output").add_argument("statement")
     query = add("query", _query, "data", "now", "output")

@@ -28,17 +28,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The name that sorts last in ``folder``; None if the folder is empty or absent."""
-    system, location = locate(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else []
-    if not len(entries):
-        return None
-    # Compared inside the JVM: fetching the entries one by one would be slow in a long listing.
-    listing = spark.sparkContext._gateway.new_array(spark._jvm.java.lang.Object, len(entries))
-    spark._jvm.java.lang.System.arraycopy(entries, 0, listing, 0, len(entries))
-    spark._jvm.java.util.Arrays.sort(listing)
-    return listing[-1].getPath().getName()
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files matching a glob; None if there are none."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

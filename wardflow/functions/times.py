@@ -25,14 +25,17 @@ _OFFSET = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
 
 
 def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+    return as_utc(datetime.now(UTC))
+
+
+def as_utc(value: datetime) -> datetime:
+    """The UTC time without a zone. A ``value`` that has none is taken as UTC already."""
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
 
 
 def moment(value: datetime) -> Column:
-    """A time literal. A ``value`` without a zone is taken as UTC."""
-    if value.tzinfo:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A time literal, in UTC."""
+    return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def elapsed(start: Column, end: Column, unit: timedelta = MICROSECOND) -> Column:

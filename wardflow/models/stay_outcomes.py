@@ -96,11 +96,10 @@ def _split_at_admission(
         "age_band": age_band(),
     }
     described = timed_stays(events, *WARD, "age").withColumns({**features, "hours": stay_hours()})
-    return (
-        described.where(F.col("discharge_time") < moment(cutoff)),
-        described.where(F.col("admission_time") >= moment(cutoff)),
-        list(features),
-    )
+    # A filter on the admission reaches the scan, so each event is aggregated on one side only.
+    is_earlier = F.col("admission_time") < moment(cutoff)
+    past = described.where(is_earlier & (F.col("discharge_time") < moment(cutoff)))
+    return past, described.where(~is_earlier), list(features)
 
 
 def _doubling_class(amount: Column) -> Column:

@@ -1,20 +1,39 @@
 """Duplicate removal on a stream, safe against a flood of copies."""
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on one row per key, however far apart its copies arrive. State is one entry per key.
+def first_seen(
+    stream: DataFrame, keys: Sequence[str], remember: timedelta | None = None
+) -> DataFrame:
+    """Pass on one row per key. State is one entry per key, by default for good.
 
-    Streaming ``dropDuplicates`` does nothing before its shuffle, so all copies of a key would
-    go to one task. Each task therefore first drops the copies within each of its Arrow batches,
-    which thins a flood some ten-thousandfold without further state or shuffles.
+    With ``remember``, a key is forgotten once that long has passed, which bounds the state. The
+    clock is the time of processing, so no row counts as late and none is lost.
+    """
+    thinned = _drop_nearby_copies(stream, list(keys))
+    if remember is None:
+        return thinned.dropDuplicates(list(keys))
+    return (
+        thinned.withColumn("_seen_at", F.current_timestamp())
+        .withWatermark("_seen_at", f"{remember.total_seconds():f} seconds")
+        .dropDuplicatesWithinWatermark(list(keys))
+        .drop("_seen_at")
+    )
+
+
+def _drop_nearby_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch, which thins a flood some ten-thousandfold.
+
+    Streaming ``dropDuplicates`` does nothing before its shuffle, so without this step all
+    copies of a key would go to one task.
     """
-    keys = list(keys)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -22,4 +41,4 @@ def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin, stream.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import has_patient
-from wardflow.operators.latest import latest_by
+from wardflow.operators.latest import earliest_by, latest_by
 from wardflow.operators.ordering import Ordering, max_before
 from wardflow.schemas import ADMISSION
 
@@ -33,6 +33,12 @@ def stays(events: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
     return latest_by(reports, STAY_KEY, ["event_id"], **aggregates)
 
 
+def first_reports(events: DataFrame, *columns: str) -> DataFrame:
+    """Every stay's first report to arrive: its key, ``ingested_at`` and the named columns."""
+    reports = events.where(has_patient()).select(*STAY_KEY, "ingested_at", "event_id", *columns)
+    return earliest_by(reports, STAY_KEY, ["ingested_at", "event_id"])
+
+
 def has_duration() -> Column:
     """Whether a real or planned discharge follows the admission."""
     return F.col("discharge_time") > F.col("admission_time")

@@ -7,10 +7,9 @@ from wardflow.functions.measures import MAX_AGE, has_patient
 from wardflow.functions.times import HOUR, elapsed, in_units
 from wardflow.operators.joins import join_null_safe
 from wardflow.operators.json_objects import list_fields
-from wardflow.operators.latest import earliest_by
 from wardflow.operators.ordering import Ordering, max_before
 from wardflow.plans import silver
-from wardflow.plans.events import STAY_KEY
+from wardflow.plans.events import first_reports
 from wardflow.schemas import ADMISSION, PAYLOAD, WARD
 
 
@@ -80,10 +79,9 @@ def profile_reporting_lag(events: DataFrame) -> DataFrame:
     This tells how far back recent figures can still change. Repaired admission times equal
     their arrival, so lags of zero are counted apart and left out of the mean.
     """
-    reports = events.where(has_patient()).select(*STAY_KEY, "ingested_at", "event_id", "hospital_id")
     lag = F.col("lag_hours")
     return (
-        earliest_by(reports, STAY_KEY, ["ingested_at", "event_id"])
+        first_reports(events, "hospital_id")
         .withColumn(
             "lag_hours", in_units(elapsed(F.col("admission_time"), F.col("ingested_at")), HOUR)
         )

@@ -1,14 +1,14 @@
 """The gold star: two dimensions and a fact table, and the ways to open and join them."""
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.schemas import DIM_DEPARTMENT, DIM_PATIENT, FACT_PATIENT_OPERATIONS, WARD
-from wardflow.sources.parquet import read_declared
 from wardflow.sources.table_folder import TableFolder
+from wardflow.sources.tables import read_declared
 
 PATIENTS = "dim_patient"
 DEPARTMENTS = "dim_department"
@@ -55,8 +55,13 @@ class Star:
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
 
-    def row_counts(self) -> dict[str, int]:
-        return {name: self.table(name).count() for name in STAR_SCHEMAS}
+    def row_counts(self) -> DataFrame:
+        """Each ``table_name`` with its ``row_count``, counted side by side in one query."""
+        counts = [
+            self.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for name in STAR_SCHEMAS
+        ]
+        return reduce(DataFrame.union, counts)
 
     def with_patient(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of the patient version that each fact points at, current or not."""

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.analytics import estimates
+from wardflow.analytics import disclosure, estimates
 from wardflow.plans import kpis
 from wardflow.plans.end_to_end import run_all_layers
 from wardflow.queries.dataset import AS_OF, events, star, table_path
@@ -48,6 +48,12 @@ def kpi_avg_treatment_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(kpis.VIEW_PREFIX + names[0])
 
 
+def kpi_treatment_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart's view of the mean length of stay, read through SQL as a dashboard reads it."""
+    kpis.publish_views(star(spark, data_dir), "treatment_duration_summary")
+    return spark.sql(f"SELECT * FROM {kpis.VIEW_PREFIX}treatment_duration_summary")
+
+
 def kpi_patient_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions by day and gender."""
     return kpis.patient_volume_trend(star(spark, data_dir))
@@ -78,6 +84,11 @@ def overstay_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.overstay_worklist(star(spark, data_dir))
 
 
+def publishable_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient counts for outside readers, with small groups merged until they hold ten."""
+    return disclosure.publishable_counts(events(spark, data_dir))
+
+
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per hospital and month, with totals."""
     return estimates.distinct_patients(events(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.plans.star import STAR_SCHEMAS, Star
 from wardflow.schemas import BRONZE_EVENTS, PATIENT_EVENTS, TOPIC_MESSAGES
-from wardflow.sources.parquet import stream_table
+from wardflow.sources.tables import stream_table
 
 # The moment at which the standard extract was taken, and the default "now" of the queries.
 AS_OF = datetime(2024, 1, 29)

@@ -1,30 +1,34 @@
-"""What each exact query returns, stated a second time in plain DuckDB SQL.
+"""What the queries return, stated a second time in plain DuckDB SQL.
 
-The files in ``sql/`` favour obviousness over speed, and the tests hold the Spark jobs to them.
-``$name`` in a file stands for another of them, or for a building block in ``sql/shared/``.
+The files favour obviousness over speed, and the tests hold the Spark jobs to them:
+
+* ``sql/`` has the queries whose whole result is fixed;
+* ``sql/partial/`` has the fixed columns of those that also return new keys or estimates;
+* ``sql/shared/`` has building blocks, and the exact answers that estimates are measured against.
+
+``$name`` in a file stands for another of them.
 """
 
 import re
 from importlib.resources import files
 
-_FOLDER = files(__package__) / "sql"
+_COMPLETE = files(__package__) / "sql"
+_FOLDERS = [_COMPLETE, _COMPLETE / "partial", _COMPLETE / "shared"]
 
 
 def defined_names() -> list[str]:
-    """The queries that have a definition."""
-    return sorted(it.name.removesuffix(".sql") for it in _FOLDER.iterdir() if it.is_file())
+    """The queries whose whole result has a definition."""
+    return sorted(it.name.removesuffix(".sql") for it in _COMPLETE.iterdir() if it.is_file())
 
 
 def definition(name: str) -> str:
-    """A query's definition as one self-contained statement over the standard tables."""
-    return expand(_source(name))
+    """A definition as one self-contained statement over the standard tables."""
+    for folder in _FOLDERS:
+        if (source := folder / f"{name}.sql").is_file():
+            return expand(source.read_text(encoding="utf-8"))
+    raise KeyError(f"{name} has no definition in SQL")
 
 
 def expand(sql: str) -> str:
     """Replace each ``$name`` in ``sql`` by what it stands for, in parentheses."""
-    return re.sub(r"\$([a-z_]+)", lambda use: f"(\n{definition(use[1])})", sql)
-
-
-def _source(name: str) -> str:
-    shared = _FOLDER / "shared" / f"{name}.sql"
-    return (shared if shared.is_file() else _FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$([a-z]\w*)", lambda use: f"(\n{definition(use[1])})", sql)

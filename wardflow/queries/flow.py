@@ -4,7 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.analytics import arrivals, beds, census, journeys, stay_lengths, ward_network
+from wardflow.analytics import (
+    arrivals,
+    beds,
+    census,
+    discharges,
+    journeys,
+    stay_lengths,
+    ward_network,
+)
 from wardflow.queries.dataset import AS_OF, events
 from wardflow.scratch import new_folder
 from wardflow.sources.table_folder import publish_table
@@ -31,6 +39,11 @@ def department_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.transfer_matrix(events(spark, data_dir))
 
 
+def department_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes of two successive transfers, marking those that lead back to where they began."""
+    return journeys.transfer_pathways(events(spark, data_dir))
+
+
 def stay_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail of the length of stay per department and month."""
     return stay_lengths.monthly_percentiles(events(spark, data_dir))
@@ -41,6 +54,21 @@ def hospital_stay_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return stay_lengths.benchmark_hospitals(events(spark, data_dir))
 
 
+def discharge_curve(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The share of each department's patients left after every hour, allowing for open stays."""
+    return discharges.discharge_curve(events(spark, data_dir), now)
+
+
+def discharge_outlook(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The discharges that each ward plans for the next 24 hours, and those it can expect."""
+    return discharges.discharge_outlook(events(spark, data_dir), now)
+
+
+def discharge_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each ward revises the discharge times that it announces."""
+    return discharges.estimate_accuracy(events(spark, data_dir))
+
+
 def hourly_ward_census(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Patients present in each ward at every full hour."""
     return census.hourly_census(events(spark, data_dir), now)
@@ -56,11 +84,21 @@ def peak_ward_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.peak_load(events(spark, data_dir))
 
 
+def ward_bed_demand(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The beds that each ward needed to cover 95% of the hours of the last four weeks."""
+    return census.bed_demand(events(spark, data_dir), now)
+
+
 def bed_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week that a hospital's beds were in use."""
     return beds.weekly_utilisation(events(spark, data_dir))
 
 
+def bed_turnover_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each ward's beds stand empty between two patients."""
+    return beds.turnover_intervals(events(spark, data_dir))
+
+
 def bed_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays that were given a bed that was still occupied."""
     return beds.double_bookings(events(spark, data_dir))

@@ -43,6 +43,18 @@ def latest_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_admissions(events(spark, data_dir))
 
 
+def dim_patient_init(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Write a first patient dimension: one open version for each patient in silver."""
+    patients = latest_admissions(events(spark, data_dir), "gender", "age")
+    opened = patient_dimension.open_versions(patients, now)
+    return publish_table(opened, new_folder(spark, "patients"), PATIENTS)
+
+
+def dim_patient_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one stored version of each patient that new facts point at."""
+    return patient_dimension.current_versions(table(spark, data_dir, PATIENTS))
+
+
 def patient_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patients are new, changed or unchanged against the stored dimension."""
     incoming = latest_admissions(events(spark, data_dir), "gender", "age")
@@ -107,11 +119,9 @@ def fact_dimension_lookup(spark: SparkSession, data_dir: str, now: datetime = AS
 def fact_incremental_upsert(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Merge the latest admissions into the stored facts, and return them as written."""
     stored, stay = star(spark, data_dir), [*_TIMES, "bed_id"]
-    merged = facts.merge_facts(
-        stored.with_patient(stored.facts, "left"),
-        latest_admissions(events(spark, data_dir), *stay),
-        now,
-    )
+    latest = latest_admissions(events(spark, data_dir), *MEMBER_KEY, *stay)
+    incoming = facts.fact_rows(latest, stored.patients, stored.departments, now)
+    merged = facts.merge_facts(stored.with_patient(stored.facts, "left"), incoming, now)
     stored_id = F.when(F.col("merge_action") != "inserted", F.col("fact_record_id"))
     return publish_table(merged, new_folder(spark, "facts"), FACTS).select(
         stored_id.alias("stored_fact_id"), "patient_id", "merge_action", *stay, *_MEASURES
@@ -129,6 +139,11 @@ def warehouse_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_audit.profile_columns(Star(spark.table))
 
 
+def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each of the three gold tables."""
+    return star(spark, data_dir).row_counts()
+
+
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the stored star, and how many rows break each of its rules."""
     return star_audit.check_integrity(star(spark, data_dir))

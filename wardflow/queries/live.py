@@ -33,7 +33,8 @@ def stream_dimension_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the events that arrive over 72 hours behind their hospital's feed."""
     late = _run_to_end(spark, data_dir, ingest.start_late_routing).read(ingest.LATE_EVENTS)
-    return late.select("event_id", "patient_id", "hospital_id", "admission_time", "newest_admission")
+    times = ["admission_time", "newest_admission"]
+    return late.select("event_id", "patient_id", "hospital_id", *times)
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

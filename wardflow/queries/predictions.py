@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics.journeys import READMISSION_WINDOW
 from wardflow.functions.times import DAY, WEEK
-from wardflow.models import ages, anomalies, forecast, segments, stay_outcomes
+from wardflow.models import ages, anomalies, forecast, nowcast, segments, stay_outcomes
 from wardflow.queries.dataset import AS_OF, bronze, events
 
 
@@ -31,6 +31,11 @@ def admission_forecast(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     return forecast.forecast_admissions(events(spark, data_dir), (now - 2 * WEEK).date())
 
 
+def admission_nowcast(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each hospital's admissions of the last two weeks, allowing for reports yet to arrive."""
+    return nowcast.nowcast_admissions(events(spark, data_dir), now.date())
+
+
 def age_imputation_model(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Estimated ages for all readable payloads, learned from those over a week old."""
     return ages.impute_ages(bronze(spark, data_dir), cutoff=now - WEEK)

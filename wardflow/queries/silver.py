@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.align import align
-from wardflow.plans import feed_quality, silver, silver_table
+from wardflow.plans import feed_quality, silver, silver_table, spellings
 from wardflow.plans.events import drop_retries, fill_missing_values
 from wardflow.queries.dataset import bronze, events, table, table_path
 from wardflow.schemas import ADMISSION, BRONZE_EVENTS, PAYLOAD
 from wardflow.scratch import new_folder
 from wardflow.sources import topic
+from wardflow.sources.table_folder import publish_table
 from wardflow.streaming import ingest
 
 
@@ -79,6 +80,17 @@ def missing_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing_values(attributes, "gender", "age")
 
 
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a gender or department in use, with the standard that it stands for."""
+    return spellings.label_spellings(events(spark, data_dir))
+
+
+def silver_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver events with one spelling for each patient id, gender and department."""
+    standardised = spellings.standardise(events(spark, data_dir))
+    return publish_table(standardised, new_folder(spark, "standard"), silver_table.EVENTS)
+
+
 def schema_align(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's files with exactly the eight silver columns and their types."""
     return align(table(spark, data_dir, "partner_events"), ADMISSION)

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM patient_events
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (ends_silence) OVER (PARTITION BY hospital_id ORDER BY ingested_at) AS n
+    SELECT *,
+        count(*) FILTER (ends_silence) OVER (PARTITION BY hospital_id ORDER BY ingested_at) AS n
     FROM marked
 )
 SELECT hospital_id, min(ingested_at) AS session_start, max(ingested_at) AS last_event_time,

@@ -1,5 +1,6 @@
 WITH windows AS (
-    SELECT *, time_bucket(INTERVAL 6 HOUR, admission_time) - to_hours(unnest([0, 6, 12, 18])) AS begins
+    SELECT *, time_bucket(INTERVAL 6 HOUR, admission_time) - to_hours(unnest([0, 6, 12, 18]))
+        AS begins
     FROM patient_events
     WHERE patient_id IS NOT NULL
 )

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, msg_offset - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS step
+    SELECT *, msg_offset - lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset)
+        AS step
     FROM topic_messages
 )
 SELECT msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,

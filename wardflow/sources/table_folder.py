@@ -25,7 +25,7 @@ from wardflow.operators.align import SchemaMismatch, compare_schemas
 from wardflow.operators.joins import join_null_safe
 from wardflow.operators.latest import latest_by
 from wardflow.schemas import layout, subset
-from wardflow.sources.parquet import empty_table
+from wardflow.sources.tables import empty_table
 
 MAX_PENDING_UPSERTS = 16
 
@@ -177,8 +177,8 @@ class TableFolder:
         return f"{self.path}/_manifests/{version:010d}.json"
 
     def _newest_version(self) -> int:
-        name = filesystem.last_name(self.spark, f"{self.path}/_manifests") or ""
-        return int(name.removesuffix(".json")) if name.endswith(".json") else 0
+        name = filesystem.last_match(self.spark, f"{self.path}/_manifests/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
 
 def publish_table(rows: DataFrame, path: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plain Parquet tables, as batches and as streams."""
+"""Plain tables, as batches and as streams. They are Parquet unless another format is named."""
 
 import re
 
@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from wardflow import filesystem
 from wardflow.operators.align import SchemaMismatch, compare_schemas
 
+# Spark must be told the schema to stream these. A table format such as Delta knows its own.
+FILE_FORMATS = ("parquet", "orc")
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimiser remove any join or union with it."""
@@ -29,9 +32,9 @@ def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataF
     return stored.select(*declared.names)
 
 
-def read_evolved(spark: SparkSession, path: str) -> DataFrame:
+def read_evolved(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """Read a table that gained columns over time; older rows have nulls in them."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    return spark.read.load(path, table_format, mergeSchema="true")
 
 
 def stream_table(
@@ -39,15 +42,18 @@ def stream_table(
     path: str,
     schema: StructType | None = None,
     files_per_batch: int | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Stream the files of a folder as they appear, oldest first, or stream a single file.
 
     Without ``schema``, the table must already have a file to take it from.
     """
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    reader = spark.readStream.format(table_format)
+    if table_format in FILE_FORMATS:
+        reader = reader.schema(schema or spark.read.load(path, table_format).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.is_file(spark, path):
         # The file source takes only folders and patterns, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return reader.parquet(path)
+    return reader.load(path)

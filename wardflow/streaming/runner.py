@@ -22,9 +22,11 @@ STATE_STORE_DEFAULTS = {
 }
 
 
-def append_rows(rows: DataFrame, folder: str, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Append a stream to a Parquet table. Spark's own commit log makes that exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", folder)
+def append_rows(
+    rows: DataFrame, folder: str, checkpoint: str, every: str | None, table_format: str = "parquet"
+) -> StreamingQuery:
+    """Append a stream to a table, allowing new columns. The sink's log makes that exactly once."""
+    writer = rows.writeStream.format(table_format).options(path=folder, mergeSchema="true")
     return _start(rows.sparkSession, writer, checkpoint, every)
 
 
