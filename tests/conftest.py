@@ -17,6 +17,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            # Many short queries never earn back the optimising compiler's effort.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -49,6 +51,13 @@ def tiny_slices(spark):
         yield
 
 
+@pytest.fixture
+def few_state_stores(spark):
+    """A stream opens a state store per shuffle partition, which is most of a tiny run's time."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(params=["standard", "awkward"])
 def data_dir(request) -> str:
     """The standard tables, and awkward ones that are also cut into tiny slices."""

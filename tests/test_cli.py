@@ -11,6 +11,8 @@ from wardflow.plans.silver_table import read_silver
 from wardflow.plans.star import STAR_SCHEMAS, Star
 from wardflow.queries import QUERIES
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 
 @pytest.fixture(scope="module")
 def wardflow(spark):

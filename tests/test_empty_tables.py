@@ -5,6 +5,8 @@ import pytest
 from tests.awkward import write_awkward_tables
 from wardflow.queries import QUERIES
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 FIXED_ROW_COUNTS = {
     "warehouse_external_tables": 20,
     "gold_integrity_checks": 12,

@@ -27,6 +27,8 @@ from wardflow.sources.table_folder import TableFolder
 from wardflow.sources.tables import stream_table
 from wardflow.streaming import alerts, dashboard, feed_health, ingest
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 
 class Feed:
     """A source that grows by one file at a time, with a job that is restarted for each."""

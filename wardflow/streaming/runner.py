@@ -4,12 +4,13 @@ Every job takes ``every``. With an interval such as ``"1 minute"`` it runs until
 None it works off what has arrived and ends, which suits a scheduler.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardflow import filesystem
 from wardflow.sources.table_folder import TableFolder
 
 # Unless the session says otherwise, keep state on disk: several jobs remember keys for good.
@@ -21,6 +22,15 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted disk, Spark's usual way of committing starts several processes for every file,
+# which takes far longer than a small batch. This way renames in place.
+MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def append_rows(
     rows: DataFrame, folder: str, checkpoint: str, every: str | None, table_format: str = "parquet"
@@ -67,16 +77,17 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_store_defaults(spark):
+    is_mounted = filesystem.absolute(spark, checkpoint).startswith("file:")
+    with _defaults(spark, STATE_STORE_DEFAULTS | (MOUNTED_DISK_DEFAULTS if is_mounted else {})):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the settings as it starts, so the caller's session can be left as found."""
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
