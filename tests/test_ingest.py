@@ -22,7 +22,7 @@ from tests.support import (
     read_rows,
 )
 from wardflow.operators.align import SchemaMismatch
-from wardflow.plans import silver_table
+from wardflow.plans import feed_quality, silver_table
 from wardflow.plans.silver_table import EVENTS, QUARANTINE, RowsUnaccountedFor, read_silver
 from wardflow.queries import QUERIES, dataset
 from wardflow.schemas import BRONZE_EVENTS, PATIENT_EVENTS, PAYLOAD, TOPIC_MESSAGES
@@ -35,13 +35,14 @@ def message(offset: int, value: bytes | None) -> dict:
     return {"msg_offset": offset, "msg_partition": 0, "msg_value": value, "enqueued_at": NOW}
 
 
-def test_bronze_holds_every_message_as_text(spark, data_dir):
+@pytest.mark.parametrize("name", ["bronze_ingest_stream", "bronze_live_subscription"])
+def test_bronze_holds_every_message_as_text(spark, data_dir, name):
     expected = [
         (row["msg_partition"], row["msg_offset"], row["enqueued_at"])
         + (None if row["msg_value"] is None else row["msg_value"].decode(errors="replace"),)
         for row in read_rows(data_dir, "topic_messages")
     ]
-    assert_same_rows(QUERIES["bronze_ingest_stream"](spark, data_dir), expected)
+    assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
 
 def test_bronze_neither_loses_nor_repeats_across_restarts(spark, tmp_path):
@@ -72,9 +73,9 @@ def test_the_endless_bronze_stream_picks_up_later_messages(spark, tmp_path):
     assert_same_rows(spark.read.parquet(bronze).select(PAYLOAD), [("first",), ("after a gap",)])
 
 
-def test_the_subscription_reports_the_offsets_it_landed(spark, data_dir):
+def test_bronze_shows_the_offsets_that_the_subscription_went_past(spark, data_dir):
     landed = QUERIES["bronze_live_subscription"](spark, data_dir)
-    assert_matches_sql(landed, data_dir, "FROM $topic_offset_audit")
+    assert_matches_sql(feed_quality.audit_offsets(landed), data_dir, "FROM $topic_offset_audit")
 
 
 def test_subscribing_passes_options_on_and_renames_the_brokers_columns(spark):

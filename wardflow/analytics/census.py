@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import OVERSTAY_HOURS
 from wardflow.functions.times import HOUR, MICROSECOND, day_of, moment, tick, tick_start
 from wardflow.operators.calendar import fill_missing_days
+from wardflow.operators.joins import broadcast_if_small, join_null_safe
 from wardflow.operators.ordering import Ordering, sum_before
 from wardflow.plans.events import timed_stays
 from wardflow.schemas import WARD
+from wardflow.scratch import checkpointed
 
 PLANNING_PERIOD = timedelta(weeks=4)
 
@@ -98,20 +100,25 @@ def daily_balance(events: DataFrame) -> DataFrame:
 
 
 def peak_load(events: DataFrame) -> DataFrame:
-    """The most patients that each ward ever held at once, and the first moment it did."""
-    moments = (
-        timed_stays(events, *WARD)
-        .select(*WARD, arrivals_and_departures())
-        .groupBy(*WARD, "time")
-        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("arrivals"))
+    """The most patients that each ward ever held at once, and the first moment it did.
+
+    Hourly totals rule out nearly all hours, and only the rest is sorted to the microsecond.
+    """
+    stays = checkpointed(timed_stays(events, *WARD).drop("patient_id", "event_id"))
+    moves = stays.select(*WARD, arrivals_and_departures())
+    moves = moves.withColumn("hour", tick(F.col("time"), HOUR))
+    hours = checkpointed(_possible_peak_hours(moves))
+    moments = checkpointed(
+        join_null_safe(moves, broadcast_if_small(hours), [*WARD, "hour"])
+        .groupBy(*hours.columns, "time")
+        .agg(F.sum("change").alias("net"))
     )
-    present = F.col("present_before") + F.col("net")
+    present = F.col("opening") + F.col("net_before") + F.col("net")
     return (
-        Ordering(events.withColumnRenamed("admission_time", "time"), WARD, ["time"])
-        .scan(moments, present_before=sum_before(F.col("net")))
-        .groupBy(*WARD)
+        Ordering(moments, [*WARD, "hour"], ["time"])
+        .scan(moments, net_before=sum_before(F.col("net")))
+        .groupBy(*WARD, "stay_count")
         .agg(
-            F.sum("arrivals").alias("stay_count"),
             F.max(present).alias("peak_patients"),
             F.min_by("time", F.struct(-present, "time")).alias("peak_time"),
         )
@@ -122,3 +129,18 @@ def arrivals_and_departures() -> Column:
     """Two rows per stay: its admission ``time`` with ``change`` 1, and its discharge with -1."""
     ends = F.stack(F.lit(2), F.col("admission_time"), F.lit(1), F.col("discharge_time"), F.lit(-1))
     return ends.alias("time", "change")
+
+
+def _possible_peak_hours(moves: DataFrame) -> DataFrame:
+    """The hours whose ``opening`` census plus arrivals reaches the ward's highest opening."""
+    ward = Window.partitionBy(*WARD)
+    return (
+        moves.groupBy(*WARD, "hour")
+        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("arrivals"))
+        .withColumn("opening", F.sum("net").over(ward.orderBy("hour")) - F.col("net"))
+        .withColumns(
+            {"reached": F.max("opening").over(ward), "stay_count": F.sum("arrivals").over(ward)}
+        )
+        .where(F.col("opening") + F.col("arrivals") >= F.col("reached"))
+        .select(*WARD, "hour", "opening", "stay_count")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import stay_hours
 from wardflow.functions.times import MINUTE, elapsed, in_units, moment
 from wardflow.operators.ordering import following, max_before, previous, rows_before
-from wardflow.plans.events import has_duration, patient_timelines, stays, timed_stays
+from wardflow.plans.events import STAY_KEY, has_duration, patient_timelines
 from wardflow.schemas import WARD
 
 # A new stay within this time of a discharge is a transfer; a later one is a return.
@@ -30,16 +30,18 @@ def is_readmission(
 
 def stay_table(events: DataFrame) -> DataFrame:
     """Every stay with its number of reports, its place in the patient's history and its length."""
-    reported = stays(events, *WARD, "bed_id", report_count=F.count("*"))
-    return (
-        patient_timelines(events)
-        .scan(reported, earlier=rows_before(), next_stay=following("admission_time"))
-        .select(
-            *reported.columns,
-            (F.col("earlier") + 1).alias("stay_number"),
-            F.col("next_stay").isNull().alias("is_latest"),
-            stay_hours().alias("length_of_stay_hours"),
-        )
+    timelines, stays = patient_timelines(events, *WARD, "bed_id", report_count=F.count("*"))
+    placed = timelines.scan(stays, earlier=rows_before(), next_stay=following("admission_time"))
+    return placed.select(
+        *STAY_KEY,
+        "event_id",
+        *WARD,
+        "bed_id",
+        "discharge_time",
+        "report_count",
+        (F.col("earlier") + 1).alias("stay_number"),
+        F.col("next_stay").isNull().alias("is_latest"),
+        stay_hours().alias("length_of_stay_hours"),
     )
 
 
@@ -52,9 +54,9 @@ def readmission_rates(
     """
     discharge = F.col("discharge_time")
     returned = is_readmission(discharge, F.col("next_stay.admission_time"), within)
+    timelines, stays = patient_timelines(events, *WARD)
     return (
-        patient_timelines(events)
-        .scan(stays(events, *WARD), next_stay=following("admission_time"))
+        timelines.scan(stays, next_stay=following("admission_time"))
         .where(has_duration() & (discharge <= moment(now - within)))
         .groupBy(*WARD)
         .agg(F.count("*").alias("discharges"), F.count_if(returned).alias("readmissions"))
@@ -65,9 +67,9 @@ def readmission_rates(
 def care_episodes(events: DataFrame) -> DataFrame:
     """Each patient's overlapping and back-to-back stays, merged into episodes of care."""
     admission = F.col("admission_time")
-    timelines = patient_timelines(events)
+    timelines, stays = patient_timelines(events, *WARD)
     in_care = timelines.scan(
-        timed_stays(events, *WARD), in_care_until=max_before(F.col("discharge_time"))
+        stays.where(has_duration()), in_care_until=max_before(F.col("discharge_time"))
     )
     continues = admission <= F.col("in_care_until") + TRANSFER_GAP
     own_start = F.when(continues, None).otherwise(admission)
@@ -89,9 +91,9 @@ def transfer_matrix(events: DataFrame) -> DataFrame:
     discharge, arrival = F.col("discharge_time"), F.col("next_stay.admission_time")
     changes_hospital = F.col("hospital_id") != F.col("next_stay.hospital_id")
     all_leaving = F.sum(F.count("*")).over(Window.partitionBy("from_department"))
+    timelines, stays = patient_timelines(events, *WARD)
     return (
-        patient_timelines(events)
-        .scan(timed_stays(events, *WARD), next_stay=following("admission_time", *WARD))
+        timelines.scan(stays.where(has_duration()), next_stay=following("admission_time", *WARD))
         .where(is_transfer(discharge, arrival))
         .withColumns(
             {"from_department": F.col("department"), "to_department": F.col("next_stay.department")}
@@ -112,8 +114,9 @@ def transfer_pathways(events: DataFrame) -> DataFrame:
     A route that leads back to where it began is a bounce-back, such as from intensive care to
     a ward and back, and suggests that the patient was moved too early.
     """
-    neighbours = patient_timelines(events).scan(
-        timed_stays(events, "department"),
+    timelines, stays = patient_timelines(events, "department")
+    neighbours = timelines.scan(
+        stays.where(has_duration()),
         before=previous("discharge_time", "department"),
         after=following("admission_time", "department"),
     )

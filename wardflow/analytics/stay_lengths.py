@@ -5,39 +5,37 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import SECONDS_PER_HOUR, age_band, stay_seconds
 from wardflow.functions.times import month_of
-from wardflow.operators.joins import join_null_safe
-from wardflow.operators.ordering import Ordering, sum_before
+from wardflow.operators.joins import broadcast_if_small, join_null_safe
 from wardflow.plans.events import timed_stays
 from wardflow.schemas import WARD
 from wardflow.scratch import checkpointed
 
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
+_MONTHLY_FIGURES = PERCENTILES | {"max_hours": 1.0}
+_GROUP = ["department", "admission_month"]
+
 
 def monthly_percentiles(events: DataFrame) -> DataFrame:
     """Exact, interpolated percentiles of the length of stay per department and month.
 
-    Spark's ``percentile`` would hold a group's values in one task. Here the lengths become a
-    histogram by second, and running counts along it locate the ranks wanted.
+    Spark's ``percentile`` would hold a group's values in one task. Here a histogram by hour finds
+    the few hours that hold a wanted rank, and a histogram of their 3,600 seconds finds its value.
     """
-    group = ["department", "admission_month"]
-    histogram = checkpointed(
+    lengths = checkpointed(
         timed_stays(events, "department")
         .withColumns({"admission_month": month_of("admission_time"), "seconds": stay_seconds()})
-        .groupBy(*group, "seconds")
-        .agg(F.count("*").alias("stays"))
-    )
-    ranked = Ordering(histogram, group, ["seconds"]).scan(
-        histogram, shorter=sum_before(F.col("stays"))
-    )
-    totals = histogram.groupBy(*group).agg(F.sum("stays").alias("stay_count"))
+        .select(*_GROUP, "seconds")
+    ).withColumn("hour", F.floor(F.col("seconds") / SECONDS_PER_HOUR))
+    hours = checkpointed(_hours_with_wanted_ranks(lengths))
+    seconds = Window.partitionBy(*_GROUP, "hour").orderBy("seconds")
     return (
-        join_null_safe(ranked, totals, group)
-        .groupBy(*group, "stay_count")
-        .agg(
-            *[_percentile_hours(share).alias(name) for name, share in PERCENTILES.items()],
-            (F.max("seconds") / SECONDS_PER_HOUR).alias("max_hours"),
-        )
+        join_null_safe(lengths, broadcast_if_small(hours), [*_GROUP, "hour"])
+        .groupBy(*hours.columns, "seconds")
+        .agg(F.count("*").alias("stays"))
+        .withColumn("shorter", F.col("shorter") + F.sum("stays").over(seconds) - F.col("stays"))
+        .groupBy(*_GROUP, "stay_count")
+        .agg(*[_percentile_hours(share).alias(name) for name, share in _MONTHLY_FIGURES.items()])
     )
 
 
@@ -63,11 +61,34 @@ def benchmark_hospitals(events: DataFrame) -> DataFrame:
     )
 
 
+def _hours_with_wanted_ranks(lengths: DataFrame) -> DataFrame:
+    """Those hours of each group, with the stays that are ``shorter`` and its ``stay_count``."""
+    group = Window.partitionBy(*_GROUP)
+    positions = [_position(share) for share in _MONTHLY_FIGURES.values()]
+    ranks = [*map(F.floor, positions), *map(F.ceil, positions)]
+    return (
+        lengths.groupBy(*_GROUP, "hour")
+        .agg(F.count("*").alias("stays"))
+        .withColumn("shorter", F.sum("stays").over(group.orderBy("hour")) - F.col("stays"))
+        .withColumn("stay_count", F.sum("stays").over(group))
+        .where(F.exists(F.array(*ranks), _holds_rank))
+        .drop("stays")
+    )
+
+
+def _position(share: float) -> Column:
+    """Where a percentile lies among a group's ascending lengths, counted from 0."""
+    return share * (F.col("stay_count") - 1)
+
+
+def _holds_rank(rank: Column) -> Column:
+    return rank.between(F.col("shorter"), F.col("shorter") + F.col("stays") - 1)
+
+
 def _percentile_hours(share: float) -> Column:
     def seconds_at(rank: Column) -> Column:
-        holds_rank = rank.between(F.col("shorter"), F.col("shorter") + F.col("stays") - 1)
-        return F.max(F.when(holds_rank, F.col("seconds")))
+        return F.max(F.when(_holds_rank(rank), F.col("seconds")))
 
-    position = share * (F.col("stay_count") - 1)
+    position = _position(share)
     below, above = seconds_at(F.floor(position)), seconds_at(F.ceil(position))
     return (below + (above - below) * (position - F.floor(position))) / SECONDS_PER_HOUR

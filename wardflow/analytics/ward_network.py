@@ -7,7 +7,7 @@ from wardflow.analytics.journeys import is_transfer
 from wardflow.functions.measures import SECONDS_PER_HOUR, has_ward, stay_seconds
 from wardflow.operators.fixed_point import solve_fixed_point
 from wardflow.operators.ordering import following
-from wardflow.plans.events import patient_timelines, timed_stays
+from wardflow.plans.events import has_duration, patient_timelines
 from wardflow.schemas import WARD
 from wardflow.scratch import checkpointed
 
@@ -70,10 +70,10 @@ def expected_hours_of_care(events: DataFrame) -> DataFrame:
 def _ward_flows(events: DataFrame) -> DataFrame:
     """Stays and their seconds per ward and ``next_ward``, which is null unless transferred."""
     moved = is_transfer(F.col("discharge_time"), F.col("next_stay.admission_time"))
-    in_wards = timed_stays(events, *WARD).where(has_ward())
+    timelines, stays = patient_timelines(events, *WARD)
+    in_wards = stays.where(has_duration() & has_ward())
     return checkpointed(
-        patient_timelines(events)
-        .scan(in_wards, next_stay=following("admission_time", _ward_name()))
+        timelines.scan(in_wards, next_stay=following("admission_time", _ward_name()))
         .groupBy(*WARD, F.when(moved, F.col("next_stay.ward")).alias("next_ward"))
         .agg(_ward_name(), F.count("*").alias("stays"), F.sum(stay_seconds()).alias("seconds"))
     )

@@ -79,7 +79,10 @@ def parse_iso_time(text: Column) -> Column:
     a bare time of day as today's.
     """
     local = F.regexp_extract(text, rf"\A({_LOCAL_TIME})(?:{_OFFSET})?\z", 1)
-    offset = F.replace(F.substr(text, F.length(local) + 1), F.lit(":"))
-    hhmm = F.when(F.length(offset) > 1, F.rpad(offset, 5, "0").try_cast("int")).otherwise(0)
+    # A failing cast raises and catches an error, so text that is no time must not reach it.
+    time = F.when(local != "", local.try_cast("timestamp_ntz"))
+    offset = F.substr(text, F.length(local) + 1)
+    hhmm = F.rpad(F.replace(offset, F.lit(":")), 5, "0").try_cast("int")
     offset_minutes = (hhmm / 100).cast("int") * 60 + hhmm % 100
-    return local.try_cast("timestamp_ntz") - F.lit(MINUTE) * offset_minutes
+    is_utc = (local == text) | text.endswith("Z")
+    return F.when(is_utc, time).otherwise(time - F.lit(MINUTE) * offset_minutes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import age_band, stay_hours
 from wardflow.functions.times import day_of
-from wardflow.operators.joins import broadcast_if_few, join_null_safe
+from wardflow.operators.joins import broadcast_if_small, join_null_safe
 from wardflow.plans.events import STAY_KEY, stays
 from wardflow.schemas import WARD
 from wardflow.scratch import checkpointed
@@ -44,7 +44,7 @@ def score_stays(events: DataFrame) -> DataFrame:
         score.alias("anomaly_score"),
         F.when(score > 0, _most_surprising(list(classes))).alias("main_reason"),
     )
-    return join_null_safe(classified, broadcast_if_few(checkpointed(scored)), cell).select(
+    return join_null_safe(classified, broadcast_if_small(checkpointed(scored)), cell).select(
         "event_id", *STAY_KEY, *WARD, "age", hours, "anomaly_score", "main_reason"
     )
 

@@ -15,7 +15,7 @@ from wardflow.functions.measures import OVERSTAY_HOURS, age_band, stay_hours
 from wardflow.functions.times import day_of, moment
 from wardflow.models.regression import fit_mean, fit_probability
 from wardflow.operators.ordering import following, previous, rows_before
-from wardflow.plans.events import has_duration, patient_timelines, stays, timed_stays
+from wardflow.plans.events import has_duration, patient_timelines, timed_stays
 from wardflow.schemas import WARD
 from wardflow.scratch import checkpointed
 
@@ -67,8 +67,9 @@ def predict_readmission(events: DataFrame, cutoff: datetime, now: datetime) -> D
         "history_class": _doubling_class(F.col("earlier_stays")),
         "arrival": arrival,
     }
-    history = patient_timelines(events).scan(
-        stays(events, "department", "age"),
+    timelines, stays = patient_timelines(events, "department", "age")
+    history = timelines.scan(
+        stays,
         earlier_stays=rows_before(),
         stay_before=previous("discharge_time"),
         next_stay=following("admission_time"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import broadcast_if_small
 from wardflow.operators.ordering import Ordering, sum_before
 from wardflow.scratch import checkpointed
 
@@ -29,12 +30,10 @@ def best_covering(
     if crowded.isEmpty():
         matches = _match_directly(points, intervals)
     else:
-        matches = _match_directly(points.join(crowded, "key", "left_anti"), intervals).unionByName(
-            _match_through_blocks(
-                points.join(crowded, "key", "left_semi"),
-                intervals.join(crowded, "key", "left_semi"),
-            )
-        )
+        crowded = broadcast_if_small(crowded)
+        sparse = [rows.join(crowded, "key", "left_anti") for rows in (points, intervals)]
+        dense = [rows.join(crowded, "key", "left_semi") for rows in (points, intervals)]
+        matches = _match_directly(*sparse).unionByName(_match_through_blocks(*dense))
     return matches.groupBy("id").agg(F.max("value").alias("value"))
 
 

@@ -1,11 +1,15 @@
 """Join variants that the jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# A generous allowance for a value of fixed width, or for the bookkeeping around a text.
+_BYTES_PER_VALUE = 32
 
 
 def join_null_safe(
@@ -17,14 +21,18 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a narrow, stored frame for broadcast if counting shows that it is small enough.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a stored frame of numbers, times and texts for broadcast if it measures small enough.
 
-    A large table joined with it is then filtered where it lies instead of being shuffled.
+    A large table joined with it then stays where it lies. Beyond the limit both are shuffled.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
-def rows_for_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large ``table`` whose key occurs in the stored frame ``wanted``."""
-    return table.join(broadcast_if_few(wanted.select(*keys)), list(keys), "left_semi")
+def having_key_in(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose ``key`` occurs in the stored frame ``wanted``."""
+    keys = cache(lambda: broadcast_if_small(wanted.select(key)))
+    return lambda rows: rows.join(keys(), key, "left_semi").select(*rows.columns)

@@ -2,7 +2,8 @@
 
 These are aggregations rather than ranking windows: every task reduces its own rows before the
 shuffle, so a key that holds most of the table sends one row per task, and they run on streams.
-The chosen row travels as a whole, so select the columns you need beforehand.
+The chosen row travels as a whole, so select the columns you need beforehand. Spark sorts by the
+keys to do this, which is fastest when the most varied key comes first.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,24 +16,26 @@ def latest_by(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """The last row of each key in ascending ``order``, plus any aggregates over the key."""
-    return _pick(F.max_by, rows, keys, order, aggregates)
+    return _pick(F.max, rows, keys, order, aggregates)
 
 
 def earliest_by(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """The first row of each key in ascending ``order``, plus any aggregates over the key."""
-    return _pick(F.min_by, rows, keys, order, aggregates)
+    return _pick(F.min, rows, keys, order, aggregates)
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
+    """The other columns break ties in ``order``, so a retried task chooses the same row."""
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    chosen = choose(F.struct(*order, *others)).alias("_chosen")
     extras = [value.alias(name) for name, value in aggregates.items()]
-    return rows.groupBy(*keys).agg(chosen, *extras).select(*keys, "_chosen.*", *aggregates)
+    columns = [name if name in keys else f"_chosen.{name}" for name in rows.columns]
+    return rows.groupBy(*keys).agg(chosen, *extras).select(*columns, *aggregates)

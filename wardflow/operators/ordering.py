@@ -88,7 +88,7 @@ def rows_before() -> Running:
 
 
 class Ordering:
-    """Groups of rows by ``keys``, each in ascending ``order``, which must not have ties.
+    """Groups of rows by ``keys``, each in ascending ``order``.
 
     ``like`` is counted and sampled to place the cuts. It only has to resemble the rows scanned
     later, so pass the cheapest frame that has these columns, such as the unprocessed input.
@@ -98,66 +98,78 @@ class Ordering:
         self.keys = list(keys)
         self.order = list(order)
         self.slice_column = f"_slice_{uuid4().hex[:8]}"
-        positions = like.select(*keys, *order)
+        # Two groups with one hash merely share their cuts.
         group = F.xxhash64(*keys)
-        sampled = _sample_cuts(positions, group)
-        self.cuts = [cut.position for cut in sampled]
-        self._cut_type = ArrayType(positions.schema)
+        self._position = F.struct(group.alias("group"), *order)
+        positions = like.select(self._position.alias("position"))
+        sampled = _sample_cuts(positions)
+        self.cuts = [cut.as_json for cut in sampled]
+        self.slice_keys = [*keys, self.slice_column] if self.cuts else self.keys
+        self._cuts_type = ArrayType(positions.schema["position"].dataType)
         self._is_sliced = group.isin(sorted({cut.group for cut in sampled}))
 
+    @property
+    def has_crowded_position(self) -> bool:
+        """Whether more than a slice's worth of ``like`` ties in the order, and cannot be cut."""
+        return len(set(self.cuts)) < len(self.cuts)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by ``slice_keys``. Grouping by those and scanning then need no other."""
+        return self._with_slices(rows).repartition(*self.slice_keys)
+
     def scan(self, rows: DataFrame, **wanted: Running) -> DataFrame:
-        """Add one column per calculation. Rows of sliced groups are read twice.
+        """Add one column per calculation to rows without ties. Sliced groups are read twice.
 
-        The result also has ``slice_column``, which lets a second scan reuse the shuffle.
+        The result is ``spread``, which lets a second scan reuse the shuffle.
         """
-        if self.slice_column not in rows.columns:
-            rows = self._with_slices(rows)
-        slice_keys = [*self.keys, self.slice_column]
-        window = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        within = rows.withColumns({name: it.over(it.value, window) for name, it in wanted.items()})
+        window = Window.partitionBy(*self.slice_keys).orderBy(*self.order)
+        within = {name: it.over(it.value, window) for name, it in wanted.items()}
         if not self.cuts:
-            return within
+            return rows.withColumns(within)
 
         # One row per slice of a sliced group, so at most two for each of the MAX_CUTS cuts.
-        carried = F.broadcast(self._carry_between_slices(rows, wanted))
+        carried = F.broadcast(self._carry_between_slices(self._with_slices(rows), wanted))
+        if self.slice_column not in rows.columns:
+            # The window alone would accept rows partitioned by the keys, and leave a group whole.
+            rows = self.spread(rows)
         combined = {
             name: it.combine(F.col(name), F.col("_carried")[name]) for name, it in wanted.items()
         }
-        joined = join_null_safe(within, carried, slice_keys, "left")
+        joined = join_null_safe(rows.withColumns(within), carried, self.slice_keys, "left")
         return joined.withColumns(combined).drop("_carried")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Number each row of a sliced group by the cuts at or before it.
+        """Number each row of a sliced group by the cuts at or before it, with a binary search."""
+        if not self.cuts or self.slice_column in rows.columns:
+            return rows
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), self._cuts_type, _EXACT_TIMES)
+        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
 
-        This is a binary search with one projection per halving, which Spark compiles into the
-        stage; a lambda over the whole array of cuts would be interpreted row by row.
-        """
-        number, position = F.col(self.slice_column), F.struct(*self.keys, *self.order)
-        rows = rows.withColumn(self.slice_column, F.when(self._is_sliced, 0))
-        for depth in reversed(range(len(self.cuts).bit_length())):
-            midpoints = ",".join(self.cuts[2**depth - 1 :: 2 ** (depth + 1)])
-            candidates = F.from_json(F.lit(f"[{midpoints}]"), self._cut_type, _EXACT_TIMES)
-            half = F.when(F.get(candidates, number) <= position, 1).otherwise(0)
-            rows = rows.withColumn(self.slice_column, 2 * number + half)
-        return rows
+        def advance(passed: Column, stride: Column) -> Column:
+            is_passed = F.try_element_at(cuts, passed + stride) <= F.col("_position")
+            return F.when(is_passed, passed + stride).otherwise(passed)
+
+        number = F.when(F.col("_position").isNotNull(), F.aggregate(strides, F.lit(0), advance))
+        located = rows.withColumn("_position", F.when(self._is_sliced, self._position))
+        return located.withColumn(self.slice_column, number).drop("_position")
 
     def _carry_between_slices(self, rows: DataFrame, wanted: dict[str, Running]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = (
             rows.where(self._is_sliced)
-            .groupBy(*self.keys, self.slice_column)
+            .groupBy(*self.slice_keys)
             .agg(*[it.summarise(it.value, position).alias(name) for name, it in wanted.items()])
         )
         window = Window.partitionBy(*self.keys).orderBy(self.slice_column)
         carried = [it.over(F.col(name), window).alias(name) for name, it in wanted.items()]
-        return summaries.select(*self.keys, self.slice_column, F.struct(*carried).alias("_carried"))
+        return summaries.select(*self.slice_keys, F.struct(*carried).alias("_carried"))
 
 
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_cuts(positions: DataFrame, group: Column) -> list[Row]:
+def _sample_cuts(positions: DataFrame) -> list[Row]:
     """Evenly spaced positions from a sample, in order. A small group is too rare in it for one."""
     settings = positions.sparkSession.conf
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -167,14 +179,13 @@ def _sample_cuts(positions: DataFrame, group: Column) -> list[Row]:
         return []
     slice_rows = max(min_rows, total // min(slices, MAX_CUTS))
     step = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*positions.columns))
-    position = F.to_json(F.struct(*positions.columns), _EXACT_TIMES)
+    rank = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
     return (
         positions.sample(fraction=step / slice_rows, seed=0)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") % step == 0)
-        .orderBy(*positions.columns)
+        .withColumn("rank", rank)
+        .where(F.col("rank") % step == 0)
+        .orderBy("position")
         .limit(MAX_CUTS)
-        .select(group.alias("group"), position.alias("position"))
+        .select("position.group", F.to_json("position", _EXACT_TIMES).alias("as_json"))
         .collect()
     )

@@ -14,6 +14,9 @@ from wardflow.schemas import ADMISSION
 
 STAY_KEY = ["patient_id", "admission_time"]
 
+# The same key for grouping: times sort much faster than ids, of which many are one placeholder.
+_TIME_FIRST = ["admission_time", "patient_id"]
+
 # Of two events, the later admission is the newer; for one admission, the later report.
 RECENCY = ["admission_time", "event_id"]
 
@@ -29,14 +32,14 @@ def latest_admissions(events: DataFrame, *columns: str) -> DataFrame:
 
 def stays(events: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
     """Every stay's last report: its key, ``event_id``, ``discharge_time`` and the named columns."""
-    reports = events.where(has_patient()).select(*STAY_KEY, "event_id", *columns, "discharge_time")
-    return latest_by(reports, STAY_KEY, ["event_id"], **aggregates)
+    reports = _reports(events, *columns, "discharge_time")
+    return latest_by(reports, _TIME_FIRST, ["event_id"], **aggregates)
 
 
 def first_reports(events: DataFrame, *columns: str) -> DataFrame:
     """Every stay's first report to arrive: its key, ``ingested_at`` and the named columns."""
-    reports = events.where(has_patient()).select(*STAY_KEY, "ingested_at", "event_id", *columns)
-    return earliest_by(reports, STAY_KEY, ["ingested_at", "event_id"])
+    reports = _reports(events, "ingested_at", *columns)
+    return earliest_by(reports, _TIME_FIRST, ["ingested_at", "event_id"])
 
 
 def has_duration() -> Column:
@@ -49,9 +52,20 @@ def timed_stays(events: DataFrame, *columns: str) -> DataFrame:
     return stays(events, *columns).where(has_duration())
 
 
-def patient_timelines(events: DataFrame) -> Ordering:
-    """The order of each patient's stays."""
-    return Ordering(events, ["patient_id"], ["admission_time"])
+def patient_timelines(
+    events: DataFrame, *columns: str, **aggregates: Column
+) -> tuple[Ordering, DataFrame]:
+    """The order of each patient's stays, and the ``stays`` laid out for scanning in that order.
+
+    Folding the reports into stays and scanning them share one shuffle and one sort. Only a stay
+    with more reports than a task should hold makes it worth folding them beforehand.
+    """
+    timelines = Ordering(events, ["patient_id"], ["admission_time"])
+    if timelines.has_crowded_position:
+        return timelines, stays(events, *columns, **aggregates)
+    reports = timelines.spread(_reports(events, *columns, "discharge_time"))
+    stay = [*timelines.slice_keys, "admission_time"]
+    return timelines, latest_by(reports, stay, ["event_id"], **aggregates)
 
 
 def drop_retries(events: DataFrame) -> DataFrame:
@@ -86,3 +100,7 @@ def fill_missing_values(events: DataFrame, *columns: str) -> DataFrame:
         .withColumns({name: F.coalesce(name, known[name]) for name in columns} | flags)
         .select(*events.columns, *flags)
     )
+
+
+def _reports(events: DataFrame, *columns: str) -> DataFrame:
+    return events.where(has_patient()).select(*STAY_KEY, "event_id", *columns)

@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import has_patient, tracked_attributes
 from wardflow.functions.times import day_of
 from wardflow.operators.ordering import Ordering, following, previous, rows_before
-from wardflow.plans.events import RECENCY, patient_timelines, stays
+from wardflow.plans.events import RECENCY, patient_timelines
 from wardflow.schemas import DIM_PATIENT
 
 
 def history_in_event_time(events: DataFrame) -> DataFrame:
     """Every version of every patient, each beginning with the admission that showed it."""
-    timelines = patient_timelines(events)
-    compared = timelines.scan(
-        stays(events, "gender", "age"), before=previous(tracked_attributes().alias("attributes"))
-    )
+    timelines, stays = patient_timelines(events, "gender", "age")
+    compared = timelines.scan(stays, before=previous(tracked_attributes().alias("attributes")))
     starts = compared.where(~tracked_attributes().eqNullSafe(F.col("before.attributes")))
     versions = timelines.scan(starts, earlier=rows_before(), after=following("admission_time"))
     return _version_rows(

@@ -7,7 +7,7 @@ padded id is a second patient. Standardising the events before a gold run joins
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import broadcast_if_few
+from wardflow.operators.joins import broadcast_if_small
 from wardflow.scratch import checkpointed
 
 LABELS = ["gender", "department"]
@@ -42,6 +42,6 @@ def standardise(events: DataFrame) -> DataFrame:
         standards = spellings.where(F.col("column_name") == label).select(
             F.col("spelling").alias(label), "standard"
         )
-        rows = rows.join(broadcast_if_few(standards), label, "left")
+        rows = rows.join(broadcast_if_small(standards), label, "left")
         rows = rows.drop(label).withColumnRenamed("standard", label)
     return rows.select(*events.columns)

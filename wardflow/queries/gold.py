@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.measures import has_patient
 from wardflow.functions.times import WEEK, moment
 from wardflow.operators.keys import highest_key
 from wardflow.plans import facts, gold, patient_dimension, patient_history, star_audit
@@ -57,9 +58,9 @@ def dim_patient_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patients are new, changed or unchanged against the stored dimension."""
-    incoming = latest_admissions(events(spark, data_dir), "gender", "age")
+    incoming = latest_admissions(events(spark, data_dir).where(has_patient()), "gender", "age")
     return patient_dimension.detect_changes(table(spark, data_dir, PATIENTS), incoming).select(
-        "patient_id", "record_hash", "existing_hash", "existing_key", "change_type"
+        "patient_id", *patient_dimension.CHANGE_HASHES, "existing_key", "change_type"
     )
 
 

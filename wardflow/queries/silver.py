@@ -1,5 +1,7 @@
 """Queries that land, parse, validate and profile events."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,20 +24,29 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/bronze")
 
 
-def bronze_live_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the topic's archive with the endless bronze stream, and report on what it landed.
+def bronze_live_subscription(
+    spark: SparkSession,
+    data_dir: str,
+    live_topic: str | None = None,
+    connection: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Follow the topic with the endless bronze stream, and return what it has landed.
 
-    The stream is the one that ``topic.subscribe`` feeds in production. Here it is stopped once
-    it has caught up; the result shows per partition how far it got and the gaps it went past.
+    With ``live_topic`` the messages come from the broker that ``connection`` describes, else
+    from the archive in the data folder. A query has to return, so the stream is stopped once it
+    has caught up; ``wardflow bronze --every`` leaves it running.
     """
     root = new_folder(spark, "subscription")
-    messages = topic.replay(spark, table_path(data_dir, "topic_messages"))
+    if live_topic:
+        messages = topic.subscribe(spark, live_topic, connection or {})
+    else:
+        messages = topic.replay(spark, table_path(data_dir, "topic_messages"))
     running = ingest.start_bronze(messages, f"{root}/bronze", f"{root}/checkpoint", "0 seconds")
     try:
         running.processAllAvailable()
     finally:
         running.stop()
-    return feed_quality.audit_offsets(spark.read.parquet(f"{root}/bronze"))
+    return spark.read.parquet(f"{root}/bronze")
 
 
 def silver_parse(spark: SparkSession, data_dir: str) -> DataFrame:

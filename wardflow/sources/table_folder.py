@@ -7,12 +7,12 @@ the sub-folders that make up each table::
     gold/dim_patient/<write id>/part-*.parquet
 
 A run that stops before its manifest leaves only files that nobody reads. Nothing is ever
-overwritten or removed, so a reader keeps its version for as long as it likes. A folder has one
-writer at a time.
+overwritten or removed, so a reader keeps its version for as long as it likes; ``superseded``
+lists what a retention rule may expire. A folder has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -29,6 +29,9 @@ from wardflow.sources.tables import empty_table
 
 MAX_PENDING_UPSERTS = 16
 
+# Rewriting a table pays off once its upserted rows amount to this share of it.
+REWRITE_SHARE = 0.1
+
 _UPSERT_COLUMNS = layout(_sequence=IntegerType(), _is_kept=BooleanType())
 
 
@@ -69,17 +72,26 @@ class TableFolder:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
-        """A table's rows. One that does not exist yet is an error unless ``or_empty`` is given."""
+    def read(
+        self,
+        name: str,
+        or_empty: StructType | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """A table's rows. One that does not exist yet is an error unless ``or_empty`` is given.
+
+        ``only`` filters the rows before upserts are laid over them, so that looking up a few
+        does not shuffle the table. It may depend only on columns that no upsert changes.
+        """
         if name not in self:
             if or_empty is None:
                 raise FileNotFoundError(f"no table {name} is published in {self.path}")
             return empty_table(self.spark, or_empty)
         table = self._tables[name]
-        rows = self._scan(table.folders, table.schema)
+        rows = only(self._scan(table.folders, table.schema))
         if not table.upserts:
             return rows
-        upserts = self._scan(table.upserts, StructType([*table.schema, *_UPSERT_COLUMNS]))
+        upserts = only(self._scan_upserts(table))
         untouched = join_null_safe(rows, upserts.select(*table.keys), table.keys, "left_anti")
         newest = latest_by(upserts, table.keys, ["_sequence"]).where("_is_kept")
         return untouched.unionByName(newest.select(*rows.columns))
@@ -120,8 +132,7 @@ class TableFolder:
     ) -> None:
         """Insert or replace rows by key. Where ``keep`` is not true, the key is withdrawn instead.
 
-        ``rows`` has one row per key. Only they are written; ``read`` lays them over the table,
-        and after ``MAX_PENDING_UPSERTS`` such writes the table is written afresh.
+        ``rows`` has one row per key. Only they are written, and ``read`` lays them over the table.
         """
         is_kept = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
         if name not in self:
@@ -132,7 +143,7 @@ class TableFolder:
         table.keys = list(keys)
         table.upserts.append(self._write(name, marked))
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self.replace(name, self.read(name))
+            self._fold_upserts(name)
 
     def publish(self) -> int:
         """Show all writes since the last version at once. Returns the new version's number."""
@@ -150,6 +161,30 @@ class TableFolder:
         table = self._tables[name]
         return [self._resolve(folder) for folder in table.folders + table.upserts]
 
+    def superseded(self, keep: int) -> list[str]:
+        """The folders written here that none of the newest ``keep`` versions reads any more."""
+
+        def folders(versions: range) -> set[str]:
+            manifests = (TableFolder(self.spark, self.path, version) for version in versions)
+            tables = (table for manifest in manifests for table in manifest._tables.values())
+            return {folder for table in tables for folder in table.folders + table.upserts}
+
+        if keep < 1:
+            raise ValueError("at least the newest version must be kept")
+        versions = range(1, self.version + 1)
+        unused = folders(versions[:-keep]) - folders(versions[-keep:])
+        return [self._resolve(folder) for folder in sorted(unused) if not _is_adopted(folder)]
+
+    def _fold_upserts(self, name: str) -> None:
+        """Merge the pending upserts with each other, or into the table if they are many."""
+        table = self._tables[name]
+        upserts = self._scan_upserts(table)
+        if upserts.count() >= REWRITE_SHARE * self._scan(table.folders, table.schema).count():
+            self.replace(name, self.read(name))
+        else:
+            newest = latest_by(upserts, table.keys, ["_sequence"])
+            table.upserts = [self._write(name, newest.withColumn("_sequence", F.lit(0)))]
+
     def _widen(self, name: str, schema: StructType) -> _Table:
         table = self._tables.setdefault(name, _Table(schema.jsonValue()))
         difference = compare_schemas(schema, table.schema)
@@ -169,9 +204,11 @@ class TableFolder:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
 
+    def _scan_upserts(self, table: _Table) -> DataFrame:
+        return self._scan(table.upserts, StructType([*table.schema, *_UPSERT_COLUMNS]))
+
     def _resolve(self, folder: str) -> str:
-        """Own folders are stored relative to ``path``, adopted ones with their scheme."""
-        return folder if ":/" in folder else f"{self.path}/{folder}"
+        return folder if _is_adopted(folder) else f"{self.path}/{folder}"
 
     def _manifest(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
@@ -187,3 +224,8 @@ def publish_table(rows: DataFrame, path: str, name: str) -> DataFrame:
     written = tables.replace(name, rows)
     tables.publish()
     return written
+
+
+def _is_adopted(folder: str) -> bool:
+    """Own folders are stored relative to the table folder, adopted ones with their scheme."""
+    return ":/" in folder

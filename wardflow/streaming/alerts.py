@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.analytics.journeys import is_readmission
 from wardflow.functions.measures import OVERSTAY_HOURS, is_admitted
 from wardflow.functions.times import HOUR, moment, utc_now
-from wardflow.operators.joins import broadcast_if_few
+from wardflow.operators.joins import having_key_in
 from wardflow.operators.latest import latest_by
-from wardflow.operators.ordering import previous
-from wardflow.plans.events import RECENCY, STAY_KEY, patient_timelines, stays
+from wardflow.operators.ordering import Ordering, previous
+from wardflow.plans.events import RECENCY, STAY_KEY, stays
 from wardflow.schemas import WARD
 from wardflow.scratch import checkpointed
 from wardflow.sources.table_folder import TableFolder
@@ -84,11 +84,11 @@ def start_readmission_alerts(
         arrived = checkpointed(stays(batch, *WARD))
         affected = arrived.withColumn("is_affected", F.lit(True))
         if KNOWN_STAYS in tables:
-            affected = checkpointed(_merge_with_known(affected, tables.read(KNOWN_STAYS)))
+            affected = checkpointed(_merge_with_known(affected, tables))
         tables.upsert(KNOWN_STAYS, affected.where("is_affected").select(*arrived.columns), STAY_KEY)
 
         judged = (
-            patient_timelines(affected)
+            Ordering(affected, ["patient_id"], ["admission_time"])
             .scan(affected, before=previous("discharge_time", "hospital_id"))
             .where("is_affected")
             .select(
@@ -111,11 +111,14 @@ def _with_heartbeat(events: DataFrame) -> DataFrame:
     return events.unionByName(beats.select(), allowMissingColumns=True)
 
 
-def _merge_with_known(arrived: DataFrame, known: DataFrame) -> DataFrame:
+def _merge_with_known(arrived: DataFrame, tables: TableFolder) -> DataFrame:
     """The final stays from each patient's earliest arrived one on, and the one stay before."""
-    since = arrived.groupBy("patient_id").agg(F.min("admission_time").alias("since"))
-    history = known.join(broadcast_if_few(checkpointed(since)), "patient_id")
-    history = history.withColumn("is_affected", F.col("admission_time") >= F.col("since"))
+    since = checkpointed(arrived.groupBy("patient_id").agg(F.min("admission_time").alias("since")))
+    history = (
+        tables.read(KNOWN_STAYS, only=having_key_in(since, "patient_id"))
+        .join(since, "patient_id")
+        .withColumn("is_affected", F.col("admission_time") >= F.col("since"))
+    )
     # All earlier stays share the null slot, and only the last of them survives.
     slotted = arrived.unionByName(history.drop("since")).withColumn(
         "slot", F.when(F.col("is_affected"), F.col("admission_time"))

@@ -21,7 +21,7 @@ from wardflow.functions.measures import (
 )
 from wardflow.functions.times import utc_now
 from wardflow.operators.first_seen import first_seen
-from wardflow.operators.joins import join_null_safe
+from wardflow.operators.joins import having_key_in, join_null_safe
 from wardflow.operators.latest import latest_by
 from wardflow.plans.events import RECENCY, STAY_KEY, latest_admissions
 from wardflow.plans.gold import newer_than_stored, upsert_star
@@ -70,7 +70,9 @@ def start_department_figures(
 
     def update(batch: DataFrame, tables: TableFolder) -> None:
         arrived = checkpointed(latest_admissions(batch, *WARD, "gender", "discharge_time"))
-        newer = newer_than_stored(arrived, tables.read(_COUNTED_ADMISSIONS, arrived.schema))
+        of_arrived = having_key_in(arrived, "patient_id")
+        counted = tables.read(_COUNTED_ADMISSIONS, arrived.schema, of_arrived)
+        newer = newer_than_stored(arrived, counted)
         added = newer.drop("stored")
         tables.upsert(_COUNTED_ADMISSIONS, added, ["patient_id"])
 
