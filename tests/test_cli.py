@@ -7,9 +7,11 @@ import pytest
 from tests.support import assert_same_rows
 from wardflow import cli
 from wardflow.plans import kpis
+from wardflow.plans.recovery import RECOVERED
 from wardflow.plans.silver_table import read_silver
 from wardflow.plans.star import STAR_SCHEMAS, Star
 from wardflow.queries import QUERIES
+from wardflow.sources.table_folder import TableFolder
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
@@ -97,6 +99,29 @@ def test_an_export_can_be_read_as_external_tables(spark, wardflow, root, tmp_pat
         assert_same_rows(spark.read.parquet(f"{tmp_path}/vw_healthcare_{name}"), view(exported))
 
 
+def test_a_later_export_moves_the_catalogs_tables(spark, wardflow, root, tmp_path):
+    spark.sql(f"CREATE DATABASE reporting LOCATION '{tmp_path}/database'")
+    for night in ("monday", "tuesday"):
+        wardflow(f"export --gold {root}/gold --target {tmp_path}/{night} --database reporting")
+        occupancy = spark.table("reporting.vw_healthcare_bed_occupancy")
+        assert all(f"/{night}/" in file for file in occupancy.inputFiles())
+        assert_same_rows(occupancy, kpis.bed_occupancy(Star.from_gold(spark, f"{root}/gold")))
+    assert list((tmp_path / "monday").rglob("*.parquet"))
+
+
+def test_a_repeated_quarantine_supersedes_the_first(spark, wardflow, root, tmp_path, capsys):
+    for _ in range(2):
+        wardflow(f"quarantine --bronze {root}/bronze --target {tmp_path}")
+    first, second = TableFolder(spark, str(tmp_path), version=2), TableFolder(spark, str(tmp_path))
+    assert not second.read(RECOVERED).isEmpty()
+    assert_same_rows(second.read(RECOVERED), first.read(RECOVERED))
+
+    wardflow(f"superseded --tables {tmp_path} --keep 1")
+    listed = set(capsys.readouterr().out.splitlines())
+    assert listed >= set(first.locations(RECOVERED))
+    assert listed.isdisjoint(second.locations(RECOVERED))
+
+
 def test_named_queries_are_listed_and_take_another_now(
     spark, wardflow, awkward_dir, tmp_path, capsys
 ):

@@ -1,4 +1,4 @@
-"""Spellings, discharge curves and published counts on examples that can be worked by hand."""
+"""Reports on examples that can be worked by hand."""
 
 from collections import Counter
 from datetime import date
@@ -7,6 +7,7 @@ from tests.support import as_tuples, assert_same_rows, at, event, frame, run_sql
 from wardflow.analytics import census, discharges, disclosure
 from wardflow.functions.times import HOUR
 from wardflow.models.nowcast import nowcast_admissions
+from wardflow.plans.feed_quality import find_value_drift
 from wardflow.plans.spellings import standardise
 from wardflow.queries import QUERIES
 
@@ -59,6 +60,24 @@ def test_bed_demand_ignores_the_tolerated_busiest_hours(spark):
     assert_same_rows(demand, [(1, "ICU", 1.11, 3, 2)])
 
 
+def test_a_peak_inside_one_hour_beats_a_lower_one_that_lasts(spark):
+    lasting = [event(number, f"long{number}", 0, 9) for number in range(2)]
+    brief = [event(10 + number, f"brief{number}", 20.25, 20.5) for number in range(3)]
+    in_turn = [event(20 + n, f"turn{n}", 15 + n / 10, 15 + (n + 1) / 10) for n in range(8)]
+    peak = census.peak_load(frame(spark, lasting + brief + in_turn))
+    assert as_tuples(peak) == [(1, "ICU", 13, 3, at(20.25))]
+
+
+def test_only_a_recoded_field_is_reported_as_drifting(spark):
+    def gender(number: int) -> str:
+        word = "Female" if number % 3 else "Male"
+        return word[0] if number >= 800 and number % 2 == 0 else word
+
+    rows = [event(n, "a", n, gender=gender(n), age=n % 7, hospital_id=n % 2) for n in range(999)]
+    drift = find_value_drift(frame(spark, rows), since=at(800)).where("is_drifting")
+    assert_same_rows(drift.select("hospital_id", "trait", "shifted_share"), [(0, "gender", 1.0)])
+
+
 def test_the_nowcast_scales_up_by_the_share_usually_known_by_then(spark):
     settled = [event(n, f"p{n}", 1, ingested_at=at(1 + 24 * n)) for n in range(4)]
     day = 24 * 30

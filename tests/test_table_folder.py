@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame
 from wardflow import scratch
 from wardflow.operators.align import SchemaMismatch
+from wardflow.operators.joins import having_key_in
 from wardflow.sources import table_folder
 from wardflow.sources.table_folder import ConcurrentPublication, TableFolder, publish_table
 
@@ -100,6 +101,39 @@ def test_upserts_replace_withdraw_and_are_folded_in(spark, folder, monkeypatch):
         assert len(tables.locations("numbers")) <= 3
 
 
+def test_a_few_upserts_do_not_rewrite_a_large_table(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_folder, "MAX_PENDING_UPSERTS", 3)
+    tables, expected = TableFolder(spark, folder), {str(number): 1 for number in range(100)}
+    tables.replace("numbers", pairs(spark, *expected.items()))
+    (original,) = tables.locations("numbers")
+    for step in [{"1": 2, "2": None}, {"1": 3}, {"new": 4}, {"new": None}, {"1": 5}, {"2": 6}]:
+        tables.upsert("numbers", pairs(spark, *step.items()), ["key"], keep=F.col("value") > 0)
+        expected = {key: value for key, value in (expected | step).items() if value}
+        assert_same_rows(tables.read("numbers"), expected.items())
+        assert tables.locations("numbers")[0] == original and len(tables.locations("numbers")) <= 3
+
+    wanted = having_key_in(pairs(spark, ("1", 0), ("7", 0), ("new", 0)), "key")
+    assert_same_rows(tables.read("numbers", only=wanted), [("1", 5), ("7", 1)])
+
+
+def test_superseded_folders_are_those_that_no_kept_version_reads(spark, folder, tmp_path):
+    pairs(spark, ("a", 0)).write.parquet(f"{tmp_path}/theirs")
+    tables, written = TableFolder(spark, folder), []
+    tables.adopt("numbers", f"{tmp_path}/theirs")
+    tables.replace("constant", pairs(spark, ("c", 0)))
+    tables.publish()
+    for value in range(3):
+        tables.replace("numbers", pairs(spark, ("a", value)))
+        tables.publish()
+        written += tables.locations("numbers")
+
+    assert tables.superseded(keep=1) == sorted(written[:2])
+    assert tables.superseded(keep=2) == written[:1]
+    assert tables.superseded(keep=9) == []
+    with pytest.raises(ValueError, match="newest version"):
+        tables.superseded(keep=0)
+
+
 def test_a_folder_can_be_moved(spark, folder, tmp_path):
     publish_table(pairs(spark, ("a", 1)), folder, "numbers")
     moved = Path(folder).rename(tmp_path / "another place")

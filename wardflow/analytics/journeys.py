@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import stay_hours
-from wardflow.functions.times import MINUTE, elapsed, in_units, moment
+from wardflow.functions.times import HOUR, MINUTE, elapsed, in_units, moment
 from wardflow.operators.ordering import following, max_before, previous, rows_before
 from wardflow.plans.events import STAY_KEY, has_duration, patient_timelines
 from wardflow.schemas import WARD
@@ -86,6 +86,30 @@ def care_episodes(events: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_stays(events: DataFrame) -> DataFrame:
+    """The stays that begin before an earlier one of their patient ends, with the last to end.
+
+    Within a hospital that is usually a transfer whose discharge was never corrected. Between two
+    hospitals it suggests that two people share the id.
+    """
+    last_to_end = max_before(F.struct("discharge_time", "event_id", "hospital_id"))
+    admission, other_end = F.col("admission_time"), F.col("other.discharge_time")
+    overlap = elapsed(admission, F.least("discharge_time", other_end))
+    timelines, stays = patient_timelines(events, "hospital_id")
+    return (
+        timelines.scan(stays.where(has_duration()), other=last_to_end)
+        .where(admission < other_end)
+        .select(
+            "event_id",
+            *STAY_KEY,
+            "hospital_id",
+            F.col("other.event_id").alias("other_event_id"),
+            F.col("other.hospital_id").alias("other_hospital_id"),
+            in_units(overlap, HOUR).alias("overlap_hours"),
+        )
+    )
+
+
 def transfer_matrix(events: DataFrame) -> DataFrame:
     """How many patients move from each department to each, and how long they wait in between."""
     discharge, arrival = F.col("discharge_time"), F.col("next_stay.admission_time")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardflow.functions.times import as_utc, utc_now
-from wardflow.plans import kpis, silver_table, spellings
+from wardflow.plans import kpis, recovery, silver_table, spellings
 from wardflow.plans.end_to_end import run_all_layers
 from wardflow.plans.gold import refresh_star
 from wardflow.plans.star import Star
@@ -21,7 +21,7 @@ from wardflow.queries import QUERIES
 from wardflow.schemas import BRONZE_EVENTS, BRONZE_MESSAGES
 from wardflow.session import build_session
 from wardflow.sources import topic
-from wardflow.sources.table_folder import publish_table
+from wardflow.sources.table_folder import TableFolder, publish_table
 from wardflow.sources.tables import read_evolved, stream_table
 from wardflow.streaming import alerts, dashboard, feed_health, ingest
 
@@ -46,6 +46,7 @@ _FOLDERS = {
     "checkpoint": "folder in which the stream keeps its progress",
     "source": "folder of the table to read",
     "target": "folder of the tables to write",
+    "tables": "folder that a job publishes its tables in, such as that of the star",
     "data": "folder that holds the standard tables as <table>.parquet",
 }
 
@@ -61,6 +62,8 @@ _OPTIONS = {
         "help": "hours after which unique-payloads forgets a payload; default: never",
     },
     "every": {"help": "keep running at this interval, such as '1 minute'; default: catch up once"},
+    "database": {"help": "database of the Spark catalog to register the exported tables in"},
+    "keep": {"type": int, "default": 7, "help": "newest versions to leave readable; default: 7"},
     "output": {"help": "new folder to write the result to; default: print its first rows"},
 }
 
@@ -117,6 +120,14 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     silver_table.rebuild_validated(bronze, arguments.target)
 
 
+def _quarantine(spark: SparkSession, arguments: Namespace) -> None:
+    """Split bronze into usable events and a quarantine, and recover what that still holds."""
+    bronze = read_evolved(spark, arguments.bronze, arguments.format)
+    tables = silver_table.split_quarantine(bronze, arguments.target)
+    recovered = recovery.recover_events(tables.read(silver_table.QUARANTINE))
+    publish_table(recovered, arguments.target, recovery.RECOVERED)
+
+
 def _standardise(spark: SparkSession, arguments: Namespace) -> None:
     """Rewrite a silver table with one spelling for each patient id, gender and department."""
     events = spellings.standardise(_silver_events(spark, arguments))
@@ -146,7 +157,13 @@ def _lookup(spark: SparkSession, arguments: Namespace) -> None:
 
 def _export(spark: SparkSession, arguments: Namespace) -> None:
     """Write a published star and its views as plain Parquet, for a warehouse or a BI tool."""
-    kpis.export_views(Star.from_gold(spark, arguments.gold), arguments.target)
+    kpis.export_views(Star.from_gold(spark, arguments.gold), arguments.target, arguments.database)
+
+
+def _superseded(spark: SparkSession, arguments: Namespace) -> None:
+    """List the sub-folders that only older versions read, for a retention rule to expire."""
+    for folder in TableFolder(spark, arguments.tables).superseded(arguments.keep):
+        print(folder)
 
 
 def _check(spark: SparkSession, arguments: Namespace) -> None:
@@ -213,12 +230,14 @@ def _parser() -> ArgumentParser:
     silver.add_argument("--add-fields", help="further payload fields, such as 'triage_level int'")
     add("gold", _gold, "silver", "gold", "now", "format")
     add("backfill", _backfill, "bronze", "target", "format")
+    add("quarantine", _quarantine, "bronze", "target", "format")
     add("standardise", _standardise, "silver", "target", "format")
     add("compact", _compact, "silver", "target", "format")
     streaming = ["source", "target", "checkpoint", "every", "files-per-batch", "format"]
     add("stream", _stream, *streaming, "now", "remember").add_argument("name", choices=STREAMS)
     add("lookup", _lookup, "gold", *streaming)
-    add("export", _export, "gold", "target")
+    add("export", _export, "gold", "target", "database")
+    add("superseded", _superseded, "tables", "keep")
     add("check", _check, "gold", "output")
     add("sql", _sql, "gold", "output").add_argument("statement")
     query = add("query", _query, "data", "now", "output")

@@ -4,10 +4,11 @@ An *event* is one report from a hospital. A *stay* is a patient and an admission
 often reported several times, and its last report counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import has_patient
+from wardflow.functions.times import day_of
 from wardflow.operators.latest import earliest_by, latest_by
 from wardflow.operators.ordering import Ordering, max_before
 from wardflow.schemas import ADMISSION
@@ -30,6 +31,27 @@ def latest_admissions(events: DataFrame, *columns: str) -> DataFrame:
     return latest_by(events.select(*needed), ["patient_id"], RECENCY)
 
 
+def latest_each_night(events: DataFrame, *columns: str) -> DataFrame:
+    """A patient's newest event as known at each ``night``, a midnight after events of theirs came.
+
+    Events are first reduced to one per patient and night, so a window over a patient holds no
+    more rows than there are nights.
+    """
+    night = F.date_add(day_of("ingested_at"), 1).cast("timestamp_ntz")
+    return (
+        events.where(has_patient())
+        .groupBy("patient_id", night.alias("night"))
+        .agg(F.max(F.struct(*RECENCY, *columns)).alias("newest"))
+        .withColumn("newest", F.max("newest").over(patient_nights()))
+        .select("patient_id", "night", "newest.*")
+    )
+
+
+def patient_nights() -> WindowSpec:
+    """The window over one patient's rows of ``latest_each_night``."""
+    return Window.partitionBy("patient_id").orderBy("night")
+
+
 def stays(events: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
     """Every stay's last report: its key, ``event_id``, ``discharge_time`` and the named columns."""
     reports = _reports(events, *columns, "discharge_time")

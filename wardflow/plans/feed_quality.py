@@ -1,10 +1,12 @@
-"""How good the incoming feed is: broken rules, drifting schemas, lost messages and delays."""
+"""How good the incoming feed is: broken rules, drift, lost messages, retries and delays."""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.measures import MAX_AGE, has_patient
-from wardflow.functions.times import HOUR, elapsed, in_units
+from wardflow.functions.measures import MAX_AGE, age_band, has_patient
+from wardflow.functions.times import HOUR, elapsed, in_units, moment
 from wardflow.operators.joins import join_null_safe
 from wardflow.operators.json_objects import list_fields
 from wardflow.operators.ordering import Ordering, max_before
@@ -12,6 +14,10 @@ from wardflow.plans import silver
 from wardflow.plans.events import first_reports
 from wardflow.schemas import ADMISSION, PAYLOAD, WARD
 
+# Values drift if they shift this many times further than by chance, and by at least this share.
+DRIFT_CHANCE_FACTOR = 4
+DRIFT_MIN_SHARE = 0.05
+
 
 def count_violations(*names: str) -> list[Column]:
     """Aggregates that count the parsed payloads breaking the named rules, by default all."""
@@ -98,6 +104,68 @@ def profile_reporting_lag(events: DataFrame) -> DataFrame:
     )
 
 
+def profile_retries(events: DataFrame) -> DataFrame:
+    """How often each hospital sends a report again, and how long after the first the last comes.
+
+    The longest span is how long duplicate removal must remember a payload to catch every retry.
+    """
+    span = F.when(F.col("copies") > 1, in_units(elapsed(F.col("first"), F.col("last")), HOUR))
+    return (
+        events.where(has_patient())
+        .groupBy(*ADMISSION.names)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("ingested_at").alias("first"),
+            F.max("ingested_at").alias("last"),
+        )
+        .groupBy("hospital_id")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count(span).alias("retried_reports"),
+            F.sum(F.col("copies") - 1).alias("retries"),
+            F.avg(span).alias("mean_span_hours"),
+            F.max(span).alias("max_span_hours"),
+        )
+    )
+
+
+def find_value_drift(events: DataFrame, since: datetime) -> DataFrame:
+    """Per hospital and trait, how far the events arriving from ``since`` differ from earlier ones.
+
+    A sender that recodes a field or stops filling it breaks no rule, but moves its distribution.
+    ``shifted_share`` is the share of recent events that would have to change their value to
+    match the earlier mix, and ``chance_share`` is what sampling alone makes it on average.
+    """
+    traits = {
+        "department": F.col("department"),
+        "gender": F.col("gender"),
+        "age_band": age_band(),
+        "has_discharge": F.col("discharge_time").isNotNull(),
+        "has_bed": F.col("bed_id").isNotNull(),
+    }
+    is_recent = F.col("ingested_at") >= moment(since)
+    one_trait = Window.partitionBy("hospital_id", "trait")
+    recent, earlier = F.col("recent_events"), F.col("earlier_events")
+    shift = F.abs(F.col("recent") / recent - F.col("earlier") / earlier)
+    share = (F.col("recent") + F.col("earlier")) / (recent + earlier)
+    shift_by_chance = F.sqrt(2 / F.pi() * share * (1 - share) * (1 / recent + 1 / earlier))
+    alarming = F.greatest(DRIFT_CHANCE_FACTOR * F.col("chance_share"), F.lit(DRIFT_MIN_SHARE))
+    return (
+        events.withColumns({name: value.cast("string") for name, value in traits.items()})
+        .unpivot(["hospital_id", "ingested_at"], list(traits), "trait", "value")
+        .groupBy("hospital_id", "trait", "value")
+        .agg(F.count_if(is_recent).alias("recent"), F.count_if(~is_recent).alias("earlier"))
+        .withColumns({f"{it}_events": F.sum(it).over(one_trait) for it in ("recent", "earlier")})
+        .where((recent > 0) & (earlier > 0))
+        .groupBy("hospital_id", "trait", recent, earlier)
+        .agg(
+            (F.sum(shift) / 2).alias("shifted_share"),
+            (F.sum(shift_by_chance) / 2).alias("chance_share"),
+        )
+        .withColumn("is_drifting", F.col("shifted_share") > alarming)
+    )
+
+
 def sample_for_audit(events: DataFrame, per_ward: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each ward's events, with the weight that each draw stands for.
 

@@ -1,12 +1,11 @@
 """The version history of patients: rebuilding it from events, auditing it and mending it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.measures import has_patient, tracked_attributes
-from wardflow.functions.times import day_of
 from wardflow.operators.ordering import Ordering, following, previous, rows_before
-from wardflow.plans.events import RECENCY, patient_timelines
+from wardflow.plans.events import latest_each_night, patient_nights, patient_timelines
 from wardflow.schemas import DIM_PATIENT
 
 
@@ -22,19 +21,10 @@ def history_in_event_time(events: DataFrame) -> DataFrame:
 
 
 def history_of_nightly_loads(events: DataFrame) -> DataFrame:
-    """The versions that a load at every midnight would have left, computed in one pass.
-
-    Events are first reduced to one per patient and night, so the windows over a patient hold
-    no more rows than there are nights.
-    """
-    night = F.date_add(day_of("ingested_at"), 1).cast("timestamp_ntz")
-    nights = Window.partitionBy("patient_id").orderBy("night")
+    """The versions that a load at every midnight would have left, computed in one pass."""
+    nights = patient_nights()
     starts = (
-        events.where(has_patient())
-        .groupBy("patient_id", night.alias("night"))
-        .agg(F.max(F.struct(*RECENCY, "gender", "age")).alias("newest"))
-        .withColumn("newest", F.max("newest").over(nights))
-        .select("patient_id", "night", "newest.gender", "newest.age")
+        latest_each_night(events, "gender", "age")
         .withColumn("before", F.lag(tracked_attributes()).over(nights))
         .where(~tracked_attributes().eqNullSafe(F.col("before")))
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics import disclosure, estimates
-from wardflow.plans import kpis
+from wardflow.plans import kpi_history, kpis
 from wardflow.plans.end_to_end import run_all_layers
 from wardflow.queries.dataset import AS_OF, events, star, table_path
 from wardflow.scratch import new_folder
@@ -79,6 +79,11 @@ def kpi_age_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.age_band_mix(star(spark, data_dir))
 
 
+def kpi_nightly_history(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each department's patient, admitted and overstay counts as of every past midnight."""
+    return kpi_history.nightly_figures(events(spark, data_dir), now)
+
+
 def overstay_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten longest overstays still admitted in each hospital."""
     return kpis.overstay_worklist(star(spark, data_dir))

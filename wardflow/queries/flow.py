@@ -34,6 +34,11 @@ def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.care_episodes(events(spark, data_dir))
 
 
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays that put a patient in two places at once, as missed discharges and shared ids do."""
+    return journeys.overlapping_stays(events(spark, data_dir))
+
+
 def department_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers between departments, with their shares and waiting times."""
     return journeys.transfer_matrix(events(spark, data_dir))

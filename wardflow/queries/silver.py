@@ -1,14 +1,16 @@
 """Queries that land, parse, validate and profile events."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.times import WEEK
 from wardflow.operators.align import align
-from wardflow.plans import feed_quality, silver, silver_table, spellings
+from wardflow.plans import feed_quality, recovery, silver, silver_table, spellings
 from wardflow.plans.events import drop_retries, fill_missing_values
-from wardflow.queries.dataset import bronze, events, table, table_path
+from wardflow.queries.dataset import AS_OF, bronze, events, table, table_path
 from wardflow.schemas import ADMISSION, BRONZE_EVENTS, PAYLOAD
 from wardflow.scratch import new_folder
 from wardflow.sources import topic
@@ -80,6 +82,11 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read(silver_table.QUARANTINE)
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that can still be read from cut-off, wrapped and mistyped payloads."""
+    return recovery.recover_events(silver_table.judge_structure(bronze(spark, data_dir)))
+
+
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver events without the senders' retries, and how often each came."""
     return drop_retries(events(spark, data_dir))
@@ -145,6 +152,16 @@ def reporting_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.profile_reporting_lag(events(spark, data_dir))
 
 
+def retry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much later each hospital sends a report again."""
+    return feed_quality.profile_retries(events(spark, data_dir))
+
+
+def feed_value_drift(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """How far the values that each hospital sent last week differ from its earlier ones."""
+    return feed_quality.find_value_drift(events(spark, data_dir), since=now - WEEK)
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of twenty events per ward, for checking by hand."""
     return feed_quality.sample_for_audit(events(spark, data_dir))

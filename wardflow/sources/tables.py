@@ -37,6 +37,19 @@ def read_evolved(spark: SparkSession, path: str, table_format: str = "parquet")
     return spark.read.load(path, table_format, mergeSchema="true")
 
 
+def register_external(spark: SparkSession, name: str, path: str) -> None:
+    """Make the Parquet files at ``path`` the catalog's table ``name``, or point it at them.
+
+    Only the catalog changes. Files that the table had before stay where they are.
+    """
+    location = filesystem.absolute(spark, path)
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, location])
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, location, "parquet")
+
+
 def stream_table(
     spark: SparkSession,
     path: str,
