@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # Many short queries never earn back the optimising compiler's effort.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

@@ -78,6 +78,14 @@ def test_bronze_shows_the_offsets_that_the_subscription_went_past(spark, data_di
     assert_matches_sql(feed_quality.audit_offsets(landed), data_dir, "FROM $topic_offset_audit")
 
 
+def test_gaps_are_found_within_and_across_blocks_of_offsets(spark):
+    offsets = [-1, 0, 63, 63, 64, *range(128, 256), 257, 2**40]
+    messages = frame(spark, [message(offset, None) for offset in offsets], TOPIC_MESSAGES)
+    gaps = [62, 63, 1, 2**40 - 258]
+    expected = (0, -1, 2**40, len(offsets) - 1, 1, len(gaps), sum(gaps), max(gaps))
+    assert as_tuples(feed_quality.audit_offsets(messages)) == [expected]
+
+
 def test_subscribing_passes_options_on_and_renames_the_brokers_columns(spark):
     # No broker takes part: the reader is a stand-in, and the address is made up.
     session = mock.Mock()

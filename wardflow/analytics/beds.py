@@ -72,7 +72,7 @@ def double_bookings(events: DataFrame) -> DataFrame:
     """The stays that began in a bed still occupied, with how many stays held it and until when."""
     # At equal times a departure (-1) sorts before an arrival (1), and so frees the bed first.
     order = ["time", "change", "event_id"]
-    like = events.withColumns({"time": F.col("admission_time"), "change": F.lit(1)})
+    like = events.select(*BED, "event_id", arrivals_and_departures())
     moves = timed_stays(events, *BED).where(has_bed()).select("*", arrivals_and_departures())
     return (
         Ordering(like, BED, order)

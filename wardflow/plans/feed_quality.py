@@ -13,6 +13,7 @@ from wardflow.operators.ordering import Ordering, max_before
 from wardflow.plans import silver
 from wardflow.plans.events import first_reports
 from wardflow.schemas import ADMISSION, PAYLOAD, WARD
+from wardflow.scratch import checkpointed
 
 # Values drift if they shift this many times further than by chance, and by at least this share.
 DRIFT_CHANCE_FACTOR = 4
@@ -58,23 +59,34 @@ def find_schema_drift(bronze: DataFrame) -> DataFrame:
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Redelivered messages and runs of missing offsets in each partition of the topic.
 
-    Works on the topic's messages and on the bronze table landed from them.
+    Works on the topic's messages and on the bronze table landed from them. Each task packs 64
+    consecutive offsets into the bits of one number, and only these blocks are shuffled and sorted.
     """
-    offset = F.col("msg_offset")
-    deliveries = messages.groupBy("msg_partition", "msg_offset").agg(F.count("*").alias("times"))
+    place = F.pmod("msg_offset", F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    by_block = messages.groupBy("msg_partition", (F.col("msg_offset") - place).alias("block"))
+    blocks = checkpointed(by_block.agg(F.bit_or(bit).alias("bits"), F.count("*").alias("rows")))
+
+    # One character per offset, from the block's beginning to its last message.
+    seen = F.reverse(F.bin("bits"))
+    first, last = F.col("block") + (F.instr(seen, "1") - 1), F.col("block") + (F.length(seen) - 1)
+    gaps_within = F.transform(F.regexp_extract_all(seen, F.lit("1(0+)")), F.length)
+    gap_before = first - F.col("last_before") - 1
+    gaps = F.filter(F.concat(gaps_within, F.array(gap_before)), lambda gap: gap > 0)
+    message_count = F.sum(F.bit_count("bits"))
     return (
-        Ordering(messages, ["msg_partition"], ["msg_offset"])
-        .scan(deliveries, offset_before=max_before(offset))
-        .withColumn("missing", F.coalesce(offset - F.col("offset_before") - 1, F.lit(0)))
+        Ordering(blocks, ["msg_partition"], ["block"])
+        .scan(blocks, last_before=max_before(last))
+        .withColumn("gaps", gaps)
         .groupBy("msg_partition")
         .agg(
-            F.min(offset).alias("first_offset"),
-            F.max(offset).alias("last_offset"),
-            F.count("*").alias("message_count"),
-            F.sum(F.col("times") - 1).alias("redelivered_count"),
-            F.count_if(F.col("missing") > 0).alias("gap_count"),
-            F.sum("missing").alias("missing_count"),
-            F.max("missing").alias("largest_gap"),
+            F.min(first).alias("first_offset"),
+            F.max(last).alias("last_offset"),
+            message_count.alias("message_count"),
+            (F.sum("rows") - message_count).alias("redelivered_count"),
+            F.sum(F.size("gaps")).alias("gap_count"),
+            (F.max(last) - F.min(first) - (message_count - 1)).alias("missing_count"),
+            F.zeroifnull(F.max(F.array_max("gaps"))).alias("largest_gap"),
         )
     )
 

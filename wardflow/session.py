@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop the files of a checkpointed DataFrame once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let streams and their micro-batches reuse generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
