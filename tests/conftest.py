@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.session.timeZone": "Australia/Adelaide",

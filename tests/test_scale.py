@@ -10,7 +10,9 @@ from wardflow.functions.times import MINUTE, moment
 from wardflow.operators import joins
 from wardflow.operators.ordering import MIN_SLICE_ROWS_SETTING, Ordering, previous, rows_before
 from wardflow.plans.events import patient_timelines
-from wardflow.queries import QUERIES
+from wardflow.queries import QUERIES, dataset
+from wardflow.sources.tables import stream_table
+from wardflow.streaming.ingest import start_key_lookup
 
 ROWS = 30_000
 
@@ -28,6 +30,18 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def low_skew_limits(spark, as_if_large):
+    """Adaptive execution's limits for a skewed partition, scaled down to the size of the data."""
+    values = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, values):
+        yield
+
+
 def largest_partition(rows, column: str) -> int:
     """The most rows that one task had while it computed ``column``."""
     partitions = rows.select(F.spark_partition_id().alias("partition"), column)
@@ -72,6 +86,30 @@ def test_a_flood_of_reports_of_one_stay_is_folded_before_any_shuffle(spark, as_i
     assert_same_rows(scanned.select("event_id", "reports", "earlier"), expected)
 
 
+def test_the_facts_of_one_patient_version_are_joined_in_several_tasks(
+    spark, standard_dir, low_skew_limits
+):
+    number = F.col("id")
+    patient_sk = F.when(number % 3 == 0, 1).otherwise(number)
+    facts = spark.range(ROWS, numPartitions=8).withColumn("patient_sk", patient_sk)
+    joined = dataset.star(spark, standard_dir).with_patient(facts, "left")
+    assert largest_partition(joined, "id") < ROWS / 10
+
+
+def test_a_streams_frequent_patient_is_looked_up_in_several_tasks(
+    spark, standard_dir, low_skew_limits, tmp_path
+):
+    ward = {"department": F.lit("ICU"), "hospital_id": F.lit(1)}
+    events = crowded_events(spark, F.col("id")).withColumns(ward)
+    events.repartition(8).write.parquet(f"{tmp_path}/events")
+    arriving, star = stream_table(spark, f"{tmp_path}/events"), dataset.star(spark, standard_dir)
+    start_key_lookup(arriving, star, f"{tmp_path}/keys", f"{tmp_path}/state").awaitTermination()
+
+    files = spark.read.parquet(f"{tmp_path}/keys").groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in as_tuples(files)]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
+
+
 @pytest.mark.parametrize("length, is_broadcast", [(1, True), (1_000, False)])
 def test_a_broadcast_is_limited_by_bytes(spark, as_if_large, monkeypatch, length, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5_000)

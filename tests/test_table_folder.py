@@ -1,5 +1,6 @@
 """Atomic publication, and the shared scratch folder."""
 
+import shutil
 from pathlib import Path
 from unittest import mock
 
@@ -127,13 +128,26 @@ def test_superseded_folders_are_those_that_no_kept_version_reads(spark, folder,
         tables.publish()
         written += tables.locations("numbers")
 
-    assert tables.superseded(keep=1) == sorted(written[:2])
-    assert tables.superseded(keep=2) == written[:1]
+    manifests = sorted(map(str, Path(folder).glob("_manifests/*.json")))
+    assert tables.superseded(keep=1) == sorted(written[:2]) + manifests[:3]
+    assert tables.superseded(keep=2) == written[:1] + manifests[:2]
     assert tables.superseded(keep=9) == []
     with pytest.raises(ValueError, match="newest version"):
         tables.superseded(keep=0)
 
 
+def test_a_folder_works_without_what_is_superseded(spark, folder, tmp_path):
+    for value in range(3):
+        publish_table(pairs(spark, ("a", value)), folder, "numbers")
+    expired = [Path(path).name for path in TableFolder(spark, folder).superseded(keep=1)]
+    copy = shutil.copytree(folder, f"{tmp_path}/copy", ignore=shutil.ignore_patterns(*expired))
+
+    tables = TableFolder(spark, copy)
+    assert_same_rows(tables.read("numbers"), [("a", 2)])
+    assert tables.superseded(keep=1) == []
+    assert tables.publish() == 4
+
+
 def test_a_folder_can_be_moved(spark, folder, tmp_path):
     publish_table(pairs(spark, ("a", 1)), folder, "numbers")
     moved = Path(folder).rename(tmp_path / "another place")

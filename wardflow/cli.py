@@ -161,7 +161,7 @@ def _export(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, arguments: Namespace) -> None:
-    """List the sub-folders that only older versions read, for a retention rule to expire."""
+    """List the paths that only older versions need, for a retention rule to expire."""
     for folder in TableFolder(spark, arguments.tables).superseded(arguments.keep):
         print(folder)
 

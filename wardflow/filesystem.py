@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that any path Spark can write to works here too."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -28,11 +29,10 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob; None if there are none."""
+def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files that match a glob, in descending order."""
     system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+    return (match.getPath().getName() for match in reversed(system.globStatus(location) or []))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

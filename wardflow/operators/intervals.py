@@ -90,7 +90,7 @@ def _match_through_blocks(points: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _assign_slots(points: DataFrame, intervals: DataFrame) -> DataFrame:
     ends = F.create_map(F.lit("begin"), F.col("start"), F.lit("end"), F.col("end"))
-    marks = (
+    marks = checkpointed(
         intervals.select("id", "key", "value", F.explode(ends).alias("role", "time"))
         .unionByName(points.withColumn("role", F.lit("point")), allowMissingColumns=True)
         .withColumn("is_open", F.col("time").isNull())

@@ -11,7 +11,7 @@ from wardflow.operators.align import align
 from wardflow.plans import feed_quality, recovery, silver, silver_table, spellings
 from wardflow.plans.events import drop_retries, fill_missing_values
 from wardflow.queries.dataset import AS_OF, bronze, events, table, table_path
-from wardflow.schemas import ADMISSION, BRONZE_EVENTS, PAYLOAD
+from wardflow.schemas import ADMISSION, BRONZE_EVENTS, BRONZE_MESSAGES, PAYLOAD
 from wardflow.scratch import new_folder
 from wardflow.sources import topic
 from wardflow.sources.table_folder import publish_table
@@ -23,7 +23,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "bronze")
     messages = topic.replay(spark, table_path(data_dir, "topic_messages"))
     ingest.start_bronze(messages, f"{root}/bronze", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/bronze")
+    return spark.read.schema(BRONZE_MESSAGES).parquet(f"{root}/bronze")
 
 
 def bronze_live_subscription(
@@ -48,7 +48,7 @@ def bronze_live_subscription(
         running.processAllAvailable()
     finally:
         running.stop()
-    return spark.read.parquet(f"{root}/bronze")
+    return spark.read.schema(BRONZE_MESSAGES).parquet(f"{root}/bronze")
 
 
 def silver_parse(spark: SparkSession, data_dir: str) -> DataFrame:

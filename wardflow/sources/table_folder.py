@@ -12,7 +12,7 @@ lists what a retention rule may expire. A folder has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -61,7 +61,7 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.version = self._newest_version() if version is None else version
+        self.version = next(self._versions_from_newest(), 0) if version is None else version
         self.stream_progress: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
         if self.version:
@@ -162,18 +162,19 @@ class TableFolder:
         return [self._resolve(folder) for folder in table.folders + table.upserts]
 
     def superseded(self, keep: int) -> list[str]:
-        """The folders written here that none of the newest ``keep`` versions reads any more."""
+        """The own folders, then the manifests, that none of the newest ``keep`` versions needs."""
 
-        def folders(versions: range) -> set[str]:
+        def folders(versions: list[int]) -> set[str]:
             manifests = (TableFolder(self.spark, self.path, version) for version in versions)
             tables = (table for manifest in manifests for table in manifest._tables.values())
             return {folder for table in tables for folder in table.folders + table.upserts}
 
         if keep < 1:
             raise ValueError("at least the newest version must be kept")
-        versions = range(1, self.version + 1)
-        unused = folders(versions[:-keep]) - folders(versions[-keep:])
-        return [self._resolve(folder) for folder in sorted(unused) if not _is_adopted(folder)]
+        versions = list(self._versions_from_newest())
+        kept, older = versions[:keep], versions[keep:]
+        unused = [folder for folder in folders(older) - folders(kept) if not _is_adopted(folder)]
+        return [*map(self._resolve, sorted(unused)), *map(self._manifest, sorted(older))]
 
     def _fold_upserts(self, name: str) -> None:
         """Merge the pending upserts with each other, or into the table if they are many."""
@@ -213,9 +214,9 @@ class TableFolder:
     def _manifest(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 
-    def _newest_version(self) -> int:
-        name = filesystem.last_match(self.spark, f"{self.path}/_manifests/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+    def _versions_from_newest(self) -> Iterator[int]:
+        names = filesystem.names_from_last(self.spark, f"{self.path}/_manifests/*.json")
+        return (int(name.removesuffix(".json")) for name in names)
 
 
 def publish_table(rows: DataFrame, path: str, name: str) -> DataFrame:

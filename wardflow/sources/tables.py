@@ -37,6 +37,14 @@ def read_evolved(spark: SparkSession, path: str, table_format: str = "parquet")
     return spark.read.load(path, table_format, mergeSchema="true")
 
 
+def awaits_first_batch(spark: SparkSession, path: str) -> bool:
+    """Whether a stream has set up this table but written nothing, so that it has no schema yet."""
+    log = f"{path}/_spark_metadata"
+    if not filesystem.exists(spark, log):
+        return False
+    return not any(filesystem.names_from_last(spark, f"{log}/[0-9]*"))
+
+
 def register_external(spark: SparkSession, name: str, path: str) -> None:
     """Make the Parquet files at ``path`` the catalog's table ``name``, or point it at them.
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.analytics.journeys import is_readmission
 from wardflow.functions.measures import OVERSTAY_HOURS, is_admitted
 from wardflow.functions.times import HOUR, moment, utc_now
-from wardflow.operators.joins import having_key_in
+from wardflow.operators.joins import broadcast_if_small
 from wardflow.operators.latest import latest_by
 from wardflow.operators.ordering import Ordering, previous
 from wardflow.plans.events import RECENCY, STAY_KEY, stays
@@ -113,12 +113,10 @@ def _with_heartbeat(events: DataFrame) -> DataFrame:
 
 def _merge_with_known(arrived: DataFrame, tables: TableFolder) -> DataFrame:
     """The final stays from each patient's earliest arrived one on, and the one stay before."""
-    since = checkpointed(arrived.groupBy("patient_id").agg(F.min("admission_time").alias("since")))
-    history = (
-        tables.read(KNOWN_STAYS, only=having_key_in(since, "patient_id"))
-        .join(since, "patient_id")
-        .withColumn("is_affected", F.col("admission_time") >= F.col("since"))
-    )
+    since = arrived.groupBy("patient_id").agg(F.min("admission_time").alias("since"))
+    since = broadcast_if_small(checkpointed(since))
+    history = tables.read(KNOWN_STAYS, only=lambda known: known.join(since, "patient_id"))
+    history = history.withColumn("is_affected", F.col("admission_time") >= F.col("since"))
     # All earlier stays share the null slot, and only the last of them survives.
     slotted = arrived.unionByName(history.drop("since")).withColumn(
         "slot", F.when(F.col("is_affected"), F.col("admission_time"))
