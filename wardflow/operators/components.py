@@ -1,50 +1,44 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour with the lowest hash, and the edges are rewritten
-between the resulting groups. The graph shrinks by a constant factor on average whatever its
-shape, so even a long chain needs only logarithmically many passes (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). A hub costs nothing special: its neighbours
-are reduced by a partial aggregate, and all joins are between stored tables, which lets
-adaptive execution split the hub's partition.
+In each pass every node joins its lowest neighbour in some order, and the edges are rewritten
+between the resulting groups. Under a random order the graph shrinks by a constant factor on
+average whatever its shape, so even a long chain needs only logarithmically many passes (Bögeholz,
+Brand and Todor, "In-database connected component analysis", 2020). A hub costs nothing special:
+its neighbours are reduced by a partial aggregate, and all joins are between stored tables, which
+lets adaptive execution split the hub's partition.
 """
 
-from itertools import count
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import with_group_totals
 from wardflow.scratch import checkpointed, staging
 
-MAX_LOCAL_EDGES = 50_000
-
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
-    """Label the nodes of an undirected graph given as text columns ``node`` and ``neighbour``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of an undirected graph given as the columns ``node`` and ``neighbour``.
 
     A node without neighbours is given as an edge to itself. The result has ``node``,
-    ``component`` (the component's smallest node) and ``size``. Once contraction has left at
-    most ``max_local_edges`` edges, they are merged in memory to spare many tiny passes.
+    ``component`` (the component's smallest node) and ``size``.
     """
     with staging(edges.sparkSession) as stage:
         edges = stage(_canonical(edges))
         passes = []
-        for seed in count():
-            groups = stage(_join_lowest_neighbour(edges, seed))
-            passes.append(groups)
-            edges = stage(_edges_between(groups, edges))
-            if edges.count() <= max_local_edges:
-                break
-
-        labels = _merge_locally(edges)
+        while not passes or not edges.isEmpty():
+            passes.append(stage(_join_lowest_neighbour(edges, len(passes))))
+            edges = stage(_edges_between(passes[-1], edges))
+
+        labels = passes.pop()
         for groups in reversed(passes):
             labels = stage(_compose(groups, labels))
-        components = stage(
-            labels.groupBy("group").agg(
-                F.min("node").alias("component"), F.count("*").alias("size")
-            )
+        components = with_group_totals(
+            labels,
+            ["group"],
+            spread_by="node",
+            component=(F.min("node"), F.min),
+            size=(F.count("*"), F.sum),
         )
-        return checkpointed(labels.join(components, "group").select("node", "component", "size"))
+        return checkpointed(components.select("node", "component", "size"))
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -54,13 +48,19 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in ("node", "neighbour")
-    ]
+def _rank(end: str, number: int) -> Column:
+    """A node's place in the order of one pass.
+
+    The first pass goes by name, which settles edges that already point at their smallest node.
+    Each random order then serves twice, since the second time swallows all neighbours of a hub.
+    """
+    draw = F.xxhash64(F.lit((number + 1) // 2), end) if number else F.lit(0)
+    return F.struct(draw.alias("draw"), F.col(end).alias("name"))
+
+
+def _join_lowest_neighbour(edges: DataFrame, number: int) -> DataFrame:
     return (
-        edges.withColumn("lower", F.least(*ends))
+        edges.withColumn("lower", F.least(_rank("node", number), _rank("neighbour", number)))
         .select(F.explode(F.array("node", "neighbour")).alias("node"), "lower")
         .groupBy("node")
         .agg(F.min("lower")["name"].alias("group"))
@@ -78,22 +78,3 @@ def _compose(groups: DataFrame, later: DataFrame) -> DataFrame:
     return groups.join(later.toDF("group", "merged"), "group", "left").select(
         "node", F.coalesce("merged", "group").alias("group")
     )
-
-
-def _merge_locally(edges: DataFrame) -> DataFrame:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for edge in edges.collect():
-        parent[root(edge.node)] = root(edge.neighbour)
-    nodes = list(parent)
-    labels = pa.table(
-        {"node": nodes, "group": [root(node) for node in nodes]},
-        schema=pa.schema({"node": pa.string(), "group": pa.string()}),
-    )
-    return edges.sparkSession.createDataFrame(labels)

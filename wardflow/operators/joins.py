@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_SALTS = 1024
 
 # A generous allowance for a value of fixed width, or for the bookkeeping around a text.
 _BYTES_PER_VALUE = 32
@@ -21,6 +22,62 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Into how many parts a frequent key is split: one per shuffle partition, within a bound."""
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    **totals: tuple[Column, Callable[[str], Column]],
+) -> DataFrame:
+    """Add aggregates of each row's group, without bringing any group together in one task.
+
+    Groups are cut into parts by the column ``spread_by``. A total is given as the aggregate over
+    one part and the function that combines the parts, such as ``(F.count("*"), F.sum)``.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salt_count(rows))))
+    group = Window.partitionBy(*keys)
+    parts = (
+        salted.groupBy(*keys, "_salt")
+        .agg(*[of_part.alias(name) for name, (of_part, _) in totals.items()])
+        .withColumns({name: combine(name).over(group) for name, (_, combine) in totals.items()})
+    )
+    return join_null_safe(salted, parts, [*keys, "_salt"]).drop("_salt")
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of all keys that would overfill a shuffle partition, and of some that would not.
+
+    This is one pass with a bounded summary per task, and finds at most ``2 * MAX_SALTS`` keys.
+    """
+    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+    return sorted(hashes.freqItems(["hash"], 1 / (2 * salt_count(rows))).first()[0])
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    frequent: Sequence[int] | None = None,
+) -> DataFrame:
+    """An inner or left join that deals the ``rows`` of each frequent key to many tasks.
+
+    They are dealt by the column ``spread_by``, and the key's few ``lookup`` rows are copied to
+    each of those tasks. ``frequent`` is the result of ``frequent_keys``, if already known; it
+    decides only where rows meet, never which.
+    """
+    frequent = frequent_keys(rows, keys) if frequent is None else frequent
+    salts = F.when(F.xxhash64(*keys).isin(list(frequent)), salt_count(rows)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored frame of numbers, times and texts for broadcast if it measures small enough.
 
