@@ -80,6 +80,7 @@ class Ftrl:
     l2: float
     smoothing: float = 0.1
     offset_rate: float = 0.5
+    non_negative: bool = False
     passes: int = 3
     steps: int = 256
     batch_size: int = 16
@@ -162,7 +163,7 @@ class Ftrl:
     def _weights(self, state: np.ndarray) -> np.ndarray:
         """The leader under the elastic net: exactly zero until the pull exceeds ``l1``."""
         pull, squares = state
-        excess = np.clip(pull, -self.l1, self.l1) - pull
+        excess = np.clip(pull, -self.l1, None if self.non_negative else self.l1) - pull
         return excess / ((self.smoothing + np.sqrt(squares)) / self.rate + self.l2)
 
     def _offsets(self, state: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Toxicity as ordered grades of severity, by cumulative-link ordinal regression.
 
-One weight per hashed word gives a text a single score, and ordered thresholds cut that scale
+One weight per hashed word or stem gives a text a single score, and ordered thresholds cut that
 into grades: ``P(grade > g) = sigmoid(score - threshold[g])`` (McCullagh, "Regression models for
 ordinal data", 1980). All thresholds share the weights, so rare severe grades learn from the mild
 ones. A word's feature is the root of its share of the whole text, so the score follows how dense
@@ -26,7 +26,10 @@ from wardflow.llm.ftrl import Ftrl, SparseRows
 from wardflow.llm.words import hash_words
 
 FEATURE_BITS = 22
-OPTIMISER = Ftrl(rate=10.0, l1=0.1, l2=0.0001)
+STEM_LETTERS = 4
+
+# No word may count against abuse, so the model cannot learn that a topic or language is safe.
+OPTIMISER = Ftrl(rate=60.0, l1=0.3, l2=0.0001, offset_rate=8.0, non_negative=True)
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 
@@ -105,13 +108,24 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def word_shares(texts: pa.Array) -> SparseRows:
-    """The root of each hashed word's share of its text, in lower case and without punctuation."""
-    hashes, bounds = hash_words(pc.utf8_lower(texts), trim=_PUNCTUATION)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(bounds))
-    keys = rows << FEATURE_BITS | hashes >> (64 - FEATURE_BITS)
-    counts = SparseRows.tally(keys, len(texts), FEATURE_BITS)
+    """The root of the share that each hashed word, and each word's stem, has of its text."""
+    keys = []
+    for respell in (_plain, _stem):
+        hashes, bounds = hash_words(texts, respell)
+        rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(bounds))
+        keys.append(rows << FEATURE_BITS | hashes >> (64 - FEATURE_BITS))
+    counts = SparseRows.tally(np.concatenate(keys), len(texts), FEATURE_BITS)
     return counts.with_unit_rows(np.sqrt(counts.values))
 
 
+def _plain(words: pa.Array) -> pa.Array:
+    return pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
+
+
+def _stem(words: pa.Array) -> pa.Array:
+    """A crude stem, by which forms of an insult that no example holds are still known."""
+    return pc.utf8_slice_codeunits(_plain(words), 0, STEM_LETTERS)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))

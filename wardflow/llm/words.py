@@ -1,5 +1,6 @@
 """Words and their hashes. A word is a longest run without ASCII white space."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +28,11 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def hash_words(texts: pa.Array, trim: str = "") -> Words:
-    """Hash every word, less any characters of ``trim`` at its ends. A null text has no words."""
+def hash_words(texts: pa.Array, respell: Callable[[pa.Array], pa.Array] = lambda it: it) -> Words:
+    """Hash every word that ``respell`` leaves something of. A null text has no words."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = lists.flatten().dictionary_encode()
-    distinct = pc.utf8_trim(coded.dictionary, trim) if trim else coded.dictionary
+    distinct = respell(coded.dictionary)
     spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     codes = coded.indices.to_numpy()
