@@ -104,9 +104,8 @@ def add_columns(
             made = [pa.array(it, kind) for it, kind in zip(make_columns(values), types)]
             yield pa.record_batch(others + made, names=schema.names)
 
-    return rows.select(*map(column_named, kept.names), source.alias(new.names[0])).mapInArrow(
-        extend, schema
-    )
+    sent = rows.select(*map(column_named, kept.names), source)
+    return sent.toDF(*map(str, range(len(kept) + 1))).mapInArrow(extend, schema)
 
 
 def column_named(name: str) -> Column:
