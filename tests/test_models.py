@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import NOW, assert_fixed_columns, assert_same_rows, at, event, frame, run_sql
 from wardflow.analytics import arrivals
 from wardflow.functions.times import DAY, moment
-from wardflow.models import ages, anomalies, forecast, nowcast, segments, stay_outcomes
+from wardflow.models import ages, anomalies, forecast, nowcast, regression, segments, stay_outcomes
 from wardflow.queries import QUERIES, dataset
 from wardflow.schemas import BRONZE_EVENTS, PAYLOAD
 from wardflow.scratch import checkpointed
@@ -88,19 +88,34 @@ def test_readmission_risk_beats_the_departments_rate(spark, sized_dir):
     assert area_under_curve(outcome, scored.risk) > area_under_curve(outcome, baseline)
 
 
-def test_the_forecast_beats_the_recent_mean(spark, data_root):
+@pytest.mark.parametrize("feed_start", [datetime(2020, 1, 1), datetime(2023, 12, 11)])
+def test_the_forecast_beats_the_recent_mean(spark, data_root, feed_start):
     data_dir = str(data_root / "sf0.1")
     recent = """
         SELECT department,
             count_if(admission_time::DATE BETWEEN '2023-12-18' AND '2024-01-14')::INT / 28 AS rate
         FROM $stays GROUP BY ALL
     """
-    result = QUERIES["admission_forecast"](spark, data_dir).toArrow().to_pandas()
+    events = dataset.events(spark, data_dir).where(F.col("admission_time") >= moment(feed_start))
+    result = forecast.forecast_admissions(events, date(2024, 1, 15)).toArrow().to_pandas()
     result = result.merge(run_sql(data_dir, recent).to_pandas(), on="department")
     error = (result.forecast_admissions - result.actual_admissions).abs().sum()
     assert error < 0.8 * (result.rate - result.actual_admissions).abs().sum()
 
 
+def test_a_young_steady_department_is_forecast_to_stay_steady(spark):
+    rows = [event(n, f"p{n}", 8 * n) for n in range(30)]
+    result = forecast.forecast_admissions(frame(spark, rows), date(2024, 1, 11))
+    assert_same_rows(result.select("forecast_admissions"), [(3.0,)] * 14)
+
+
+def test_each_of_thousands_of_feature_values_is_learned(spark):
+    examples = spark.range(250_000).selectExpr("id % 5000 AS value", "id % 2 = 0 AS label")
+    mean = regression.fit_mean(examples, ["value"], prior=0.5)
+    for predict in (mean, regression.fit_probability(examples, ["value"])):
+        assert predict(examples.distinct()).where("abs(prediction - int(label)) > 0.2").isEmpty()
+
+
 def test_the_nowcast_is_closer_to_the_final_counts_than_the_first_reports(spark, data_root):
     events = dataset.events(spark, str(data_root / "sf0.1"))
     early = nowcast.nowcast_admissions(events, date(2024, 1, 8)).toArrow().to_pandas()

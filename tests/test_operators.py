@@ -120,18 +120,16 @@ def test_the_best_covering_interval_is_found_on_either_path(spark, tiny_slices,
     assert_same_rows(found, expected.items())
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 50_000])
-def test_components_of_a_long_chain_a_hub_and_loners(spark, max_local_edges):
+def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(300)]
     hub = [("", f"s{n}") for n in range(200)]
     edges = chain + hub + [("x", "y"), ("y", "x"), ("x", "y"), ("alone", "alone")]
     rows = [{"node": node, "neighbour": neighbour} for node, neighbour in edges]
     graph = frame(spark, rows, "node string, neighbour string")
-    assert_same_rows(connected_components(graph, max_local_edges), label_components(edges))
+    assert_same_rows(connected_components(graph), label_components(edges))
 
 
-@pytest.mark.parametrize("max_local_nodes", [0, 1_000])
-def test_fixed_point_is_the_same_solved_directly_or_iterated(spark, max_local_nodes):
+def test_fixed_point_with_a_loop_a_cycle_and_an_idle_node(spark):
     solution = {"a": 10.0, "b": 20.0, "c": 4.0, "idle": 0.0}
     weights = {("a", "a"): 0.1, ("a", "b"): 0.2, ("b", "a"): 0.1, ("c", "b"): 0.2}
     constants = {"a": 5.0, "b": 19.0, "c": 0.0, "idle": 0.0}
@@ -140,7 +138,6 @@ def test_fixed_point_is_the_same_solved_directly_or_iterated(spark, max_local_no
     found = solve_fixed_point(
         frame(spark, nodes, "node string, constant double"),
         frame(spark, edges, "node string, source string, weight double"),
-        max_local_nodes,
     )
     assert_same_rows(found, solution.items())
 

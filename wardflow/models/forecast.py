@@ -2,13 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.analytics.arrivals import daily_admissions
 from wardflow.scratch import checkpointed
 
-TRAINING_WEEKS = 8
+# All history informs the trend, each week half as much as the one this many weeks after it.
+HALF_LIFE_WEEKS = 1.5
+
+# History that spreads over only about this many days earns half of the slope that it shows.
+SLOPE_PRIOR_DAYS = 7
 
 # With this many admissions, a department's own weekday profile counts as much as the common one.
 PROFILE_PRIOR_ADMISSIONS = 2_000
@@ -17,27 +21,25 @@ PROFILE_PRIOR_ADMISSIONS = 2_000
 def forecast_admissions(events: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Forecast and actual admissions for ``days`` from ``first_day``, learned before that day.
 
-    Every department with an earlier stay is forecast. After the daily counts, the work is on a
-    fixed number of rows per department.
+    Every department with an earlier stay is forecast, from all days since its first stay. After
+    the daily counts, the work is on one row per department and day of the calendar.
     """
     calendar = checkpointed(_calendar(events, first_day, days))
     common = calendar.groupBy("day", "week", "weekday").agg(F.sum("observed").alias("observed"))
     common = _with_weekday_factor(common, "common_factor").select("day", "common_factor")
 
-    department, week = Window.partitionBy("department"), Window.partitionBy("department", "week")
-    seen = F.sum("observed").over(department)
+    seen = F.sum("observed").over(Window.partitionBy("department"))
     trust = seen / (seen + PROFILE_PRIOR_ADMISSIONS)
     factor = trust * F.col("own_factor") + (1 - trust) * F.col("common_factor")
-    # The trend runs through the weekly means, in which the weekday effects cancel.
-    slope = F.regr_slope("week_mean", "week_middle").over(department)
-    level = F.regr_intercept("week_mean", "week_middle").over(department) + slope * F.col("day")
+    # A week's level is its admissions over its weekday factors, so a part of a week has one too.
+    week = Window.partitionBy("department", "week")
+    level = F.try_divide(F.sum("observed").over(week), F.sum("factor").over(week))
     return (
         _with_weekday_factor(calendar, "own_factor", "department")
-        .withColumns(
-            {"week_mean": F.avg("observed").over(week), "week_middle": F.avg("day").over(week)}
-        )
         .join(common, "day")
-        .withColumn("forecast_admissions", F.greatest(level * factor, F.lit(0.0)))
+        .withColumn("factor", factor)
+        .withColumns({"level": level, "middle": F.avg("day").over(week)})
+        .withColumn("forecast_admissions", F.greatest(_trend() * F.col("factor"), F.lit(0.0)))
         .where(F.col("day") >= 0)
         .withColumn("forecast_date", F.date_add(F.lit(first_day), "day"))
         .select("department", "forecast_date", "actual_admissions", "forecast_admissions")
@@ -45,17 +47,17 @@ def forecast_admissions(events: DataFrame, first_day: date, days: int = 14) -> D
 
 
 def _calendar(events: DataFrame, first_day: date, days: int) -> DataFrame:
-    """One row per department and ``day`` around day 0; ``observed`` is null from day 0 on."""
-    day, first, last = F.col("day"), -7 * TRAINING_WEEKS, days - 1
-    in_range = F.when(day.between(first, last), F.struct(day, "admissions"))
+    """One row per department and ``day`` from its first stay on; ``observed`` is null from 0."""
+    day = F.col("day")
     admissions = F.coalesce(F.try_element_at("by_day", day), F.lit(0))
+    by_day = F.map_from_entries(F.collect_list(F.struct(day, "admissions")))
     return (
         daily_admissions(events, "department")
         .withColumn("day", F.datediff("admission_date", F.lit(first_day)))
         .groupBy("department")
-        .agg(F.map_from_entries(F.collect_list(in_range)).alias("by_day"), F.min(day).alias("day"))
+        .agg(by_day.alias("by_day"), F.min(day).alias("day"))
         .where(day < 0)
-        .withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .withColumn("day", F.explode(F.sequence(day, F.lit(days - 1))))
         .select(
             "department",
             day,
@@ -67,9 +69,24 @@ def _calendar(events: DataFrame, first_day: date, days: int) -> DataFrame:
     )
 
 
+def _trend() -> Column:
+    """The weighted least-squares line through a department's weekly levels, at each day."""
+    middle, level = F.col("middle"), F.col("level")
+    weight = F.when(level.isNotNull(), F.pow(2, F.col("week") / HALF_LIFE_WEEKS))
+    department = Window.partitionBy("department")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(department), F.sum(weight).over(department))
+
+    spread = mean(middle * middle) - mean(middle) ** 2 + SLOPE_PRIOR_DAYS**2
+    slope = (mean(middle * level) - mean(middle) * mean(level)) / spread
+    return mean(level) + slope * (F.col("day") - mean(middle))
+
+
 def _with_weekday_factor(calendar: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Add how a weekday compares with its week's mean; the median ignores single surge days."""
-    week_mean = F.avg("observed").over(Window.partitionBy(*keys, "week"))
+    """Add how a weekday compares with the mean of a full week; the median ignores surge days."""
+    week = Window.partitionBy(*keys, "week")
+    week_mean = F.when(F.count("observed").over(week) == 7, F.avg("observed").over(week))
     typical = F.median(name).over(Window.partitionBy(*keys, "weekday"))
     compared = calendar.withColumn(name, F.try_divide("observed", week_mean))
     return compared.withColumn(name, F.coalesce(typical, F.lit(1.0)))

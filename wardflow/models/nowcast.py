@@ -1,7 +1,9 @@
 """Recent admissions, corrected for the reports that are still on their way.
 
-Late reports make every daily trend dip towards the present. The correction is the chain-ladder
-method: older days show which share of a day's admissions is known after so many days.
+Late reports make every daily trend dip towards the present. Older days show which share of a
+day's admissions is known after so many days. The share still missing is filled in at a level
+between the day's own and the hospital's usual one, trusting the day as far as it is complete.
+This is Benktander's method of loss reserving.
 """
 
 from datetime import date
@@ -12,39 +14,43 @@ from pyspark.sql import functions as F
 from wardflow.functions.times import day_of
 from wardflow.plans.events import first_reports
 
-# A day counts as complete this long after its end; the rare later reports are not estimated.
-SETTLED_AFTER_DAYS = 14
 
+def nowcast_admissions(events: DataFrame, today: date, days: int = 14) -> DataFrame:
+    """Every hospital's admissions on each of the last ``days``, as reported and as estimated.
 
-def nowcast_admissions(events: DataFrame, today: date) -> DataFrame:
-    """Each hospital's admissions on the days not yet settled, as reported and as estimated.
-
-    Only what arrived before ``today`` is used, so an earlier day gives a true back-test. Where
-    a hospital's history gives no ``completeness`` to divide by, the report stands.
+    Only what arrived before ``today`` is used, so an earlier day gives a true back-test. All
+    older stays inform ``completeness``, however late they were reported. Where a hospital has
+    none, the report stands.
     """
     admitted_on, reported_on = day_of("admission_time"), day_of("ingested_at")
     days_waited = F.datediff(F.lit(today), admitted_on) - 1
     delay = F.greatest(F.datediff(reported_on, admitted_on), F.lit(0))
-    is_settled = days_waited >= SETTLED_AFTER_DAYS
-    # Settled stays are counted at their delay and recent ones at their wait, on the same axis.
-    hospital = Window.partitionBy("hospital_id")
-    known = F.sum("settled").over(hospital.orderBy("days"))
-    estimate = F.try_divide("reported_admissions", "completeness")
-    return (
+    is_older = days_waited >= days
+    # Older stays are counted at their delay and recent ones at their wait, on the same axis.
+    counts = (
         first_reports(events.where(reported_on < today), "hospital_id")
-        .where((days_waited >= 0) & (delay <= SETTLED_AFTER_DAYS))
-        .groupBy("hospital_id", F.when(is_settled, delay).otherwise(days_waited).alias("days"))
+        .where(days_waited >= 0)
+        .groupBy("hospital_id", F.when(is_older, delay).otherwise(days_waited).alias("lag"))
+        .agg(F.array(F.count_if(is_older), F.count_if(~is_older)).alias("counts"))
+    )
+    older, reported = (F.zeroifnull(F.try_element_at("by_lag", "lag")[at]) for at in (0, 1))
+    hospital, completeness = Window.partitionBy("hospital_id"), F.col("completeness")
+    known = F.sum(older).over(hospital.orderBy("lag"))
+    usual = F.try_divide(F.sum(reported).over(hospital), F.sum(completeness).over(hospital))
+    level = reported + (1 - completeness) * usual
+    return (
+        counts.groupBy("hospital_id")
         .agg(
-            F.count_if(is_settled).alias("settled"),
-            F.count_if(~is_settled).alias("reported_admissions"),
+            F.map_from_entries(F.collect_list(F.struct("lag", "counts"))).alias("by_lag"),
+            F.sum(F.col("counts")[0]).alias("all_older"),
         )
-        .withColumn("completeness", F.try_divide(known, F.sum("settled").over(hospital)))
-        .where(F.col("reported_admissions") > 0)
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("completeness", F.try_divide(known, "all_older"))
         .select(
             "hospital_id",
-            F.date_sub(F.lit(today), F.col("days") + 1).alias("admission_date"),
-            "reported_admissions",
-            "completeness",
-            F.coalesce(estimate, "reported_admissions").alias("estimated_admissions"),
+            F.date_sub(F.lit(today), F.col("lag") + 1).alias("admission_date"),
+            reported.alias("reported_admissions"),
+            completeness,
+            (reported + F.zeroifnull((1 - completeness) * level)).alias("estimated_admissions"),
         )
     )

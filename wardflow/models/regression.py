@@ -1,43 +1,50 @@
 """Ridge and logistic regression on categorical features, trained on cells instead of rows.
 
 One aggregation reduces any number of examples to their mean and count per combination of
-features, which has the same likelihood. MLlib's passes then run over that small table.
+features, which has the same likelihood. MLlib's passes then run over that small table. Every
+value seen gets a coefficient; unseen and null ones count as average.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.scratch import checkpointed
 
-# The commonest feature values get a coefficient. Rarer, unseen and null ones count as average.
-MAX_COEFFICIENTS = 1_000
-
 # The pull of each coefficient towards zero, in examples: it tames rare values and fades with data.
 SHRINKAGE = 3.0
 
 _PRIOR_TRAIT = "prior"
 
+Predictor = Callable[[DataFrame], DataFrame]
 
-def fit_mean(examples: DataFrame, features: Sequence[str], prior: float) -> PipelineModel:
-    """A model whose ``prediction`` is the mean of ``label``; ``prior`` if there are no examples."""
-    return _fit(examples, features, "gaussian", prior)
 
+def fit_mean(examples: DataFrame, features: Sequence[str], prior: float) -> Predictor:
+    """A step that adds the expected ``label`` as ``prediction``; ``prior`` without examples."""
+    cells, encode = _cells(examples, features, prior)
+    model = LinearRegression(solver="l-bfgs", **_fitting(cells)).fit(cells)
+    return lambda rows: model.transform(encode(rows))
 
-def fit_probability(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """A model whose ``prediction`` is the chance that the boolean ``label`` is true."""
-    return _fit(examples, features, "binomial", prior=0.5)
 
+def fit_probability(examples: DataFrame, features: Sequence[str]) -> Predictor:
+    """A step that adds the chance that the boolean ``label`` is true as ``prediction``."""
+    cells, encode = _cells(examples, features, prior=0.5)
+    outcomes = F.expr("stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)")
+    model = LogisticRegression(**_fitting(cells)).fit(cells.select("features", outcomes))
+    chance = vector_to_array("probability")[1]
+    return lambda rows: model.transform(encode(rows)).withColumn("prediction", chance)
 
-def _fit(examples: DataFrame, features: Sequence[str], family: str, prior: float) -> PipelineModel:
-    traits = ", ".join(f"concat('{name}=', {name})" for name in features)
-    describe = SQLTransformer(
-        statement=f"SELECT *, array_compact(array({traits})) AS traits FROM __THIS__"
-    )
+
+def _cells(
+    examples: DataFrame, features: Sequence[str], prior: float
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The weighted cells with their vectors, and the step that gives other rows such vectors."""
+    traits = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in features]))
     observed = examples.groupBy(*features).agg(
         F.avg(F.col("label").cast("double")).alias("label"), F.count("*").alias("weight")
     )
@@ -45,24 +52,12 @@ def _fit(examples: DataFrame, features: Sequence[str], family: str, prior: float
     imagined = examples.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit([_PRIOR_TRAIT]), F.lit(prior), F.lit(1)
     )
-    cells = checkpointed(
-        describe.transform(observed).select("traits", "label", "weight").union(imagined)
-    )
-    encode = CountVectorizerModel.from_vocabulary(_commonest_traits(cells), "traits", "features")
-    regression = GeneralizedLinearRegression(
-        family=family,
-        weightCol="weight",
-        regParam=SHRINKAGE / cells.agg(F.sum("weight")).first()[0],
-        tol=1e-3,
-    )
-    return PipelineModel([describe, encode, regression.fit(encode.transform(cells))])
+    cells = checkpointed(observed.select(traits.alias("traits"), "label", "weight").union(imagined))
+    values = cells.select(F.explode("traits")).distinct().count()
+    vectors = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=values).fit(cells)
+    return vectors.transform(cells), lambda it: vectors.transform(it.withColumn("traits", traits))
 
 
-def _commonest_traits(cells: DataFrame) -> list[str]:
-    commonest = (
-        cells.select(F.explode("traits").alias("trait"), "weight")
-        .groupBy("trait")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "trait")
-    )
-    return [row.trait for row in commonest.take(MAX_COEFFICIENTS)]
+def _fitting(cells: DataFrame) -> dict:
+    penalty = SHRINKAGE / cells.agg(F.sum("weight")).first()[0]
+    return {"weightCol": "weight", "regParam": penalty, "standardization": False}

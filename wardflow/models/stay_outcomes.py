@@ -30,8 +30,8 @@ def predict_length(events: DataFrame, cutoff: datetime) -> DataFrame:
     """
     past, future, features = _split_at_admission(events, cutoff)
     examples = past.withColumn("label", F.log1p("hours"))
-    model = fit_mean(examples, features, prior=math.log1p(ASSUMED_HOURS_WITHOUT_HISTORY))
-    return model.transform(future).select(
+    predict = fit_mean(examples, features, prior=math.log1p(ASSUMED_HOURS_WITHOUT_HISTORY))
+    return predict(future).select(
         "event_id",
         F.col("hours").alias("actual_hours"),
         F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_hours"),
@@ -42,8 +42,8 @@ def predict_overstay(events: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance that each stay admitted from ``cutoff`` on exceeds the overstay limit."""
     past, future, features = _split_at_admission(events, cutoff)
     is_overstay = F.col("hours") > OVERSTAY_HOURS
-    model = fit_probability(past.withColumn("label", is_overstay), features)
-    return model.transform(future).select(
+    predict = fit_probability(past.withColumn("label", is_overstay), features)
+    return predict(future).select(
         "event_id", is_overstay.alias("is_overstay"), F.col("prediction").alias("risk")
     )
 
@@ -80,8 +80,8 @@ def predict_readmission(events: DataFrame, cutoff: datetime, now: datetime) -> D
         .withColumn("label", is_readmission(discharge, F.col("next_stay.admission_time")))
         .select("event_id", "discharge_time", "label", *features)
     )
-    model = fit_probability(discharges.where(discharge < moment(cutoff)), list(features))
-    return model.transform(discharges.where(discharge >= moment(cutoff))).select(
+    predict = fit_probability(discharges.where(discharge < moment(cutoff)), list(features))
+    return predict(discharges.where(discharge >= moment(cutoff))).select(
         "event_id", F.col("label").alias("is_readmitted"), F.col("prediction").alias("risk")
     )
 

@@ -1,21 +1,21 @@
 """Solve ``x = c + W x`` over a weighted graph, the equation behind ranks and absorbing chains."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import broadcast_if_small
 from wardflow.scratch import checkpointed
+from wardflow.session import defaults
 
-MAX_LOCAL_NODES = 1_000
-MAX_STEPS = 10_000
+STEPS_PER_BLOCK = 12
+
+# The steps of a block are all alike, so planning anew after each would only cost time.
+_PLAN_ONCE = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
+_EDGES_PER_TASK = 1_000_000
 
 
 def solve_fixed_point(
-    constants: DataFrame,
-    weights: DataFrame,
-    max_local_nodes: int = MAX_LOCAL_NODES,
-    tolerance: float = 1e-12,
+    constants: DataFrame, weights: DataFrame, tolerance: float = 1e-10
 ) -> DataFrame:
     """Find each node's ``value``: its constant plus the weighted values of its sources.
 
@@ -23,38 +23,38 @@ def solve_fixed_point(
     one row per ``node`` and ``source`` with their ``weight``. All numbers are non-negative, and
     the weights must lose something around every cycle.
 
-    Up to ``max_local_nodes`` nodes the system is a small matrix and is solved directly. Larger
-    graphs are iterated in Spark until no value grows by more than the relative ``tolerance``.
+    The values are substituted over and over, each time by a join and a sum. They are stored after
+    every block of steps, until a block raises none by more than the relative ``tolerance``.
     """
-    nodes = constants.limit(max_local_nodes + 1).toArrow()
-    if nodes.num_rows <= max_local_nodes:
-        return _solve_directly(nodes, weights)
-    return _iterate(constants, checkpointed(weights), tolerance)
-
-
-def _solve_directly(nodes: pa.Table, weights: DataFrame) -> DataFrame:
-    index = {node: position for position, node in enumerate(nodes["node"].to_pylist())}
-    matrix = np.identity(len(index))
-    for entry in weights.collect():
-        matrix[index[entry.node], index[entry.source]] -= entry.weight
-    values = np.linalg.solve(matrix, nodes["constant"].to_numpy())
-    return weights.sparkSession.createDataFrame(pa.table({"node": nodes["node"], "value": values}))
-
-
-def _iterate(constants: DataFrame, weights: DataFrame, tolerance: float) -> DataFrame:
-    """Sum the series ``c + W c + W² c + ...``, one term per step."""
-    constant = F.col("constant").cast("double")
-    state = checkpointed(constants.select("node", constant.alias("value"), constant.alias("term")))
-    for _ in range(MAX_STEPS):
-        if state.where(F.col("term") > tolerance * F.col("value")).isEmpty():
-            return state.select("node", "value")
-        passed_on = F.col("weight") * F.col("term")
-        received = weights.join(state.withColumnRenamed("node", "source"), "source").select(
-            "node", passed_on.alias("value"), passed_on.alias("term")
-        )
-        state = checkpointed(
-            received.unionByName(state.withColumn("term", F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"), F.sum("term").alias("term"))
+    terms = checkpointed(_terms(constants, weights))
+    tasks = terms.count() // _EDGES_PER_TASK + 2
+    state = terms.where("node = source").select("node", F.col("constant").alias("value"))
+    terms = broadcast_if_small(terms)
+    value = F.sum(F.col("weight") * F.col("value") + F.col("constant")).alias("value")
+    before = F.max(F.when(F.col("node") == F.col("source"), F.col("before"))).alias("before")
+    while True:
+        state = state.select("node", "value", F.col("value").alias("before"))
+        for _ in range(STEPS_PER_BLOCK):
+            passed_on = state.withColumnRenamed("node", "source").join(terms, "source")
+            state = passed_on.repartition(tasks, "node").groupBy("node").agg(value, before)
+        with defaults(state.sparkSession, _PLAN_ONCE):
+            state = checkpointed(state)
+        if state.where(F.col("value") > (1 + tolerance) * F.col("before")).isEmpty():
+            return state.drop("before")
+
+
+def _terms(constants: DataFrame, weights: DataFrame) -> DataFrame:
+    """The terms of each node's sum. Its edge to itself is solved for, and carries the constant."""
+    is_loop = F.col("node") == F.col("source")
+    looping = F.sum(F.when(is_loop, F.col("weight"))).over(Window.partitionBy("node"))
+    own = constants.select("node", F.col("node").alias("source"), "constant")
+    return (
+        weights.unionByName(own, allowMissingColumns=True)
+        .fillna(0.0, ["weight", "constant"])
+        .select(
+            "node",
+            "source",
+            F.when(is_loop, 0.0).otherwise(F.col("weight") / (1 - looping)).alias("weight"),
+            (F.col("constant") / (1 - looping)).alias("constant"),
         )
-    raise ArithmeticError(f"the values did not settle within {MAX_STEPS} steps")
+    )

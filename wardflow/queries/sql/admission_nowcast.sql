@@ -7,17 +7,20 @@ WITH reports AS (
         PARTITION BY patient_id, admission_time ORDER BY ingested_at, event_id
     ) = 1
 ),
-recent AS (
-    SELECT hospital_id, admission_date, days_waited, count(*) AS reported_admissions
-    FROM reports
-    WHERE days_waited BETWEEN 0 AND 13
-    GROUP BY ALL
+days AS (
+    SELECT hospital_id, lag, count(*) FILTER (days_waited = lag) AS reported_admissions,
+        avg((delay <= lag)::INTEGER) FILTER (days_waited >= 14) AS completeness
+    FROM reports, range(14) AS lags(lag)
+    WHERE days_waited >= 0
+    GROUP BY hospital_id, lag
 )
-SELECT r.hospital_id, r.admission_date, reported_admissions,
-    avg((delay <= r.days_waited)::INTEGER) AS completeness,
-    coalesce(reported_admissions / nullif(completeness, 0), reported_admissions)
+SELECT hospital_id, $now::DATE - lag::INTEGER - 1 AS admission_date, reported_admissions,
+    completeness,
+    reported_admissions + coalesce(missing * (reported_admissions + missing * usual), 0)
         AS estimated_admissions
-FROM recent r
-LEFT JOIN (FROM reports WHERE days_waited >= 14 AND delay <= 14) settled
-    ON r.hospital_id IS NOT DISTINCT FROM settled.hospital_id
-GROUP BY r.hospital_id, r.admission_date, reported_admissions
+FROM (
+    SELECT *, 1 - completeness AS missing,
+        sum(reported_admissions) OVER own / nullif(sum(completeness) OVER own, 0) AS usual
+    FROM days
+    WINDOW own AS (PARTITION BY hospital_id)
+)

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,3 +22,16 @@ SETTINGS = {
 def build_session(name: str = "wardflow", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to the deployment."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block only, those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
