@@ -1,6 +1,7 @@
 """Reading payloads and times. All payloads here, the corrupted ones too, are made up."""
 
 import json
+import random
 from collections import Counter
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from tests.support import NOW, as_tuples, assert_same_rows, at, frame
 from wardflow.functions.measures import stay_hours
 from wardflow.functions.times import parse_iso_time
-from wardflow.plans import feed_quality, silver
+from wardflow.plans import feed_quality, silver, silver_table
 from wardflow.schemas import BRONZE_EVENTS, PAYLOAD
 
 TIMES = {
@@ -59,6 +60,9 @@ NOT_OBJECTS = [
     '{"patient_id": "a", "age": NaN, "complete": true}',
     '{"patient_id": "a", "age": 04}',
     '{"patient_id": "a", "note": "\\q"}',
+    '{"patient_id":"a"}],"x":[',
+    '],"values":[{"patient_id":"z"}',
+    '{"patient_id":"a","age":5}],"complete":true}',
 ]
 
 
@@ -96,6 +100,26 @@ def test_anything_but_one_valid_object_gives_only_nulls(spark):
     )
 
 
+def test_validity_agrees_with_a_strict_parser_on_mutated_payloads(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    rng, payloads = random.Random(1), [text for text in NOT_OBJECTS if text]
+    scraps = [*'{}[]",:\\ \n0-.e', "", "", "}]", '],"x":[', "},{", "null", "NaN", "\\u12"]
+    for _ in range(40_000):
+        text = '{"patient_id":"a","age":"4","gender":["x",{"y":1}],"more":{"z":[1.5]},"bed_id":7}'
+        for _ in range(rng.randint(1, 3)):
+            start = rng.randrange(len(text) + 1)
+            text = text[:start] + rng.choice(scraps) + text[start + rng.randrange(3) :]
+        payloads.append(text)
+    judged = silver_table.judge_structure(bronze(spark, payloads))
+    reasons = as_tuples(judged.select(PAYLOAD, "reason"))
+    assert [text for text, reason in reasons if is_object(text) == (reason == "malformed")] == []
+
+
 @pytest.mark.parametrize(
     "sent, age, is_wrong",
     [
