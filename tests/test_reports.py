@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from tests.support import as_tuples, assert_same_rows, at, event, frame, run_sql
 from wardflow.analytics import census, discharges, disclosure
 from wardflow.functions.times import HOUR
@@ -48,10 +50,11 @@ def test_a_patient_still_present_counts_only_for_the_hours_so_far(spark):
     curve = discharges.discharge_curve(frame(spark, stays), now=at(100))
     assert_same_rows(
         curve.select("stay_hour", "at_risk", "share_remaining", "chance_of_leaving"),
-        [(2, 4, 0.75, 0.625), (5, 3, 0.75, 0.5), (10, 2, 0.375, 0.5), (40, 1, 0.0, 1.0)],
+        [(2, 5, 4 / 5, 7 / 15), (5, 4, 4 / 5, 1 / 3), (10, 3, 8 / 15, 1 / 3)]
+        + [(40, 2, 4 / 15, 1 / 2), (100, 1, 4 / 15, 0.0)],
     )
     outlook = discharges.discharge_outlook(frame(spark, stays), now=at(100))
-    assert as_tuples(outlook) == [(1, "ICU", 1, 1, 0.5)]
+    assert_same_rows(outlook, [(1, "ICU", 2, 1, 1, 1 / 3)])
 
 
 def test_bed_demand_ignores_the_tolerated_busiest_hours(spark):
@@ -78,25 +81,39 @@ def test_only_a_recoded_field_is_reported_as_drifting(spark):
     assert_same_rows(drift.select("hospital_id", "trait", "shifted_share"), [(0, "gender", 1.0)])
 
 
-def test_the_nowcast_scales_up_by_the_share_usually_known_by_then(spark):
-    settled = [event(n, f"p{n}", 1, ingested_at=at(1 + 24 * n)) for n in range(4)]
+def test_the_nowcast_fills_in_the_share_usually_unknown_by_then(spark):
+    older = [event(n, f"p{n}", 1, ingested_at=at(1 + 24 * n)) for n in (0, 1, 2, 20)]
     day = 24 * 30
     recent = [
-        event(5, "x", day - 30),
-        event(6, "y", day - 2),
-        event(7, "at a new hospital", day - 2, hospital_id=2),
-        event(8, "not yet reported", day - 2, ingested_at=at(day)),
+        *[event(30 + n, f"x{n}", day - 30) for n in range(3)],
+        event(40, "at a new hospital", day - 2, hospital_id=2),
+        event(41, "not yet reported", day - 2, ingested_at=at(day)),
     ]
+    # Three reports where 3/4 + 1/2 + 1/4 of a day are usually known make two admissions a day.
     assert_same_rows(
-        nowcast_admissions(frame(spark, settled + recent), date(2024, 1, 31)),
+        nowcast_admissions(frame(spark, older + recent), date(2024, 1, 31), days=3),
         [
-            (1, date(2024, 1, 29), 1, 0.5, 2.0),
-            (1, date(2024, 1, 30), 1, 0.25, 4.0),
+            (1, date(2024, 1, 28), 0, 0.75, 2 * 0.25**2),
+            (1, date(2024, 1, 29), 3, 0.5, 3 + 0.5 * (3 + 0.5 * 2)),
+            (1, date(2024, 1, 30), 0, 0.25, 2 * 0.75**2),
+            (2, date(2024, 1, 28), 0, None, 0.0),
+            (2, date(2024, 1, 29), 0, None, 0.0),
             (2, date(2024, 1, 30), 1, None, 1.0),
         ],
     )
 
 
+@pytest.mark.parametrize(
+    "sizes, published",
+    [([12, 10, 3], [(0, 12), (5, 13)]), ([10, 5, 5], [(0, 10), (5, 10)]), ([4, 5], [])],
+)
+def test_not_even_the_remainder_is_published_below_ten(spark, sizes, published):
+    departments = [str(number) for number, size in enumerate(sizes) for _ in range(size)]
+    rows = [event(n, f"p{n}", 0, department=name) for n, name in enumerate(departments)]
+    counts = disclosure.publishable_counts(frame(spark, rows))
+    assert_same_rows(counts.select("withheld", "patient_count"), published)
+
+
 def test_published_groups_are_merged_until_they_are_large_enough(spark, data_dir):
     patients = []
     for row in run_sql(data_dir, "FROM $latest WHERE patient_id IS NOT NULL").to_pylist():
@@ -111,5 +128,10 @@ def test_published_groups_are_merged_until_they_are_large_enough(spark, data_dir
         expected += [(withheld, *[None] * withheld, *it, sizes[it]) for it in large]
         remaining = [details for details in remaining if details[withheld:] not in large]
 
+    expected.sort(key=lambda row: [(it is not None, it) for it in (row[-1], *row)])
+    if expected[0][-1] < disclosure.SMALLEST_GROUP:
+        expected[:2] = [(5, *[None] * 5, expected[0][-1] + expected[1][-1])]
+
     assert sum(row[-1] for row in expected) == len(patients)
+    assert min(row[-1] for row in expected) >= disclosure.SMALLEST_GROUP
     assert_same_rows(QUERIES["publishable_patient_counts"](spark, data_dir), expected)

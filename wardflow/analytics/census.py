@@ -23,6 +23,10 @@ PLANNING_PERIOD = timedelta(weeks=4)
 
 def hourly_census(events: DataFrame, now: datetime) -> DataFrame:
     """Patients present, and those overstaying, in each occupied ward at every full hour to now."""
+    return _census(timed_stays(events, *WARD), now)
+
+
+def _census(stays: DataFrame, now: datetime) -> DataFrame:
     admission, discharge = F.col("admission_time"), F.col("discharge_time")
     gone_from = F.least(tick(discharge - MICROSECOND, HOUR), tick(moment(now), HOUR)) + 1
     present_from = tick(admission - MICROSECOND, HOUR) + 1
@@ -41,8 +45,7 @@ def hourly_census(events: DataFrame, now: datetime) -> DataFrame:
     # After the aggregation a ward has at most one row per hour of the calendar.
     hours = Window.partitionBy(*WARD).orderBy("hour")
     return (
-        timed_stays(events, *WARD)
-        .withColumn("gone_from", gone_from)
+        stays.withColumn("gone_from", gone_from)
         .select(*WARD, F.inline(changes))
         .groupBy(*WARD, "hour")
         .agg(
@@ -69,8 +72,9 @@ def bed_demand(
     tolerated_hours = hours * (100 - percent) // 100
     present = F.col("patients_present")
     rank = F.row_number().over(Window.partitionBy(*WARD).orderBy(present.desc()))
+    recent = timed_stays(events, *WARD).where(F.col("discharge_time") > moment(now - period))
     return (
-        hourly_census(events, now)
+        _census(recent, now)
         .where(F.col("census_time") > moment(now - period))
         .withColumn("to_cover", F.when(rank > tolerated_hours, present).otherwise(0))
         .groupBy(*WARD)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import is_admitted
 from wardflow.functions.times import HOUR, elapsed, in_units, moment
 from wardflow.operators.joins import join_null_safe
-from wardflow.plans.events import stays, timed_stays
+from wardflow.plans.events import has_duration, stays
 from wardflow.schemas import WARD
 from wardflow.scratch import checkpointed
 
@@ -21,6 +21,8 @@ def discharge_curve(events: DataFrame, now: datetime) -> DataFrame:
     This is the Kaplan-Meier estimate. A patient who is still present counts for the hours spent
     so far, so the curve neither trusts a planned discharge nor favours the short stays that have
     already ended. ``chance_of_leaving`` is that of a discharge within the next ``OUTLOOK_HOURS``.
+    ``without_discharge`` counts those present for whom no time is even planned; at high hours
+    they are mostly discharges that were never reported.
     """
     return _curve(_stays_by_hour(events, now))
 
@@ -38,6 +40,7 @@ def discharge_outlook(events: DataFrame, now: datetime) -> DataFrame:
         .groupBy(*WARD)
         .agg(
             F.sum("present").alias("patients_present"),
+            F.sum("without_discharge").alias("without_discharge"),
             F.sum("planned").alias("planned_discharges"),
             F.sum(F.col("present") * F.col("chance_of_leaving")).alias("expected_discharges"),
         )
@@ -69,15 +72,17 @@ def estimate_accuracy(events: DataFrame) -> DataFrame:
 def _stays_by_hour(events: DataFrame, now: datetime) -> DataFrame:
     """The stays of each ward, counted by the whole hours that they had lasted at ``now``."""
     admission, discharge = F.col("admission_time"), F.col("discharge_time")
+    is_present = discharge.isNull() | is_admitted(now)
     is_planned = is_admitted(now) & (discharge <= moment(now + OUTLOOK_HOURS * HOUR))
     hours_so_far = elapsed(admission, F.least(discharge, moment(now)), HOUR)
     return (
-        timed_stays(events, *WARD)
-        .where(admission <= moment(now))
+        stays(events, *WARD)
+        .where((admission <= moment(now)) & (discharge.isNull() | has_duration()))
         .groupBy(*WARD, hours_so_far.alias("stay_hour"))
         .agg(
-            F.count_if(~is_admitted(now)).alias("discharged"),
-            F.count_if(is_admitted(now)).alias("present"),
+            F.count_if(~is_present).alias("discharged"),
+            F.count_if(is_present).alias("present"),
+            F.count_if(discharge.isNull()).alias("without_discharge"),
             F.count_if(is_planned).alias("planned"),
         )
     )
@@ -90,7 +95,7 @@ def _curve(by_hour: DataFrame) -> DataFrame:
     remains = F.product(1 - F.col("discharged") / F.col("at_risk"))
     return (
         by_hour.groupBy("department", "stay_hour")
-        .agg(F.sum("discharged").alias("discharged"), F.sum("present").alias("present"))
+        .agg(*[F.sum(it).alias(it) for it in ("discharged", "present", "without_discharge")])
         .withColumn("at_risk", F.sum(F.col("discharged") + F.col("present")).over(longest_first))
         .withColumns(
             {

@@ -7,6 +7,7 @@ from wardflow.functions.measures import age_band, has_patient
 from wardflow.functions.times import month_of
 from wardflow.plans.events import latest_admissions
 from wardflow.schemas import WARD
+from wardflow.scratch import checkpointed
 
 SMALLEST_GROUP = 10
 
@@ -19,7 +20,8 @@ def publishable_counts(events: DataFrame, smallest: int = SMALLEST_GROUP) -> Dat
 
     A smaller group is not dropped. It gives up one detail after another, and merges with the
     others that did, until it is large enough or has none left. ``withheld`` is the number given
-    up. Every patient is counted once, and all steps after the first work on counts.
+    up. A remainder that is still too small absorbs the smallest other group. So every patient is
+    counted once, unless there are too few in all to publish anything.
     """
     groups = (
         latest_admissions(events.where(has_patient()), *WARD, "gender", "age")
@@ -36,4 +38,21 @@ def publishable_counts(events: DataFrame, smallest: int = SMALLEST_GROUP) -> Dat
                 "withheld": F.col("withheld") + is_small.cast("int"),
             }
         )
+    groups = _fill_up_remainder(checkpointed(_merged(groups)), smallest)
+    return groups.where(F.col("patient_count") >= smallest)
+
+
+def _fill_up_remainder(groups: DataFrame, smallest: int) -> DataFrame:
+    size_first = F.struct("patient_count", "withheld", *DETAILS)
+    is_large = F.col("patient_count") >= smallest
+    donor = groups.agg(F.when(~F.every(is_large), F.min(F.when(is_large, size_first)))).scalar()
+    is_donor = F.col("is_donor")
+    return _merged(
+        groups.withColumn("is_donor", size_first.eqNullSafe(donor))
+        .withColumns({detail: F.when(~is_donor, F.col(detail)) for detail in DETAILS})
+        .withColumn("withheld", F.when(is_donor, len(DETAILS)).otherwise(F.col("withheld")))
+    )
+
+
+def _merged(groups: DataFrame) -> DataFrame:
     return groups.groupBy("withheld", *DETAILS).agg(F.sum("patient_count").alias("patient_count"))

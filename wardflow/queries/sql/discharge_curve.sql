@@ -1,6 +1,7 @@
 WITH hours AS (
     SELECT department, stay_hour,
         count(*) FILTER (NOT is_present) AS discharged, count(*) FILTER (is_present) AS present,
+        count(*) FILTER (discharge_time IS NULL) AS without_discharge,
         (sum(count(*)) OVER (PARTITION BY department ORDER BY stay_hour DESC))::BIGINT AS at_risk
     FROM $begun_stays
     GROUP BY department, stay_hour

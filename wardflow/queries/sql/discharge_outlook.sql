@@ -1,4 +1,5 @@
 SELECT hospital_id, s.department, count(*) AS patients_present,
+    count(*) FILTER (discharge_time IS NULL) AS without_discharge,
     count(*) FILTER (discharge_time <= $now + INTERVAL 24 HOUR) AS planned_discharges,
     sum(chance_of_leaving) AS expected_discharges
 FROM $begun_stays s
