@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardflow.llm.columns import column_named
+
 # Bytes of text, or list elements, in one piece. A longer row is a piece of its own.
 PIECE_SIZE = 2**19
 _ROW_OVERHEAD = 64
@@ -106,8 +107,3 @@ def add_columns(
 
     sent = rows.select(*map(column_named, kept.names), source)
     return sent.toDF(*map(str, range(len(kept) + 1))).mapInArrow(extend, schema)
-
-
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if the name has dots."""
-    return F.col("`" + name.replace("`", "``") + "`")

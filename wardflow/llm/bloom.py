@@ -8,11 +8,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.columns import unused_name
 from wardflow.scratch import checkpointed
 
 KEYS_PER_WORD = 4
@@ -68,7 +68,7 @@ class BloomFilter:
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set, and those whose key is not. Neither moves."""
         word, bits = _address(key, self.size)
-        number, stored = f"word_{uuid4().hex}", f"bits_{uuid4().hex}"
+        number, stored = unused_name(rows, "word"), unused_name(rows, "bits")
         words = F.broadcast(self.words.toDF(number, stored))
         probed = rows.join(words, word == F.col(number), "left")
         is_member = F.col(stored).bitwiseAND(_mask(bits)).eqNullSafe(_mask(bits))

@@ -163,5 +163,7 @@ def _summarise(parts: Iterable[tuple], tokenizer: Tokenizer) -> tuple:
             learned = unescape(tokenizer.decode(ids[start:end], skip_special_tokens=False))
             loss_chars += len(learned)
             of_loss.update(learned.encode())
-        chars, tokens, loss_tokens = chars + len(formatted), tokens + len(ids), loss_tokens + sum(mask)
+        chars += len(formatted)
+        tokens += len(ids)
+        loss_tokens += sum(mask)
     return turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars, tokens, loss_tokens

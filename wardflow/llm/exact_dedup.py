@@ -9,13 +9,11 @@ text equals the empty one. Of equal texts the smallest ``doc_id`` stays, a null
 and of repeated rows one stays. An empty table gives an empty result.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.bloom import MAX_WORDS, BloomFilter, change_listed
-from wardflow.llm.words import single_spaced
+from wardflow.llm.columns import single_spaced, unused_name
 from wardflow.operators.joins import with_group_totals
 from wardflow.scratch import checkpointed
 
@@ -51,7 +49,7 @@ def drop_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame
     """
     suspects, _ = _split_by_filter(docs, max_filter_words)
     same_text = Window.partitionBy(_digest()).orderBy(F.asc_nulls_last("doc_id"), "text")
-    rank = f"rank_{uuid4().hex}"
+    rank = unused_name(docs, "rank")
 
     def first_of_each_text(rows: DataFrame) -> DataFrame:
         ranked = rows.withColumn(rank, F.row_number().over(same_text))

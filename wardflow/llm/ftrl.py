@@ -103,9 +103,10 @@ class Ftrl:
         with staging(spark) as stage:
             examples = stage(examples.select("draw", "label", "text"))
             count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-            shards = max(count // (self.steps * self.batch_size), (size or 0) // self.shard_bytes) + 1
-            dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-            rows = _with_features(dealt.repartitionById(shards, "shard"), start_featuriser).persist()
+            shard_rows = self.steps * self.batch_size
+            shards = max(count // shard_rows, (size or 0) // self.shard_bytes) + 1
+            dealt = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+            rows = _with_features(dealt, start_featuriser).persist()
             try:
                 for _ in range(self.passes if count else 0):
                     changes = self._pass(rows, state, likelihood)
@@ -139,17 +140,17 @@ class Ftrl:
         self, shard: pa.RecordBatch, state: np.ndarray, likelihood: Likelihood
     ) -> np.ndarray:
         features, values, labels = shard["features"], shard["values"], shard["label"].to_numpy()
-        rows = SparseRows(*[it.to_numpy() for it in (features.offsets, features.values, values.values)])
+        rows = SparseRows(*map(np.asarray, (features.offsets, features.values, values.values)))
         order = np.lexsort((labels, shard["draw"].to_numpy()))
         steps = max(self.steps, -(-len(order) // self.batch_size))
         state = state.copy()
         split = state.shape[1] - likelihood.offsets
-        of_offsets = state[:, split:]
+        of_offsets, outputs = state[:, split:], np.arange(likelihood.outputs)
 
         for chosen in np.resize(order, (steps, self.batch_size)):
             batch = rows.take(chosen)
             active, local = np.unique(batch.features, return_inverse=True)
-            index = active[:, None].astype(np.int64) * likelihood.outputs + np.arange(likelihood.outputs)
+            index = active[:, None].astype(np.int64) * len(outputs) + outputs
             of_weights = state[:, index]
             weights, offsets = self._weights(of_weights), self._offsets(of_offsets)
             scores = batch._replace(features=local).times(weights)

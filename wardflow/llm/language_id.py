@@ -12,7 +12,6 @@ first, repeated rows count as often as they occur, and an empty table gives an e
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import Batches, add_columns, pieces, share
+from wardflow.llm.columns import unused_name
 from wardflow.llm.ftrl import Ftrl, SparseRows
 
 UNDETERMINED = "und"
@@ -119,7 +119,7 @@ def keep_identified(
     By default any language that the model knows will do.
     """
     shared = share(docs, model)
-    language, score = (f"{it}_{uuid4().hex}" for it in ("language", "score"))
+    language, score = unused_name(docs, "language"), unused_name(docs, "score")
     columns = f"{language} string, {score} double"
     judged = add_columns(docs, _readable_text(), columns, lambda: shared().predict)
     wanted = list(model.languages if languages is None else languages)

@@ -14,15 +14,13 @@ table gives an empty result.
 
 import json
 import math
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import column_named
+from wardflow.llm.columns import column_named
 
 BLOCK_SIZE = 4
 
@@ -56,7 +54,8 @@ def tempered_weights(
     """
     sizes = docs.groupBy("source").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks, mean = F.col("blocks"), sizes.agg(F.avg("blocks")).scalar()
-    wanted = sizes.withColumn("wanted", F.least(blocks, mean * (blocks / mean) ** (1 / temperature)))
+    damped = mean * (blocks / mean) ** (1 / temperature)
+    wanted = sizes.withColumn("wanted", F.least(blocks, damped))
     scale = F.least(F.lit(1.0), (MAX_PERIOD - 1) / wanted.agg(F.sum("wanted")).scalar())
     is_named = F.col("share") >= 1
     lanes = (
@@ -80,12 +79,12 @@ def schedule(
     has gaps after short blocks. The mix ends at the first slot that a source cannot fill, and
     ``in_mix`` is false beyond it. An excluded source has no slots and is not in the mix.
     """
-    spark, shares, row = docs.sparkSession, weights.by_lane(), f"row_{uuid4().hex}"
+    shares = weights.by_lane()
     period = sum(shares)
-    slots = F.broadcast(_one_period(spark, shares))
+    slots = F.broadcast(_one_period(docs.sparkSession, shares))
     drawn = _with_lanes(
         docs.select(
-            F.struct(*map(column_named, docs.columns)).alias(row),
+            _whole_row(docs),
             F.col("source").cast("string"),
             F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         ),
@@ -111,18 +110,24 @@ def schedule(
         "in_mix": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
     return with_slots(ranked.withColumn("block", _divide(F.col("rank"), F.lit(block_size)))).select(
-        *[F.col(row)[name].alias(name) for name in docs.drop(*added).columns],
+        *[F.col("whole")[name].alias(name) for name in docs.drop(*added).columns],
         *[value.alias(name) for name, value in added.items()],
     )
 
 
-def mix(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 0
+) -> DataFrame:
     """The documents of the mix in its order, with all their columns unchanged."""
-    whole = F.struct(*map(column_named, docs.columns)).alias("whole")
-    placed = schedule(docs.select("doc_id", "source", whole), weights, block_size, seed)
+    placed = schedule(docs.select("doc_id", "source", _whole_row(docs)), weights, block_size, seed)
     return placed.where("in_mix").orderBy("position").select("whole.*")
 
 
+def _whole_row(docs: DataFrame) -> Column:
+    """All columns as one, where no working column can clash with them."""
+    return F.struct(*map(column_named, docs.columns)).alias("whole")
+
+
 def _with_lanes(rows: DataFrame, weights: Weights) -> DataFrame:
     """Number the named sources in order; the others share the number after them."""
     named = [{"name": name, "lane": lane} for lane, name in enumerate(weights.named)]
@@ -157,7 +162,7 @@ def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
     period = sum(shares)
     queues = [
         {"share": share, "lanes": [lane for lane, own in enumerate(shares) if own == share]}
-        for share in sorted(Counter(filter(None, shares)), reverse=True)
+        for share in sorted(set(shares) - {0}, reverse=True)
     ]
     queue = _literal(queues, "array<struct<share: long, lanes: array<int>>>")
 
@@ -175,13 +180,21 @@ def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
             return F.when(_release(turn, share, period) <= slot, block)
 
         def serve(block: Column) -> Column:
-            served = F.transform(state["served"], lambda n, at: n + (at == block["queue"]).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state["order"], block).alias("order"))
+            def count(served: Column, number: Column) -> Column:
+                return served + (number == block["queue"]).cast("int")
+
+            served = F.transform(state["served"], count).alias("served")
+            return F.struct(served, F.array_append(state["order"], block).alias("order"))
 
-        return F.transform(F.array(F.array_min(F.transform(state["served"], offer))), serve)[0]
+        # Mapping over a list of one binds the most urgent block, so that it is found only once.
+        most_urgent = F.array_min(F.transform(state["served"], offer))
+        return F.transform(F.array(most_urgent), serve)[0]
 
-    blocks = "array<struct<deadline: long, queue: int, lane: int, turn: long, slot: int>>"
-    start = _literal({"served": [0] * len(queues), "order": []}, f"served array<int>, order {blocks}")
+    start = _literal(
+        {"served": [0] * len(queues), "order": []},
+        "served array<int>,"
+        " order array<struct<deadline: long, queue: int, lane: int, turn: long, slot: int>>",
+    )
     order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["order"]
     return spark.range(1, numPartitions=1).select(F.inline(order)).select("lane", "turn", "slot")
 

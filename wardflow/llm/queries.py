@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import bpe, chat, exact_dedup, mixing, near_dedup, substring_dedup
+from wardflow.llm.columns import single_spaced
 from wardflow.llm.language_id import fit_language_model, identify_languages
 from wardflow.llm.sketches import Similarity
 from wardflow.llm.toxicity import fit_severity_model, score_severity
 from wardflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from wardflow.llm.vector_search import is_finite_vector, top_k
-from wardflow.llm.words import single_spaced
 from wardflow.queries.dataset import table
 
 CORPUS_TOKENIZER = "word_bpe_49k.json"
@@ -35,10 +35,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as its token count and digests of both."""
     tokenizer = bpe.read_tokenizer(CORPUS_TOKENIZER)
     encoded = bpe.encode(_texts(spark, data_dir), tokenizer)
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -32,6 +32,10 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.sketch_size < 1025:
             raise ValueError(f"out of range: {self}")
 
+    def ratio(self) -> tuple[int, int]:
+        """The threshold in whole numbers, so that a similarity exactly on it counts."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingle hashes in ascending order. Its sketch is their head."""
         hashes, bounds = hash_words(pc.ascii_lower(texts))
@@ -56,7 +60,7 @@ class Similarity:
 
         A small set cannot differ from one in many values, which is a better bound than chance.
         """
-        top, bottom = self._ratio()
+        top, bottom = self.ratio()
         differing = sizes * (bottom - top) // top
         in_full_sketch = np.maximum(agreement, self.sketch_size - differing)
         return np.minimum(-(-sizes * top // bottom), in_full_sketch)
@@ -74,7 +78,7 @@ class Similarity:
         padded = np.append(codes, len(values))
         sketches = padded[np.where(columns < sizes[:, None], starts[:-1, None] + columns, -1)]
         rank_in_own = np.zeros(len(values) + 1, np.int32)
-        top, bottom = self._ratio()
+        top, bottom = self.ratio()
         groups = groups.copy()
 
         for row in np.flatnonzero(sizes[:-1]):
@@ -105,7 +109,3 @@ class Similarity:
         rank_in_union = ranks + np.arange(1, self.sketch_size + 1, dtype=np.int32) - shared_so_far
         agreeing = (in_both & (rank_in_union <= self.sketch_size)).sum(axis=1)
         return agreeing / np.minimum(self.sketch_size, summed_sizes - shared_so_far[:, -1])
-
-    def _ratio(self) -> tuple[int, int]:
-        """The threshold in whole numbers, so that a similarity exactly on it counts."""
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()

@@ -4,13 +4,17 @@ WITH RECURSIVE texts AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
-    FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word, len(words) AS n
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word,
+                 len(words) AS n
           FROM texts)
     WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 2, 1)
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), links AS (
     SELECT first, second
     FROM (SELECT a.doc_id AS first, b.doc_id AS second, count(*) AS shared

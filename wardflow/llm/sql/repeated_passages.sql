@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), words AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word, len(words) AS n
     FROM texts
@@ -9,13 +10,15 @@ WITH texts AS (
     FROM words
 ), judged AS (
     SELECT doc_id, place, word,
-           place + 19 <= n AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
+           place + 19 <= n
+           AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
     FROM windows
 ), covered AS (
     SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id

@@ -1,5 +1,6 @@
 WITH rules(verdict, host, path) AS (
-    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+    VALUES ('allow', 'org', '/'),
+           ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
            ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ), parsed AS (
     SELECT page_id,

@@ -20,7 +20,7 @@ from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -36,11 +36,15 @@ _ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
-class ApproximationFile:
-    """Vectors, and their ``cells`` on a grid that has an origin and a cell width per dimension."""
-
+class Vectors:
     ids: np.ndarray
     vectors: np.ndarray
+
+
+@dataclass(frozen=True)
+class ApproximationFile(Vectors):
+    """Vectors, and their ``cells`` on a grid that has an origin and a cell width per dimension."""
+
     cells: np.ndarray
     origins: np.ndarray
     widths: np.ndarray
@@ -95,7 +99,7 @@ class ApproximationFile:
     def _read_scores(self, queries: np.ndarray, askers: np.ndarray, rows: np.ndarray) -> np.ndarray:
         parts = len(rows) * len(self.widths) // BOUNDS_AT_ONCE + 1
         pairs = zip(np.array_split(askers, parts), np.array_split(rows, parts))
-        return np.concatenate([(queries[left] * self.vectors[right]).sum(1) for left, right in pairs])
+        return np.concatenate([(queries[asker] * self.vectors[row]).sum(1) for asker, row in pairs])
 
 
 def top_k(
@@ -114,31 +118,31 @@ def top_k(
         raise ValueError("k must be at least 1")
     kinds = [it.schema["embedding"].dataType.elementType for it in (vectors, queries)]
     kind = "long" if all(isinstance(it, IntegralType) for it in kinds) else "double"
-    files, shards = _pack(vectors, kind, shard_components, lambda *it: vars(ApproximationFile.build(*it)))
-    asked, blocks = _pack(queries, kind, shard_components, lambda *it: dict(zip(("ids", "vectors"), it)))
+    files, shards = _pack(vectors, kind, shard_components, ApproximationFile.build)
+    asked, blocks = _pack(queries, kind, shard_components, Vectors)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        file, (ids, matrix) = ApproximationFile(**_unpack(shard)), _unpack(block).values()
-        parts = min(len(ids), len(ids) * len(file.ids) // BOUNDS_AT_ONCE + 1)
-        hits = []
-        for own, some in zip(np.array_split(ids, parts), np.array_split(matrix, parts)):
-            askers, *found = file.search(some, k, own if skip_own_id else None)
-            hits.append(pa.table([own[askers], *found], ["query_id", "vec_id", "score"]))
+        if not len(shard) or not len(block):
+            return pa.table({})
+        file, block = ApproximationFile(**_unpack(shard)), Vectors(**_unpack(block))
+        step, hits = BOUNDS_AT_ONCE // len(file.ids) + 1, []
+        for start in range(0, len(block.ids), step):
+            ids, some = block.ids[start : start + step], block.vectors[start : start + step]
+            askers, *found = file.search(some, k, ids if skip_own_id else None)
+            hits.append(pa.table([ids[askers], *found], ["query_id", "vec_id", "score"]))
         return pa.concat_tables(hits)
 
-    def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search(shard, block) if len(shard) and len(block) else pa.table({})
+    def by_meeting(parts: DataFrame, own: str, other: str, others: int) -> GroupedData:
+        each_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1)))
+        meetings = parts.toDF(own, "arrays").withColumn(other, each_other)
+        tasks = min(shards * blocks, MAX_TASKS)
+        return meetings.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
-    sides = (
-        files.toDF("shard", "arrays").withColumn("block", _each_below(blocks)),
-        asked.toDF("block", "arrays").withColumn("shard", _each_below(shards)),
-    )
-    tasks = min(shards * blocks, MAX_TASKS)
-    files, asked = (it.repartition(tasks, "shard", "block").groupBy("shard", "block") for it in sides)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        files.cogroup(asked)
-        .applyInArrow(meet, f"query_id long, vec_id long, score {kind}")
+        by_meeting(files, "shard", "block", blocks)
+        .cogroup(by_meeting(asked, "block", "shard", shards))
+        .applyInArrow(search, f"query_id long, vec_id long, score {kind}")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -150,7 +154,7 @@ def is_finite_vector(name: str) -> Column:
 
 
 def _pack(
-    rows: DataFrame, kind: str, components: int, arrays_of: Callable[..., dict]
+    rows: DataFrame, kind: str, components: int, build: Callable[..., Vectors]
 ) -> tuple[DataFrame, int]:
     """The usable rows in parts, each one row of packed arrays, and the number of parts."""
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite_vector("embedding")).select(
@@ -162,7 +166,7 @@ def _pack(
     def pack(key: tuple, part: pa.Table) -> pa.Table:
         packed = BytesIO()
         matrix = _matrix(part["embedding"].combine_chunks())
-        np.savez(packed, **arrays_of(part["vec_id"].to_numpy(), matrix))
+        np.savez(packed, **vars(build(part["vec_id"].to_numpy(), matrix)))
         return pa.table({"part": [key[0].as_py()], "arrays": [packed.getvalue()]})
 
     dealt = usable.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
@@ -182,10 +186,6 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return matrix
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-
 def _places(ordered: np.ndarray) -> np.ndarray:
     """Each item's place among the equal items of a sorted array, from 0."""
     return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)

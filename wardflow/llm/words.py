@@ -7,8 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from wardflow.llm.batches import bounds_of
 
@@ -16,11 +14,6 @@ from wardflow.llm.batches import bounds_of
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def single_spaced(text: Column) -> Column:
-    """The text with one space for each run of white space. Null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")
-
-
 class Words(NamedTuple):
     """The 64-bit hashes of the words of several texts, and where each text's words begin."""
 
