@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardflow.queries.definitions import expand
 from wardflow.schemas import PATIENT_EVENTS
+from wardflow.sources.table_folder import TableFolder
 
 NOW = datetime(2024, 1, 29)
 START = datetime(2024, 1, 1)
@@ -59,6 +60,15 @@ def add_file(folder: Path, rows: list[dict], schema: StructType = PATIENT_EVENTS
     return str(folder)
 
 
+def adopt_star(spark, data_dir: str, folder: Path, *names: str) -> TableFolder:
+    """A gold folder that starts from the named tables of a data folder."""
+    tables = TableFolder(spark, str(folder))
+    for name in names:
+        tables.adopt(name, f"{data_dir}/{name}.parquet")
+    tables.publish()
+    return tables
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

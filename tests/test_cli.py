@@ -67,10 +67,10 @@ def test_backfill_compaction_and_check(spark, wardflow, root, tmp_path, capsys):
     assert "orphan_patient_sk" in capsys.readouterr().out
 
 
-def test_bronze_and_silver_may_have_another_format(spark, wardflow, root, awkward_dir, tmp_path):
+def test_all_layers_may_have_another_format(spark, wardflow, root, awkward_dir, tmp_path):
     archive = f"{awkward_dir}/topic_messages.parquet"
     wardflow(f"run --archive {archive} --root {tmp_path} --now 2024-01-29 --format orc")
-    assert list((tmp_path / "bronze").glob("*.orc")) and list((tmp_path / "silver").glob("*.orc"))
+    assert all(list((tmp_path / it).rglob("*.orc")) for it in ("bronze", "silver", "gold"))
     stars = [Star.from_gold(spark, f"{folder}/gold") for folder in (root, tmp_path)]
     assert_same_rows(*map(kpis.department_figures, stars))
 
@@ -109,17 +109,22 @@ def test_a_later_export_moves_the_catalogs_tables(spark, wardflow, root, tmp_pat
     assert list((tmp_path / "monday").rglob("*.parquet"))
 
 
-def test_a_repeated_quarantine_supersedes_the_first(spark, wardflow, root, tmp_path, capsys):
+def test_a_repeated_quarantine_supersedes_the_first(spark, wardflow, root, tmp_path):
     for _ in range(2):
         wardflow(f"quarantine --bronze {root}/bronze --target {tmp_path}")
     first, second = TableFolder(spark, str(tmp_path), version=2), TableFolder(spark, str(tmp_path))
     assert not second.read(RECOVERED).isEmpty()
     assert_same_rows(second.read(RECOVERED), first.read(RECOVERED))
 
-    wardflow(f"superseded --tables {tmp_path} --keep 1")
-    listed = set(capsys.readouterr().out.splitlines())
-    assert listed >= set(first.locations(RECOVERED))
-    assert listed.isdisjoint(second.locations(RECOVERED))
+
+def test_erased_layers_can_be_merged_repaired_and_served(spark, wardflow, root, tmp_path):
+    layers = " ".join(f"--{it} {root}/{it}" for it in ("bronze", "silver", "gold"))
+    wardflow(f"erase --requests {root}/silver {layers} --target {tmp_path}")
+    wardflow(f"merge-facts --silver {tmp_path} --gold {tmp_path} --now 2024-01-29")
+    wardflow(f"repair --gold {tmp_path}")
+    wardflow(f"serve --gold {tmp_path} --schema mended")
+    (counted,) = spark.table("mended.vw_healthcare_patient_volume_trend").groupBy().sum().first()
+    assert counted == Star.from_gold(spark, str(tmp_path)).facts.count() > 0
 
 
 def test_named_queries_are_listed_and_take_another_now(

@@ -73,6 +73,14 @@ def test_the_endless_bronze_stream_picks_up_later_messages(spark, tmp_path):
     assert_same_rows(spark.read.parquet(bronze).select(PAYLOAD), [("first",), ("after a gap",)])
 
 
+def test_the_subscription_resumes_in_the_callers_folder(spark, tmp_path):
+    for offset in (1, 9):
+        add_file(tmp_path / "topic_messages.parquet", [message(offset, b"x")], TOPIC_MESSAGES)
+        landed = QUERIES["bronze_live_subscription"](spark, str(tmp_path), root=f"{tmp_path}/root")
+    assert_same_rows(landed.select("msg_offset"), [(1,), (9,)])
+    assert len(list(tmp_path.glob("root/checkpoint/commits/[0-9]*"))) == 2
+
+
 def test_bronze_shows_the_offsets_that_the_subscription_went_past(spark, data_dir):
     landed = QUERIES["bronze_live_subscription"](spark, data_dir)
     assert_matches_sql(feed_quality.audit_offsets(landed), data_dir, "FROM $topic_offset_audit")

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import START, as_tuples, assert_same_rows, executed_plan, settings
+from tests.support import NOW, START, as_tuples, assert_same_rows, executed_plan, settings
 from wardflow.functions.times import MINUTE, moment
-from wardflow.operators import joins
+from wardflow.models.ages import impute_ages
+from wardflow.operators import intervals, joins
 from wardflow.operators.ordering import MIN_SLICE_ROWS_SETTING, Ordering, previous, rows_before
 from wardflow.plans.events import patient_timelines
 from wardflow.queries import QUERIES, dataset
+from wardflow.schemas import PAYLOAD
 from wardflow.sources.tables import stream_table
 from wardflow.streaming.ingest import start_key_lookup
 
@@ -97,19 +99,40 @@ def test_the_facts_of_one_patient_version_are_joined_in_several_tasks(
 
 
 def test_a_streams_frequent_patient_is_looked_up_in_several_tasks(
-    spark, standard_dir, low_skew_limits, tmp_path
+    spark, standard_dir, as_if_large, tmp_path
 ):
     ward = {"department": F.lit("ICU"), "hospital_id": F.lit(1)}
     events = crowded_events(spark, F.col("id")).withColumns(ward)
     events.repartition(8).write.parquet(f"{tmp_path}/events")
     arriving, star = stream_table(spark, f"{tmp_path}/events"), dataset.star(spark, standard_dir)
-    start_key_lookup(arriving, star, f"{tmp_path}/keys", f"{tmp_path}/state").awaitTermination()
+    running = start_key_lookup(arriving, star, f"{tmp_path}/keys", f"{tmp_path}/state", like=events)
+    running.awaitTermination()
+    plan = running._jsq.explainInternal(False).split("== Initial Plan ==")[0]
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(bucket_key") == 1
 
     files = spark.read.parquet(f"{tmp_path}/keys").groupBy("_metadata.file_name").count()
     sizes = [size for _, size in as_tuples(files)]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
 
 
+@pytest.mark.parametrize("match", [intervals._match_directly, intervals._match_through_blocks])
+def test_the_points_of_one_interval_are_spread_over_tasks(spark, as_if_large, match):
+    points = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "id AS time")
+    spans = points.select("key").distinct()
+    spans = spans.selectExpr("key AS id", "key", "0L start", "bigint(NULL) end", "key value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matched = match(points, spans)
+        assert matched.count() == ROWS and largest_partition(matched, "value") < ROWS / 10
+
+
+def test_a_placeholders_ages_are_estimated_in_many_tasks(spark, as_if_large):
+    payload = F.to_json(F.struct("patient_id", F.lit(40).alias("age")))
+    landed = {PAYLOAD: payload, "ingested_at": moment(START)}
+    bronze = crowded_events(spark, F.lit(0)).withColumns(landed)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_partition(impute_ages(bronze, NOW), "estimated_age") < ROWS / 10
+
+
 @pytest.mark.parametrize("length, is_broadcast", [(1, True), (1_000, False)])
 def test_a_broadcast_is_limited_by_bytes(spark, as_if_large, monkeypatch, length, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5_000)

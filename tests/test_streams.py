@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -18,14 +19,13 @@ from tests.support import (
     read_rows,
     run_sql,
 )
-from wardflow.plans import star_audit
+from wardflow.plans import gold, star_audit
 from wardflow.plans.star import DEPARTMENTS, FACTS, Star
 from wardflow.queries import QUERIES, dataset
 from wardflow.schemas import BRONZE_EVENTS, PATIENT_EVENTS, PAYLOAD
-from wardflow.sources import table_folder
 from wardflow.sources.table_folder import TableFolder
 from wardflow.sources.tables import stream_table
-from wardflow.streaming import alerts, dashboard, feed_health, ingest
+from wardflow.streaming import alerts, dashboard, feed_health, ingest, late_events
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
@@ -84,11 +84,6 @@ ORDER_FREE_JOBS = {
 }
 
 
-@pytest.fixture(autouse=True)
-def frequent_rewrites(monkeypatch):
-    monkeypatch.setattr(table_folder, "MAX_PENDING_UPSERTS", 3)
-
-
 @pytest.mark.parametrize("name", ORDER_FREE_JOBS)
 def test_events_may_arrive_in_any_order_and_batches(spark, awkward_dir, tmp_path, name):
     start, read = ORDER_FREE_JOBS[name]
@@ -140,14 +135,59 @@ def test_key_lookup_neither_loses_nor_repeats_events(spark, awkward_dir, tmp_pat
     assert_matches_sql(spark.read.parquet(feed.output), awkward_dir, "$stream_dimension_enrich")
 
 
-def test_every_event_is_either_timely_or_late(spark, awkward_dir, tiny_slices, tmp_path):
-    feed = Feed(spark, tmp_path, ingest.start_late_routing)
-    tables = feed.deliver_roughly(read_rows(awkward_dir, "patient_events"))
-    late = tables.read(ingest.LATE_EVENTS)
+@pytest.mark.parametrize("arrival", ["in order", "interleaved", "shuffled"])
+def test_every_event_is_either_timely_or_late(spark, awkward_dir, tiny_slices, tmp_path, arrival):
+    rows = read_rows(awkward_dir, "patient_events")
+    orders = {
+        "in order": rows,
+        "interleaved": rows[::2] + rows[1::2],
+        "shuffled": shuffled(awkward_dir),
+    }
+    tables = Feed(spark, tmp_path, late_events.start_late_routing).deliver_roughly(orders[arrival])
+    late = tables.read(late_events.LATE_EVENTS)
     expected = run_sql(awkward_dir, "$stream_late_event_routing")
     assert_same_rows(late.select(*expected.column_names), expected)
-    routed = tables.read(ingest.TIMELY_EVENTS).unionByName(late.drop("newest_admission"))
-    assert_same_rows(routed, dataset.events(spark, awkward_dir))
+    routed = tables.read(late_events.TIMELY_EVENTS).unionByName(late)
+    assert_same_rows(routed.drop("newest_admission"), dataset.events(spark, awkward_dir))
+
+
+def test_the_batches_of_a_past_day_end_up_in_one_part(spark, tmp_path):
+    feed = Feed(spark, tmp_path, late_events.start_late_routing)
+    after = [feed.deliver([event(hour, "a", hour)]) for hour in (1, 2, 30)]
+    assert [len(it.locations(late_events.TIMELY_EVENTS)) for it in after] == [1, 2, 2]
+    assert after[-1].read(late_events.TIMELY_EVENTS).count() == 3
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        partial(dashboard.start_star_upserts, now=NOW),
+        dashboard.start_ward_inflow,
+        dashboard.start_bed_board,
+        partial(alerts.start_overstay_alerts, now=NOW),
+        alerts.start_readmission_alerts,
+        late_events.start_late_routing,
+    ],
+)
+def test_a_small_batch_does_not_open_the_rest_of_the_tables(spark, tmp_path, monkeypatch, start):
+    monkeypatch.setattr(gold, "KEYS_PER_PART", 2)
+    feed = Feed(spark, tmp_path, start)
+    long_ago = [event(1, "gone", 0, 60, hospital_id=9), event(2, "regular", 0, 60, hospital_id=9)]
+    feed.deliver([*long_ago, event(3, "regular", 300, 360)])
+    old_parts = [f"part={part}/*.parquet" for part in ("2024-01-01*", "9", "0")]
+    old_files = [it for part in old_parts for it in Path(feed.output).rglob(part)]
+    for file in old_files:
+        file.write_text("made up for this test: reading this file fails")
+    assert old_files and feed.deliver([event(4, "regular", 400, 460, age=41)]).version == 2
+
+
+def test_a_stream_continues_a_star_that_it_did_not_build(spark, tmp_path):
+    feed = Feed(spark, tmp_path, partial(dashboard.start_star_upserts, now=NOW))
+    silver = add_file(tmp_path / "silver", [event(1, "a", 0), event(2, "b", 0)])
+    gold.refresh_star(spark, silver, feed.output, NOW)
+    feed.deliver([event(3, "a", 100)])
+    facts = feed.deliver([event(4, "b", 200)]).read(FACTS)
+    assert_same_rows(facts.select("event_id", "patient_sk"), [(3, 1), (4, 2)])
 
 
 def test_the_streamed_star_is_consistent_and_keeps_its_keys_at_every_version(

@@ -1,6 +1,5 @@
 """Atomic publication, and the shared scratch folder."""
 
-import shutil
 from pathlib import Path
 from unittest import mock
 
@@ -10,9 +9,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame
 from wardflow import scratch
 from wardflow.operators.align import SchemaMismatch
-from wardflow.operators.joins import having_key_in
-from wardflow.sources import table_folder
-from wardflow.sources.table_folder import ConcurrentPublication, TableFolder, publish_table
+from wardflow.sources.table_folder import (
+    ConcurrentPublication,
+    Division,
+    TableFolder,
+    publish_table,
+)
+from wardflow.streaming.runner import upsert
 
 
 @pytest.fixture
@@ -83,69 +86,40 @@ def test_routing_may_leave_a_table_empty(spark, folder):
     assert tables.read("large").columns == ["key", "value"] and tables.read("large").isEmpty()
 
 
-def test_upserts_replace_withdraw_and_are_folded_in(spark, folder, monkeypatch):
-    monkeypatch.setattr(table_folder, "MAX_PENDING_UPSERTS", 3)
+def by_initial() -> Division:
+    return Division("initial", F.substring("key", 1, 1))
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc", "json"])
+def test_upserts_replace_and_withdraw_keys(spark, folder, table_format):
     steps = [
         {"a": 1, None: 2, "never": None},
-        {"b": 3, None: 4},
+        {"b": 3, None: 4, "another": 7},
         {"a": None, "b": 5},
         {"a": 6, None: None},
         {"b": None},
     ]
     expected = {}
     for step in steps:
-        tables = TableFolder(spark, folder)
-        tables.upsert("numbers", pairs(spark, *step.items()), ["key"], keep=F.col("value") > 0)
+        tables = TableFolder(spark, folder, table_format=table_format)
+        changed = pairs(spark, *step.items())
+        upsert(changed, tables, "numbers", ["key"], by_initial(), keep=F.col("value") > 0)
         tables.publish()
         expected = {key: value for key, value in (expected | step).items() if value}
         assert_same_rows(TableFolder(spark, folder).read("numbers"), expected.items())
-        assert len(tables.locations("numbers")) <= 3
+    assert all(file.endswith(table_format) for file in tables.read("numbers").inputFiles())
 
 
-def test_a_few_upserts_do_not_rewrite_a_large_table(spark, folder, monkeypatch):
-    monkeypatch.setattr(table_folder, "MAX_PENDING_UPSERTS", 3)
-    tables, expected = TableFolder(spark, folder), {str(number): 1 for number in range(100)}
-    tables.replace("numbers", pairs(spark, *expected.items()))
-    (original,) = tables.locations("numbers")
-    for step in [{"1": 2, "2": None}, {"1": 3}, {"new": 4}, {"new": None}, {"1": 5}, {"2": 6}]:
-        tables.upsert("numbers", pairs(spark, *step.items()), ["key"], keep=F.col("value") > 0)
-        expected = {key: value for key, value in (expected | step).items() if value}
-        assert_same_rows(tables.read("numbers"), expected.items())
-        assert tables.locations("numbers")[0] == original and len(tables.locations("numbers")) <= 3
-
-    wanted = having_key_in(pairs(spark, ("1", 0), ("7", 0), ("new", 0)), "key")
-    assert_same_rows(tables.read("numbers", only=wanted), [("1", 5), ("7", 1)])
-
-
-def test_superseded_folders_are_those_that_no_kept_version_reads(spark, folder, tmp_path):
-    pairs(spark, ("a", 0)).write.parquet(f"{tmp_path}/theirs")
-    tables, written = TableFolder(spark, folder), []
-    tables.adopt("numbers", f"{tmp_path}/theirs")
-    tables.replace("constant", pairs(spark, ("c", 0)))
-    tables.publish()
-    for value in range(3):
-        tables.replace("numbers", pairs(spark, ("a", value)))
-        tables.publish()
-        written += tables.locations("numbers")
-
-    manifests = sorted(map(str, Path(folder).glob("_manifests/*.json")))
-    assert tables.superseded(keep=1) == sorted(written[:2]) + manifests[:3]
-    assert tables.superseded(keep=2) == written[:1] + manifests[:2]
-    assert tables.superseded(keep=9) == []
-    with pytest.raises(ValueError, match="newest version"):
-        tables.superseded(keep=0)
-
-
-def test_a_folder_works_without_what_is_superseded(spark, folder, tmp_path):
-    for value in range(3):
-        publish_table(pairs(spark, ("a", value)), folder, "numbers")
-    expired = [Path(path).name for path in TableFolder(spark, folder).superseded(keep=1)]
-    copy = shutil.copytree(folder, f"{tmp_path}/copy", ignore=shutil.ignore_patterns(*expired))
-
-    tables = TableFolder(spark, copy)
-    assert_same_rows(tables.read("numbers"), [("a", 2)])
-    assert tables.superseded(keep=1) == []
-    assert tables.publish() == 4
+def test_a_table_is_divided_once_and_then_only_touched_parts_are_written(spark, folder):
+    tables = TableFolder(spark, folder)
+    tables.replace("numbers", pairs(spark, ("a1", 1), ("b1", 1), ("c1", 1)))
+    upsert(pairs(spark, ("a1", 2)), tables, "numbers", ["key"], by_initial())
+    before = tables.locations("numbers")
+    upsert(pairs(spark, ("b2", 3)), tables, "numbers", ["key"], by_initial())
+    assert [part for part, _ in tables.locations("numbers").items() - before.items()] == ["b"]
+    assert_same_rows(tables.read("numbers"), [("a1", 2), ("b1", 1), ("b2", 3), ("c1", 1)])
+    with pytest.raises(ValueError, match="not read"):
+        tables.replace_parts("numbers", by_initial(), ["a"], pairs(spark, ("c2", 1)))
 
 
 def test_a_folder_can_be_moved(spark, folder, tmp_path):

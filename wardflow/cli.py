@@ -12,24 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardflow.functions.times import as_utc, utc_now
-from wardflow.plans import kpis, recovery, silver_table, spellings
+from wardflow.plans import erasure, kpis, recovery, silver_table, spellings, warehouse
 from wardflow.plans.end_to_end import run_all_layers
-from wardflow.plans.gold import refresh_star
+from wardflow.plans.gold import refresh_star, upsert_facts
 from wardflow.plans.star import Star
 from wardflow.plans.star_audit import check_integrity
+from wardflow.plans.star_repair import repair_facts
 from wardflow.queries import QUERIES
 from wardflow.schemas import BRONZE_EVENTS, BRONZE_MESSAGES
 from wardflow.session import build_session
 from wardflow.sources import topic
 from wardflow.sources.table_folder import TableFolder, publish_table
-from wardflow.sources.tables import read_evolved, stream_table
-from wardflow.streaming import alerts, dashboard, feed_health, ingest
+from wardflow.sources.tables import stream_table
+from wardflow.streaming import alerts, dashboard, feed_health, ingest, late_events
 
 STREAMS = {
     "unique-payloads": ingest.start_deduplication,
     "payload-quality": feed_health.start_quality_monitor,
     "feed-sessions": feed_health.start_feed_sessions,
-    "late-events": ingest.start_late_routing,
+    "late-events": late_events.start_late_routing,
     "star": dashboard.start_star_upserts,
     "department-figures": dashboard.start_department_figures,
     "ward-inflow": dashboard.start_ward_inflow,
@@ -46,7 +47,8 @@ _FOLDERS = {
     "checkpoint": "folder in which the stream keeps its progress",
     "source": "folder of the table to read",
     "target": "folder of the tables to write",
-    "tables": "folder that a job publishes its tables in, such as that of the star",
+    "requests": "Parquet table of the patients to erase, by patient_id",
+    "schema": "schema of the Spark catalog to serve the star in",
     "data": "folder that holds the standard tables as <table>.parquet",
 }
 
@@ -55,7 +57,7 @@ _OPTIONS = {
         "type": lambda text: as_utc(datetime.fromisoformat(text)),
         "help": "ISO-8601 time to take as the present; UTC unless it has an offset",
     },
-    "format": {"default": "parquet", "help": "table format of bronze and silver; default: parquet"},
+    "format": {"default": "parquet", "help": "format of the layers' tables; default: parquet"},
     "files-per-batch": {"type": int, "help": "work off a backlog in steps of this many files"},
     "remember": {
         "type": lambda hours: timedelta(hours=float(hours)),
@@ -63,7 +65,6 @@ _OPTIONS = {
     },
     "every": {"help": "keep running at this interval, such as '1 minute'; default: catch up once"},
     "database": {"help": "database of the Spark catalog to register the exported tables in"},
-    "keep": {"type": int, "default": 7, "help": "newest versions to leave readable; default: 7"},
     "output": {"help": "new folder to write the result to; default: print its first rows"},
 }
 
@@ -82,7 +83,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, arguments: Namespace) -> None:
     """Carry new messages through bronze, silver and gold, and show the department figures."""
     messages, now = _messages(spark, arguments), arguments.now or utc_now()
-    star = run_all_layers(messages, arguments.root, now, arguments.format)
+    star = run_all_layers(
+        messages, arguments.root, now, arguments.format, arguments.files_per_batch
+    )
     _deliver(kpis.department_figures(star), arguments)
 
 
@@ -105,24 +108,25 @@ def _silver(spark: SparkSession, arguments: Namespace) -> None:
         BRONZE_EVENTS if arguments.numbered else BRONZE_MESSAGES,
         StructType.fromDDL(arguments.add_fields) if arguments.add_fields else None,
         arguments.format,
+        arguments.files_per_batch,
     ).awaitTermination()
 
 
 def _gold(spark: SparkSession, arguments: Namespace) -> None:
     """Build or refresh the star from silver, and print its row counts."""
-    now = arguments.now or utc_now()
-    print(json.dumps(refresh_star(spark, arguments.silver, arguments.gold, now, arguments.format)))
+    now, formats = arguments.now or utc_now(), (arguments.format, arguments.format)
+    print(json.dumps(refresh_star(spark, arguments.silver, arguments.gold, now, *formats)))
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild a silver table from all of bronze, validated and without duplicates."""
-    bronze = read_evolved(spark, arguments.bronze, arguments.format)
+    bronze = silver_table.read_bronze(spark, arguments.bronze, arguments.format)
     silver_table.rebuild_validated(bronze, arguments.target)
 
 
 def _quarantine(spark: SparkSession, arguments: Namespace) -> None:
     """Split bronze into usable events and a quarantine, and recover what that still holds."""
-    bronze = read_evolved(spark, arguments.bronze, arguments.format)
+    bronze = silver_table.read_bronze(spark, arguments.bronze, arguments.format)
     tables = silver_table.split_quarantine(bronze, arguments.target)
     recovered = recovery.recover_events(tables.read(silver_table.QUARANTINE))
     publish_table(recovered, arguments.target, recovery.RECOVERED)
@@ -150,8 +154,9 @@ def _stream(spark: SparkSession, arguments: Namespace) -> None:
 def _lookup(spark: SparkSession, arguments: Namespace) -> None:
     """Stream silver events into a table of their dimension keys in a published star."""
     events, star = _source_stream(spark, arguments), Star.from_gold(spark, arguments.gold)
+    so_far = silver_table.read_silver(spark, arguments.source, arguments.format)
     ingest.start_key_lookup(
-        events, star, arguments.target, arguments.checkpoint, arguments.every
+        events, star, arguments.target, arguments.checkpoint, arguments.every, like=so_far
     ).awaitTermination()
 
 
@@ -160,10 +165,27 @@ def _export(spark: SparkSession, arguments: Namespace) -> None:
     kpis.export_views(Star.from_gold(spark, arguments.gold), arguments.target, arguments.database)
 
 
-def _superseded(spark: SparkSession, arguments: Namespace) -> None:
-    """List the paths that only older versions need, for a retention rule to expire."""
-    for folder in TableFolder(spark, arguments.tables).superseded(arguments.keep):
-        print(folder)
+def _serve(spark: SparkSession, arguments: Namespace) -> None:
+    """Point the catalog's lasting tables and views at the newest star, without a copy."""
+    warehouse.serve(TableFolder(spark, arguments.gold), arguments.schema)
+
+
+def _merge_facts(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the latest admissions of a silver table into the stored facts."""
+    tables = TableFolder(spark, arguments.gold)
+    upsert_facts(_silver_events(spark, arguments), tables, arguments.now or utc_now())
+
+
+def _repair(spark: SparkSession, arguments: Namespace) -> None:
+    """Leave a star with one fact per patient, and with no key that points at nothing."""
+    repair_facts(TableFolder(spark, arguments.gold))
+
+
+def _erase(spark: SparkSession, arguments: Namespace) -> None:
+    """Write all layers to a new folder without the requested patients, with a receipt."""
+    layers = erasure.Layers(arguments.bronze, arguments.silver, arguments.gold)
+    requests = spark.read.parquet(arguments.requests)
+    erasure.erase_patients(requests, layers, arguments.target, arguments.format)
 
 
 def _check(spark: SparkSession, arguments: Namespace) -> None:
@@ -185,7 +207,7 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 
 def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.archive:
-        return topic.replay(spark, arguments.archive)
+        return topic.replay(spark, arguments.archive, arguments.files_per_batch)
     options = json.loads(arguments.connection.read_text()) if arguments.connection else {}
     return topic.subscribe(spark, arguments.topic, options)
 
@@ -223,9 +245,10 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{flag}", **details)
         return command
 
-    _add_message_source(add("run", _run, "root", "now", "output", "format"))
-    _add_message_source(add("bronze", _bronze, "bronze", "checkpoint", "every", "format"))
-    silver = add("silver", _silver, "bronze", "silver", "checkpoint", "every", "format")
+    progress = ["checkpoint", "every", "files-per-batch", "format"]
+    _add_message_source(add("run", _run, "root", "now", "output", "files-per-batch", "format"))
+    _add_message_source(add("bronze", _bronze, "bronze", *progress))
+    silver = add("silver", _silver, "bronze", "silver", *progress)
     silver.add_argument("--numbered", action="store_true", help="bronze has event ids, not offsets")
     silver.add_argument("--add-fields", help="further payload fields, such as 'triage_level int'")
     add("gold", _gold, "silver", "gold", "now", "format")
@@ -233,11 +256,14 @@ def _parser() -> ArgumentParser:
     add("quarantine", _quarantine, "bronze", "target", "format")
     add("standardise", _standardise, "silver", "target", "format")
     add("compact", _compact, "silver", "target", "format")
-    streaming = ["source", "target", "checkpoint", "every", "files-per-batch", "format"]
+    streaming = ["source", "target", *progress]
     add("stream", _stream, *streaming, "now", "remember").add_argument("name", choices=STREAMS)
     add("lookup", _lookup, "gold", *streaming)
     add("export", _export, "gold", "target", "database")
-    add("superseded", _superseded, "tables", "keep")
+    add("serve", _serve, "gold", "schema")
+    add("merge-facts", _merge_facts, "silver", "gold", "now", "format")
+    add("repair", _repair, "gold")
+    add("erase", _erase, "requests", "bronze", "silver", "gold", "target", "format")
     add("check", _check, "gold", "output")
     add("sql", _sql, "gold", "output").add_argument("statement")
     query = add("query", _query, "data", "now", "output")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.measures import MAX_AGE, plausible_age
 from wardflow.functions.times import moment
-from wardflow.operators.joins import broadcast_if_small, join_null_safe
+from wardflow.operators.joins import broadcast_if_small, frequent_keys, join_null_safe, join_salted
 from wardflow.plans import silver
 from wardflow.scratch import checkpointed
 
@@ -40,9 +40,11 @@ def impute_ages(bronze: DataFrame, cutoff: datetime) -> DataFrame:
     estimate = _pulled_mean(everybody, F.lit(MAX_AGE / 2), 1)
     estimate = _pulled_mean(F.col("by_department"), estimate, DEPARTMENT_PRIOR_REPORTS)
     estimate = _towards_patient(F.col("by_patient_id"), estimate)
+    departments = broadcast_if_small(by_department)
+    in_departments = join_null_safe(reports, departments, ["department"], "left")
+    frequent = frequent_keys(reports, ["patient_id"])
     return (
-        join_null_safe(reports, broadcast_if_small(by_department), ["department"], "left")
-        .join(by_patient, "patient_id", "left")
+        join_salted(in_departments, by_patient, ["patient_id"], "event_id", "left", frequent)
         .select("event_id", "valid_age", estimate.alias("estimated_age"))
         .withColumn("repaired_age", F.coalesce("valid_age", F.round("estimated_age").cast("int")))
     )

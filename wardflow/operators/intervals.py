@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import broadcast_if_small
+from wardflow.operators.joins import broadcast_if_small, join_salted
 from wardflow.operators.ordering import Ordering, sum_before
 from wardflow.scratch import checkpointed
 
@@ -19,14 +19,11 @@ def best_covering(
     stored. ``intervals`` has id, key, start (included), end (excluded, null if open) and value.
     Ids are unique integers. The result has id and value, for the points that some interval holds.
 
-    A key with at most ``max_direct`` rows on either side is joined directly, which is linear in
-    the other side. A key crowded on both sides is matched through blocks instead.
+    A key with at most ``max_direct`` intervals is joined directly, its points spread over as many
+    tasks as they need. A key with more intervals is matched through blocks instead.
     """
-
-    def keys_with_many(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key").count().where(F.col("count") > max_direct).select("key")
-
-    crowded = checkpointed(keys_with_many(points).join(keys_with_many(intervals), "key"))
+    counts = intervals.groupBy("key").count()
+    crowded = checkpointed(counts.where(F.col("count") > max_direct).select("key"))
     if crowded.isEmpty():
         matches = _match_directly(points, intervals)
     else:
@@ -40,7 +37,8 @@ def best_covering(
 def _match_directly(points: DataFrame, intervals: DataFrame) -> DataFrame:
     time = F.col("time")
     holds = (F.col("start") <= time) & (F.col("end").isNull() | (F.col("end") > time))
-    return points.join(intervals.drop("id"), "key").where(holds).select("id", "value")
+    paired = join_salted(points, intervals.drop("id"), ["key"], "id")
+    return paired.where(holds).select("id", "value")
 
 
 def _match_through_blocks(points: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def _match_through_blocks(points: DataFrame, intervals: DataFrame) -> DataFrame:
         .groupBy("key", "slot")
         .agg(F.max("value").alias("value"))
     )
-    return located.join(checkpointed(best_of_slot), ["key", "slot"]).select("id", "value")
+    return join_salted(located, best_of_slot, ["key", "slot"], "id").select("id", "value")
 
 
 def _assign_slots(points: DataFrame, intervals: DataFrame) -> DataFrame:

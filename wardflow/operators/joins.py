@@ -1,7 +1,6 @@
 """Join variants that the jobs share."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,9 +86,3 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
-
-
-def having_key_in(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows whose ``key`` occurs in the stored frame ``wanted``."""
-    keys = cache(lambda: broadcast_if_small(wanted.select(key)))
-    return lambda rows: rows.join(keys(), key, "left_semi").select(*rows.columns)

@@ -1,14 +1,25 @@
 """Queries that build, maintain and audit the star."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow import filesystem
 from wardflow.functions.measures import has_patient
 from wardflow.functions.times import WEEK, moment
 from wardflow.operators.keys import highest_key
-from wardflow.plans import facts, gold, patient_dimension, patient_history, star_audit
+from wardflow.plans import (
+    erasure,
+    facts,
+    gold,
+    patient_dimension,
+    patient_history,
+    star_audit,
+    star_repair,
+    warehouse,
+)
 from wardflow.plans.department_dimension import MEMBER_KEY, grow_departments
 from wardflow.plans.events import latest_admissions
 from wardflow.plans.star import DEPARTMENTS, FACTS, PATIENTS, STAR_SCHEMAS, Star
@@ -31,10 +42,7 @@ def gold_star_build(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
 
 def gold_star_refresh(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Refresh a star that has the stored patients, and return its facts with their members."""
-    tables = TableFolder(spark, new_folder(spark, "gold"))
-    tables.adopt(PATIENTS, table_path(data_dir, PATIENTS))
-    tables.publish()
-    refreshed = _refresh(spark, data_dir, tables.path, now)
+    refreshed = _refresh(spark, data_dir, _stored(spark, data_dir, PATIENTS).path, now)
     stay = [*_TIMES, *_MEASURES, "bed_id"]
     return refreshed.select(*_KEYS, *_PATIENT, "effective_from", *MEMBER_KEY, *stay)
 
@@ -66,11 +74,11 @@ def patient_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_apply(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Merge the latest patient attributes into the stored dimension, and return it as written."""
-    stored = table(spark, data_dir, PATIENTS)
-    incoming = latest_admissions(events(spark, data_dir), "gender", "age")
-    merged = patient_dimension.merge_patients(stored, incoming, now)
-    written = publish_table(merged, new_folder(spark, "patients"), PATIENTS)
-    return written.select("surrogate_key", _stored_key(stored), *stored.columns[1:])
+    tables = _stored(spark, data_dir, PATIENTS)
+    stored = tables.read(PATIENTS)
+    gold.load_patients(latest_admissions(events(spark, data_dir), "gender", "age"), tables, now)
+    tables.publish()
+    return tables.read(PATIENTS).select("surrogate_key", _stored_key(stored), *stored.columns[1:])
 
 
 def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,16 +127,38 @@ def fact_dimension_lookup(spark: SparkSession, data_dir: str, now: datetime = AS
 
 def fact_incremental_upsert(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Merge the latest admissions into the stored facts, and return them as written."""
-    stored, stay = star(spark, data_dir), [*_TIMES, "bed_id"]
-    latest = latest_admissions(events(spark, data_dir), *MEMBER_KEY, *stay)
-    incoming = facts.fact_rows(latest, stored.patients, stored.departments, now)
-    merged = facts.merge_facts(stored.with_patient(stored.facts, "left"), incoming, now)
+    has_departments = filesystem.exists(spark, table_path(data_dir, DEPARTMENTS))
+    tables = _stored(spark, data_dir, *(STAR_SCHEMAS if has_departments else (FACTS, PATIENTS)))
     stored_id = F.when(F.col("merge_action") != "inserted", F.col("fact_record_id"))
-    return publish_table(merged, new_folder(spark, "facts"), FACTS).select(
-        stored_id.alias("stored_fact_id"), "patient_id", "merge_action", *stay, *_MEASURES
+    stay = [*_TIMES, "bed_id", *_MEASURES]
+    return gold.upsert_facts(events(spark, data_dir), tables, now).select(
+        stored_id.alias("stored_fact_id"), "patient_id", "merge_action", *stay
+    )
+
+
+def fact_integrity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one fact per patient with keys that all resolve, and return the facts as written."""
+    tables = _stored(spark, data_dir, *STAR_SCHEMAS)
+    unknown = dict(zip(_KEYS[1:], star_repair.repair_facts(tables)))
+    known = [F.nullif(key, F.lit(value)).alias(f"known_{key}") for key, value in unknown.items()]
+    repaired = Star(tables.read)
+    return repaired.with_patient(repaired.facts).select(
+        "fact_record_id", "patient_id", *unknown, *known, *_TIMES, *_MEASURES, "bed_id"
     )
 
 
+def patient_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all layers without the patients that the partner names, and return the receipt."""
+    layers = erasure.Layers(
+        bronze=table_path(data_dir, "bronze_events"),
+        silver=table_path(data_dir, "patient_events"),
+        gold=_stored(spark, data_dir, PATIENTS, FACTS).path,
+    )
+    requests = table(spark, data_dir, "partner_events")
+    written = erasure.erase_patients(requests, layers, new_folder(spark, "erased"))
+    return written.read(erasure.RECEIPT).withColumn("row_id", F.col("row_id").cast("long"))
+
+
 def fact_point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact with the patient version that was valid at its admission."""
     return facts.versions_at_admission(star(spark, data_dir))
@@ -140,6 +170,21 @@ def warehouse_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_audit.profile_columns(Star(spark.table))
 
 
+def warehouse_catalog_refresh(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """Serve last week's gold and then today's in the catalog, as another session sees the views."""
+    root, schema, reader = new_folder(spark, "warehouse"), f"gold_{uuid4().hex}", spark.newSession()
+    silver = table_path(data_dir, "patient_events")
+    for run_time, arrived_before in ((now - WEEK, now - WEEK), (now, None)):
+        warehouse.refresh_warehouse(
+            spark, silver, f"{root}/gold", schema, "parquet", run_time, arrived_before
+        )
+        seen = warehouse.read_views(reader, schema).select(moment(run_time).alias("run_time"), "*")
+        seen.write.parquet(f"{root}/seen", mode="append")
+    return spark.read.parquet(f"{root}/seen")
+
+
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the three gold tables."""
     return star(spark, data_dir).row_counts()
@@ -164,6 +209,15 @@ def silver_to_view_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return star_audit.reconcile_with_views(events(spark, data_dir))
 
 
+def _stored(spark: SparkSession, data_dir: str, *names: str) -> TableFolder:
+    """A new gold folder that starts from these tables of the data folder, without copying them."""
+    tables = TableFolder(spark, new_folder(spark, "gold"))
+    for name in names:
+        tables.adopt(name, table_path(data_dir, name))
+    tables.publish()
+    return tables
+
+
 def _refresh(spark: SparkSession, data_dir: str, folder: str, now: datetime) -> DataFrame:
     gold.refresh_star(spark, table_path(data_dir, "patient_events"), folder, now)
     return Star.from_gold(spark, folder).joined("left")

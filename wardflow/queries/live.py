@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.plans.star import FACTS, Star
-from wardflow.queries.dataset import AS_OF, star, stream
+from wardflow.queries.dataset import AS_OF, events, star, stream
 from wardflow.scratch import new_folder
 from wardflow.sources.table_folder import TableFolder
-from wardflow.streaming import alerts, dashboard, feed_health, ingest
+from wardflow.streaming import alerts, dashboard, feed_health, ingest, late_events
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,16 +23,21 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dimension_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the stored dimension keys to each arriving event."""
-    root, events = new_folder(spark, "keyed"), stream(spark, data_dir, "patient_events")
+    root, arriving = new_folder(spark, "keyed"), stream(spark, data_dir, "patient_events")
     ingest.start_key_lookup(
-        events, star(spark, data_dir), f"{root}/events", f"{root}/checkpoint"
+        arriving,
+        star(spark, data_dir),
+        f"{root}/events",
+        f"{root}/checkpoint",
+        like=events(spark, data_dir),
     ).awaitTermination()
     return spark.read.parquet(f"{root}/events")
 
 
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the events that arrive over 72 hours behind their hospital's feed."""
-    late = _run_to_end(spark, data_dir, ingest.start_late_routing).read(ingest.LATE_EVENTS)
+    tables = _run_to_end(spark, data_dir, late_events.start_late_routing)
+    late = tables.read(late_events.LATE_EVENTS)
     times = ["admission_time", "newest_admission"]
     return late.select("event_id", "patient_id", "hospital_id", *times)
 

@@ -31,21 +31,25 @@ def bronze_live_subscription(
     data_dir: str,
     live_topic: str | None = None,
     connection: Mapping[str, str] | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Follow the topic with the endless bronze stream, and return what it has landed.
 
-    With ``live_topic`` the messages come from the broker that ``connection`` describes, else
-    from the archive in the data folder. A query has to return, so the stream is stopped once it
-    has caught up; ``wardflow bronze --every`` leaves it running.
+    With ``live_topic`` the messages come from the broker that ``connection`` describes, and the
+    call returns only when the stream is stopped. Otherwise they come from the archive in the data
+    folder, to its end. A later call with the same ``root`` resumes where this one left off.
     """
-    root = new_folder(spark, "subscription")
+    root = root or new_folder(spark, "subscription")
     if live_topic:
         messages = topic.subscribe(spark, live_topic, connection or {})
     else:
         messages = topic.replay(spark, table_path(data_dir, "topic_messages"))
     running = ingest.start_bronze(messages, f"{root}/bronze", f"{root}/checkpoint", "0 seconds")
     try:
-        running.processAllAvailable()
+        if live_topic:
+            running.awaitTermination()
+        else:
+            running.processAllAvailable()
     finally:
         running.stop()
     return spark.read.schema(BRONZE_MESSAGES).parquet(f"{root}/bronze")

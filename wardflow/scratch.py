@@ -36,6 +36,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Store ``rows`` in one bucket per shuffle partition, so that joins on ``key`` leave them be.
+
+    Spark writes buckets only through the catalog. The table is external and unlisted at once.
+    """
+    spark, name = rows.sparkSession, f"wardflow_{uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=new_folder(spark, "buckets"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that writes rows and reads them back; its files go when the block ends.

@@ -1,50 +1,66 @@
-"""Parquet tables that are published together, so that readers never see half a run.
+"""Tables that are published together, so that readers never see half a run.
 
 Spark writes every result to a new sub-folder. A small numbered manifest, written last, names
 the sub-folders that make up each table::
 
     gold/_manifests/0000000007.json
-    gold/dim_patient/<write id>/part-*.parquet
+    gold/dim_department/<write id>/part-*.parquet
+    gold/dim_patient/<write id>/part=current/part-*.parquet
 
-A run that stops before its manifest leaves only files that nobody reads. Nothing is ever
-overwritten or removed, so a reader keeps its version for as long as it likes; ``superseded``
-lists what a retention rule may expire. A folder has one writer at a time.
+A table is simply the rows in its folders. A run that stops before its manifest leaves only files
+that nobody reads. Nothing is ever overwritten or removed, so a reader keeps its version for as
+long as it likes. A folder has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from wardflow import filesystem
 from wardflow.operators.align import SchemaMismatch, compare_schemas
-from wardflow.operators.joins import join_null_safe
-from wardflow.operators.latest import latest_by
-from wardflow.schemas import layout, subset
-from wardflow.sources.tables import empty_table
+from wardflow.schemas import subset
+from wardflow.sources.tables import FILE_FORMATS, empty_table
 
-MAX_PENDING_UPSERTS = 16
 
-# Rewriting a table pays off once its upserted rows amount to this share of it.
-REWRITE_SHARE = 0.1
+class ConcurrentPublication(RuntimeError):
+    """Another writer published to the folder after this one had opened it."""
 
-_UPSERT_COLUMNS = layout(_sequence=IntegerType(), _is_kept=BooleanType())
 
+class Division(NamedTuple):
+    """A named way to cut a table into a modest number of parts, such as one for each day."""
+
+    name: str
+    value: Column
+
+    @property
+    def part(self) -> Column:
+        return F.coalesce(self.value.cast("string"), F.lit("none"))
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small part becomes one file, while a large one is still split."""
+        return rows.withColumn("_part", self.part).hint("rebalance", "_part").drop("_part")
 
-class ConcurrentPublication(RuntimeError):
-    """Another writer published to the folder after this one had opened it."""
+
+def by_day(column: str) -> Division:
+    return Division(f"day of {column}", F.col(column).cast("date"))
 
 
 @dataclass
 class _Table:
     columns: dict
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    format: str
+    folders: dict[str, str] = field(default_factory=dict)
+    division: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -54,14 +70,22 @@ class _Table:
 class TableFolder:
     """The tables under ``path`` at one version, by default the newest.
 
-    Writes show through this object at once, and to everybody else after ``publish``.
-    ``stream_progress`` is published with them: the last batch applied, by id of the stream.
+    Writes show through this object at once, and to everybody else after ``publish``. A new
+    table gets ``table_format``, and keeps it. ``stream_progress`` is published with the tables:
+    the last batch applied, by id of the stream.
     """
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        version: int | None = None,
+        table_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.version = next(self._versions_from_newest(), 0) if version is None else version
+        self.table_format = table_format
+        self.version = self._newest_version() if version is None else version
         self.stream_progress: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
         if self.version:
@@ -72,78 +96,75 @@ class TableFolder:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(
-        self,
-        name: str,
-        or_empty: StructType | None = None,
-        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    def is_newest(self) -> bool:
+        return not filesystem.exists(self.spark, self._manifest(self.version + 1))
+
+    def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
+        """A table's rows. One that does not exist yet is an error unless ``or_empty`` is given."""
+        if name in self:
+            return self._scan(self._tables[name], self._tables[name].folders)
+        if or_empty is None:
+            raise FileNotFoundError(f"no table {name} is published in {self.path}")
+        return empty_table(self.spark, or_empty)
+
+    def read_parts(
+        self, name: str, division: Division, parts: Collection[str], or_empty: StructType
     ) -> DataFrame:
-        """A table's rows. One that does not exist yet is an error unless ``or_empty`` is given.
+        """The rows of these parts. A table that is not divided that way has to be read whole."""
+        if self.parts(name, division) is None:
+            return self.read(name, or_empty)
+        return self._scan(self._tables[name], parts)
 
-        ``only`` filters the rows before upserts are laid over them, so that looking up a few
-        does not shuffle the table. It may depend only on columns that no upsert changes.
-        """
-        if name not in self:
-            if or_empty is None:
-                raise FileNotFoundError(f"no table {name} is published in {self.path}")
-            return empty_table(self.spark, or_empty)
-        table = self._tables[name]
-        rows = only(self._scan(table.folders, table.schema))
-        if not table.upserts:
-            return rows
-        upserts = only(self._scan_upserts(table))
-        untouched = join_null_safe(rows, upserts.select(*table.keys), table.keys, "left_anti")
-        newest = latest_by(upserts, table.keys, ["_sequence"]).where("_is_kept")
-        return untouched.unionByName(newest.select(*rows.columns))
+    def parts(self, name: str, division: Division) -> set[str] | None:
+        """The parts that hold rows, or None if the table is not divided that way."""
+        table = self._tables.get(name)
+        return set(table.folders) if table and table.division == division.name else None
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        folder = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(rows.schema.jsonValue(), [folder])
+        folders = {"all": self._write(name, rows, partition_by)}
+        self._tables[name] = _Table(rows.schema.jsonValue(), self.format_of(name), folders)
         return self.read(name)
 
-    def adopt(self, name: str, path: str) -> None:
-        """Make an existing Parquet table the whole table, where it lies and without copying."""
-        schema = self.spark.read.parquet(path).schema
-        self._tables[name] = _Table(schema.jsonValue(), [filesystem.absolute(self.spark, path)])
+    def replace_parts(
+        self, name: str, division: Division, parts: Collection[str], rows: DataFrame
+    ) -> None:
+        """Put ``rows`` in place of what ``read_parts`` gives. They may also begin new parts."""
+        others = (self.parts(name, division) or set()) - set(parts)
+        folders = self._write_parts(name, rows, division.part)
+        if clashing := others & set(folders):
+            raise ValueError(f"{name}: rows fall in parts that were not read: {sorted(clashing)}")
+        folders |= {part: self._tables[name].folders[part] for part in others}
+        columns = rows.schema.jsonValue()
+        self._tables[name] = _Table(columns, self.format_of(name), folders, division.name)
 
-    def forget(self, *names: str) -> None:
-        """Leave these tables out of the next version. Their files stay."""
-        self._tables = {name: table for name, table in self._tables.items() if name not in names}
+    def adopt(self, name: str, path: str) -> None:
+        """Make an existing table the whole table, where it lies and without copying."""
+        schema = self.spark.read.load(path, self.table_format).schema
+        folders = {"all": filesystem.absolute(self.spark, path)}
+        self._tables[name] = _Table(schema.jsonValue(), self.table_format, folders)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. They may bring new columns and lack old ones, but not change a type."""
-        self._widen(name, rows.schema).folders.append(self._write(name, rows))
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), self.table_format))
+        difference = compare_schemas(rows.schema, table.schema)
+        if difference.conflicts:
+            raise SchemaMismatch(f"{name}: {'; '.join(difference.conflicts)}")
+        added = subset(rows.schema, *difference.surplus)
+        table.folders[uuid4().hex], table.division = self._write(name, rows), None
+        table.columns = StructType([*table.schema, *added]).jsonValue()
 
     def route(self, rows: DataFrame, to: Column, columns: Mapping[str, Sequence[str]]) -> None:
-        """Append each row to the table that ``to`` names, all in a single pass over ``rows``.
+        """Replace several tables in a single pass, each row going to the one that ``to`` names.
 
-        ``columns`` lists the possible tables with the columns that each shows.
+        ``columns`` lists the tables with the columns that each shows.
         """
-        tables = {name: self._widen(name, subset(rows.schema, *columns[name])) for name in columns}
         needed = [name for name in rows.columns if any(name in it for it in columns.values())]
-        folder = self._write("routed", rows.select(*needed, to.alias("route")), ["route"])
-        for name, table in tables.items():
-            if filesystem.exists(self.spark, f"{self.path}/{folder}/route={name}"):
-                table.folders.append(f"{folder}/route={name}")
-
-    def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], keep: Column | None = None
-    ) -> None:
-        """Insert or replace rows by key. Where ``keep`` is not true, the key is withdrawn instead.
-
-        ``rows`` has one row per key. Only they are written, and ``read`` lays them over the table.
-        """
-        is_kept = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
-        if name not in self:
-            self.replace(name, rows.where(is_kept))
-            return
-        table = self._widen(name, rows.schema)
-        marked = rows.withColumns({"_sequence": F.lit(len(table.upserts)), "_is_kept": is_kept})
-        table.keys = list(keys)
-        table.upserts.append(self._write(name, marked))
-        if len(table.upserts) >= MAX_PENDING_UPSERTS:
-            self._fold_upserts(name)
+        written = self._write_parts("routed", rows.select(*needed, to.alias("part")), F.col("part"))
+        for name, shown in columns.items():
+            folders = {"all": written[name]} if name in written else {}
+            schema = subset(rows.schema, *shown)
+            self._tables[name] = _Table(schema.jsonValue(), self.table_format, folders)
 
     def publish(self) -> int:
         """Show all writes since the last version at once. Returns the new version's number."""
@@ -156,67 +177,50 @@ class TableFolder:
         self.version += 1
         return self.version
 
-    def locations(self, name: str) -> list[str]:
-        """The folders that hold a table. After ``replace`` it is one, of plain Parquet files."""
-        table = self._tables[name]
-        return [self._resolve(folder) for folder in table.folders + table.upserts]
-
-    def superseded(self, keep: int) -> list[str]:
-        """The own folders, then the manifests, that none of the newest ``keep`` versions needs."""
-
-        def folders(versions: list[int]) -> set[str]:
-            manifests = (TableFolder(self.spark, self.path, version) for version in versions)
-            tables = (table for manifest in manifests for table in manifest._tables.values())
-            return {folder for table in tables for folder in table.folders + table.upserts}
-
-        if keep < 1:
-            raise ValueError("at least the newest version must be kept")
-        versions = list(self._versions_from_newest())
-        kept, older = versions[:keep], versions[keep:]
-        unused = [folder for folder in folders(older) - folders(kept) if not _is_adopted(folder)]
-        return [*map(self._resolve, sorted(unused)), *map(self._manifest, sorted(older))]
-
-    def _fold_upserts(self, name: str) -> None:
-        """Merge the pending upserts with each other, or into the table if they are many."""
-        table = self._tables[name]
-        upserts = self._scan_upserts(table)
-        if upserts.count() >= REWRITE_SHARE * self._scan(table.folders, table.schema).count():
-            self.replace(name, self.read(name))
-        else:
-            newest = latest_by(upserts, table.keys, ["_sequence"])
-            table.upserts = [self._write(name, newest.withColumn("_sequence", F.lit(0)))]
-
-    def _widen(self, name: str, schema: StructType) -> _Table:
-        table = self._tables.setdefault(name, _Table(schema.jsonValue()))
-        difference = compare_schemas(schema, table.schema)
-        if difference.conflicts:
-            raise SchemaMismatch(f"{name}: {'; '.join(difference.conflicts)}")
-        added = subset(schema, *difference.surplus)
-        table.columns = StructType([*table.schema, *added]).jsonValue()
-        return table
+    def locations(self, name: str) -> dict[str, str]:
+        """The folder of each part of a table."""
+        return {part: self._resolve(it) for part, it in self._tables[name].folders.items()}
+
+    def format_of(self, name: str) -> str:
+        return self._tables[name].format if name in self else self.table_format
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        writer = rows.write.format(self.format_of(name)).partitionBy(list(partition_by))
+        writer.save(f"{self.path}/{folder}")
         return folder
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._resolve, folders))
+    def _write_parts(self, name: str, rows: DataFrame, part: Column) -> dict[str, str]:
+        folder = self._write(name, rows.withColumn("part", part), ["part"])
+        written = filesystem.names_from_last(self.spark, f"{self.path}/{folder}/part=*")
+        return {it.removeprefix("part="): f"{folder}/{it}" for it in written}
 
-    def _scan_upserts(self, table: _Table) -> DataFrame:
-        return self._scan(table.upserts, StructType([*table.schema, *_UPSERT_COLUMNS]))
+    def _scan(self, table: _Table, parts: Collection[str]) -> DataFrame:
+        paths = [self._resolve(folder) for part, folder in table.folders.items() if part in parts]
+        if not paths:
+            return empty_table(self.spark, table.schema)
+        if table.format in FILE_FORMATS:
+            return self.spark.read.load(paths, table.format, table.schema)
+
+        def load(root: str, is_divided: str, part: str) -> DataFrame:
+            """A format with a log of its own is opened at the root of a write, and filtered."""
+            rows = self.spark.read.load(root, table.format)
+            return rows.where(F.col("part") == part) if is_divided else rows
+
+        loaded = (load(*path.partition("/part=")) for path in paths)
+        rows = reduce(lambda first, second: first.unionByName(second, True), loaded)
+        return rows.select(*table.schema.names)
 
     def _resolve(self, folder: str) -> str:
-        return folder if _is_adopted(folder) else f"{self.path}/{folder}"
+        """Own folders are stored relative to the table folder, adopted ones with their scheme."""
+        return folder if ":/" in folder else f"{self.path}/{folder}"
 
     def _manifest(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 
-    def _versions_from_newest(self) -> Iterator[int]:
+    def _newest_version(self) -> int:
         names = filesystem.names_from_last(self.spark, f"{self.path}/_manifests/*.json")
-        return (int(name.removesuffix(".json")) for name in names)
+        return int(next(names, "0").removesuffix(".json"))
 
 
 def publish_table(rows: DataFrame, path: str, name: str) -> DataFrame:
@@ -225,8 +229,3 @@ def publish_table(rows: DataFrame, path: str, name: str) -> DataFrame:
     written = tables.replace(name, rows)
     tables.publish()
     return written
-
-
-def _is_adopted(folder: str) -> bool:
-    """Own folders are stored relative to the table folder, adopted ones with their scheme."""
-    return ":/" in folder

@@ -12,6 +12,9 @@ from wardflow.operators.align import SchemaMismatch, compare_schemas
 # Spark must be told the schema to stream these. A table format such as Delta knows its own.
 FILE_FORMATS = ("parquet", "orc")
 
+# A stream commits a backlog in steps of this size, so that a failure loses at most one of them.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimiser remove any join or union with it."""
@@ -67,13 +70,16 @@ def stream_table(
 ) -> DataFrame:
     """Stream the files of a folder as they appear, oldest first, or stream a single file.
 
-    Without ``schema``, the table must already have a file to take it from.
+    Without ``schema``, the table must already have a file to take it from. A batch holds
+    ``files_per_batch`` files, by default as many as make ``BYTES_PER_BATCH``.
     """
     reader = spark.readStream.format(table_format)
     if table_format in FILE_FORMATS:
         reader = reader.schema(schema or spark.read.load(path, table_format).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if filesystem.is_file(spark, path):
         # The file source takes only folders and patterns, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.analytics.journeys import is_readmission
 from wardflow.functions.measures import OVERSTAY_HOURS, is_admitted
-from wardflow.functions.times import HOUR, moment, utc_now
-from wardflow.operators.joins import broadcast_if_small
-from wardflow.operators.latest import latest_by
+from wardflow.functions.times import HOUR, day_of, moment, utc_now
+from wardflow.operators.joins import join_salted
 from wardflow.operators.ordering import Ordering, previous
-from wardflow.plans.events import RECENCY, STAY_KEY, stays
+from wardflow.plans.events import STAY_KEY, stays
 from wardflow.schemas import WARD
 from wardflow.scratch import checkpointed
-from wardflow.sources.table_folder import TableFolder
-from wardflow.streaming.runner import maintain_tables
+from wardflow.sources.table_folder import TableFolder, by_day
+from wardflow.streaming.patient_state import split_known_days, with_known_days
+from wardflow.streaming.runner import maintain_tables, upsert
 
 OVERSTAY_ALERTS = "overstay_alerts"
 PENDING_STAYS = "pending_stays"
@@ -47,7 +47,8 @@ def start_overstay_alerts(
         waiting = tables.read(PENDING_STAYS, changed.schema).join(changed, STAY_KEY, "left_anti")
         is_due = due_time < moment(now or utc_now())
         watched = changed.unionByName(waiting)
-        tables.upsert(OVERSTAY_ALERTS, watched.where(is_due), STAY_KEY, keep=outlasts_limit)
+        days = by_day("admission_time")
+        upsert(watched.where(is_due), tables, OVERSTAY_ALERTS, STAY_KEY, days, keep=outlasts_limit)
         tables.replace(PENDING_STAYS, watched.where(~is_due & outlasts_limit))
 
     reported = stays(_with_heartbeat(events), *WARD).withColumn(
@@ -76,17 +77,23 @@ def start_readmission_alerts(
 ) -> StreamingQuery:
     """Keep ``READMISSION_ALERTS`` current: the stays that began soon after the patient left.
 
-    A late or corrected stay changes what precedes the stays after it. Each batch therefore
-    judges anew its patients' stays from the earliest one that it mentions.
+    A late or corrected stay changes what precedes the stay after it. The state store knows the
+    days on which each patient was admitted, so a batch opens only its own days of ``KNOWN_STAYS``
+    and those just before and after them, however long a patient's history is.
     """
 
     def update(batch: DataFrame, tables: TableFolder) -> None:
-        arrived = checkpointed(stays(batch, *WARD))
-        affected = arrived.withColumn("is_affected", F.lit(True))
-        if KNOWN_STAYS in tables:
-            affected = checkpointed(_merge_with_known(affected, tables))
-        tables.upsert(KNOWN_STAYS, affected.where("is_affected").select(*arrived.columns), STAY_KEY)
-
+        events, known_days = split_known_days(batch)
+        arrived, days = checkpointed(stays(events, *WARD)), by_day("admission_time")
+        parts = days.parts_of(arrived)
+        known = tables.read_parts(KNOWN_STAYS, days, parts, arrived.schema)
+        merged = stays(known.unionByName(arrived), *WARD)
+        tables.replace_parts(KNOWN_STAYS, days, parts, days.gather(merged))
+
+        nearby = checkpointed(_days_around(arrived, known_days))
+        known = tables.read_parts(KNOWN_STAYS, days, by_day("day").parts_of(nearby), arrived.schema)
+        known = known.withColumn("day", day_of("admission_time"))
+        affected = checkpointed(join_salted(known, nearby, ["patient_id", "day"], "admission_time"))
         judged = (
             Ordering(affected, ["patient_id"], ["admission_time"])
             .scan(affected, before=previous("discharge_time", "hospital_id"))
@@ -99,9 +106,9 @@ def start_readmission_alerts(
             )
         )
         returned = is_readmission(F.col("previous_discharge_time"), F.col("admission_time"), within)
-        tables.upsert(READMISSION_ALERTS, judged, STAY_KEY, keep=returned)
+        upsert(judged, tables, READMISSION_ALERTS, STAY_KEY, days, keep=returned)
 
-    return maintain_tables(events, update, folder, checkpoint, every)
+    return maintain_tables(with_known_days(events), update, folder, checkpoint, every)
 
 
 def _with_heartbeat(events: DataFrame) -> DataFrame:
@@ -111,14 +118,17 @@ def _with_heartbeat(events: DataFrame) -> DataFrame:
     return events.unionByName(beats.select(), allowMissingColumns=True)
 
 
-def _merge_with_known(arrived: DataFrame, tables: TableFolder) -> DataFrame:
-    """The final stays from each patient's earliest arrived one on, and the one stay before."""
-    since = arrived.groupBy("patient_id").agg(F.min("admission_time").alias("since"))
-    since = broadcast_if_small(checkpointed(since))
-    history = tables.read(KNOWN_STAYS, only=lambda known: known.join(since, "patient_id"))
-    history = history.withColumn("is_affected", F.col("admission_time") >= F.col("since"))
-    # All earlier stays share the null slot, and only the last of them survives.
-    slotted = arrived.unionByName(history.drop("since")).withColumn(
-        "slot", F.when(F.col("is_affected"), F.col("admission_time"))
+def _days_around(arrived: DataFrame, known_days: DataFrame) -> DataFrame:
+    """Each patient's days with arrived stays, and the known day on either side of those.
+
+    The stays of the day before are needed only as predecessors, so it is not ``is_affected``.
+    """
+    place = F.array_position("known_days", F.col("day")) - 1 + F.col("step")
+    return (
+        arrived.select("patient_id", day_of("admission_time").alias("day"))
+        .distinct()
+        .join(known_days, "patient_id")
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("patient_id", F.get("known_days", place.cast("int")).alias("day"))
+        .agg(F.max(F.col("step") >= 0).alias("is_affected"))
     )
-    return latest_by(slotted, ["patient_id", "slot"], RECENCY).drop("slot")

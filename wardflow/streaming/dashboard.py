@@ -4,6 +4,7 @@ Where a job takes ``now``, None means the wall clock at each batch.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +22,20 @@ from wardflow.functions.measures import (
 )
 from wardflow.functions.times import utc_now
 from wardflow.operators.first_seen import first_seen
-from wardflow.operators.joins import having_key_in, join_null_safe
+from wardflow.operators.joins import join_null_safe
 from wardflow.operators.latest import latest_by
-from wardflow.plans.events import RECENCY, STAY_KEY, latest_admissions
-from wardflow.plans.gold import newer_than_stored, upsert_star
+from wardflow.plans.events import RECENCY, STAY_KEY
+from wardflow.plans.gold import upsert_star
 from wardflow.schemas import BED, WARD
 from wardflow.scratch import checkpointed
-from wardflow.sources.table_folder import TableFolder
-from wardflow.streaming.runner import maintain_tables, upsert_into
+from wardflow.sources.table_folder import Division, TableFolder, by_day
+from wardflow.streaming.patient_state import latest_changes, split_known_days, with_known_days
+from wardflow.streaming.runner import is_only_writer, maintain_tables, upsert
 
 DEPARTMENT_FIGURES = "department_figures"
 WARD_INFLOW = "ward_inflow"
 BED_BOARD = "bed_board"
 
-_COUNTED_ADMISSIONS = "counted_admissions"
 _STILL_ADMITTED = "still_admitted"
 _GROUP = ["department", "gender"]
 
@@ -46,12 +47,17 @@ def start_star_upserts(
     every: str | None = None,
     now: datetime | None = None,
 ) -> StreamingQuery:
-    """Fold each batch of silver events into the star, publishing its three tables together."""
+    """Fold each batch of silver events into the star, publishing its three tables together.
 
-    def upsert(batch: DataFrame, tables: TableFolder) -> None:
-        upsert_star(batch, tables, now or utc_now())
+    The stream remembers on which days it has seen each patient, so a batch opens only those
+    days of the facts. That holds while it is the star's only writer; otherwise it searches all.
+    """
+
+    def fold(batch: DataFrame, tables: TableFolder) -> None:
+        arrived, days = split_known_days(batch)
+        upsert_star(arrived, tables, now or utc_now(), days if is_only_writer(tables) else None)
 
-    return maintain_tables(events, upsert, gold, checkpoint, every)
+    return maintain_tables(with_known_days(events), fold, gold, checkpoint, every)
 
 
 def start_department_figures(
@@ -63,28 +69,24 @@ def start_department_figures(
 ) -> StreamingQuery:
     """Keep ``DEPARTMENT_FIGURES`` current, each patient counting with their latest admission.
 
-    A newer admission is added to its group and the one it supersedes is subtracted from its
-    own. All sums are whole numbers, so they do not drift. The patients still admitted are
-    listed apart, because they also leave by the clock alone.
+    The state store knows each patient's latest admission. A newer one is added to its group and
+    the one it supersedes is subtracted from its own. All sums are whole numbers, so they do not
+    drift. The patients still admitted are listed apart, because they also leave by the clock.
     """
 
     def update(batch: DataFrame, tables: TableFolder) -> None:
-        arrived = checkpointed(latest_admissions(batch, *WARD, "gender", "discharge_time"))
-        of_arrived = having_key_in(arrived, "patient_id")
-        counted = tables.read(_COUNTED_ADMISSIONS, arrived.schema, of_arrived)
-        newer = newer_than_stored(arrived, counted)
-        added = newer.drop("stored")
-        tables.upsert(_COUNTED_ADMISSIONS, added, ["patient_id"])
-
+        batch = checkpointed(batch)
+        added = batch.select("new.*")
         unaffected = tables.read(_STILL_ADMITTED, added.schema).join(added, "patient_id", "anti")
         candidates = unaffected.unionByName(added.where(has_ward()))
         admitted = tables.replace(_STILL_ADMITTED, candidates.where(is_admitted(now or utc_now())))
 
-        changes = _contribution(added, 1).unionByName(_contribution(newer.select("stored.*"), -1))
+        changes = _contribution(added, 1).unionByName(_contribution(batch.select("old.*"), -1))
         before = tables.read(DEPARTMENT_FIGURES, changes.schema).select(*changes.columns)
         tables.replace(DEPARTMENT_FIGURES, _figures(before.unionByName(changes), admitted))
 
-    return maintain_tables(events.where(has_patient()), update, folder, checkpoint, every)
+    changes = latest_changes(events, "patient_id", *WARD, "gender", "discharge_time")
+    return maintain_tables(changes, update, folder, checkpoint, every)
 
 
 def start_ward_inflow(
@@ -106,7 +108,8 @@ def start_ward_inflow(
             "admissions",
         )
     )
-    update = upsert_into(WARD_INFLOW, [*WARD, "window_start"])
+    keys = [*WARD, "window_start"]
+    update = partial(upsert, name=WARD_INFLOW, keys=keys, division=by_day("window_start"))
     return maintain_tables(counts, update, folder, checkpoint, every)
 
 
@@ -117,8 +120,9 @@ def start_bed_board(
     occupants = events.where(has_bed()).select(
         *BED, "event_id", "patient_id", "department", "admission_time", "discharge_time"
     )
-    latest = latest_by(occupants, BED, RECENCY)
-    return maintain_tables(latest, upsert_into(BED_BOARD, BED), folder, checkpoint, every)
+    by_hospital = Division("hospital", F.col("hospital_id"))
+    update = partial(upsert, name=BED_BOARD, keys=BED, division=by_hospital)
+    return maintain_tables(latest_by(occupants, BED, RECENCY), update, folder, checkpoint, every)
 
 
 def read_bed_board(tables: TableFolder, now: datetime) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that watch the feed itself: payload quality by the hour, and outages."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.functions.times import HOUR, floor_to, tick
 from wardflow.plans import silver
 from wardflow.plans.feed_quality import count_violations
-from wardflow.sources.table_folder import TableFolder
-from wardflow.streaming.runner import maintain_tables, upsert_into
+from wardflow.sources.table_folder import TableFolder, by_day
+from wardflow.streaming.runner import maintain_tables, upsert
 
 HOURLY_QUALITY = "hourly_quality"
 FEED_SESSIONS = "feed_sessions"
@@ -32,7 +33,8 @@ def start_quality_monitor(
         )
         .withColumn("is_alert", 100 * F.col("unparseable") > ALERT_PERCENT * F.col("event_count"))
     )
-    update = upsert_into(HOURLY_QUALITY, ["hour_start"])
+    days = by_day("hour_start")
+    update = partial(upsert, name=HOURLY_QUALITY, keys=["hour_start"], division=days)
     return maintain_tables(counts, update, folder, checkpoint, every)
 
 

@@ -4,14 +4,16 @@ Every job takes ``every``. With an interval such as ``"1 minute"`` it runs until
 None it works off what has arrived and ends, which suits a scheduler.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardflow import filesystem
-from wardflow.sources.table_folder import TableFolder
+from wardflow.operators.joins import join_null_safe
+from wardflow.scratch import checkpointed
+from wardflow.session import defaults
+from wardflow.sources.table_folder import Division, TableFolder
 
 # Unless the session says otherwise, keep state on disk: several jobs remember keys for good.
 STATE_STORE_DEFAULTS = {
@@ -52,10 +54,13 @@ def maintain_tables(
     The changes are published together with the batch's number. A batch that Spark repeats
     after a failure is therefore either applied afresh or recognised as done.
     """
+    published: TableFolder | None = None
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        tables = TableFolder(batch.sparkSession, folder)
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        nonlocal published
+        version = published.version if published and published.is_newest() else None
+        tables = TableFolder(batch.sparkSession, folder, version)
+        stream_id = _running_stream(batch.sparkSession)
         if number <= tables.stream_progress.get(stream_id, -1):
             # Stateful operators commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -63,14 +68,40 @@ def maintain_tables(
         apply(batch, tables)
         tables.stream_progress[stream_id] = number
         tables.publish()
+        published = tables
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
     return _start(rows.sparkSession, writer, checkpoint, every)
 
 
-def upsert_into(name: str, keys: Sequence[str]) -> Callable[[DataFrame, TableFolder], None]:
-    """The ``apply`` step of a streaming aggregate: write the groups that the batch changed."""
-    return lambda changed, tables: tables.upsert(name, changed, keys)
+def is_only_writer(tables: TableFolder) -> bool:
+    """Within ``apply``: whether every version of the folder is one of this stream's batches."""
+    return tables.version == tables.stream_progress.get(_running_stream(tables.spark), -1) + 1
+
+
+def upsert(
+    changed: DataFrame,
+    tables: TableFolder,
+    name: str,
+    keys: Sequence[str],
+    division: Division,
+    keep: Column | None = None,
+) -> None:
+    """Insert or replace rows by key, reading and writing only the parts that they fall in.
+
+    ``changed`` has one row per key, and the keys decide its part. Where ``keep`` is given and
+    not true, the key is withdrawn instead.
+    """
+    changed = checkpointed(changed)
+    parts = division.parts_of(changed)
+    stored = tables.read_parts(name, division, parts, changed.schema)
+    others = join_null_safe(stored, changed.select(*keys), keys, "left_anti")
+    rows = others.unionByName(changed if keep is None else changed.where(keep))
+    tables.replace_parts(name, division, parts, division.gather(rows))
+
+
+def _running_stream(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def _start(
@@ -78,18 +109,6 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     is_mounted = filesystem.absolute(spark, checkpoint).startswith("file:")
-    with _defaults(spark, STATE_STORE_DEFAULTS | (MOUNTED_DISK_DEFAULTS if is_mounted else {})):
+    # A stream copies the settings as it starts, so the caller's session can be left as found.
+    with defaults(spark, STATE_STORE_DEFAULTS | (MOUNTED_DISK_DEFAULTS if is_mounted else {})):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the settings as it starts, so the caller's session can be left as found."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
