@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import Batches, arrow_schema, pieces, record_batches, tuples
-from wardflow.scratch import checkpointed
 
 SUBTREES_PER_GROUP = 8
 
-# At most this many prefixes of one length are lengthened, which bounds their broadcast. Beyond
-# that the subtrees grow instead, and Spark sorts them on disk.
-MAX_CROWDED_PREFIXES = 2**20
+# A prefix is crowded only with more than one in this many bytes below it, which bounds the list
+# of such prefixes. In a corpus too large for that the subtrees grow, and Spark sorts them on disk.
+MAX_CROWDED_PREFIXES = 2**18
 
 _COLUMNS = "doc_id long, start int, length int"
 
@@ -55,17 +54,18 @@ def with_prefixes(suffixes: DataFrame, max_words: int, subtree_bytes: int) -> Da
 
     No prefix exceeds ``max_words``, so every node at that depth or below lies in one subtree.
     """
-    words = 1
+    words, undivided = 1, suffixes
     suffixes = suffixes.withColumn("prefix", _prefix(words))
     while words < max_words:
-        sizes = suffixes.groupBy("prefix").agg(F.sum(F.octet_length("label")).alias("crowded"))
-        crowded = checkpointed(sizes.where(F.col("crowded") > subtree_bytes))
-        if crowded.isEmpty():
+        undivided = undivided.withColumn("prefix", _prefix(words))
+        sizes = undivided.groupBy("prefix").agg(F.sum(F.octet_length("label")).alias("size"))
+        crowded = sizes.where(F.col("size") > subtree_bytes).collect()
+        if not crowded:
             break
-        words = min(2 * words, max_words)
-        longer = F.when(F.col("crowded").isNotNull(), _prefix(words)).otherwise(F.col("prefix"))
-        suffixes = suffixes.join(F.broadcast(crowded), "prefix", "left")
-        suffixes = suffixes.withColumn("prefix", longer).drop("crowded")
+        is_crowded = F.expr(f"prefix IN ({', '.join(str(it.prefix) for it in crowded)})")
+        words, undivided = min(2 * words, max_words), undivided.where(is_crowded)
+        longer = F.when(is_crowded, _prefix(words)).otherwise(F.col("prefix"))
+        suffixes = suffixes.withColumn("prefix", longer)
     return suffixes
 
 
