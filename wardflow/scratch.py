@@ -8,9 +8,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow import filesystem
+from wardflow.session import defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, its shuffle files are of no use. Spark would keep them until it
+# happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -33,7 +38,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, durably, for a caller that goes on to read them several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with defaults(rows.sparkSession, _FREE_SHUFFLES):
+        return rows.select("*").checkpoint()
 
 
 def bucketed(rows: DataFrame, key: str) -> DataFrame:
@@ -61,7 +67,8 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     def stage(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        with defaults(rows.sparkSession, _FREE_SHUFFLES):
+            rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
