@@ -115,6 +115,23 @@ def test_a_streams_frequent_patient_is_looked_up_in_several_tasks(
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
 
 
+def test_a_salted_join_spreads_a_frequent_key_and_equals_the_plain_one(spark, as_if_large):
+    rows = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key", "id")
+    lookup = spark.range(400).selectExpr("id % 300 AS key", "id AS found")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_salted(rows, lookup, ["key"], "id", "left")
+        assert largest_partition(joined, "found") < joined.count() / 10
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+
+def test_group_totals_reach_every_row_without_gathering_a_group(spark, as_if_large):
+    rows = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sized = joins.with_group_totals(rows, ["key"], "id", size=(F.count("*"), F.sum))
+        assert largest_partition(sized, "size") < ROWS / 10
+    assert_same_rows(sized.groupBy("size").count(), [(1, 2 * ROWS // 3), (ROWS // 3, ROWS // 3)])
+
+
 @pytest.mark.parametrize("match", [intervals._match_directly, intervals._match_through_blocks])
 def test_the_points_of_one_interval_are_spread_over_tasks(spark, as_if_large, match):
     points = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "id AS time")

@@ -46,21 +46,22 @@ def erase_patients(
     the old folders have to be retired. Later requests need another ``target``.
     """
     spark = requests.sparkSession
-    requested = checkpointed(requests.select(_each(_ids_in("patient_id"))).distinct())
+    requested = checkpointed(requests.select(_each(_ids_of(requests))).distinct())
     bronze, gold = read_bronze(spark, layers.bronze, table_format), TableFolder(spark, layers.gold)
     tables = TableFolder(spark, target, table_format=table_format)
 
     def erase(name: str, rows: DataFrame, row_id: Column, also: Column = F.lit(False)) -> DataFrame:
         """Write the table without the matching rows, and return their ids."""
-        marked = _with_matches(rows, requested)
-        goes = F.col("_is_named") | also
-        kept = tables.replace(name, marked.where(~goes).drop("_is_named", "_version"))
+        named = broadcast_if_small(checkpointed(_named_lists(rows, requested)))
+        marked = rows.join(named, _ids_of(rows) == F.col("_named"), "left")
+        goes = F.col("_named").isNotNull() | also
+        kept = tables.replace(name, marked.where(~goes).drop("_named", "_version"))
         gone = checkpointed(marked.where(goes).select(row_id.alias("row_id")))
         require_complete(rows.count(), kept.count() + gone.count())
         every_file = spark.read.load(
             f"{target}/{name}", table_format, kept.schema, recursiveFileLookup="true"
         )
-        if not _with_matches(every_file, requested).where("_is_named").isEmpty():
+        if not _named_lists(every_file, requested).isEmpty():
             raise ErasureIncomplete(f"{target}/{name} holds files of earlier requests")
         return gone
 
@@ -84,20 +85,19 @@ def erase_patients(
     return tables
 
 
-def _with_matches(rows: DataFrame, requested: DataFrame) -> DataFrame:
-    """Add ``_is_named``: whether a row's payload or patient id holds a ``requested`` UUID.
+def _named_lists(rows: DataFrame, requested: DataFrame) -> DataFrame:
+    """The values of ``_ids_of`` that hold a ``requested`` UUID.
 
-    Each distinct list of ids is looked up once, however many rows a placeholder has.
+    Each distinct list is looked up once, however many rows a placeholder has.
     """
-    texts = [name for name in (PAYLOAD, "patient_id") if name in rows.columns]
-    listed = rows.withColumn("_ids", _ids_in(F.concat_ws(" ", *texts)))
-    lists = listed.select("_ids").distinct().select("_ids", _each(F.col("_ids")))
-    named = lists.join(requested, "uuid").groupBy("_ids").agg(F.lit(True).alias("_is_named"))
-    marked = listed.join(broadcast_if_small(checkpointed(named)), "_ids", "left")
-    return marked.select(*rows.columns, F.col("_is_named").isNotNull().alias("_is_named"))
+    lists = rows.select(_ids_of(rows).alias("_named")).distinct()
+    matches = lists.select("_named", _each(F.col("_named"))).join(requested, "uuid")
+    return matches.select("_named").distinct()
 
 
-def _ids_in(text: Column | str) -> Column:
+def _ids_of(rows: DataFrame) -> Column:
+    """All UUIDs in a row's payload or patient id, in lower case and with spaces between."""
+    text = F.concat_ws(" ", *[name for name in (PAYLOAD, "patient_id") if name in rows.columns])
     return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_UUID)), " "))
 
 
