@@ -58,6 +58,13 @@ def test_training_ignores_partitioning_and_the_l1_penalty_zeroes_weights(spark,
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(babble_model.weights) / 2
 
 
+def test_a_flood_of_mislabelled_copies_is_one_example(spark):
+    flood = spark.range(50_000).selectExpr("'hi ih hih' AS text", "'left' AS lang")
+    model = language_id.fit_language_model(babble(spark, 300, 60, seed=1).union(flood), 10**6)
+    found = language_id.identify_languages(babble(spark, 300, 60, seed=4), model)
+    assert found.where("lang <> lang_pred").isEmpty()
+
+
 def test_languages_of_odd_rows(spark, babble_model):
     expected = {None: "und", "": "und", "12 ?!": "und", "ΑΒΓ ΔΕ": "greek", "hi ih": "right"}
     expected["7 " * 400_000 + "abba bab aab " * 9] = "left"
@@ -124,6 +131,15 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
     assert shares[1] > 0.9 and shares[0] < 0.005
 
 
+def test_toxic_texts_are_graded_by_how_dense_their_abuse_is(spark):
+    rng, levels = random.Random(2), [0, 0, 0, 1, 2, 3] * 100
+    docs = documents(spark, [" ".join(prose(rng, 60, 50) + ["oaf"] * 2 * it**2) for it in levels])
+    rows = [(n, int(level > 0)) for n, level in enumerate(levels)] + [(0, None), (-1, 1)]
+    labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+    graded = dict(as_tuples(toxicity.grade_by_density(docs, labels)))
+    assert len(graded) == 600 and np.mean([graded[n] == it for n, it in enumerate(levels)]) > 0.95
+
+
 @pytest.mark.parametrize("worst", [0, 1])
 def test_severity_of_odd_rows(spark, worst):
     rows = [(1, "you oaf"), (1, "you oaf"), (2, "you there"), (3, None), (4, " ?! "), (None, "oaf")]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import add_columns, bounds_of, ranges, run_bounds
-from wardflow.scratch import staging
+from wardflow.scratch import checkpointed, staging
 
 
 class SparseRows(NamedTuple):
@@ -86,57 +86,7 @@ class Ftrl:
     batch_size: int = 16
     shard_bytes: int = 2**24
 
-    def fit(
-        self,
-        examples: DataFrame,
-        start_featuriser: Callable[[], Featuriser],
-        feature_count: int,
-        likelihood: Likelihood,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The weights by feature and output, and the offsets, for ``text`` and ``label`` rows.
-
-        A ``draw`` column holds a hash that places each example. Only the model is collected.
-        """
-        spark = examples.sparkSession
-        split = feature_count * likelihood.outputs
-        state = np.zeros((2, split + likelihood.offsets), np.float32)
-        with staging(spark) as stage:
-            examples = stage(examples.select("draw", "label", "text"))
-            count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-            shard_rows = self.steps * self.batch_size
-            shards = max(count // shard_rows, (size or 0) // self.shard_bytes) + 1
-            dealt = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
-            rows = _with_features(dealt, start_featuriser).persist()
-            try:
-                for _ in range(self.passes if count else 0):
-                    changes = self._pass(rows, state, likelihood)
-                    for sums, name in zip(state, ("pull", "squares")):
-                        sums[changes["index"].to_numpy()] += changes[name].to_numpy() / shards
-            finally:
-                rows.unpersist()
-        weights = self._weights(state[:, :split]).reshape(feature_count, likelihood.outputs)
-        return weights, self._offsets(state[:, split:])
-
-    def _pass(self, rows: DataFrame, state: np.ndarray, likelihood: Likelihood) -> pa.Table:
-        shared = rows.sparkSession.sparkContext.broadcast(state)
-
-        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                own = self._train_shard(pa.concat_batches(batches), shared.value, likelihood)
-                index = np.flatnonzero((own != shared.value).any(axis=0))
-                pull, squares = np.ascontiguousarray(own[:, index] - shared.value[:, index])
-                yield pa.record_batch({"index": index, "pull": pull, "squares": squares})
-
-        changes = (
-            rows.mapInArrow(train, "index long, pull float, squares float")
-            .groupBy("index")
-            .agg(F.sum("pull").alias("pull"), F.sum("squares").alias("squares"))
-            .toArrow()
-        )
-        shared.destroy()
-        return changes
-
-    def _train_shard(
+    def train_shard(
         self, shard: pa.RecordBatch, state: np.ndarray, likelihood: Likelihood
     ) -> np.ndarray:
         features, values, labels = shard["features"], shard["values"], shard["label"].to_numpy()
@@ -152,7 +102,7 @@ class Ftrl:
             active, local = np.unique(batch.features, return_inverse=True)
             index = active[:, None].astype(np.int64) * len(outputs) + outputs
             of_weights = state[:, index]
-            weights, offsets = self._weights(of_weights), self._offsets(of_offsets)
+            weights, offsets = self.weights(of_weights), self.offsets(of_offsets)
             scores = batch._replace(features=local).times(weights)
             by_score, by_offset = likelihood.gradients(scores, offsets, labels[chosen])
             by_entry = np.repeat(by_score, np.diff(batch.bounds), axis=0) * batch.values[:, None]
@@ -161,17 +111,69 @@ class Ftrl:
             of_offsets += _step(of_offsets, offsets, by_offset, self.offset_rate)
         return state
 
-    def _weights(self, state: np.ndarray) -> np.ndarray:
+    def weights(self, state: np.ndarray) -> np.ndarray:
         """The leader under the elastic net: exactly zero until the pull exceeds ``l1``."""
         pull, squares = state
         excess = np.clip(pull, -self.l1, None if self.non_negative else self.l1) - pull
         return excess / ((self.smoothing + np.sqrt(squares)) / self.rate + self.l2)
 
-    def _offsets(self, state: np.ndarray) -> np.ndarray:
+    def offsets(self, state: np.ndarray) -> np.ndarray:
         pull, squares = state
         return -pull * self.offset_rate / (self.smoothing + np.sqrt(squares))
 
 
+def fit_linear_model(
+    examples: DataFrame,
+    start_featuriser: Callable[[], Featuriser],
+    feature_count: int,
+    likelihood: Likelihood,
+    optimiser: Ftrl,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights by feature and output, and the offsets, for ``text`` and ``label`` rows.
+
+    A ``draw`` column holds a hash that places each example. Repeated examples count once, so
+    that a flood of copies cannot fill a shard. Only the model is collected.
+    """
+    spark = examples.sparkSession
+    split = feature_count * likelihood.outputs
+    state = np.zeros((2, split + likelihood.offsets), np.float32)
+    with staging(spark) as stage:
+        examples = stage(examples.select("draw", "label", "text").distinct())
+        count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        shard_rows = optimiser.steps * optimiser.batch_size
+        shards = max(count // shard_rows, (size or 0) // optimiser.shard_bytes) + 1
+        dealt = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+        rows = _with_features(dealt, start_featuriser).persist()
+        try:
+            for _ in range(optimiser.passes if count else 0):
+                changes = _pass(rows, state, likelihood, optimiser)
+                for sums, name in zip(state, ("pull", "squares")):
+                    sums[changes["index"].to_numpy()] += changes[name].to_numpy() / shards
+        finally:
+            rows.unpersist()
+    weights = optimiser.weights(state[:, :split]).reshape(feature_count, likelihood.outputs)
+    return weights, optimiser.offsets(state[:, split:])
+
+
+def _pass(rows: DataFrame, state: np.ndarray, likelihood: Likelihood, optimiser: Ftrl) -> pa.Table:
+    shared = rows.sparkSession.sparkContext.broadcast(state)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            own = optimiser.train_shard(pa.concat_batches(batches), shared.value, likelihood)
+            index = np.flatnonzero((own != shared.value).any(axis=0))
+            pull, squares = np.ascontiguousarray(own[:, index] - shared.value[:, index])
+            yield pa.record_batch({"index": index, "pull": pull, "squares": squares})
+
+    changes = checkpointed(
+        rows.mapInArrow(train, "index long, pull float, squares float")
+        .groupBy("index")
+        .agg(F.sum("pull").alias("pull"), F.sum("squares").alias("squares"))
+    )
+    shared.destroy()
+    return changes.toArrow()
+
+
 def _step(state: np.ndarray, current: np.ndarray, gradient: np.ndarray, rate: float) -> np.ndarray:
     """What a gradient adds to the summed pull and to the summed squares."""
     squares = state[1]

@@ -6,7 +6,7 @@ the scores into probabilities (Guo et al., "On calibration of modern neural netw
 
 Every text is read whole. One that is null or has no letter is ``und`` with score 0 and teaches
 nothing; so is every text if there is nothing to learn from. Ties go to the language that sorts
-first, repeated rows count as often as they occur, and an empty table gives an empty result.
+first, the copies of a text are one example, and an empty table gives an empty result.
 """
 
 from collections.abc import Collection, Iterator
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.batches import Batches, add_columns, pieces, share
 from wardflow.llm.columns import unused_name
-from wardflow.llm.ftrl import Ftrl, SparseRows
+from wardflow.llm.ftrl import Ftrl, SparseRows, fit_linear_model
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -91,11 +91,12 @@ def fit_language_model(
     is_apart = can_spare & (place < CALIBRATION_SHARE)
 
     shared = share(docs, idf)
-    weights, biases = optimiser.fit(
+    weights, biases = fit_linear_model(
         sample.where(~is_apart),
         lambda: partial(tf_idf, shared()),
         len(idf),
         Softmax(len(languages), len(languages)),
+        optimiser,
     )
     model = LanguageModel(languages, idf, weights, biases)
     return replace(model, temperature=best_temperature(model, sample.where(is_apart)))
@@ -169,6 +170,7 @@ def best_temperature(model: LanguageModel, examples: DataFrame) -> float:
     doubt = 1 / (F.sum("examples") + 2)
     best = (
         examples.select("text", "label")
+        .distinct()
         .mapInArrow(losses, "temperature double, examples long, labelled double, uniform double")
         .groupBy("temperature")
         .agg(((1 - doubt) * F.sum("labelled") + doubt * F.sum("uniform")).alias("loss"))

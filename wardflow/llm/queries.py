@@ -9,7 +9,7 @@ from wardflow.llm import bpe, chat, exact_dedup, mixing, near_dedup, substring_d
 from wardflow.llm.columns import single_spaced
 from wardflow.llm.language_id import fit_language_model, identify_languages
 from wardflow.llm.sketches import Similarity
-from wardflow.llm.toxicity import fit_severity_model, score_severity
+from wardflow.llm.toxicity import fit_severity_model, grade_by_density, score_severity
 from wardflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from wardflow.llm.vector_search import is_finite_vector, top_k
 from wardflow.queries.dataset import table
@@ -45,9 +45,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected severity, on the scale of the grades in ``labels.toxic``."""
+    """Every document's expected severity, from 0 if harmless to 3 for the densest abuse."""
     docs = _texts(spark, data_dir)
-    grades = table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    grades = grade_by_density(docs, table(spark, data_dir, "labels"))
     return score_severity(docs, fit_severity_model(docs, grades))
 
 

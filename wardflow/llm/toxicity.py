@@ -7,12 +7,12 @@ ones. A word's feature is the root of its share of the whole text, so the score
 the abuse is and not how long the text.
 
 A text that is null or has no words is harmless, as is every text if no example is toxic. Examples
-with a null or negative grade are ignored, and repeated rows count as often as they occur. Of two
-equally fitting grades the lower is given. An empty table gives an empty result.
+with a null or negative grade are ignored, and repeated ones count once. Of two equally fitting
+grades the lower is given. An empty table gives an empty result.
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import add_columns, share
+from wardflow.llm.batches import ColumnMaker, add_columns, share
 from wardflow.llm.bloom import possibly_listed
-from wardflow.llm.ftrl import Ftrl, SparseRows
+from wardflow.llm.ftrl import Ftrl, SparseRows, fit_linear_model
 from wardflow.llm.words import hash_words
+from wardflow.scratch import checkpointed
 
 FEATURE_BITS = 22
 STEM_LETTERS = 4
@@ -36,14 +37,14 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 
 @dataclass(frozen=True)
 class CumulativeLogit:
-    """The likelihood. Its offsets are the first threshold and the logarithms of the gaps."""
+    """The likelihood. Its offsets are the first threshold and, through a softplus, the gaps."""
 
     offsets: int
     outputs: int = 1
 
     @staticmethod
     def thresholds(offsets: np.ndarray) -> np.ndarray:
-        return np.cumsum(np.concatenate([offsets[:1], np.exp(offsets[1:])]), dtype=np.float64)
+        return np.cumsum(np.append(offsets[:1], np.logaddexp(0, offsets[1:])), dtype=np.float64)
 
     def gradients(self, scores, offsets, labels):
         edges = np.concatenate([[-np.inf], self.thresholds(offsets), [np.inf]])
@@ -52,7 +53,7 @@ class CumulativeLogit:
         widening = np.exp(lower - upper) / -np.expm1(lower - upper)
         by_edge = np.bincount(labels, too_low + widening, len(edges))
         by_edge -= np.bincount(labels + 1, too_high + widening, len(edges))
-        by_offset = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.exp(offsets[1:]))
+        by_offset = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, _sigmoid(offsets[1:]))
         return (too_high - too_low)[:, None], by_offset
 
 
@@ -75,7 +76,8 @@ def fit_severity_model(
 ) -> SeverityModel:
     """Learn from the texts that ``grades`` rates by ``doc_id``: ``grade`` 0 is harmless.
 
-    Every grade in use gets a threshold. The model sees a sample of about ``max_examples``.
+    Every grade in use gets a threshold, and each beyond the first two more passes to settle in.
+    The model sees a sample of about ``max_examples``.
     """
     grades = grades.select("doc_id", F.col("grade").cast("int")).where(F.col("grade") >= 0)
     counts = dict(grades.groupBy("grade").count().collect())
@@ -92,10 +94,34 @@ def fit_severity_model(
         .withColumn("label", F.array_position(F.lit(scale), F.col("grade")) - 1)
     )
     likelihood = CumulativeLogit(offsets=len(scale) - 1)
-    weights, offsets = optimiser.fit(examples, lambda: word_shares, 2**FEATURE_BITS, likelihood)
+    optimiser = replace(optimiser, passes=optimiser.passes + 2 * (likelihood.offsets - 1))
+    weights, offsets = fit_linear_model(
+        examples, lambda: word_shares, 2**FEATURE_BITS, likelihood, optimiser
+    )
     return SeverityModel(np.array(scale), weights, likelihood.thresholds(offsets))
 
 
+def grade_by_density(docs: DataFrame, labels: DataFrame, levels: int = 3) -> DataFrame:
+    """Ordered grades by ``doc_id`` for ``labels`` that only say whether a text is ``toxic``.
+
+    A model of the two classes measures how dense the abuse in each toxic text is, and quantiles
+    of that cut them into ``levels`` grades from 1 on. The other labelled texts have grade 0.
+    """
+    binary = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
+    shared, toxic = share(docs, fit_severity_model(docs, binary)), binary.where("grade = 1")
+
+    def start_task() -> ColumnMaker:
+        weights = shared().weights
+        return lambda texts: word_shares(texts).times(weights).T
+
+    texts = possibly_listed(docs.select("doc_id", "text"), toxic)
+    measured = add_columns(texts, F.col("text"), "density double", start_task, drop=["text"])
+    measured = checkpointed(measured.join(toxic, "doc_id", "left_semi"))
+    cuts = measured.approxQuantile("density", [n / levels for n in range(1, levels)], 1e-5)
+    grade = sum(((F.col("density") > cut).cast("int") for cut in cuts), F.lit(1))
+    return binary.where("grade = 0").union(measured.select("doc_id", grade))
+
+
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Put the predictions in place of ``text`` and of any columns of their names.
 
