@@ -1,6 +1,6 @@
 """Encoding texts as BPE tokens and decoding them, with a byte-level ``tokenizer.json``.
 
-The file's own normaliser and pre-tokeniser cut a text into words. Their bytes stream through the
+A text is cut into words by the file's own rules. Their bytes stream through the
 ``MergeTransducer``, and tokens stream back through an incremental UTF-8 decoder, so apart from a
 cache of fixed size the state is constant. Neither direction shuffles.
 
@@ -22,22 +22,15 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wardflow.llm.batches import ColumnMaker, add_columns, share
 from wardflow.llm.merges import MergeTransducer
+from wardflow.llm.word_splitter import BYTE_OF, WordSplitter, as_bytes
 
-CACHED_WORDS = 2**17
+CACHED_WORDS = 2**18
 LONGEST_CACHED_WORD = 64
 TOKENS_PER_STEP = 1024
 
-# Vocabularies spell a visible Latin-1 byte as itself, and the others as U+0100 onwards.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {0x100 + n: byte for n, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
-
-# A stretch ends where a space or line feed follows a visible character. No word spans two.
-_STRETCH = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s+")
-
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -46,7 +39,7 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Put ``token_ids`` in place of ``text``. No tokens are added, cut off or padded."""
-    Encoder(tokenizer_json)
+    _read_spec(tokenizer_json)
     shared = share(docs, tokenizer_json)
 
     def start_task() -> ColumnMaker:
@@ -58,14 +51,14 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
 def decode(rows: DataFrame, tokenizer_json: str, readable: bool = False) -> DataFrame:
     """Add the text of ``token_ids`` as ``decoded``. See ``Decoder`` for ``readable``."""
-    Decoder(tokenizer_json)
+    _read_spec(tokenizer_json)
     shared = share(rows, tokenizer_json)
 
     def start_task() -> ColumnMaker:
         decoder = Decoder(shared(), readable)
 
         def texts(lists: pa.ListArray) -> list[list[str]]:
-            rows = (it.values.drop_null().to_numpy().tolist() if it.is_valid else [] for it in lists)
+            rows = (ids.values.drop_null().to_numpy().tolist() for ids in lists.fill_null([]))
             return [["".join(decoder.decode(ids)) for ids in rows]]
 
         return texts
@@ -77,46 +70,34 @@ class Encoder:
     """Turns a text into a stream of token ids."""
 
     def __init__(self, tokenizer_json: str):
-        spec = json.loads(tokenizer_json)
-        _require_supported(spec)
+        spec = _read_spec(tokenizer_json)
         vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         pairs = [it.split(" ") if isinstance(it, str) else it for it in spec["model"]["merges"]]
-        self.transducer = MergeTransducer(
-            [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        )
-        alphabet = [chr(code) for code in (*_VISIBLE, *_BYTE_OF)]
-        self._inner = {letter: vocabulary[letter] for letter in alphabet}
-        self._final = {letter: vocabulary[letter + suffix] for letter in alphabet}
+        merges = [tuple(vocabulary[it] for it in (*pair, "".join(pair))) for pair in pairs]
+        self.transducer = MergeTransducer(merges)
+        self._inner = {byte: vocabulary[chr(code)] for code, byte in BYTE_OF.items()}
+        self._final = {byte: vocabulary[chr(code) + suffix] for code, byte in BYTE_OF.items()}
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        no_merges = spec["model"] | {"vocab": {}, "merges": []}
-        front = Tokenizer.from_str(json.dumps(spec | {"model": no_merges, "added_tokens": []}))
-        self._normalise = front.normalizer.normalize_str if front.normalizer else str
-        self._split = front.pre_tokenizer.pre_tokenize_str
-        self._known_stretch = lru_cache(CACHED_WORDS)(lambda it: tuple(self._stretch(it)))
-        self._known_word = lru_cache(CACHED_WORDS)(lambda it: tuple(self._word(it)))
+        self._splitter = WordSplitter(spec)
+        self._cached = lru_cache(CACHED_WORDS)(lambda word: tuple(self._word(word)))
 
     def encode(self, text: str) -> Iterator[int]:
         return chain.from_iterable(self._stretches(text))
 
     def _stretches(self, text: str) -> Iterator[Iterable[int]]:
-        known = self._known_stretch
         for part in self._around_special.split(text):
             if part in self._special:
                 yield [self._special[part]]
                 continue
-            for stretch in map(re.Match.group, _STRETCH.finditer(part)):
-                yield known(stretch) if len(stretch) <= LONGEST_CACHED_WORD else self._stretch(stretch)
-
-    def _stretch(self, stretch: str) -> Iterator[int]:
-        for word, _ in self._split(self._normalise(stretch)):
-            is_short = len(word) <= LONGEST_CACHED_WORD
-            yield from self._known_word(word) if is_short else self._word(word)
+            for words in self._splitter.split(part):
+                are_short = max(map(len, words), default=0) <= LONGEST_CACHED_WORD
+                yield chain.from_iterable(map(self._cached if are_short else self._word, words))
 
     def _word(self, word: str) -> Iterator[int]:
-        symbols = chain(map(self._inner.get, word[:-1]), [self._final[word[-1]]])
+        data = word.encode()
+        symbols = chain(map(self._inner.get, data[:-1]), [self._final[data[-1]]])
         return self.transducer.transduce(symbols)
 
 
@@ -128,19 +109,18 @@ class Decoder:
     """
 
     def __init__(self, tokenizer_json: str, readable: bool = False):
-        spec = json.loads(tokenizer_json)
-        _require_supported(spec)
+        spec = _read_spec(tokenizer_json)
         suffix = spec["model"].get("end_of_word_suffix")
         self._separator = b"" if readable or spec["decoder"] else b" "
 
-        def as_bytes(token: str) -> bytes:
+        def output(token: str) -> bytes:
             if self._separator:
                 return token.encode()
             if suffix and token.endswith(suffix) and readable:
                 token = token.removesuffix(suffix) + " "
-            return token.translate(_BYTE_OF).encode("latin-1")
+            return as_bytes(token)
 
-        self._bytes = {number: as_bytes(token) for token, number in spec["model"]["vocab"].items()}
+        self._bytes = {number: output(token) for token, number in spec["model"]["vocab"].items()}
         self._bytes |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
 
     def decode(self, ids: Iterable[int], step: int = TOKENS_PER_STEP) -> Iterator[str]:
@@ -153,11 +133,12 @@ class Decoder:
         yield characters.decode(b"", final=True)
 
 
-def _require_supported(spec: dict) -> None:
-    """Refuse a file whose options would change the tokens in ways that are not followed here."""
+def _read_spec(tokenizer_json: str) -> dict:
+    """The parsed file. One with options that are not followed here is refused."""
+    spec = json.loads(tokenizer_json)
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
-    refused = [it for it in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(it)]
+    refused = list(filter(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for option in ("single_word", "lstrip", "rstrip", "normalized"):
         refused += [option] * any(token[option] for token in spec["added_tokens"])
     if model["type"] != "BPE" or last_step.get("type") != "ByteLevel":
@@ -168,3 +149,4 @@ def _require_supported(spec: dict) -> None:
         refused.append(f"the {spec['decoder']['type']} decoder")
     if refused:
         raise ValueError(f"the tokenizer is not supported: it uses {', '.join(refused)}")
+    return spec

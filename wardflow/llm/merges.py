@@ -5,8 +5,9 @@ bound can be read off the merge list (Berglund and van der Merwe, "Formalizing B
 2023). A word of any length is therefore encoded through a window of constant size.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise, repeat
+from itertools import islice, pairwise
 
 Merge = tuple[int, int, int]
 
@@ -18,10 +19,11 @@ class MergeTransducer:
     """
 
     def __init__(self, merges: Sequence[Merge]):
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self._ranks: dict[int, dict[int, int]] = defaultdict(dict)
         self._products = [product for _, _, product in merges]
         self._widths: dict[int, int] = {}
-        for left, right, product in merges:
+        for rank, (left, right, product) in enumerate(merges):
+            self._ranks[left][right] = rank
             width = self._widths.setdefault(left, 1) + self._widths.setdefault(right, 1)
             if product in self._widths:
                 raise ValueError(f"token {product} must be produced once, and before it is used")
@@ -66,15 +68,15 @@ class MergeTransducer:
 
     def _merge(self, window: list[int]) -> list[int]:
         """Apply the best merge, leftmost first, until none applies."""
-        rank_of, products, never = self._ranks.get, self._products, len(self._products)
+        after, products, never = self._ranks, self._products, len(self._products)
         tokens = window.copy()
-        ranks = [*map(rank_of, pairwise(tokens), repeat(never)), never]
+        ranks = [after[left].get(right, never) for left, right in pairwise(tokens)] + [never]
         while (best := min(ranks)) < never:
             at = ranks.index(best)
             tokens[at] = product = products[best]
             del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], product), never)
+                ranks[at - 1] = after[tokens[at - 1]].get(product, never)
             if at + 1 < len(tokens):
-                ranks[at] = rank_of((product, tokens[at + 1]), never)
+                ranks[at] = after[product].get(tokens[at + 1], never)
         return tokens
