@@ -1,5 +1,6 @@
 """Running Arrow and NumPy code in tasks, on pieces small enough to bound a worker's memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -30,6 +31,7 @@ def pieces(batches: Batches, column: str | int) -> Iterator[pa.RecordBatch]:
         sizes = measure(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD
         for start, end in pairwise(run_bounds(np.cumsum(sizes) // PIECE_SIZE)):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
@@ -104,6 +106,10 @@ def add_columns(
             *others, values = piece.columns
             made = [pa.array(it, kind) for it, kind in zip(make_columns(values), types)]
             yield pa.record_batch(others + made, names=schema.names)
+        if make_columns:
+            # Spark reuses the worker, which must not carry this task's model into the next.
+            del make_columns
+            gc.collect()
 
     sent = rows.select(*map(column_named, kept.names), source)
     return sent.toDF(*map(str, range(len(kept) + 1))).mapInArrow(extend, schema)

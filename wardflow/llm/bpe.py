@@ -19,6 +19,7 @@ from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,38 +40,52 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Put ``token_ids`` in place of ``text``. No tokens are added, cut off or padded."""
-    _read_spec(tokenizer_json)
-    shared = share(docs, tokenizer_json)
+    shared = share(docs, read_spec(tokenizer_json))
 
     def start_task() -> ColumnMaker:
         encoder = Encoder(shared())
-        return lambda texts: [[list(encoder.encode(text or "")) for text in texts.to_pylist()]]
+        return lambda texts: [encoder.encode_all(texts)]
 
     return add_columns(docs, F.col("text"), "token_ids array<int>", start_task, drop=["text"])
 
 
 def decode(rows: DataFrame, tokenizer_json: str, readable: bool = False) -> DataFrame:
     """Add the text of ``token_ids`` as ``decoded``. See ``Decoder`` for ``readable``."""
-    _read_spec(tokenizer_json)
-    shared = share(rows, tokenizer_json)
+    shared = share(rows, read_spec(tokenizer_json))
 
     def start_task() -> ColumnMaker:
         decoder = Decoder(shared(), readable)
 
         def texts(lists: pa.ListArray) -> list[list[str]]:
             rows = (ids.values.drop_null().to_numpy().tolist() for ids in lists.fill_null([]))
-            return [["".join(decoder.decode(ids)) for ids in rows]]
+            return [decoder.decode_all(rows)]
 
         return texts
 
     return add_columns(rows, F.col("token_ids"), "decoded string", start_task)
 
 
+def round_trip(docs: DataFrame, tokenizer_json: str, readable: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    shared = share(docs, read_spec(tokenizer_json))
+
+    def start_task() -> ColumnMaker:
+        encoder, decoder = Encoder(shared()), Decoder(shared(), readable)
+
+        def there_and_back(texts: pa.Array) -> tuple[list, list]:
+            ids = encoder.encode_all(texts)
+            return ids, decoder.decode_all(ids)
+
+        return there_and_back
+
+    columns = "token_ids array<int>, decoded string"
+    return add_columns(docs, F.col("text"), columns, start_task, drop=["text"])
+
+
 class Encoder:
     """Turns a text into a stream of token ids."""
 
-    def __init__(self, tokenizer_json: str):
-        spec = _read_spec(tokenizer_json)
+    def __init__(self, spec: dict):
         vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         pairs = [it.split(" ") if isinstance(it, str) else it for it in spec["model"]["merges"]]
         merges = [tuple(vocabulary[it] for it in (*pair, "".join(pair))) for pair in pairs]
@@ -86,6 +101,9 @@ class Encoder:
     def encode(self, text: str) -> Iterator[int]:
         return chain.from_iterable(self._stretches(text))
 
+    def encode_all(self, texts: pa.Array) -> list[list[int]]:
+        return [list(self.encode(text or "")) for text in texts.to_pylist()]
+
     def _stretches(self, text: str) -> Iterator[Iterable[int]]:
         for part in self._around_special.split(text):
             if part in self._special:
@@ -108,8 +126,7 @@ class Decoder:
     ``readable`` its tokens also turn into their bytes, and the end of a word into a space.
     """
 
-    def __init__(self, tokenizer_json: str, readable: bool = False):
-        spec = _read_spec(tokenizer_json)
+    def __init__(self, spec: dict, readable: bool = False):
         suffix = spec["model"].get("end_of_word_suffix")
         self._separator = b"" if readable or spec["decoder"] else b" "
 
@@ -123,6 +140,10 @@ class Decoder:
         self._bytes = {number: output(token) for token, number in spec["model"]["vocab"].items()}
         self._bytes |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
 
+    def widths(self) -> np.ndarray:
+        """The number of bytes that each id stands for."""
+        return np.array([len(self._bytes.get(it, b"")) for it in range(max(self._bytes) + 1)])
+
     def decode(self, ids: Iterable[int], step: int = TOKENS_PER_STEP) -> Iterator[str]:
         """The text that is complete after every ``step`` tokens."""
         characters = codecs.getincrementaldecoder("utf-8")("replace")
@@ -132,8 +153,11 @@ class Decoder:
             lead = self._separator
         yield characters.decode(b"", final=True)
 
+    def decode_all(self, rows: Iterable[Iterable[int]]) -> list[str]:
+        return ["".join(self.decode(ids)) for ids in rows]
+
 
-def _read_spec(tokenizer_json: str) -> dict:
+def read_spec(tokenizer_json: str) -> dict:
     """The parsed file. One with options that are not followed here is refused."""
     spec = json.loads(tokenizer_json)
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}

@@ -34,9 +34,8 @@ def definition(name: str) -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as its token count and digests of both."""
     tokenizer = bpe.read_tokenizer(CORPUS_TOKENIZER)
-    encoded = bpe.encode(_texts(spark, data_dir), tokenizer)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
