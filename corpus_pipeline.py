@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number, and the text that they decode to."""
     tokenizer = bpe.read_tokenizer(CORPUS_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, readable=True)
+    decoded = bpe.round_trip(docs, tokenizer, readable=True)
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
