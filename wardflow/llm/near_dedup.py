@@ -4,15 +4,17 @@
 2. Inverted lists of the sketch values tell which sketches overlap. Near copies share most values,
    so they also meet in the list of the rarest one they share. A document therefore stays out of
    the lists of its commonest values, which defuses boilerplate and loses no link.
-3. Lists with the same first document form a cell, whose documents meet in one task. There the
-   sketch of the union estimates each similarity, and the full sets confirm those that pass. Only
-   the links that join two groups leave the task, never pairs.
+3. Lists with the same most typical document form a cell, whose documents meet in one task. There
+   the sketch of the union estimates each similarity, and the full sets confirm those that pass.
+   Only the links that join two groups leave the task, never pairs.
 4. A cell too large for a task is cut into blocks, with a few documents in all of them to tie a
    family of near copies together. Whatever is then outside the cell's largest group is compared
-   with all of the cell, block by block, so nothing is capped.
+   with all of the cell, block by block, unless it provably has too much text of its own. So
+   nothing is capped, yet families and pages of one template cost linear time.
 
 A null or blank text is linked with nothing. Rows that share a ``doc_id`` are one document and
-share its fate. A row with a null id takes no part and is kept. An empty table gives no rows.
+share its fate. A row with a null id takes no part and is kept. Other columns play no part, and
+an empty table gives no rows.
 """
 
 from collections.abc import Callable, Iterator
@@ -42,7 +44,7 @@ def find_near_copies(
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     ``component_id`` is the smallest id that a chain of near copies reaches, and that document is
-    kept. ``block_shingles`` sizes the tasks and never changes the result. Other columns are ignored.
+    kept. ``block_shingles`` sizes the tasks and never changes the result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     with staging(docs.sparkSession) as stage:
@@ -55,10 +57,11 @@ def find_near_copies(
 
         links = stage(equal.unionByName(_link(_first_blocks(cells), texts, similarity)))
         components = connected_components(links)
-        open_blocks = stage(_remaining_blocks(cells, components, block_shingles, stage))
-        more = stage(_link(open_blocks, texts, similarity))
-        if not more.isEmpty():
-            components = connected_components(links.unionByName(more))
+        undecided = stage(_undecided(cells, components, texts, similarity))
+        if not undecided.isEmpty():
+            more = _link(_remaining_blocks(undecided, block_shingles), texts, similarity)
+            known = components.select("node", F.col("component").alias("neighbour"))
+            components = connected_components(known.unionByName(more))
 
         component = F.coalesce("component", "doc_id")
         return checkpointed(
@@ -103,21 +106,28 @@ def _links_of_equal_sets(sketches: DataFrame) -> DataFrame:
     return firsts.where(F.col("node") != F.col("neighbour")).select("node", "neighbour")
 
 
-def _inverted_lists(sketches: DataFrame, stage: Stage) -> DataFrame:
-    """Rows of ``value`` and ``doc_id``, without unique values and each document's commonest."""
+def _inverted_lists(sketches: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """Rows of ``value`` and ``doc_id``, without unique values and each document's commonest.
+
+    A document is the more ``typical`` the longer the lists of all its values are.
+    """
     entries = sketches.select("doc_id", F.explode("sketch").alias("value"))
     lengths = stage(entries.groupBy("value").count().where(F.col("count") > 1))
     longest = lengths.where(F.col("count") > salt_count(lengths)).orderBy(F.desc("count"), "value")
     frequent = [it[0] for it in longest.select(F.xxhash64("value")).take(salt_count(lengths))]
     rarest = F.slice("by_rarity.value", 1, (F.size("by_rarity") - F.col("least_overlap") + 1))
+    typical = F.col("company") / F.least("n_shingles", F.lit(similarity.sketch_size))
     return (
         join_salted(entries, lengths, ["value"], "doc_id", frequent=frequent)
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("by_rarity"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "value"))).alias("by_rarity"),
+            F.sum("count").alias("company"),
+        )
         .join(sketches.select("doc_id", "n_shingles", "least_overlap"), "doc_id")
         .where(F.size("by_rarity") >= F.col("least_overlap"))
-        .select("doc_id", "n_shingles", F.explode(rarest).alias("value"))
+        .select("doc_id", "n_shingles", typical.alias("typical"), F.explode(rarest).alias("value"))
     )
 
 
@@ -125,8 +135,9 @@ def _cells(
     sketches: DataFrame, similarity: Similarity, block_shingles: int, stage: Stage
 ) -> DataFrame:
     """Each ``cell`` with its documents, their ``weight``, and its ``members`` and ``blocks``."""
-    entries = stage(_inverted_lists(sketches, stage))
-    lists = entries.groupBy("value").agg(F.min("doc_id").alias("cell"), F.count("*").alias("length"))
+    entries = stage(_inverted_lists(sketches, similarity, stage))
+    most_typical = F.max(F.struct("typical", "doc_id"))["doc_id"]
+    lists = entries.groupBy("value").agg(most_typical.alias("cell"), F.count("*").alias("length"))
     members = stage(
         join_salted(entries, lists.where(F.col("length") > 1), ["value"], "doc_id")
         .groupBy("cell", "doc_id")
@@ -144,8 +155,10 @@ def _block_count(load: Column, at_most: Column, block_shingles: int) -> Column:
 
 
 def _first_blocks(cells: DataFrame) -> DataFrame:
+    """Each document in one block of its cell; the most typical one and a few others in all."""
     draw = F.xxhash64("cell", "doc_id")
-    is_bridge = F.pmod(F.xxhash64(draw), F.col("members")) < BRIDGES_PER_CELL
+    is_drawn = F.pmod(F.xxhash64(draw), F.col("members")) < BRIDGES_PER_CELL
+    is_bridge = is_drawn | (F.col("doc_id") == F.col("cell"))
     own, every = F.array(F.pmod(draw, F.col("blocks"))), F.sequence(F.lit(0), F.col("blocks") - 1)
     return cells.select(
         "cell",
@@ -155,19 +168,45 @@ def _first_blocks(cells: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_blocks(
-    cells: DataFrame, components: DataFrame, block_shingles: int, stage: Stage
+def _undecided(
+    cells: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """For cells that were cut: blocks in which each outsider meets every other document.
+    """The documents of cells that were cut, with their ``group``, if they can have a link at all.
 
-    The outsiders' parts are numbered first and those of the largest group after them. A block
-    is two parts, of which at least one holds outsiders.
+    The shingles that only one of these documents has count against every pair that it is in.
     """
-    members = stage(
-        cells.where(F.col("blocks") > 1)
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+
+    def full_sets(texts: pa.Array) -> list:
+        return [[it.view(np.int64) for it in similarity.shingle_sets(texts)]]
+
+    members = cells.where(F.col("blocks") > 1)
+    texts = texts.join(members, "doc_id", "left_semi")
+    sets = add_columns(texts, F.col("text"), "shingles array<long>", lambda: full_sets, ["text"])
+    own_counts = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    counted = checkpointed(members.join(own_counts, "doc_id", "left").fillna(0, "own"))
+    top, bottom = similarity.ratio()
+    size = F.col("weight") - similarity.sketch_size
+    return (
+        with_group_totals(counted, ["cell"], "doc_id", least_own=(F.min("own"), F.min))
+        .where(bottom * (size - F.col("own")) >= top * (size + F.col("least_own")))
+        .join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
         .select("cell", "doc_id", "weight", F.coalesce("component", "doc_id").alias("group"))
     )
+
+
+def _remaining_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Blocks in which each document outside its cell's largest group meets every other one.
+
+    The outsiders' parts are numbered first and those of the largest group after them. A block
+    is two parts, of which at least one holds outsiders.
+    """
     largest = F.max(F.struct("load", "count", "group"))
     outside = (F.sum("load") - largest["load"], F.sum("count") - largest["count"])
     layouts = (
