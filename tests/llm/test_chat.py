@@ -6,6 +6,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, frame, read_rows
@@ -21,6 +22,12 @@ def tokenizer_json() -> str:
     return bpe.read_tokenizer(queries.CHAT_TOKENIZER)
 
 
+def library() -> Tokenizer:
+    tokenizer = Tokenizer.from_str(tokenizer_json())
+    tokenizer.add_special_tokens([chat.START, chat.SEPARATOR, chat.END])
+    return tokenizer
+
+
 def turns(spark, rows: list[tuple]):
     names = ["conv_id", "turn", "role", "text"]
     return frame(spark, [dict(zip(names, row)) for row in rows], COLUMNS).repartition(3)
@@ -45,7 +52,7 @@ def test_the_mask_covers_the_assistants_text(spark, stops, ending):
         "<|im_start|>user<|im_sep|>Well?<|im_end|><|im_start|>assistant<|im_sep|>\nYes.<|im_end|>"
     )
     learned = [token for token, is_learned in zip(row.token_ids, row.loss_mask) if is_learned]
-    assert chat.chat_tokenizer(tokenizer_json()).decode(learned, False) == "\nYes." + ending
+    assert library().decode(learned, False) == "\nYes." + ending
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
@@ -53,11 +60,17 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     rows = turns(spark, [(7, number, *turn) for number, turn in enumerate(said)])
     (row,) = chat.format_conversations(rows, tokenizer_json()).collect()
     assert chat.parse_turns(row.formatted) == said
-    control = chat.chat_tokenizer(tokenizer_json()).get_added_tokens_decoder()
+    assert row.token_ids == library().encode(row.formatted).ids
+    control = library().get_added_tokens_decoder()
     assert sum(token in control for token in row.token_ids) == 3 * len(said)
     assert_same_rows(read_back(rows), [digests(7, said)])
 
 
+def test_a_tokenizer_that_changes_texts_is_refused():
+    with pytest.raises(ValueError, match="every byte"):
+        chat.with_control_tokens(bpe.read_tokenizer(queries.CORPUS_TOKENIZER))
+
+
 def test_odd_rows(spark):
     long = "very long " * 60_000
     rows = [(1, None, "assistant", "last"), (1, 0, "user", None), (1, 0, None, "first")]

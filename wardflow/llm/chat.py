@@ -1,6 +1,6 @@
 """Conversations as training examples: one text, its tokens, and a mask of the tokens to learn.
 
-A conversation is rendered whole and encoded once, with character offsets. Both the spans of the
+A conversation is rendered whole and encoded once, with each token's offsets. The spans of the
 trained turns and those of the tokens are sorted, so binary search finds each turn's tokens. Every
 text lies between two control tokens, which never merge with their neighbours, so the mask covers
 exactly the text.
@@ -13,31 +13,30 @@ Other columns are ignored, and an empty table gives an empty result.
 import hashlib
 import re
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wardflow.llm.batches import (
     Batches,
     ColumnMaker,
     add_columns,
     arrow_schema,
-    pieces,
+    bounds_of,
     record_batches,
     share,
-    tuples,
 )
+from wardflow.llm.bpe import Decoder, Encoder, read_spec
 from wardflow.operators.ordering import Ordering, rows_before
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURNS_PER_PART = 1024
 
-_TURN = re.compile("{}(.*?){}(.*?){}".format(*map(re.escape, (START, SEPARATOR, END))), re.DOTALL)
+_MARKS = [re.escape(mark.encode()) for mark in (START, SEPARATOR, END)]
+_TURN = re.compile(b"(.*?)".join(_MARKS), re.DOTALL)
 
 
 def format_conversations(
@@ -53,17 +52,21 @@ def format_conversations(
     that the vocabulary lacks get the next free ids. A conversation of more than ``turns_per_part``
     turns goes on in further parts, which put end to end equal the whole in text and tokens.
     """
-    shared = share(turns, tokenizer_json)
+    shared = share(turns, with_control_tokens(tokenizer_json))
     stop_length = len(END) if learn_to_stop else 0
 
     def start_task() -> ColumnMaker:
-        tokenizer = chat_tokenizer(shared())
-
-        def encode(text: str) -> tuple[list[int], np.ndarray]:
-            encoding = tokenizer.encode(text, add_special_tokens=False)
-            trained = [turn for turn in _TURN.finditer(text) if unescape(turn[1]) in trained_roles]
-            spans = [(turn.start(2), turn.end(2) + stop_length) for turn in trained]
-            return encoding.ids, tokens_within(encoding.offsets, spans)
+        spec = shared()
+        encoder, widths = Encoder(spec), Decoder(spec).widths()
+
+        def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
+            ids = np.fromiter(encoder.encode(text), np.int32)
+            spans = [
+                (turn.start(2), turn.end(2) + stop_length)
+                for turn in _TURN.finditer(text.encode())
+                if unescape(turn[1].decode()) in trained_roles
+            ]
+            return ids, tokens_within(bounds_of(widths[ids]), spans)
 
         return lambda texts: zip(*map(encode, texts.to_pylist()))
 
@@ -98,7 +101,7 @@ def audit(formatted: DataFrame, tokenizer_json: str) -> DataFrame:
     it; ``loss_chars`` and ``loss_sha256`` of what the masked tokens decode to; ``formatted_chars``;
     ``n_tokens`` and ``loss_tokens``. The parts of a conversation stream through its digests.
     """
-    shared = share(formatted, tokenizer_json)
+    shared = share(formatted, with_control_tokens(tokenizer_json))
     columns = (
         f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns long,"
         " turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
@@ -108,10 +111,11 @@ def audit(formatted: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def read_back(batches: Batches) -> Iterator[pa.RecordBatch]:
         def summaries() -> Iterator[tuple]:
-            tokenizer = None
-            for conv_id, parts in groupby(tuples(pieces(batches, "formatted")), itemgetter(0)):
-                tokenizer = tokenizer or chat_tokenizer(shared())
-                yield conv_id, *_summarise(parts, tokenizer)
+            decoder = None
+            rows = (row for batch in batches for row in zip(*batch.columns))
+            for conv_id, parts in groupby(rows, lambda row: row[0].as_py()):
+                decoder = decoder or Decoder(shared())
+                yield conv_id, *_summarise(parts, decoder)
 
         return record_batches(summaries(), schema)
 
@@ -123,20 +127,21 @@ def audit(formatted: DataFrame, tokenizer_json: str) -> DataFrame:
     )
 
 
-def chat_tokenizer(tokenizer_json: str) -> Tokenizer:
-    """The tokenizer with the control tokens, untrimmed offsets, and no cutting or padding."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.add_special_tokens([START, SEPARATOR, END])
-    tokenizer.post_processor = None
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def with_control_tokens(tokenizer_json: str) -> dict:
+    """The parsed tokenizer with the template's tokens. It must decode to exactly what it read."""
+    spec = read_spec(tokenizer_json)
+    if spec["normalizer"] or not spec["decoder"]:
+        raise ValueError("conversations need a tokenizer that keeps every byte of a text")
+    ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    free = count(max(*ids.values(), *spec["model"]["vocab"].values()) + 1)
+    added = [{"content": it, "id": next(free)} for it in (START, SEPARATOR, END) if it not in ids]
+    return spec | {"added_tokens": spec["added_tokens"] + added}
 
 
-def tokens_within(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which of the sorted token ``offsets`` overlap one of the sorted character ``spans``."""
-    starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T.copy()
-    mask = np.zeros(len(offsets), bool)
+def tokens_within(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which tokens overlap one of the ``spans``; token ``i`` lies between two ``offsets``."""
+    starts, ends = offsets[:-1], offsets[1:]
+    mask = np.zeros(len(starts), bool)
     for start, end in spans:
         if start < end:
             mask[np.searchsorted(ends, start, side="right") : np.searchsorted(starts, end)] = True
@@ -145,25 +150,27 @@ def tokens_within(offsets: list[tuple[int, int]], spans: list[tuple[int, int]])
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
     """The roles and texts of a rendered conversation, as they were before rendering."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    turns = _TURN.findall(formatted.encode())
+    return [(unescape(role.decode()), unescape(text.decode())) for role, text in turns]
 
 
 def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def _summarise(parts: Iterable[tuple], tokenizer: Tokenizer) -> tuple:
+def _summarise(parts: Iterable[tuple], decoder: Decoder) -> tuple:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
     turns = loss_chars = chars = tokens = loss_tokens = 0
     for _, formatted, ids, mask in parts:
+        formatted, ids, mask = formatted.as_py(), np.asarray(ids.values), np.asarray(mask.values)
         for role, text in parse_turns(formatted):
             turns += 1
             of_turns.update(f"{role}\n{text}\n".encode())
-        for start, end in np.flatnonzero(np.diff([False, *mask, False])).reshape(-1, 2):
-            learned = unescape(tokenizer.decode(ids[start:end], skip_special_tokens=False))
+        for start, end in np.flatnonzero(np.diff(np.pad(mask, 1))).reshape(-1, 2):
+            learned = unescape("".join(decoder.decode(ids[start:end].tolist())))
             loss_chars += len(learned)
             of_loss.update(learned.encode())
         chars += len(formatted)
         tokens += len(ids)
-        loss_tokens += sum(mask)
+        loss_tokens += mask.sum()
     return turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars, tokens, loss_tokens
