@@ -188,6 +188,17 @@ def test_versions_retries_and_missing_values(on):
     assert_same_rows(filled, [(4, "F", 99, True, True), (5, "F", 40, True, False)])
 
 
+def test_two_snapshots_differ_by_what_arrived_in_the_last_week(on):
+    week = {"ingested_at": at(24 * 21)}
+    before = [event(n, name, 0) for n, name in enumerate(["retried", "corrected", "returned"])]
+    since = [event(3, "retried", 0, **week), event(4, "corrected", 0, age=None, **week)]
+    since += [event(5, "returned", 9, **week), event(6, "new", 0, **week)]
+    assert_same_rows(
+        on(before + since)("gold_snapshot_diff", "change_type", "old_event_id", "new_event_id"),
+        [("corrected", 1, 4), ("new_admission", 2, 5), ("added", None, 6)],
+    )
+
+
 def test_a_rule_is_broken_only_beyond_its_limit(spark, tmp_path):
     def payload(hospital: int, age: int, admitted: str) -> str:
         times = {"admission_time": admitted, "discharge_time": "2024-01-29"}
