@@ -66,9 +66,11 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     assert_same_rows(read_back(rows), [digests(7, said)])
 
 
-def test_a_tokenizer_that_changes_texts_is_refused():
+def test_a_tokenizer_that_changes_texts_or_could_be_forged_is_refused():
     with pytest.raises(ValueError, match="every byte"):
         chat.with_control_tokens(bpe.read_tokenizer(queries.CORPUS_TOKENIZER))
+    with pytest.raises(ValueError, match="escaped"):
+        chat.with_control_tokens(tokenizer_json().replace("<|endoftext|>", "</s>"))
 
 
 def test_odd_rows(spark):

@@ -133,6 +133,8 @@ def with_control_tokens(tokenizer_json: str) -> dict:
     if spec["normalizer"] or not spec["decoder"]:
         raise ValueError("conversations need a tokenizer that keeps every byte of a text")
     ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    if not all(content.startswith("<|") for content in ids):
+        raise ValueError("only special tokens that begin with <| can be escaped")
     free = count(max(*ids.values(), *spec["model"]["vocab"].values()) + 1)
     added = [{"content": it, "id": next(free)} for it in (START, SEPARATOR, END) if it not in ids]
     return spec | {"added_tokens": spec["added_tokens"] + added}
