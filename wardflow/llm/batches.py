@@ -19,10 +19,25 @@ from wardflow.llm.columns import column_named
 PIECE_SIZE = 2**19
 _ROW_OVERHEAD = 64
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
 Batches = Iterable[pa.RecordBatch]
 ColumnMaker = Callable[[pa.Array], Sequence[Any]]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default of 64 MB is held several times over, and outside the heap. Results are lazy, so
+    the setting has to stay on the session.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
+
 def pieces(batches: Batches, column: str | int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, by the size of a text or list column."""
     for batch in batches:
@@ -111,5 +126,5 @@ def add_columns(
             del make_columns
             gc.collect()
 
-    sent = rows.select(*map(column_named, kept.names), source)
+    sent = in_small_batches(rows).select(*map(column_named, kept.names), source)
     return sent.toDF(*map(str, range(len(kept) + 1))).mapInArrow(extend, schema)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import Batches, add_columns, pieces, share
+from wardflow.llm.batches import Batches, add_columns, in_small_batches, pieces, share
 from wardflow.llm.columns import unused_name
 from wardflow.llm.ftrl import Ftrl, SparseRows, fit_linear_model
 
@@ -187,7 +187,7 @@ def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
             np.add.at(counts, count_grams(piece["text"]).features, 1)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "docs": counts[counts > 0]})
 
-    found = docs.select("text").mapInArrow(count, "feature long, docs long")
+    found = in_small_batches(docs).select("text").mapInArrow(count, "feature long, docs long")
     features, counts = found.groupBy("feature").sum("docs").toArrow().columns
     frequencies = np.zeros(2**FEATURE_BITS)
     frequencies[features.to_numpy()] = counts.to_numpy()

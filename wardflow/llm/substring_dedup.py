@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.batches import Batches, arrow_schema, pieces, record_batches, tuples
+from wardflow.llm.batches import (
+    Batches,
+    arrow_schema,
+    in_small_batches,
+    pieces,
+    record_batches,
+    tuples,
+)
 from wardflow.llm.bloom import change_listed, possibly_listed
 from wardflow.llm.repeat_starts import mark_windows
 from wardflow.llm.suffix_trees import later_occurrences
@@ -86,7 +93,7 @@ def remove_repeats(
 
 
 def _ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), "text")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
 
 
 def _suffixes(marked: DataFrame, min_words: int) -> DataFrame:
