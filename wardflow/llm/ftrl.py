@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import add_columns, bounds_of, ranges, run_bounds
-from wardflow.scratch import checkpointed, staging
+from wardflow.scratch import staging
 
 
 class SparseRows(NamedTuple):
@@ -165,13 +165,15 @@ def _pass(rows: DataFrame, state: np.ndarray, likelihood: Likelihood, optimiser:
             pull, squares = np.ascontiguousarray(own[:, index] - shared.value[:, index])
             yield pa.record_batch({"index": index, "pull": pull, "squares": squares})
 
-    changes = checkpointed(
+    changes = (
         rows.mapInArrow(train, "index long, pull float, squares float")
         .groupBy("index")
         .agg(F.sum("pull").alias("pull"), F.sum("squares").alias("squares"))
     )
+    with staging(rows.sparkSession) as stage:
+        summed = stage(changes).toArrow()
     shared.destroy()
-    return changes.toArrow()
+    return summed
 
 
 def _step(state: np.ndarray, current: np.ndarray, gradient: np.ndarray, rate: float) -> np.ndarray:
