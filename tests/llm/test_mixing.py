@@ -68,6 +68,18 @@ def test_sources_too_small_for_a_weight_share_one(spark, monkeypatch):
     assert mixing.mix(docs, weights, 1).count() >= 190
 
 
+def test_rounding_costs_thousands_of_small_sources_no_documents(spark):
+    sizes = {"large": 10_000} | {f"small{number}": (6, 13)[number % 2] for number in range(2_000)}
+    docs = corpus(spark, sizes)
+    weights = mixing.tempered_weights(docs, temperature=1, block_size=1)
+    assert mixing.mix(docs, weights, 1).count() > 0.999 * sum(sizes.values())
+
+
+def test_weights_may_be_given_as_shares():
+    assert Weights({"web": 0.675, "books": 0.3}, others=0.025).by_lane() == [27, 12, 1]
+    assert Weights({"a": 1 / 3, "b": 2 / 3}).by_lane() == [1, 2, 0]
+
+
 def test_odd_rows_and_excluded_or_missing_sources(spark):
     rows = [(None, "a"), (None, "a"), (1, "a"), (1, "a"), (2, "excluded"), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")

@@ -16,6 +16,7 @@ import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,17 +28,25 @@ BLOCK_SIZE = 4
 # The most that the weights may add up to, which bounds the tables that are broadcast.
 MAX_PERIOD = 2**13
 
+# Rounding its weight would cost a source below this share of the mix too many of its documents.
+SMALLEST_ROUNDED_SHARE = 2**-8
+
 
 @dataclass(frozen=True)
 class Weights:
-    """The weight of each named source, and the one that all ``others`` share. 0 excludes."""
+    """The weight of each named source, and the one that all ``others`` share. 0 excludes.
+
+    Only their ratios matter, so shares such as 0.675 and 1/3 will do as well as whole numbers.
+    """
 
-    named: Mapping[str | None, int]
-    others: int = 0
+    named: Mapping[str | None, float]
+    others: float = 0
 
     def by_lane(self) -> list[int]:
-        """The weights in lowest terms, with that of the others last."""
-        weights = [*self.named.values(), self.others]
+        """The weights as whole numbers in lowest terms, with that of the others last."""
+        ratios = [Fraction(it).limit_denominator() for it in (*self.named.values(), self.others)]
+        common = math.lcm(*(ratio.denominator for ratio in ratios))
+        weights = [int(ratio * common) for ratio in ratios]
         divisor = math.gcd(*weights)
         if min(weights) < 0 or not 0 < sum(weights) <= MAX_PERIOD * divisor:
             raise ValueError(f"weights must not be negative, and add up to 1 to {MAX_PERIOD}")
@@ -50,17 +59,18 @@ def tempered_weights(
     """Weights that keep sources up to the mean size whole, and damp the lead of larger ones.
 
     A source ``r`` times the mean gets ``r ** (1 / temperature)`` times its weight. Sources too
-    small for a weight of their own go among the others.
+    small for an accurate weight of their own go among the others, which are kept whole together.
     """
     sizes = docs.groupBy("source").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks, mean = F.col("blocks"), sizes.agg(F.avg("blocks")).scalar()
     damped = mean * (blocks / mean) ** (1 / temperature)
     wanted = sizes.withColumn("wanted", F.least(blocks, damped))
     scale = F.least(F.lit(1.0), (MAX_PERIOD - 1) / wanted.agg(F.sum("wanted")).scalar())
-    is_named = F.col("share") >= 1
+    least_share = F.when(scale < 1, max(1, MAX_PERIOD * SMALLEST_ROUNDED_SHARE)).otherwise(1)
     lanes = (
         wanted.withColumn("share", F.col("wanted") * scale)
-        .groupBy(is_named.alias("is_named"), F.when(is_named, F.col("source")).alias("name"))
+        .withColumn("is_named", F.col("share") >= least_share)
+        .groupBy("is_named", F.when(F.col("is_named"), F.col("source")).alias("name"))
         .agg(F.greatest(F.floor(F.sum("share")), F.lit(1)).alias("weight"))
         .collect()
     )
