@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_same_rows, frame, label_components, settings
+from wardflow.operators import fixed_point
 from wardflow.operators.align import align, compare_schemas
 from wardflow.operators.components import connected_components
 from wardflow.operators.fixed_point import solve_fixed_point
@@ -142,6 +143,19 @@ def test_fixed_point_with_a_loop_a_cycle_and_an_idle_node(spark):
     assert_same_rows(found, solution.items())
 
 
+def test_a_cycle_that_loses_very_little_is_solved_in_few_blocks(spark, monkeypatch):
+    blocks, run_block = [], fixed_point._run_block
+    monkeypatch.setattr(fixed_point, "_run_block", lambda *it: blocks.append(1) or run_block(*it))
+    nodes = [{"node": node, "constant": 1.0} for node in "ab"]
+    edges = [{"node": a, "source": b, "weight": 0.999} for a, b in ("ab", "ba")]
+    found = solve_fixed_point(
+        frame(spark, nodes, "node string, constant double"),
+        frame(spark, edges, "node string, source string, weight double"),
+    )
+    assert_same_rows(found, [("a", 1000.0), ("b", 1000.0)])
+    assert len(blocks) <= 4
+
+
 def test_alignment_follows_the_inputs_own_schema(spark):
     rows = spark.sql(
         "SELECT 'x' AS surplus, 7 AS Patient_ID, 3000000000 AS age, '12' AS bed_id,"

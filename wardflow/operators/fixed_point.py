@@ -1,5 +1,7 @@
 """Solve ``x = c + W x`` over a weighted graph, the equation behind ranks and absorbing chains."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,24 +25,44 @@ def solve_fixed_point(
     one row per ``node`` and ``source`` with their ``weight``. All numbers are non-negative, and
     the weights must lose something around every cycle.
 
-    The values are substituted over and over, each time by a join and a sum. They are stored after
-    every block of steps, until a block raises none by more than the relative ``tolerance``.
+    The values are substituted over and over, each time by a join and a sum, and stored after every
+    block of steps. How much they slow down within a block tells how far they have yet to go, and
+    the next block starts from there (Anderson acceleration). This ends when the second half of a
+    block moves no value by more than the relative ``tolerance``.
     """
     terms = checkpointed(_terms(constants, weights))
     tasks = terms.count() // _EDGES_PER_TASK + 2
     state = terms.where("node = source").select("node", F.col("constant").alias("value"))
     terms = broadcast_if_small(terms)
-    value = F.sum(F.col("weight") * F.col("value") + F.col("constant")).alias("value")
-    before = F.max(F.when(F.col("node") == F.col("source"), F.col("before"))).alias("before")
+    move = F.col("value") - F.col("middle")
+    slowing = F.col("middle") - F.col("start") - move
+    motion_at_leap = math.inf
     while True:
-        state = state.select("node", "value", F.col("value").alias("before"))
-        for _ in range(STEPS_PER_BLOCK):
+        state = _run_block(state, terms, tasks)
+        unsettled, motion, leap = state.agg(
+            F.count_if(F.abs(move) > tolerance * F.abs("value")),
+            F.sum(move * move),
+            F.try_divide(F.sum(move * slowing), F.sum(slowing * slowing)),
+        ).first()
+        if not unsettled:
+            return state.select("node", "value")
+        # A leap can mislead. Each has to be earned by progress, so the values still converge.
+        if leap and motion < motion_at_leap / 2:
+            state, motion_at_leap = state.withColumn("value", F.col("value") + leap * move), motion
+
+
+def _run_block(state: DataFrame, terms: DataFrame, tasks: int) -> DataFrame:
+    """Each node's ``value`` after a block of steps, and those at its ``start`` and ``middle``."""
+    sums = [F.sum(F.col("weight") * F.col("value") + F.col("constant")).alias("value")]
+    state = state.select("node", "value")
+    for name in ("start", "middle"):
+        state = state.withColumn(name, F.col("value"))
+        sums.append(F.max(F.when(F.col("node") == F.col("source"), F.col(name))).alias(name))
+        for _ in range(STEPS_PER_BLOCK // 2):
             passed_on = state.withColumnRenamed("node", "source").join(terms, "source")
-            state = passed_on.repartition(tasks, "node").groupBy("node").agg(value, before)
-        with defaults(state.sparkSession, _PLAN_ONCE):
-            state = checkpointed(state)
-        if state.where(F.col("value") > (1 + tolerance) * F.col("before")).isEmpty():
-            return state.drop("before")
+            state = passed_on.repartition(tasks, "node").groupBy("node").agg(*sums)
+    with defaults(state.sparkSession, _PLAN_ONCE):
+        return checkpointed(state)
 
 
 def _terms(constants: DataFrame, weights: DataFrame) -> DataFrame:
