@@ -124,6 +124,23 @@ def test_a_salted_join_spreads_a_frequent_key_and_equals_the_plain_one(spark, as
     assert_same_rows(joined, rows.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_a_frequent_value_is_marked_in_many_tasks(spark, as_if_large, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows, value = spark.range(ROWS, numPartitions=16), F.expr("if(id % 3 = 0, 0, nullif(id, 1))")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        marked = joins.mark_listed(rows, "is_listed", value, spark.range(3), F.col("id"))
+        assert largest_partition(marked, "is_listed") < ROWS / 10
+    assert_same_rows(marked, [(n, n % 3 == 0 or n == 2) for n in range(ROWS)])
+
+
+def test_erasure_gives_the_same_receipt_without_broadcasts(spark, standard_dir, monkeypatch):
+    receipt = as_tuples(QUERIES["patient_erasure"](spark, standard_dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert receipt
+    assert_same_rows(QUERIES["patient_erasure"](spark, standard_dir), receipt)
+
+
 def test_group_totals_reach_every_row_without_gathering_a_group(spark, as_if_large):
     rows = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -77,12 +77,32 @@ def join_salted(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def mark_listed(
+    rows: DataFrame, name: str, value: Column, listed: DataFrame, spread_by: Column
+) -> DataFrame:
+    """Add as ``name`` whether ``value`` is in ``listed``, a stored column without repeats.
+
+    A list that measures small enough is broadcast. With a longer one, the rows of each frequent
+    value are dealt to many tasks by ``spread_by``.
+    """
+    keyed = rows.withColumns({"_key": value, "_spread": spread_by})
+    marks = listed.toDF("_key").withColumn(name, F.lit(True))
+    if _is_small(listed):
+        joined = keyed.join(F.broadcast(marks), "_key", "left")
+    else:
+        joined = join_salted(keyed, marks, ["_key"], "_spread", "left")
+    return joined.drop("_key", "_spread").withColumn(name, F.col(name).isNotNull())
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored frame of numbers, times and texts for broadcast if it measures small enough.
 
     A large table joined with it then stays where it lies. Beyond the limit both are shuffled.
     """
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import broadcast_if_small
+from wardflow.operators.joins import mark_listed
 from wardflow.plans.silver import event_id
 from wardflow.plans.silver_table import BRONZE, EVENTS, read_bronze, read_silver, require_complete
 from wardflow.plans.star import DEPARTMENTS, FACTS, PATIENTS
@@ -52,10 +52,10 @@ def erase_patients(
 
     def erase(name: str, rows: DataFrame, row_id: Column, also: Column = F.lit(False)) -> DataFrame:
         """Write the table without the matching rows, and return their ids."""
-        named = broadcast_if_small(checkpointed(_named_lists(rows, requested)))
-        marked = rows.join(named, _ids_of(rows) == F.col("_named"), "left")
-        goes = F.col("_named").isNotNull() | also
-        kept = tables.replace(name, marked.where(~goes).drop("_named", "_version"))
+        named = checkpointed(_named_lists(rows, requested))
+        marked = mark_listed(rows, "_is_named", _ids_of(rows), named, row_id)
+        goes = F.col("_is_named") | also
+        kept = tables.replace(name, marked.where(~goes).drop("_is_named", "_lost_version"))
         gone = checkpointed(marked.where(goes).select(row_id.alias("row_id")))
         require_complete(rows.count(), kept.count() + gone.count())
         every_file = spark.read.load(
@@ -70,9 +70,9 @@ def erase_patients(
         EVENTS: erase(EVENTS, read_silver(spark, layers.silver, table_format), F.col("event_id")),
         PATIENTS: erase(PATIENTS, gold.read(PATIENTS), F.col("surrogate_key")),
     }
-    versions = broadcast_if_small(erased[PATIENTS].toDF("_version"))
-    facts = gold.read(FACTS).join(versions, F.col("patient_sk") == F.col("_version"), "left")
-    erased[FACTS] = erase(FACTS, facts, F.col("fact_record_id"), F.col("_version").isNotNull())
+    version, fact_id = F.col("patient_sk"), F.col("fact_record_id")
+    facts = mark_listed(gold.read(FACTS), "_lost_version", version, erased[PATIENTS], fact_id)
+    erased[FACTS] = erase(FACTS, facts, fact_id, F.col("_lost_version"))
     if DEPARTMENTS in gold:
         tables.replace(DEPARTMENTS, gold.read(DEPARTMENTS))
 
