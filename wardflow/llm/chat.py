@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections.abc import Collection, Iterable, Iterator
 from itertools import count, groupby
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from wardflow.llm.batches import (
     add_columns,
     arrow_schema,
     bounds_of,
+    pieces,
     record_batches,
     share,
+    tuples,
 )
 from wardflow.llm.bpe import Decoder, Encoder, read_spec
 from wardflow.operators.ordering import Ordering, rows_before
@@ -37,6 +40,7 @@ TURNS_PER_PART = 1024
 
 _MARKS = [re.escape(mark.encode()) for mark in (START, SEPARATOR, END)]
 _TURN = re.compile(b"(.*?)".join(_MARKS), re.DOTALL)
+_COUNTS = ["n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"]
 
 
 def format_conversations(
@@ -50,7 +54,8 @@ def format_conversations(
 
     With ``learn_to_stop`` the mask also covers the token that ends a trained turn. Control tokens
     that the vocabulary lacks get the next free ids. A conversation of more than ``turns_per_part``
-    turns goes on in further parts, which put end to end equal the whole in text and tokens.
+    turns goes on in further parts, which put end to end equal the whole in text and tokens. Only
+    a part that ``is_full`` can have a successor.
     """
     shared = share(turns, with_control_tokens(tokenizer_json))
     stop_length = len(END) if learn_to_stop else 0
@@ -90,7 +95,10 @@ def render(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
         Ordering(rows, ["conv_id"], order)
         .scan(rows, number=rows_before())
         .groupBy("conv_id", F.floor(F.col("number") / turns_per_part).alias("part"))
-        .agg(F.array_join(in_order["marked"], "").alias("formatted"))
+        .agg(
+            (F.count("*") == turns_per_part).alias("is_full"),
+            F.array_join(in_order["marked"], "").alias("formatted"),
+        )
     )
 
 
@@ -99,31 +107,42 @@ def audit(formatted: DataFrame, tokenizer_json: str) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over each role and text with a line feed after
     it; ``loss_chars`` and ``loss_sha256`` of what the masked tokens decode to; ``formatted_chars``;
-    ``n_tokens`` and ``loss_tokens``. The parts of a conversation stream through its digests.
+    ``n_tokens`` and ``loss_tokens``. Parts are read back where they lie, so no token is shuffled.
+    Only the texts of a conversation in several parts move, to stream through its two digests.
     """
     shared = share(formatted, with_control_tokens(tokenizer_json))
-    columns = (
-        f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns long,"
-        " turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
-        " n_tokens long, loss_tokens long"
-    )
-    schema = arrow_schema(columns)
+    key = f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}"
+    counts = ", ".join(f"{name} long" for name in _COUNTS)
+    part_columns = f"{key}, part long, is_whole boolean, said binary, learned binary, {counts}"
+    columns = f"{key}, turns_sha256 string, loss_sha256 string, {counts}"
+    part_schema, schema = arrow_schema(part_columns), arrow_schema(columns)
+
+    def read_parts(batches: Batches) -> Iterator[tuple]:
+        decoder = None
+        for batch in batches:
+            decoder = decoder or Decoder(shared())
+            for conv_id, part, is_whole, text, ids, mask in zip(*batch.columns):
+                tokens = np.asarray(ids.values), np.asarray(mask.values)
+                texts, counted = _read_back(text.as_py(), *tokens, decoder)
+                if is_whole.as_py():
+                    texts = [hashlib.sha256(it).digest() for it in texts]
+                yield conv_id.as_py(), part.as_py(), is_whole.as_py(), *texts, *counted
 
     def read_back(batches: Batches) -> Iterator[pa.RecordBatch]:
-        def summaries() -> Iterator[tuple]:
-            decoder = None
-            rows = (row for batch in batches for row in zip(*batch.columns))
-            for conv_id, parts in groupby(rows, lambda row: row[0].as_py()):
-                decoder = decoder or Decoder(shared())
-                yield conv_id, *_summarise(parts, decoder)
+        return record_batches(read_parts(batches), part_schema, lambda row: len(row[3]))
 
-        return record_batches(summaries(), schema)
+    def join_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(tuples(pieces(batches, "said")), itemgetter(0))
+        return record_batches(((it, *_summarise(parts)) for it, parts in conversations), schema)
 
+    is_whole = ((F.col("part") == 0) & ~F.col("is_full")).alias("is_whole")
     return (
-        formatted.repartition("conv_id")
+        formatted.select("conv_id", "part", is_whole, "formatted", "token_ids", "loss_mask")
+        .mapInArrow(read_back, part_columns)
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .select("conv_id", "formatted", "token_ids", "loss_mask")
-        .mapInArrow(read_back, columns)
+        .mapInArrow(join_parts, columns)
+        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", *_COUNTS[2:])
     )
 
 
@@ -160,19 +179,24 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
-def _summarise(parts: Iterable[tuple], decoder: Decoder) -> tuple:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    turns = loss_chars = chars = tokens = loss_tokens = 0
-    for _, formatted, ids, mask in parts:
-        formatted, ids, mask = formatted.as_py(), np.asarray(ids.values), np.asarray(mask.values)
-        for role, text in parse_turns(formatted):
-            turns += 1
-            of_turns.update(f"{role}\n{text}\n".encode())
-        for start, end in np.flatnonzero(np.diff(np.pad(mask, 1))).reshape(-1, 2):
-            learned = unescape("".join(decoder.decode(ids[start:end].tolist())))
-            loss_chars += len(learned)
-            of_loss.update(learned.encode())
-        chars += len(formatted)
-        tokens += len(ids)
-        loss_tokens += mask.sum()
-    return turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars, tokens, loss_tokens
+def _read_back(formatted: str, ids: np.ndarray, mask: np.ndarray, decoder: Decoder) -> tuple:
+    """A part's transcript and its masked text, both in UTF-8, and its ``_COUNTS``."""
+    turns = parse_turns(formatted)
+    said = "".join(f"{role}\n{text}\n" for role, text in turns)
+    spans = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+    masked = decoder.decode_all(ids[start:end].tolist() for start, end in spans)
+    learned = "".join(map(unescape, masked))
+    counts = len(turns), len(learned), len(formatted), len(ids), np.count_nonzero(mask)
+    return [said.encode(), learned.encode()], counts
+
+
+def _summarise(parts: Iterable[tuple]) -> tuple:
+    """The two digests and the summed counts. A part that is a whole has its digests already."""
+    of_turns, of_loss, totals = hashlib.sha256(), hashlib.sha256(), [0] * len(_COUNTS)
+    for _, _, is_whole, said, learned, *counts in parts:
+        if is_whole:
+            return said.hex(), learned.hex(), *counts
+        of_turns.update(said)
+        of_loss.update(learned)
+        totals = list(map(add, totals, counts))
+    return of_turns.hexdigest(), of_loss.hexdigest(), *totals
