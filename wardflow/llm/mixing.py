@@ -185,7 +185,6 @@ def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
                 number.alias("queue"),
                 lanes[served % F.size(lanes)].alias("lane"),
                 turn.alias("turn"),
-                slot.alias("slot"),
             )
             return F.when(_release(turn, share, period) <= slot, block)
 
@@ -194,19 +193,23 @@ def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
                 return served + (number == block["queue"]).cast("int")
 
             served = F.transform(state["served"], count).alias("served")
-            return F.struct(served, F.array_append(state["order"], block).alias("order"))
+            # A fold copies its state at every step, which is far cheaper for a text than a list.
+            entry = F.concat_ws(":", block["lane"], block["turn"])
+            return F.struct(served, F.concat_ws(" ", state["order"], entry).alias("order"))
 
         # Mapping over a list of one binds the most urgent block, so that it is found only once.
         most_urgent = F.array_min(F.transform(state["served"], offer))
         return F.transform(F.array(most_urgent), serve)[0]
 
-    start = _literal(
-        {"served": [0] * len(queues), "order": []},
-        "served array<int>,"
-        " order array<struct<deadline: long, queue: int, lane: int, turn: long, slot: int>>",
-    )
+    start = _literal({"served": [0] * len(queues)}, "served array<int>, order string")
     order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["order"]
-    return spark.range(1, numPartitions=1).select(F.inline(order)).select("lane", "turn", "slot")
+    entries = F.posexplode(F.split(order, " ")).alias("slot", "entry")
+    lane, turn = (F.split("entry", ":")[place] for place in range(2))
+    return (
+        spark.range(1, numPartitions=1)
+        .select(entries)
+        .select(lane.cast("int").alias("lane"), turn.cast("long").alias("turn"), "slot")
+    )
 
 
 def _release(block: Column, share: Column, period: int) -> Column:
