@@ -16,7 +16,8 @@ def table(spark, rows, kind: str):
 
 
 @pytest.mark.parametrize("kind, spread", [("long", 1), ("long", 10**8), ("double", 1)])
-def test_shards_and_blocks_give_what_brute_force_gives(spark, kind, spread):
+@pytest.mark.parametrize("components", [700, 30])
+def test_shards_and_blocks_give_what_brute_force_gives(spark, kind, spread, components):
     matrix = np.random.default_rng(spread).normal(0, spread, (400, 6))
     matrix = matrix.round().astype(int) if kind == "long" else matrix
     matrix[::3] = matrix[0]
@@ -26,7 +27,7 @@ def test_shards_and_blocks_give_what_brute_force_gives(spark, kind, spread):
         scores = sorted(zip((-matrix * matrix[query]).sum(1).tolist(), range(400)))
         best = [(n, -score) for score, n in scores if n != query][:4]
         expected += [(query, rank, *hit) for rank, hit in enumerate(best, 1)]
-    found = top_k(vectors, vectors.where("vec_id % 2 = 0"), 4, shard_components=700)
+    found = top_k(vectors, vectors.where("vec_id % 2 = 0"), 4, shard_components=components)
     assert_same_rows(found, expected)
 
 

@@ -5,8 +5,9 @@ component, the number of the cell it falls in (Weber, Schek and Blott, 1998). Sc
 bounds each score from both sides. Exact vectors are then read in order of their best possible
 score, which is the lower bound of their distance, until none left can enter the top k.
 
-Queries travel in blocks of bounded size, each of which meets each shard in one task, and only
-k results per query leave it. Nothing is broadcast or collected.
+Queries travel in blocks of bounded size. A task searches several shards for several blocks, which
+keeps the copies of both few, and only k results per query leave it. Nothing is broadcast or
+collected.
 
 A row with a null id, a null vector, or a null or non-finite component takes no part. A shorter
 vector counts as padded with zeros. Ties go to the smaller ``vec_id``, and repeated rows count
@@ -14,7 +15,7 @@ once. Integer vectors give exact integer scores as far as those fit 64 bits. Oth
 ignored, and an empty table gives no rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from io import BytesIO
 
@@ -25,15 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from wardflow.llm.batches import ranges
+from wardflow.operators.joins import salt_count
 
 CELLS = 64
 SHARD_COMPONENTS = 2**18
+PARTS_PER_TASK = 16
 BOUNDS_AT_ONCE = 2**19
 MAX_TASKS = 2**20
 
 # Bounds are widened by this share of the largest possible score, to outweigh rounding.
 _ROUNDING = 1e-9
 
+# Results, as arrays of the query's row, the vector's id and the score.
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -63,10 +69,8 @@ class ApproximationFile(Vectors):
         slack = (np.abs(queries) @ reach)[:, None]
         return middle - slack, middle + slack
 
-    def search(
-        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The best ``k`` of every query, as arrays of the query's row, the id and the score."""
+    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Hits:
+        """The best ``k`` of every query."""
         queries = queries[:, : len(self.widths)]
         queries = np.pad(queries, [(0, 0), (0, len(self.widths) - queries.shape[1])])
         asker, row, ceiling = self._candidates(queries, k, own_ids)
@@ -78,11 +82,9 @@ class ApproximationFile(Vectors):
             read = max(k, 2 * read)
             askers, rows = asker[is_open & (turn < read)], row[is_open & (turn < read)]
             found = (askers, self.ids[rows], self._read_scores(queries, askers, rows))
-            askers, ids, scores = map(np.concatenate, zip(best, found))
-            order = np.lexsort((ids, -scores, askers))
-            places = _places(askers[order])
-            best = tuple(it[order[places < k]] for it in (askers, ids, scores))
-            kth_score[askers[order[places == k - 1]]] = scores[order[places == k - 1]]
+            askers, _, scores = best = _best_of([best, found], k)
+            is_kth = _places(askers) == k - 1
+            kth_score[askers[is_kth]] = scores[is_kth]
         return best
 
     def _candidates(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple:
@@ -121,27 +123,35 @@ def top_k(
     files, shards = _pack(vectors, kind, shard_components, ApproximationFile.build)
     asked, blocks = _pack(queries, kind, shard_components, Vectors)
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
+    def search(own_shards: pa.Table, own_blocks: pa.Table) -> pa.Table:
+        if not len(own_shards) or not len(own_blocks):
             return pa.table({})
-        file, block = ApproximationFile(**_unpack(shard)), Vectors(**_unpack(block))
-        step, hits = BOUNDS_AT_ONCE // len(file.ids) + 1, []
-        for start in range(0, len(block.ids), step):
-            ids, some = block.ids[start : start + step], block.vectors[start : start + step]
-            askers, *found = file.search(some, k, ids if skip_own_id else None)
-            hits.append(pa.table([ids[askers], *found], ["query_id", "vec_id", "score"]))
+        searched, hits = list(_unpack(own_shards, ApproximationFile)), []
+        step = BOUNDS_AT_ONCE // max(len(file.ids) for file in searched) + 1
+        for block in _unpack(own_blocks, Vectors):
+            for start in range(0, len(block.ids), step):
+                ids, some = block.ids[start : start + step], block.vectors[start : start + step]
+                by_shard = [file.search(some, k, ids if skip_own_id else None) for file in searched]
+                askers, *found = _best_of(by_shard, k)
+                hits.append(pa.table([ids[askers], *found], ["query_id", "vec_id", "score"]))
         return pa.concat_tables(hits)
 
-    def by_meeting(parts: DataFrame, own: str, other: str, others: int) -> GroupedData:
-        each_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1)))
-        meetings = parts.toDF(own, "arrays").withColumn(other, each_other)
-        tasks = min(shards * blocks, MAX_TASKS)
-        return meetings.repartition(tasks, "shard", "block").groupBy("shard", "block")
+    # Shards share a task only once there are more of them than the cluster runs at a time.
+    groups = {
+        "shards": max(-(-shards // PARTS_PER_TASK), min(shards, salt_count(vectors))),
+        "blocks": -(-blocks // PARTS_PER_TASK),
+    }
+    tasks = min(groups["shards"] * groups["blocks"], MAX_TASKS)
+
+    def by_meeting(parts: DataFrame, own: str, other: str) -> GroupedData:
+        each_other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups[other] - 1)))
+        meetings = parts.withColumn(own, F.col("part") % groups[own]).withColumn(other, each_other)
+        return meetings.repartition(tasks, *groups).groupBy(*groups)
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        by_meeting(files, "shard", "block", blocks)
-        .cogroup(by_meeting(asked, "block", "shard", shards))
+        by_meeting(files, "shards", "blocks")
+        .cogroup(by_meeting(asked, "blocks", "shards"))
         .applyInArrow(search, f"query_id long, vec_id long, score {kind}")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
@@ -174,8 +184,16 @@ def _pack(
     return distinct.groupBy("part").applyInArrow(pack, "part long, arrays binary"), parts
 
 
-def _unpack(row: pa.Table) -> dict[str, np.ndarray]:
-    return dict(np.load(BytesIO(row["arrays"][0].as_py())))
+def _unpack(parts: pa.Table, kind: type[Vectors]) -> Iterator[Vectors]:
+    return (kind(**np.load(BytesIO(arrays.as_py()))) for arrays in parts["arrays"])
+
+
+def _best_of(hits: list[Hits], k: int) -> Hits:
+    """Each query's ``k`` highest scores in order, ties going to the smaller id."""
+    askers, ids, scores = map(np.concatenate, zip(*hits))
+    order = np.lexsort((ids, -scores, askers))
+    best = order[_places(askers[order]) < k]
+    return askers[best], ids[best], scores[best]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
