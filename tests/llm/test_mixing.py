@@ -1,5 +1,6 @@
 """The mix keeps every source within one block of its share at every point."""
 
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -8,7 +9,7 @@ import pytest
 
 from tests.llm.support import with_clashing_columns
 from tests.support import as_tuples, assert_same_rows, executed_plan, frame, settings
-from wardflow.llm import mixing
+from wardflow.llm import mixing, pfair
 from wardflow.llm.mixing import Weights
 
 
@@ -60,12 +61,58 @@ def test_tempering_damps_a_large_source_and_keeps_the_others_whole(spark):
     assert abs(mixed["large"] - 2 / 3 * sum(mixed.values())) < 1
 
 
-def test_sources_too_small_for_a_weight_share_one(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 21)
-    docs = corpus(spark, {"large": 100} | {f"small{number}": 1 for number in range(100)})
+def test_the_smallest_sources_have_weights_of_their_own(spark):
+    sizes = {"large": 10_000} | {f"small{number}": 1 for number in range(100)}
+    docs = corpus(spark, sizes)
     weights = mixing.tempered_weights(docs, temperature=1, block_size=1)
-    assert list(weights.named) == ["large"] and 9 <= weights.others <= 10
-    assert mixing.mix(docs, weights, 1).count() >= 190
+    assert set(weights.named) == set(sizes) and weights.others == 0
+    assert mixing.mix(docs, weights, 1).count() == 10_100
+
+
+@pytest.mark.parametrize("weigh", ["tempered_weights", "tempered_table"])
+def test_each_of_hundreds_of_sources_stays_within_a_block_of_its_share(spark, weigh):
+    docs = corpus(spark, {f"source{number}": 120 for number in range(300)})
+    rows = mixing.schedule(docs, getattr(mixing, weigh)(docs)).collect()
+    assert {(row.weight, row.in_mix) for row in rows} == {(1 / 300, True)}
+    assert sorted(row.position for row in rows) == list(range(36_000))
+    assert set(Counter((row.source, row.slot // 300) for row in rows).values()) == {4}
+
+
+def one_slot_at_a_time(queues: dict, horizon: int):
+    period, served = sum(share * lanes for share, lanes in queues.items()), Counter()
+    for slot in range(horizon):
+        turns = {share: served[share] // lanes for share, lanes in queues.items()}
+        released = [share for share in queues if turns[share] * period // share <= slot]
+        share = min(released, key=lambda it: (((turns[it] + 1) * period + it - 1) // it, -it))
+        yield share, served[share], slot
+        served[share] += 1
+
+
+@pytest.mark.parametrize("range_slots", [1, 13, 64, 10_000])
+def test_ranges_of_slots_are_filled_as_one_pass_would(spark, monkeypatch, range_slots):
+    monkeypatch.setattr(pfair, "RANGE_SLOTS", range_slots)
+    draw = random.Random(range_slots)
+    queues = {draw.randint(1, 2**bits): draw.choice([1, 1, 2, 9]) for bits in range(10)}
+    period = sum(share * lanes for share, lanes in queues.items())
+    slots = pfair.assign_slots(spark, queues, period).orderBy("slot")
+    assert as_tuples(slots) == list(one_slot_at_a_time(queues, period))
+
+
+def test_a_period_may_be_far_longer_than_the_corpus(spark):
+    queues = {10**18 + 3: 1, 3 * 10**17 + 1: 2, 10**16 + 7: 5}
+    slots = pfair.assign_slots(spark, queues, 1_200).orderBy("slot")
+    assert as_tuples(slots) == list(one_slot_at_a_time(queues, 1_200))
+    docs, weights = corpus(spark, {"a": 5, "b": 5}), Weights({"a": 10**18 + 1, "b": 10**18})
+    assert [row.source for row in mixing.mix(docs, weights, 1).collect()] == ["a", "b"] * 5
+
+
+def test_a_table_of_weights_gives_the_same_schedule(spark, tiny_slices):
+    sizes = {"large": 400, None: 9, "null": 9, "others": 30} | {f"s{n}": 9 for n in range(30)}
+    docs = corpus(spark, sizes)
+    expected = mixing.schedule(docs, mixing.tempered_weights(docs))
+    assert_same_rows(mixing.schedule(docs, mixing.tempered_table(docs)), expected)
+    with pytest.raises(Exception, match="weights must be whole"):
+        mixing.schedule(docs, spark.createDataFrame([("large", 0.5)], ["source", "weight"]))
 
 
 def test_rounding_costs_thousands_of_small_sources_no_documents(spark):

@@ -5,15 +5,15 @@ Each source's documents are shuffled and cut into blocks. With a share ``w`` of
 the released block with the earliest deadline (Baruah, Cohen, Plaxton and Varvel, "Proportionate
 progress", 1996). After any number of slots, every source is then less than one block off its
 share. Weights are whole numbers, so the order repeats after as many slots as they add up to: one
-period is worked out, and each block finds its slot by a join.
+period of any length is worked out (see ``pfair``), and each block finds its slot by a join.
 
 A null source is a source like any other. Rows with a null or repeated ``doc_id`` each get a place
 of their own. Texts are never read, a result column replaces any column of its name, and an empty
 table gives an empty result.
 """
 
-import json
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
@@ -21,15 +21,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm import pfair
 from wardflow.llm.columns import column_named
+from wardflow.operators.ordering import Ordering, rows_before
+from wardflow.scratch import checkpointed
 
 BLOCK_SIZE = 4
 
-# The most that the weights may add up to, which bounds the tables that are broadcast.
-MAX_PERIOD = 2**13
-
-# Rounding its weight would cost a source below this share of the mix too many of its documents.
-SMALLEST_ROUNDED_SHARE = 2**-8
+# The lane of the sources that the caller gave no weight of their own.
+_OTHERS = "others"
 
 
 @dataclass(frozen=True)
@@ -48,85 +48,105 @@ class Weights:
         common = math.lcm(*(ratio.denominator for ratio in ratios))
         weights = [int(ratio * common) for ratio in ratios]
         divisor = math.gcd(*weights)
-        if min(weights) < 0 or not 0 < sum(weights) <= MAX_PERIOD * divisor:
-            raise ValueError(f"weights must not be negative, and add up to 1 to {MAX_PERIOD}")
+        if min(weights) < 0 or not 0 < sum(weights) < 2**63 * divisor:
+            raise ValueError("weights must not be negative, and add up to a positive 64-bit number")
         return [weight // divisor for weight in weights]
 
 
-def tempered_weights(
+def tempered_table(
     docs: DataFrame, temperature: float = 2.0, block_size: int = BLOCK_SIZE
-) -> Weights:
-    """Weights that keep sources up to the mean size whole, and damp the lead of larger ones.
+) -> DataFrame:
+    """A ``weight`` for each ``source`` that keeps those up to the mean size whole and damps others.
 
-    A source ``r`` times the mean gets ``r ** (1 / temperature)`` times its weight. Sources too
-    small for an accurate weight of their own go among the others, which are kept whole together.
+    A source ``r`` times the mean gets ``r ** (1 / temperature)`` times its weight.
     """
     sizes = docs.groupBy("source").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks, mean = F.col("blocks"), sizes.agg(F.avg("blocks")).scalar()
     damped = mean * (blocks / mean) ** (1 / temperature)
-    wanted = sizes.withColumn("wanted", F.least(blocks, damped))
-    scale = F.least(F.lit(1.0), (MAX_PERIOD - 1) / wanted.agg(F.sum("wanted")).scalar())
-    least_share = F.when(scale < 1, max(1, MAX_PERIOD * SMALLEST_ROUNDED_SHARE)).otherwise(1)
-    lanes = (
-        wanted.withColumn("share", F.col("wanted") * scale)
-        .withColumn("is_named", F.col("share") >= least_share)
-        .groupBy("is_named", F.when(F.col("is_named"), F.col("source")).alias("name"))
-        .agg(F.greatest(F.floor(F.sum("share")), F.lit(1)).alias("weight"))
-        .collect()
-    )
-    lanes.sort(key=lambda lane: (lane.name is None, lane.name))
-    named = {lane.name: lane.weight for lane in lanes if lane.is_named}
-    return Weights(named, sum(it.weight for it in lanes if not it.is_named) if named else 1)
+    wanted = F.floor(F.least(blocks, damped))
+    return sizes.select("source", F.greatest(wanted, F.lit(1)).alias("weight"))
+
+
+def tempered_weights(
+    docs: DataFrame, temperature: float = 2.0, block_size: int = BLOCK_SIZE
+) -> Weights:
+    """``tempered_table`` collected, for a caller who wants to read or adjust the weights."""
+    rows = tempered_table(docs, temperature, block_size).collect()
+    named = dict(sorted(rows, key=lambda row: (row.source is None, row.source)))
+    return Weights(named, others=0 if named else 1)
 
 
 def schedule(
-    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 0
+    docs: DataFrame, weights: Weights | DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0
 ) -> DataFrame:
     """Add each document's place in the mix, shuffling all columns of ``docs`` once.
 
+    A table of ``weights`` has one row for each ``source``, with a whole ``weight``. It is never
+    collected, and the sources that it lacks are excluded.
+
     The columns are the source's ``weight`` as a share, the document's ``block`` in its source,
     that block's ``release``, ``deadline`` and ``slot``, and the document's ``position``, which
     has gaps after short blocks. The mix ends at the first slot that a source cannot fill, and
     ``in_mix`` is false beyond it. An excluded source has no slots and is not in the mix.
     """
-    shares = weights.by_lane()
-    period = sum(shares)
-    slots = F.broadcast(_one_period(docs.sparkSession, shares))
-    drawn = _with_lanes(
-        docs.select(
-            _whole_row(docs),
-            F.col("source").cast("string"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        ),
-        weights,
-    )
+    draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+    drawn = docs.select(_whole_row(docs), _lane_of("source"), draw)
+    if isinstance(weights, Weights):
+        lanes = _listed_lanes(docs.sparkSession, weights)
+        drawn = _with_others(drawn, lanes)
+    else:
+        lanes = _table_lanes(weights)
+    ranked, ranges = _rank_in_lanes(drawn)
+    block, share, size = F.col("block"), F.col("share"), F.lit(block_size)
+
+    sizes = ranges.groupBy("lane").agg(F.ceil(F.sum("count") / block_size).alias("block"))
+    lanes = lanes.where(share > 0)
+    first_missing = lanes.join(sizes, "lane", "left").fillna({"block": 0})
+    slots, period = _one_period(first_missing)
 
     def with_slots(blocks: DataFrame) -> DataFrame:
-        share = F.nullif(F.get(_literal(shares, "array<long>"), "lane"), F.lit(0))
-        turns = blocks.withColumn("share", share).withColumn("turn", F.expr("block % share"))
-        slot = F.expr("block div share") * period + F.col("slot")
-        return turns.join(slots, ["lane", "turn"], "left").withColumn("slot", slot)
-
-    ranked, sizes = _rank_in_lanes(drawn, len(shares))
-    first_missing = sizes.select("lane", F.ceil(F.col("size") / block_size).alias("block"))
+        turns = blocks.withColumn("served", F.expr("block % share * peers + seat"))
+        slot = pfair.divide(block, share) * period + F.col("slot")
+        # Spark cannot tell how many slots there are, and might broadcast them.
+        return turns.join(slots.hint("merge"), ["share", "served"], "left").withColumn("slot", slot)
+
+    # The slots go to the ranges in which the rows were ranked, so that the rows need not move.
+    first = pfair.divide(F.col("start"), size)
+    last = pfair.divide(F.col("start") + F.col("count") - 1, size)
+    weighted = ranges.join(lanes, "lane", "left").repartition(_partitions(docs), "lane", "range")
+    places = (
+        with_slots(weighted.withColumn("block", F.explode(F.sequence(first, last))))
+        .groupBy("lane", "range")
+        .agg(
+            F.first("start").alias("start"),
+            F.first("share").alias("share"),
+            F.sort_array(F.collect_list("slot")).alias("slots"),
+        )
+    )
+    placed = (
+        ranked.join(places.hint("merge"), ["lane", "range"])
+        .withColumn("rank", F.col("start") + F.col("within"))
+        .withColumn("block", pfair.divide(F.col("rank"), size))
+        .withColumn("slot", F.get("slots", (block - first).cast("int")))
+    )
     end = with_slots(first_missing).agg(F.min("slot")).scalar()
     added = {
-        "weight": F.zeroifnull(F.col("share") / period),
-        "block": F.col("block"),
-        "release": _release(F.col("block"), F.col("share"), period),
-        "deadline": _deadline(F.col("block"), F.col("share"), period),
+        "weight": F.zeroifnull(share / period),
+        "block": block,
+        "release": pfair.release(block, share, period),
+        "deadline": pfair.deadline(block, share, period),
         "slot": F.col("slot"),
         "position": F.col("slot") * block_size + F.col("rank") % block_size,
         "in_mix": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
-    return with_slots(ranked.withColumn("block", _divide(F.col("rank"), F.lit(block_size)))).select(
+    return placed.select(
         *[F.col("whole")[name].alias(name) for name in docs.drop(*added).columns],
         *[value.alias(name) for name, value in added.items()],
     )
 
 
 def mix(
-    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 0
+    docs: DataFrame, weights: Weights | DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0
 ) -> DataFrame:
     """The documents of the mix in its order, with all their columns unchanged."""
     placed = schedule(docs.select("doc_id", "source", _whole_row(docs)), weights, block_size, seed)
@@ -138,97 +158,69 @@ def _whole_row(docs: DataFrame) -> Column:
     return F.struct(*map(column_named, docs.columns)).alias("whole")
 
 
-def _with_lanes(rows: DataFrame, weights: Weights) -> DataFrame:
-    """Number the named sources in order; the others share the number after them."""
-    named = [{"name": name, "lane": lane} for lane, name in enumerate(weights.named)]
-    lanes = _table(rows.sparkSession, named, "name: string, lane: int")
-    joined = rows.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("name")), "left")
-    return joined.withColumn("lane", F.coalesce("lane", F.lit(len(named)))).drop("name", "source")
+def _lane_of(source: str) -> Column:
+    """A key for the source that is never null, and never that of the others."""
+    named = F.concat(F.lit("="), F.col(source).cast("string"))
+    return F.coalesce(named, F.lit("null")).alias("lane")
 
 
-def _rank_in_lanes(rows: DataFrame, lanes: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``rank`` by ``draw`` in their lane, and each lane's ``size``.
-
-    A lane is ranked in ranges of the draw, so that a large source spreads over all tasks.
-    """
-    spark = rows.sparkSession
-    range_bits = (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    rows = rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
-    counts = rows.groupBy("lane", "range").count()
-    so_far = F.sum("count").over(Window.partitionBy("lane").orderBy("range"))
-    starts = counts.select("lane", "range", (so_far - F.col("count")).alias("start"))
-    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw"))
-    ranked = rows.join(starts, ["lane", "range"]).withColumn("rank", F.col("start") + within - 1)
-    every_lane = spark.range(lanes, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
-    sizes = counts.select("lane", "count").union(every_lane).groupBy("lane")
-    return ranked, sizes.agg(F.sum("count").alias("size"))
+def _listed_lanes(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``lane`` with its ``share``, and its ``seat`` among the ``peers`` of that share."""
+    *shares, others = weights.by_lane()
+    listed = [{"source": name, "share": share} for name, share in zip(weights.named, shares)]
+    listed.append({"lane": _OTHERS, "share": others})
+    peers, taken = Counter(it["share"] for it in listed), Counter()
+    for it in listed:
+        it |= {"seat": taken[it["share"]], "peers": peers[it["share"]]}
+        taken[it["share"]] += 1
+    kind = "array<struct<source: string, lane: string, share: long, seat: long, peers: long>>"
+    lanes = spark.range(1, numPartitions=1).select(F.inline(pfair.literal(listed, kind)))
+    return lanes.withColumn("lane", F.coalesce("lane", _lane_of("source"))).drop("source")
 
 
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """The ``slot`` of each ``lane``'s ``turn``s in one period, by earliest deadline first.
+def _table_lanes(weights: DataFrame) -> DataFrame:
+    """The same for a table of weights, seated in the order of the sources' names."""
+    weight = F.col("weight")
+    share = F.when((weight >= 0) & (weight == F.floor(weight)), weight.cast("long"))
+    is_valid = (F.count("*") == 1) & F.max(share).isNotNull()
+    error = F.raise_error("weights must be whole, not negative, and one for each source")
+    checked = F.when(is_valid, F.max(share)).otherwise(error)
+    lanes = checkpointed(weights.groupBy(_lane_of("source")).agg(checked.alias("share")))
+    seated = Ordering(lanes, ["share"], ["lane"]).scan(lanes, seat=rows_before())
+    peers = F.broadcast(lanes.groupBy("share").agg(F.count("*").alias("peers")))
+    return checkpointed(seated.join(peers, "share").select("lane", "share", "seat", "peers"))
 
-    Lanes of equal weight have the same deadlines and simply alternate, so they queue together.
-    """
-    period = sum(shares)
-    queues = [
-        {"share": share, "lanes": [lane for lane, own in enumerate(shares) if own == share]}
-        for share in sorted(set(shares) - {0}, reverse=True)
-    ]
-    queue = _literal(queues, "array<struct<share: long, lanes: array<int>>>")
-
-    def fill(state: Column, slot: Column) -> Column:
-        def offer(served: Column, number: Column) -> Column:
-            share, lanes = queue[number]["share"], queue[number]["lanes"]
-            turn = _divide(served, F.size(lanes))
-            block = F.struct(
-                _deadline(turn, share, period).alias("deadline"),
-                number.alias("queue"),
-                lanes[served % F.size(lanes)].alias("lane"),
-                turn.alias("turn"),
-            )
-            return F.when(_release(turn, share, period) <= slot, block)
-
-        def serve(block: Column) -> Column:
-            def count(served: Column, number: Column) -> Column:
-                return served + (number == block["queue"]).cast("int")
-
-            served = F.transform(state["served"], count).alias("served")
-            # A fold copies its state at every step, which is far cheaper for a text than a list.
-            entry = F.concat_ws(":", block["lane"], block["turn"])
-            return F.struct(served, F.concat_ws(" ", state["order"], entry).alias("order"))
-
-        # Mapping over a list of one binds the most urgent block, so that it is found only once.
-        most_urgent = F.array_min(F.transform(state["served"], offer))
-        return F.transform(F.array(most_urgent), serve)[0]
-
-    start = _literal({"served": [0] * len(queues)}, "served array<int>, order string")
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["order"]
-    entries = F.posexplode(F.split(order, " ")).alias("slot", "entry")
-    lane, turn = (F.split("entry", ":")[place] for place in range(2))
-    return (
-        spark.range(1, numPartitions=1)
-        .select(entries)
-        .select(lane.cast("int").alias("lane"), turn.cast("long").alias("turn"), "slot")
-    )
 
+def _with_others(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Move the rows that have none of these lanes to that of the others."""
+    named = F.broadcast(lanes.select(F.col("lane").alias("named")))
+    joined = rows.join(named, F.col("lane") == F.col("named"), "left")
+    return joined.withColumn("lane", F.coalesce("named", F.lit(_OTHERS))).drop("named")
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _divide(block * period, share)
 
+def _rank_in_lanes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows ranked ``within`` ranges of the draw, and each range's ``start`` and ``count``.
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _divide((block + 1) * period + share - 1, share)
-
-
-def _divide(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    A lane is ranked in ranges so that a large source spreads over all tasks.
+    """
+    range_bits = (8 * _partitions(rows)).bit_length()
+    rows = rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
+    counts = rows.groupBy("lane", "range").count()
+    so_far = F.sum("count").over(Window.partitionBy("lane").orderBy("range"))
+    ranges = checkpointed(counts.withColumn("start", so_far - F.col("count")))
+    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw"))
+    return rows.withColumn("within", within - 1), ranges
 
 
-def _literal(value: object, kind: str) -> Column:
-    """A nested value as one literal, which keeps the plan small."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+def _one_period(first_missing: DataFrame) -> tuple[DataFrame, Column]:
+    """The slots of a period, and its length. Slots that no lane has blocks for are spared."""
+    by_share = first_missing.groupBy("share").agg(F.count("*"), F.max("block")).collect()
+    queues = {share: lanes for share, lanes, _ in by_share}
+    period = sum(share * lanes for share, lanes in queues.items())
+    due = (math.ceil(Fraction((block + 1) * period, share)) for share, _, block in by_share)
+    slots = pfair.assign_slots(first_missing.sparkSession, queues, min(period, max(due, default=0)))
+    return checkpointed(slots), F.lit(period)
 
 
-def _table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
-    values = _literal(rows, f"array<struct<{fields}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(values))
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

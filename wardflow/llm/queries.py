@@ -92,7 +92,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mix that damps the sources of more than the mean size."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source")
-    return mixing.schedule(docs, mixing.tempered_weights(docs))
+    return mixing.schedule(docs, mixing.tempered_table(docs))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
