@@ -122,6 +122,20 @@ def test_rounding_costs_thousands_of_small_sources_no_documents(spark):
     assert mixing.mix(docs, weights, 1).count() > 0.999 * sum(sizes.values())
 
 
+def test_sources_that_are_not_damped_stay_whole_in_a_large_corpus(spark):
+    whole = {"small": 276} | {f"middle{number}": 4_000 for number in range(15)}
+    docs = corpus(spark, whole | {"large": 16_000})
+    placed = mixing.schedule(docs, mixing.tempered_weights(docs))
+    kept = dict(as_tuples(placed.where("in_mix").groupBy("source").count()))
+    assert kept.pop("large") < 16_000 and kept == whole
+
+
+def test_without_damping_a_weight_is_the_exact_number_of_blocks(spark):
+    # In floating point, 49 * (2 / 49) is less than 2.
+    sizes = {"a": 2, "b": 96}
+    assert mixing.tempered_weights(corpus(spark, sizes), temperature=1, block_size=1).named == sizes
+
+
 def test_weights_may_be_given_as_shares():
     assert Weights({"web": 0.675, "books": 0.3}, others=0.025).by_lane() == [27, 12, 1]
     assert Weights({"a": 1 / 3, "b": 2 / 3}).by_lane() == [1, 2, 0]

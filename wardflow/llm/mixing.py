@@ -58,11 +58,13 @@ def tempered_table(
 ) -> DataFrame:
     """A ``weight`` for each ``source`` that keeps those up to the mean size whole and damps others.
 
-    A source ``r`` times the mean gets ``r ** (1 / temperature)`` times its weight.
+    A source ``r`` times the mean gets ``r ** (1 / temperature)`` times its weight. A weight is
+    the number of blocks wanted, so one period holds all of a source that is not damped.
     """
     sizes = docs.groupBy("source").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks, mean = F.col("blocks"), sizes.agg(F.avg("blocks")).scalar()
-    damped = mean * (blocks / mean) ** (1 / temperature)
+    # As a factor on the count, since dividing by the mean and multiplying again can lose a block.
+    damped = blocks * (mean / blocks) ** (1 - 1 / temperature)
     wanted = F.floor(F.least(blocks, damped))
     return sizes.select("source", F.greatest(wanted, F.lit(1)).alias("weight"))
 
