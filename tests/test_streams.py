@@ -1,11 +1,12 @@
 """Batch boundaries, restarts and repeated batches do not change what a stream maintains."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import (
     NOW,
@@ -25,7 +26,7 @@ from wardflow.queries import QUERIES, dataset
 from wardflow.schemas import BRONZE_EVENTS, PATIENT_EVENTS, PAYLOAD
 from wardflow.sources.table_folder import TableFolder
 from wardflow.sources.tables import stream_table
-from wardflow.streaming import alerts, dashboard, feed_health, ingest, late_events
+from wardflow.streaming import alerts, dashboard, feed_health, ingest, late_events, patient_state
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
@@ -249,6 +250,81 @@ def test_patients_move_between_figures_and_leave_by_the_clock(spark, tmp_path):
     assert_same_rows(figures([event(3, "b", 12, 30)], 15), [("ICU", 2, 1)])
 
 
+@pytest.fixture
+def four_buckets(monkeypatch):
+    monkeypatch.setattr(patient_state, "PATIENT_BUCKETS", 4, raising=False)
+
+
+def test_figures_update_their_state_once_per_touched_bucket(spark, tmp_path, four_buckets):
+    def state_updates(rows: list[dict]) -> int:
+        arriving = stream_table(spark, add_file(tmp_path / "source", rows), PATIENT_EVENTS)
+        query = dashboard.start_department_figures(arriving, output, str(tmp_path / "state"))
+        query.awaitTermination()
+        return sum(it.stateOperators[0].numRowsUpdated for it in query.recentProgress)
+
+    output = str(tmp_path / "output")
+    assert state_updates([event(number, f"p{number}", 10) for number in range(200)]) == 4
+    assert state_updates([event(200, "p7", 20, department="Surgery")]) == 1
+    assert state_updates([event(201 + number, f"p{number}", 0) for number in range(200)]) == 0
+    figures = TableFolder(spark, output).read(dashboard.DEPARTMENT_FIGURES)
+    assert_same_rows(figures.select("department", "patient_count"), [("ICU", 199), ("Surgery", 1)])
+
+
+def test_patients_who_share_a_bucket_keep_their_own_latest_admission(spark, tmp_path, four_buckets):
+    superseded = [
+        event(9, "more digits", 0),
+        event(-2, "negative", 0),
+        event(2**62, "huge", 0),
+        event(21, "", 0),
+        event(31, 'é "quoted"', 0, admission_time=datetime.min),
+        event(40, "no ward", 0),
+    ]
+    latest = [
+        event(10, "more digits", 0),
+        event(-1, "negative", 0),
+        event(2**62 + 1, "huge", 0),
+        event(20, "", 0, admission_time=at(0, 1)),
+        event(30, 'é "quoted"', 0, discharge_time=datetime.max),
+        event(41, "no ward", 0, hospital_id=None),
+    ]
+    superseded = [row | {"department": "Surgery"} for row in superseded]
+    arrivals = [[superseded, latest], [latest, superseded + latest], [latest + superseded]]
+    start = partial(dashboard.start_department_figures, now=NOW)
+    for number, batches in enumerate(arrivals):
+        feed = Feed(spark, tmp_path / str(number), start)
+        figures = [feed.deliver(rows) for rows in batches][-1].read(dashboard.DEPARTMENT_FIGURES)
+        counts = figures.select("department", "patient_count", "admitted_count")
+        assert_same_rows(counts, [("ICU", 5, 1)])
+
+
+ASCENDING_EVENT_IDS = {
+    "struct<enqueued_at:timestamp_ntz,msg_partition:int,msg_offset:bigint>": [
+        (None, 11, 11),
+        (at(0), 9, 9),
+        (at(0), 9, 10),
+        (at(0), 10, 0),
+        (at(0, 1), 0, 0),
+    ],
+    "decimal(38)": [9, 10, 10**30, 10**30 + 1],
+    "string": ["a", "a b", "b"],
+}
+
+
+@pytest.mark.parametrize("kind", ASCENDING_EVENT_IDS)
+def test_event_ids_of_other_types_break_ties_between_admissions(spark, tmp_path, kind):
+    def reports(ids: list, department: str) -> list[dict]:
+        return [event(it, f"p{number}", 0, department=department) for number, it in enumerate(ids)]
+
+    ids = ASCENDING_EVENT_IDS[kind]
+    earlier, later = reports(ids[:-1], "Surgery"), reports(ids[1:], "ICU")
+    schema = StructType([*StructType.fromDDL(f"event_id {kind}"), *PATIENT_EVENTS[1:]])
+    feed = Feed(spark, tmp_path, dashboard.start_department_figures, schema)
+    feed.deliver(earlier)
+    for rows in (later + earlier, earlier):
+        figures = feed.deliver(rows).read(dashboard.DEPARTMENT_FIGURES)
+        assert_same_rows(figures.select("department", "patient_count"), [("ICU", len(later))])
+
+
 def test_a_straggler_joins_two_feed_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path, feed_health.start_feed_sessions)
     apart = feed.deliver([event(1, "a", 0), event(2, "a", 4)])

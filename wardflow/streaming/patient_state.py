@@ -1,21 +1,28 @@
 """What streams remember about each patient in Spark's state store, instead of searching tables."""
 
 import json
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZType
 
 from wardflow.functions.measures import has_patient
-from wardflow.functions.times import day_of
+from wardflow.functions.times import MICROSECOND, day_of, tick
 from wardflow.plans.events import RECENCY
 from wardflow.schemas import subset
 from wardflow.scratch import checkpointed
 
-# Times of fixed width and no omitted nulls, so that records sort like the rows they stand for.
-_SORTABLE = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+# Spark spends about a millisecond on each key that it hands to Python, so patients share keys.
+# More buckets make a small batch rewrite less state. A checkpoint fits only its own number.
+PATIENT_BUCKETS = 2**14
+
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def with_known_days(events: DataFrame) -> DataFrame:
@@ -40,38 +47,66 @@ def latest_changes(events: DataFrame, *columns: str) -> DataFrame:
     """A row whenever a patient's latest admission changes, with structs ``old`` and ``new``.
 
     They hold the named columns, and ``old`` is null for a new patient. The state is one record
-    per patient, and each task passes on only its latest one, which thins a placeholder's flood.
+    per patient, stored by hash bucket, and a batch opens only the buckets of its patients. Events
+    are thinned before the shuffle, so that a placeholder's flood does not reach one task.
     """
     fields = subset(events.schema, *RECENCY, *columns)
-
-    def recency(record: str) -> list:
-        return json.loads(record, object_hook=lambda it: list(it.values()))[: len(RECENCY)]
-
-    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            in_order = batch.sort_values("record", key=lambda records: records.map(recency))
-            yield in_order.drop_duplicates("patient_id", keep="last")
-
-    def advance(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        old = state.get[0] if state.exists else None
-        new = max((record for batch in batches for record in batch["record"]), key=recency)
-        if old is None or recency(new) > recency(old):
-            state.update((new,))
-            yield pd.DataFrame({"old": [old], "new": [new]})
-
-    record = F.to_json(F.struct(*fields.names), _SORTABLE).alias("record")
-    records = events.where(has_patient()).select("patient_id", record)
+    ranks = _ranks(F.struct(*RECENCY), subset(events.schema, *RECENCY))
+    # The record breaks ties between ranks, so a retried task chooses the same admission.
+    admissions = events.where(has_patient()).select(
+        F.pmod(F.xxhash64("patient_id"), F.lit(PATIENT_BUCKETS)).alias("bucket"),
+        "patient_id",
+        *[rank.alias(f"rank_{number}") for number, rank in enumerate(ranks)],
+        F.to_json(F.struct(*fields.names), _EXACT_TIMES).alias("record"),
+    )
     return (
-        records.mapInPandas(thin, records.schema)
-        .groupBy("patient_id")
+        admissions.mapInArrow(_thin, admissions.schema)
+        .groupBy("bucket")
         .applyInPandasWithState(
-            advance,
+            _advance,
             outputStructType="old string, new string",
-            stateStructType="record string",
+            stateStructType="admissions binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        .select(*[F.from_json(name, fields, _SORTABLE).alias(name) for name in ("old", "new")])
+        .select(*[F.from_json(name, fields, _EXACT_TIMES).alias(name) for name in ("old", "new")])
     )
+
+
+def _ranks(value: Column, kind: DataType) -> list[Column]:
+    """Numbers and texts that sort like ``value``. Pandas would distort nulls and distant times."""
+    if isinstance(kind, StructType):
+        return [rank for field in kind for rank in _ranks(value[field.name], field.dataType)]
+    if isinstance(kind, TimestampNTZType):
+        value = tick(value, MICROSECOND)
+    elif not isinstance(kind, NumericType):
+        return [F.coalesce(value.cast("string"), F.lit(""))]
+    return [F.coalesce(value, F.lit(-(2**63)))]
+
+
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each patient's latest admission within each Arrow batch."""
+    for batch in batches:
+        order = batch.drop_columns(["bucket", "patient_id"]).schema.names
+        rows = pc.sort_indices(batch, [(name, "ascending") for name in order])
+        in_order = pa.table({"patient_id": batch["patient_id"].take(rows), "row": rows})
+        lasts = in_order.group_by("patient_id", use_threads=False).aggregate([("row", "last")])
+        yield batch.take(lasts["row_last"].combine_chunks())
+
+
+def _advance(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Store a bucket's newer admissions, and pair each with the one that it supersedes."""
+    known = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    newer = {}
+    for batch in batches:
+        for _, patient, *admission in zip(*[batch[name].tolist() for name in batch]):
+            if admission > (newer.get(patient) or known.get(patient, [])):
+                newer[patient] = admission
+    if newer:
+        # Serial numbers too long for a bigint come as decimals, which JSON takes only as integers.
+        stored = json.dumps(known | newer, default=int).encode()
+        state.update((zlib.compress(stored, zlib.Z_BEST_SPEED),))
+        old = [known[patient][-1] if patient in known else None for patient in newer]
+        yield pd.DataFrame({"old": old, "new": [admission[-1] for admission in newer.values()]})
