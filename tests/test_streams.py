@@ -93,6 +93,41 @@ def test_events_may_arrive_in_any_order_and_batches(spark, awkward_dir, tmp_path
     assert_same_rows(read(tables).select(*expected.column_names), expected)
 
 
+def files_per_part(tables: TableFolder, name: str) -> list[int]:
+    return [len(list(Path(it).glob("*.parquet"))) for it in tables.locations(name).values()]
+
+
+def test_a_day_of_inflow_is_one_file_after_every_batch(spark, tmp_path):
+    for patient in ("a", "b"):
+        rows = [event(hour, patient, hour, hospital_id=hour % 7) for hour in range(72)]
+        source = add_file(tmp_path / "source", rows if patient == "a" else rows[::5])
+    arriving, output = stream_table(spark, source, files_per_batch=1), str(tmp_path / "output")
+    dashboard.start_ward_inflow(arriving, output, str(tmp_path / "state")).awaitTermination()
+    for version in (1, 2):
+        tables = TableFolder(spark, output, version)
+        assert files_per_part(tables, dashboard.WARD_INFLOW) == [1, 1, 1, 1]
+    assert as_tuples(tables.read(dashboard.WARD_INFLOW).groupBy().sum("admissions")) == [(4 * 87,)]
+
+
+def test_inflow_of_odd_rows(spark, tmp_path):
+    no_ward = {"hospital_id": None, "department": None}
+    rows = [
+        event(1, "a", 0),
+        event(1, "a", 0),
+        event(2, "", 0, admission_time=at(6, -1)),
+        event(3, None, 0),
+        event(4, "no time", None),
+        event(5, "a", 0, **no_ward),
+    ]
+    feed = Feed(spark, tmp_path, dashboard.start_ward_inflow)
+    assert feed.deliver([]).read(dashboard.WARD_INFLOW).isEmpty()
+    feed.deliver(rows)
+    tables = feed.deliver([*rows, event(6, "b", 1, **no_ward)])
+    windows = [(at(start), at(start + 24)) for start in (-18, -12, -6, 0)]
+    expected = [(*ward, *window, 2) for ward in [(1, "ICU"), (None, None)] for window in windows]
+    assert_same_rows(tables.read(dashboard.WARD_INFLOW), expected)
+
+
 def test_quality_counts_survive_restarts(spark, awkward_dir, tmp_path):
     feed = Feed(spark, tmp_path, feed_health.start_quality_monitor, BRONZE_EVENTS)
     tables = feed.deliver_roughly(shuffled(awkward_dir, "bronze_events"))

stream_sliding_inflow: write each day's windows as one file

Symptom: The inflow stream took 714 CPU seconds a GB, and its table grew by one small file per state partition and day.
Evidence: Spark turns adaptive execution off for streams with state and then drops the rebalance before the write; on 1.2 million events, writing the files and reading them back took 16 of 34 JVM seconds.
Fix: Turn adaptive execution on while a batch is upserted, so that each day's rows are gathered before they are written; state and checkpoints stay as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1559 -> 478 s, shuffle 0.90 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.29 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2103 -> 1416 s, shuffle 3.87 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.72 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1191 -> 441 s, shuffle 0.87 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.26 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -30,7 +30,7 @@ from wardflow.schemas import BED, WARD
 from wardflow.scratch import checkpointed
 from wardflow.sources.table_folder import Division, TableFolder, by_day
 from wardflow.streaming.patient_state import latest_changes, split_known_days, with_known_days
-from wardflow.streaming.runner import is_only_writer, maintain_tables, upsert
+from wardflow.streaming.runner import adaptive_execution, is_only_writer, maintain_tables, upsert
 
 DEPARTMENT_FIGURES = "department_figures"
 WARD_INFLOW = "ward_inflow"
@@ -96,6 +96,11 @@ def start_ward_inflow(
 
     There is no watermark, so a report that is weeks late still corrects its windows.
     """
+
+    def update(changed: DataFrame, tables: TableFolder) -> None:
+        with adaptive_execution(tables.spark):
+            upsert(changed, tables, WARD_INFLOW, [*WARD, "window_start"], by_day("window_start"))
+
     reports = events.where(has_patient()).select(*WARD, *STAY_KEY)
     counts = (
         first_seen(reports, reports.columns)
@@ -108,8 +113,6 @@ def start_ward_inflow(
             "admissions",
         )
     )
-    keys = [*WARD, "window_start"]
-    update = partial(upsert, name=WARD_INFLOW, keys=keys, division=by_day("window_start"))
     return maintain_tables(counts, update, folder, checkpoint, every)
 
 

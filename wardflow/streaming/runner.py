@@ -4,7 +4,8 @@ Every job takes ``every``. With an interval such as ``"1 minute"`` it runs until
 None it works off what has arrived and ends, which suits a scheduler.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,6 +34,8 @@ MOUNTED_DISK_DEFAULTS = {
     ),
 }
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 
 def append_rows(
     rows: DataFrame, folder: str, checkpoint: str, every: str | None, table_format: str = "parquet"
@@ -79,6 +82,21 @@ def is_only_writer(tables: TableFolder) -> bool:
     return tables.version == tables.stream_progress.get(_running_stream(tables.spark), -1) + 1
 
 
+@contextmanager
+def adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """Within ``apply``: turn on adaptive execution, without which ``Division.gather`` does nothing.
+
+    Spark turns it off for a stream with state. The stateful steps are planned before ``apply``
+    gets the batch, and the setting is put back before the next, so their partitions stay fixed.
+    """
+    before = spark.conf.get(_ADAPTIVE_SETTING)
+    spark.conf.set(_ADAPTIVE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE_SETTING, before)
+
+
 def upsert(
     changed: DataFrame,
     tables: TableFolder,
