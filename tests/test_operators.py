@@ -34,8 +34,9 @@ def test_the_chosen_row_is_taken_whole_with_its_nulls(spark):
     assert_same_rows(earliest_by(table, ["k"], ["n"]), [("a", 1, "x"), (None, 4, "z")])
 
 
+@pytest.mark.parametrize("aligned", [False, True])
 @pytest.mark.parametrize("slice_rows", ["1", "40", "100000"])
-def test_scan_is_exact_wherever_the_cuts_fall(spark, slice_rows):
+def test_scan_is_exact_wherever_the_cuts_fall(spark, slice_rows, aligned):
     draw = random.Random(3)
     keys = ["hot"] * 20 + [None] * 10 + list("abcdefghij")
     rows = []
@@ -55,7 +56,7 @@ def test_scan_is_exact_wherever_the_cuts_fall(spark, slice_rows):
 
     table = frame(spark, rows, "key string, n int, value int").repartition(3)
     with settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
-        ordering = Ordering(table, ["key"], ["n"])
+        ordering = Ordering(table, ["key"], ["n"], aligned)
     wanted = {
         "before": previous("value"),
         "after": following("value"),

@@ -1,9 +1,11 @@
 """Batch boundaries, restarts and repeated batches do not change what a stream maintains."""
 
 import random
+import re
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from tests.support import (
     forget_last_commit,
     read_rows,
     run_sql,
+    settings,
 )
 from wardflow.plans import gold, star_audit
 from wardflow.plans.star import DEPARTMENTS, FACTS, Star
@@ -187,6 +190,57 @@ def test_every_event_is_either_timely_or_late(spark, awkward_dir, tiny_slices, t
     assert_same_rows(routed.drop("newest_admission"), dataset.events(spark, awkward_dir))
 
 
+def test_events_numbered_by_arrival_take_one_shuffle(spark, tiny_slices, tmp_path, capsys):
+    rows = [event(number, "a", number / 4, hospital_id=number % 5) for number in range(400)]
+    with (
+        settings(spark, {"spark.sql.shuffle.partitions": "8"}),
+        mock.patch.object(late_events, "checkpointed", wraps=late_events.checkpointed) as keep,
+        mock.patch.object(
+            TableFolder, "replace_parts", autospec=True, side_effect=TableFolder.replace_parts
+        ) as write,
+    ):
+        tables = Feed(spark, tmp_path, late_events.start_late_routing).deliver(rows)
+    for call in keep.call_args_list + write.call_args_list:
+        call.args[-1].select("*").explain("formatted")
+    plans = capsys.readouterr().out
+    assert len(re.findall(r"Exchange\nInput .*patient_id", plans)) == 1
+    assert "BroadcastExchange" not in plans
+    files = files_per_part(tables, late_events.TIMELY_EVENTS)
+    assert len(files) == 5 and sum(files) <= 5 + 8
+
+
+def test_a_day_whose_event_ids_are_scattered_is_still_one_file(spark, tiny_slices, tmp_path):
+    rows = [event(number, "a", 0, ingested_at=at(24 * (number % 5))) for number in range(400)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        tables = Feed(spark, tmp_path, late_events.start_late_routing).deliver(rows)
+    assert files_per_part(tables, late_events.TIMELY_EVENTS) == [1] * 5
+    assert_same_rows(tables.read(late_events.TIMELY_EVENTS).select("event_id"), zip(range(400)))
+
+
+def test_routing_of_odd_rows(spark, tiny_slices, tmp_path):
+    first = [event(1, "a", 100), event(2, None, 200, hospital_id=None)]
+    second = [
+        event(3, "retried", 0),
+        event(3, "retried", 0),
+        event(4, "no times", None),
+        event(5, None, 127, hospital_id=None),
+        event(6, "", 128, hospital_id=None),
+        event(7, "first of its hospital", 0, hospital_id=2),
+        event(8, "retried", 300),
+        event(8, "retried", 300),
+        event(9, "a", 100),
+    ]
+    feed = Feed(spark, tmp_path, late_events.start_late_routing)
+    tables = [feed.deliver(rows) for rows in ([], first, second)][-1]
+    timely, late = (
+        tables.read(it).select("event_id", "newest_admission")
+        for it in (late_events.TIMELY_EVENTS, late_events.LATE_EVENTS)
+    )
+    assert_same_rows(late, [(3, at(100)), (3, at(100)), (5, at(200)), (9, at(300))])
+    newest = [(1, None), (2, None), (4, 100), (6, 200), (7, None), (8, 100), (8, 300)]
+    assert_same_rows(timely, [(event_id, at(hours)) for event_id, hours in newest])
+
+
 def test_the_batches_of_a_past_day_end_up_in_one_part(spark, tmp_path):
     feed = Feed(spark, tmp_path, late_events.start_late_routing)
     after = [feed.deliver([event(hour, "a", hour)]) for hour in (1, 2, 30)]

stream_late_event_routing: shuffle the events once, not twice

Symptom: Routing 51 MB of events wrote and read 206 MB of shuffle.
Evidence: Whole rows were shuffled by hospital to find the newest earlier admission (104 MB), and again by day of arrival to be written (102 MB).
Fix: Cut all hospitals at the same event ids, so that the first shuffle also keeps a day together, and gather only the days that it leaves scattered; each range gets its earlier maxima in that shuffle, not by broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 577 -> 535 s, shuffle 2.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 38 MB; at 6 GB of input CPU 1907 -> 1878 s, shuffle 12.09 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.27 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 235 -> 403 MB; with hot keys, at 1 GB of input CPU 493 -> 650 s, shuffle 1.89 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -92,17 +92,23 @@ class Ordering:
 
     ``like`` is counted and sampled to place the cuts. It only has to resemble the rows scanned
     later, so pass the cheapest frame that has these columns, such as the unprocessed input.
+
+    With ``aligned``, all groups are cut at the same places and each task gets one range of the
+    order, so rows that are close in it stay together whatever their group.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], aligned: bool = False
+    ):
         self.keys = list(keys)
         self.order = list(order)
+        self.aligned = aligned
         self.slice_column = f"_slice_{uuid4().hex[:8]}"
         # Two groups with one hash merely share their cuts.
-        group = F.xxhash64(*keys)
+        group = F.lit(0) if aligned else F.xxhash64(*keys)
         self._position = F.struct(group.alias("group"), *order)
         positions = like.select(self._position.alias("position"))
-        sampled = _sample_cuts(positions)
+        sampled = _sample_cuts(positions, 1 if aligned else SLICES_PER_PARTITION)
         self.cuts = [cut.as_json for cut in sampled]
         self.slice_keys = [*keys, self.slice_column] if self.cuts else self.keys
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
@@ -115,6 +121,8 @@ class Ordering:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows by ``slice_keys``. Grouping by those and scanning then need no other."""
+        if self.aligned and self.cuts:
+            return self._with_slices(rows).repartitionById(len(self.cuts) + 1, self.slice_column)
         return self._with_slices(rows).repartition(*self.slice_keys)
 
     def scan(self, rows: DataFrame, **wanted: Running) -> DataFrame:
@@ -126,6 +134,8 @@ class Ordering:
         within = {name: it.over(it.value, window) for name, it in wanted.items()}
         if not self.cuts:
             return rows.withColumns(within)
+        if self.aligned:
+            return self._scan_aligned(self._with_slices(rows), wanted)
 
         # One row per slice of a sliced group, so at most two for each of the MAX_CUTS cuts.
         carried = F.broadcast(self._carry_between_slices(self._with_slices(rows), wanted))
@@ -138,6 +148,23 @@ class Ordering:
         joined = join_null_safe(rows.withColumns(within), carried, self.slice_keys, "left")
         return joined.withColumns(combined).drop("_carried")
 
+    def _scan_aligned(self, rows: DataFrame, wanted: dict[str, Running]) -> DataFrame:
+        """Send what is carried into a slice along with it, as its first row.
+
+        Every group can have every slice, so those rows may be too many to broadcast.
+        """
+        carried = self._carry_between_slices(rows, wanted)
+        both = self.spread(rows.unionByName(carried, allowMissingColumns=True))
+        window = Window.partitionBy(*self.slice_keys).orderBy(
+            F.asc_nulls_last("_carried"), *self.order
+        )
+        is_own, first = F.isnull("_carried"), F.first("_carried").over(_earlier_rows(window))
+        combined = {
+            name: it.combine(it.over(F.when(is_own, it.value), window), first[name])
+            for name, it in wanted.items()
+        }
+        return both.withColumns(combined).where(is_own).drop("_carried")
+
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Number each row of a sliced group by the cuts at or before it, with a binary search."""
         if not self.cuts or self.slice_column in rows.columns:
@@ -169,11 +196,11 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_cuts(positions: DataFrame) -> list[Row]:
+def _sample_cuts(positions: DataFrame, slices_per_partition: int) -> list[Row]:
     """Evenly spaced positions from a sample, in order. A small group is too rare in it for one."""
     settings = positions.sparkSession.conf
     min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    slices = slices_per_partition * int(settings.get("spark.sql.shuffle.partitions"))
     total = positions.count()
     if total <= min_rows:
         return []

@@ -50,6 +50,19 @@ class Division(NamedTuple):
         """Shuffle rows so that a small part becomes one file, while a large one is still split."""
         return rows.withColumn("_part", self.part).hint("rebalance", "_part").drop("_part")
 
+    def gather_scattered(self, rows: DataFrame) -> DataFrame:
+        """``gather`` only those parts of stored rows that would otherwise become many small files.
+
+        A part that lies in one stretch fills all its tasks but the first and the last, and stays.
+        """
+        pieces = rows.groupBy(F.spark_partition_id().alias("task"), self.part.alias("part")).count()
+        majority = F.when(2 * F.max("count") > F.sum("count"), F.max_by("part", "count"))
+        others = F.array_except(F.collect_list("part"), F.array(majority))
+        small = pieces.groupBy("task").agg(F.explode(others).alias("part"))
+        scattered = small.groupBy("part").count().where(F.col("count") > 2)
+        is_scattered = self.part.isin([row.part for row in scattered.collect()])
+        return rows.where(~is_scattered).union(self.gather(rows.where(is_scattered)))
+
 
 def by_day(column: str) -> Division:
     return Division(f"day of {column}", F.col(column).cast("date"))

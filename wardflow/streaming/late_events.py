@@ -48,9 +48,11 @@ def start_late_routing(
             for it in (TIMELY_EVENTS, LATE_EVENTS)
         )
         settled = progress.where(~F.col("part").isin(reopened))
-        judged = checkpointed(division.gather(_judge(batch, timely.union(late), settled)))
-        tables.replace_parts(TIMELY_EVENTS, division, reopened, judged.where(~is_late))
-        tables.replace_parts(LATE_EVENTS, division, reopened, judged.where(is_late))
+        judged = checkpointed(_judge(batch, timely.union(late), settled))
+        # Judging leaves the events in ranges of ids. Where ids follow arrival, a day is together.
+        gathered = division.gather_scattered(judged)
+        tables.replace_parts(TIMELY_EVENTS, division, reopened, gathered.where(~is_late))
+        tables.replace_parts(LATE_EVENTS, division, reopened, gathered.where(is_late))
         tables.replace(FEED_PROGRESS, settled.unionByName(_progress(judged, division)))
 
     unjudged = events.withColumn("newest_admission", F.lit(None).cast("timestamp_ntz"))
@@ -86,7 +88,7 @@ def _judge(batch: DataFrame, stored: DataFrame, settled: DataFrame) -> DataFrame
     before = settled.groupBy("hospital_id").agg(F.max("admission_time").alias("admission_time"))
     events = batch.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
     admission, is_new = F.col("admission_time"), F.col("is_new")
-    scanned = Ordering(events, ["hospital_id"], ["event_id"]).scan(
+    scanned = Ordering(events, ["hospital_id"], ["event_id"], aligned=True).scan(
         events.unionByName(before, allowMissingColumns=True),
         of_all=max_before(admission),
         of_new=max_before(F.when(is_new, admission)),
