@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import as_tuples, assert_same_rows, frame
+from tests.support import as_tuples, assert_same_rows, executed_plan, frame, settings
 from wardflow.llm import language_id, queries, toxicity
+from wardflow.operators import joins
 from wardflow.queries.dataset import table
 
 ALPHABETS = {"left": "abcdefg ", "right": "cdefghi ", "greek": "αβγδε "}
@@ -140,6 +142,21 @@ def test_toxic_texts_are_graded_by_how_dense_their_abuse_is(spark):
     assert len(graded) == 600 and np.mean([graded[n] == it for n, it in enumerate(levels)]) > 0.95
 
 
+@pytest.mark.parametrize("limit, is_shuffled", [(joins.MAX_BROADCAST_BYTES, False), (0, True)])
+def test_texts_stay_in_place_to_meet_a_small_sample(spark, monkeypatch, limit, is_shuffled):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    docs = documents(spark, [(1, "you oaf"), (2, None), (3, "unrated"), (None, "oaf")])
+    rated = grades(spark, [(1, 1), (1, 1), (1, 0), (2, 0), (None, 1), (99, 0)])
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(toxicity, "fit_linear_model", wraps=toxicity.fit_linear_model) as fit,
+    ):
+        toxicity.fit_severity_model(docs, rated)
+        examples = fit.call_args.args[0].select("text", "label")
+        assert ("Exchange hashpartitioning" in executed_plan(examples)) == is_shuffled
+    assert set(as_tuples(examples)) == {("you oaf", 1), ("you oaf", 0), (None, 0)}
+
+
 @pytest.mark.parametrize("worst", [0, 1])
 def test_severity_of_odd_rows(spark, worst):
     rows = [(1, "you oaf"), (1, "you oaf"), (2, "you there"), (3, None), (4, " ?! "), (None, "oaf")]

op2_toxicity: bring the sampled grades to the texts

Symptom: Scoring 0.51 GB of documents wrote and read 1,131 MB of shuffle.
Evidence: Each of the two fits shuffled 112 MB of texts only to join them with about 50,000 sampled grades, a number that max_examples bounds at any corpus size.
Fix: Store the distinct sampled grades once and broadcast them; a sample that measures too large is still joined by shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 589 -> 655 s, shuffle 0.87 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.27 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1829 -> 1492 s, shuffle 0.88 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 26.13 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 505 -> 397 s, shuffle 0.38 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -24,6 +24,7 @@ from wardflow.llm.batches import ColumnMaker, add_columns, share
 from wardflow.llm.bloom import possibly_listed
 from wardflow.llm.ftrl import Ftrl, SparseRows, fit_linear_model
 from wardflow.llm.words import hash_words
+from wardflow.operators.joins import broadcast_if_small
 from wardflow.scratch import checkpointed
 
 FEATURE_BITS = 22
@@ -86,10 +87,10 @@ def fit_severity_model(
         return SeverityModel(np.array(scale), np.zeros((2**FEATURE_BITS, 1), "f4"), np.empty(0))
 
     place = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    sample = grades.where(place <= max_examples / sum(counts.values()))
+    sample = checkpointed(grades.where(place <= max_examples / sum(counts.values())).distinct())
     examples = (
         possibly_listed(docs.select("doc_id", "text"), sample)
-        .join(sample, "doc_id")
+        .join(broadcast_if_small(sample), "doc_id")
         .withColumn("draw", F.xxhash64("text", "doc_id"))
         .withColumn("label", F.array_position(F.lit(scale), F.col("grade")) - 1)
     )
