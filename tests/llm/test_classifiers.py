@@ -1,6 +1,8 @@
 """Language and severity models on held-out rows. All texts and insults are made up."""
 
 import random
+import re
+from contextlib import nullcontext
 from dataclasses import replace
 from unittest import mock
 
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import as_tuples, assert_same_rows, executed_plan, frame, settings
-from wardflow.llm import language_id, queries, toxicity
+from wardflow.llm import ftrl, language_id, queries, toxicity
 from wardflow.operators import joins
 from wardflow.queries.dataset import table
+from wardflow.scratch import staging
 
 ALPHABETS = {"left": "abcdefg ", "right": "cdefghi ", "greek": "αβγδε "}
 
@@ -157,6 +160,37 @@ def test_texts_stay_in_place_to_meet_a_small_sample(spark, monkeypatch, limit, i
     assert set(as_tuples(examples)) == {("you oaf", 1), ("you oaf", 0), (None, 0)}
 
 
+def test_only_repeated_texts_are_shuffled_to_drop_their_copies(spark, monkeypatch):
+    def watched(rows):
+        if "text" in rows.columns and re.search(r"hashpartitioning\(.*text", executed_plan(rows)):
+            shuffled.extend(as_tuples(rows.select("text")))
+        return stage(rows)
+
+    shuffled, docs = [], documents(spark, [(1, "you oaf"), (1, "you oaf"), (2, "you there")])
+    with staging(spark) as stage:
+        monkeypatch.setattr(ftrl, "staging", lambda _: nullcontext(watched))
+        toxicity.fit_severity_model(docs, grades(spark, [(1, 1), (2, 0)]))
+    assert shuffled == [("you oaf",)]
+
+
+def test_repeated_and_unmatched_rows_do_not_change_the_severity_model(spark):
+    rows = [(1, "you oaf"), (1, "same id, other oaf"), (2, "you there"), (3, None), (4, "")]
+    rated = [(1, 1), (2, 0), (2, 1), (3, 0), (4, 0)]
+    inputs = [
+        (rows, rated),
+        (rows + rows[:1] * 500 + rows[2:] + [(None, "oaf")], rated * 2 + [(None, 1), (9, 0)]),
+    ]
+    two_shards = replace(toxicity.OPTIMISER, shard_bytes=40)
+    once, repeated = (
+        toxicity.fit_severity_model(documents(spark, texts), grades(spark, pairs), 100, two_shards)
+        for texts, pairs in inputs
+    )
+    assert once.weights.any()
+    np.testing.assert_array_equal(repeated.weights, once.weights)
+    np.testing.assert_array_equal(repeated.thresholds, once.thresholds)
+    assert not toxicity.fit_severity_model(documents(spark, []), grades(spark, rated)).weights.any()
+
+
 @pytest.mark.parametrize("worst", [0, 1])
 def test_severity_of_odd_rows(spark, worst):
     rows = [(1, "you oaf"), (1, "you oaf"), (2, "you there"), (3, None), (4, " ?! "), (None, "oaf")]

op2_toxicity: compare only the training examples that repeat

Symptom: Scoring 0.51 GB of documents still wrote and read 907 MB of shuffle.
Evidence: Each of the two fits shuffled all 111 MB of its sampled texts to drop copies, and then again to deal them to their shards.
Fix: Count the examples' hashes first, and compare in full only the examples whose hash repeats; the model is unchanged. Language identification, where copies are common, keeps its plan.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 589 -> 655 s, shuffle 0.87 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.27 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1829 -> 1492 s, shuffle 0.88 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 26.13 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 505 -> 397 s, shuffle 0.38 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.batches import add_columns, bounds_of, ranges, run_bounds
+from wardflow.operators.joins import broadcast_if_small
 from wardflow.scratch import staging
 
 
@@ -128,17 +129,20 @@ def fit_linear_model(
     feature_count: int,
     likelihood: Likelihood,
     optimiser: Ftrl,
+    few_repeats: bool = False,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights by feature and output, and the offsets, for ``text`` and ``label`` rows.
 
     A ``draw`` column holds a hash that places each example. Repeated examples count once, so
-    that a flood of copies cannot fill a shard. Only the model is collected.
+    that a flood of copies cannot fill a shard. Only the model is collected. ``few_repeats`` saves
+    a shuffle of the texts where most examples come once, and never changes the model.
     """
     spark = examples.sparkSession
     split = feature_count * likelihood.outputs
     state = np.zeros((2, split + likelihood.offsets), np.float32)
     with staging(spark) as stage:
-        examples = stage(examples.select("draw", "label", "text").distinct())
+        examples = examples.select("draw", "label", "text")
+        examples = _drop_few_repeats(examples, stage) if few_repeats else stage(examples.distinct())
         count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         shard_rows = optimiser.steps * optimiser.batch_size
         shards = max(count // shard_rows, (size or 0) // optimiser.shard_bytes) + 1
@@ -155,6 +159,15 @@ def fit_linear_model(
     return weights, optimiser.offsets(state[:, split:])
 
 
+def _drop_few_repeats(examples: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The distinct examples, stored. Only those that share their ``draw`` have to be compared."""
+    stored = stage(examples)
+    counts = stored.groupBy("draw").count()
+    repeated = broadcast_if_small(stage(counts.where(F.col("count") > 1).select("draw")))
+    compared = stage(stored.join(repeated, "draw", "left_semi").distinct())
+    return stored.join(repeated, "draw", "left_anti").unionByName(compared)
+
+
 def _pass(rows: DataFrame, state: np.ndarray, likelihood: Likelihood, optimiser: Ftrl) -> pa.Table:
     shared = rows.sparkSession.sparkContext.broadcast(state)
 

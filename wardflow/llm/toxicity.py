@@ -97,7 +97,7 @@ def fit_severity_model(
     likelihood = CumulativeLogit(offsets=len(scale) - 1)
     optimiser = replace(optimiser, passes=optimiser.passes + 2 * (likelihood.offsets - 1))
     weights, offsets = fit_linear_model(
-        examples, lambda: word_shares, 2**FEATURE_BITS, likelihood, optimiser
+        examples, lambda: word_shares, 2**FEATURE_BITS, likelihood, optimiser, few_repeats=True
     )
     return SeverityModel(np.array(scale), weights, likelihood.thresholds(offsets))
 
